@@ -22,9 +22,9 @@ def is_number(text: Column) -> Column:
     return text.rlike(NUMBER)
 
 
-def parse_number(text: Column) -> Column:
-    """The double that `text` spells, null if it is no number."""
-    return F.when(is_number(text), text.try_cast("double"))
+def parse_number(text: Column, dtype: str = "double") -> Column:
+    """The number that `text` spells, null if it is none."""
+    return F.when(is_number(text), text.try_cast(dtype))
 
 
 def nan_to_null(value: Column) -> Column:

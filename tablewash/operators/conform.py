@@ -24,9 +24,13 @@ class TargetColumn:
         return isinstance(self.dtype, T.NumericType)
 
     def source(self, df: DataFrame) -> Column:
-        """The cell of `df` that feeds this column. Text is parsed if a number is wanted."""
-        needs_parsing = self.is_numeric and isinstance(type_of(df, self.name), T.StringType)
-        return parse_number(column(self.name)) if needs_parsing else column(self.name)
+        """The cell of `df` that feeds this column. If a number is wanted, text is parsed without losing digits."""
+        cell = column(self.name)
+        if not (self.is_numeric and isinstance(type_of(df, self.name), T.StringType)):
+            return cell
+        if isinstance(self.dtype, T.DecimalType):
+            return parse_number(cell, self.dtype.simpleString())
+        return parse_number(cell, "decimal(38,18)" if isinstance(self.dtype, T.LongType) else "double")
 
     def cast(self, df: DataFrame) -> Column:
         """The cell in the target's type. Fractions are truncated toward zero."""

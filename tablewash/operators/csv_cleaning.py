@@ -27,7 +27,8 @@ class CleanedFiles:
     Attributes:
         cells: One row per kept record and column: `file_name`, `record_no`, `column_no`, the unique
             `column_name`, the `dtype` to store it in, its `role`, and `numeric_value`, `date_value`
-            and `text_value`, of which only the role's is set.
+            and `text_value`, of which only the role's is set. `bigint_value` has all the digits of
+            a 64-bit `numeric_value`.
         failures: `file_name` and `problem` of the files that are empty or cannot be read.
     """
 
@@ -51,10 +52,12 @@ def clean_csv_files(files: CsvFiles, settings: CleaningSettings) -> CleanedFiles
 
     cell, role = F.col("cell"), F.col("role")
     day = F.when(has_kind(F.col("kinds"), Kind.TIMESTAMP), parse_day_of_timestamp(cell))
+    exact = F.when(_kept_number().isNotNull(), cell.try_cast("bigint"))
     values = aliased(
         numeric_value=F.when(role == Role.NUMERIC.value, F.coalesce(_kept_number(), "fill")),
         date_value=F.when(role == Role.DATE.value, unless_future(day.otherwise(parse_day(cell, settings.date_format)), settings.as_of)),
         text_value=F.when(role == Role.TEXT.value, F.trim(cell)),
+        bigint_value=F.when(F.col("dtype") == "bigint", exact.otherwise(F.col("fill").try_cast("bigint"))),
     )
     return CleanedFiles(
         rules.join(cells).select("file_name", "record_no", "column_no", "column_name", "dtype", "role", *values),
@@ -72,6 +75,7 @@ def _column_rules(distinct: DataFrame, headers: DataFrame, cells: DataFrame, set
         F.when(role == Role.DATE.value, "date")
         .when(role == Role.TEXT.value, "string")
         .when(has_kind(F.col("kinds"), Kind.INT), "int")
+        .when(has_kind(F.col("kinds"), Kind.BIGINT), "bigint")
         .otherwise("double")
     )
     low, high = _bounds_by_name(F.col("column_name"), F.col("median"), settings)

@@ -18,7 +18,7 @@ from tablewash.functions.bounds import Bounds, thresholds
 from tablewash.functions.columns import column, columns
 from tablewash.functions.numbers import midpoint, nan_to_null
 from tablewash.operators.group_lookup import GROUP_ROWS, GroupLookup
-from tablewash.operators.reshape import POSITION, VALUE, name_at, numeric_cells
+from tablewash.operators.reshape import POSITION, VALUE, every_column, name_at, numeric_cells
 from tablewash.settings import OUTLIER_FACTOR
 from tablewash.workspace import checkpoint_measured
 
@@ -52,7 +52,8 @@ def medians(df: DataFrame, names: Sequence[str], by: Sequence[str] = (), weight:
         position = F.lit(list(positions)).cast("array<int>")[F.col(POSITION)]
         return long.withColumns({POSITION: position, VALUE: nan_to_null(F.col(VALUE))})
 
-    buckets = _magnitude_buckets(values_at(range(len(names))), keys)
+    values = values_at(range(len(names)))
+    buckets = _magnitude_buckets(values if by else every_column(values, names), keys)
     settled = []
     while True:
         middles, found = checkpoint_measured(

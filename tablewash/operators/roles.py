@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewash.functions.columns import TEMPORAL, column, columns, names_of_type
-from tablewash.functions.names import date_name_pattern, measure_name_pattern
+from tablewash.functions.names import date_name_pattern, measure_name_pattern, word_pattern
 from tablewash.functions.numbers import is_plain_number
 from tablewash.operators.reshape import summarize_columns
 from tablewash.settings import MIN_NUMERIC_RATIO, CleaningSettings, Role
@@ -57,3 +57,9 @@ def typed_measures(df: DataFrame) -> list[str]:
     """The columns of numeric type that are not named `id` or `*_id`. This reads no data."""
     may_be_measure = re.compile(measure_name_pattern(CleaningSettings())).search
     return list(filter(may_be_measure, names_of_type(df, T.NumericType)))
+
+
+def category_columns(df: DataFrame, measures: Sequence[str], settings: CleaningSettings) -> list[str]:
+    """The columns worth searching for rare values: those that are no measure and have no `id` in their name."""
+    names_an_id = re.compile(word_pattern(["id"], settings.name_match), re.IGNORECASE).search
+    return [name for name in df.columns if name not in measures and not names_an_id(name)]

@@ -33,9 +33,13 @@ class LoadCounts(NamedTuple):
 
 
 def clean_into_table(df: DataFrame, table: Table, settings: CleaningSettings, by: Sequence[str] = ()) -> CleaningCounts:
-    """Make the cleaned rows of `df` the contents of `table`."""
-    table.overwrite(clean(df, settings, by))
-    counts = CleaningCounts(df.count(), table.read(df.sparkSession).count())
+    """Store the cleaned rows of `df` in `table`, which must be new or empty."""
+    spark, cleaned = df.sparkSession, clean(df, settings, by)
+    table.create_if_absent(spark, cleaned.schema)
+    if table.read(spark).inputFiles():
+        raise FileExistsError(f"{table.location or table.name} already holds data")
+    table.append(cleaned)
+    counts = CleaningCounts(df.count(), table.read(spark).count())
     logger.info("Cleaned into %s: %s", table.name, counts)
     return counts
 

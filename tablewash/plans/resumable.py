@@ -65,6 +65,7 @@ class ResumableLoad:
     def plan(self, deliveries: DataFrame, n_waves: int) -> Iterator[Wave]:
         """Divide the files that are still to be loaded into at most `n_waves` waves, in name order."""
         spark = deliveries.sparkSession
+        self.warehouse.create_for_loads(spark)
         next_load_no = self._next_load_no(spark)
         loaded = self.ledger.read(spark).where(F.col(LOAD_NO) < next_load_no)
         files = group_sizes(deliveries, [SOURCE_FILE]).join(loaded, SOURCE_FILE, "left_anti")

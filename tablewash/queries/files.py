@@ -86,7 +86,7 @@ def clean_any_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = clean_csv_files(_drop_folder(spark, data_dir), ANY_LAYOUT)
     write_typed_files(cleaned.cells, inputs.empty_folder(spark, "cleaned_files"))
     inputs.new_table(spark, "failed_files").append(cleaned.failures)
-    return cleaned.cells.drop("column_name", "dtype")
+    return cleaned.cells.drop("column_name", "dtype", "bigint_value")
 
 
 def _drop_folder(spark: SparkSession, data_dir: str) -> CsvFiles:

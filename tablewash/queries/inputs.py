@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash import clinical
-from tablewash.sinks.database import DatabaseTable, configured_connection
+from tablewash.sinks.database import DatabaseTable, configured_connection, embedded_connection
 from tablewash.sinks.keyed_tables import KeyedTable
 from tablewash.sinks.tables import Table
 from tablewash.sinks.warehouse import Warehouse
@@ -75,8 +75,9 @@ def new_keyed_table(spark: SparkSession, purpose: str, keys: Sequence[str], newe
 
 
 def new_database_table(spark: SparkSession) -> DatabaseTable:
-    """A clinical table that does not exist yet, in the database that the session's settings name."""
-    return DatabaseTable(unique_name("health_data"), configured_connection(spark), split_by="year")
+    """A clinical table that does not exist yet, in the configured database or else an embedded one."""
+    connection = configured_connection(spark) or embedded_connection(spark)
+    return DatabaseTable(unique_name("health_data"), connection, split_by="year")
 
 
 def new_warehouse(spark: SparkSession, lineage: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Warehouse:

@@ -46,8 +46,8 @@ def number(text: str) -> str:
 
 
 def no_nan(value: str) -> str:
-    """A value as a double, with null for NaN. `nullif` would be optimized away by Parquet's statistics."""
-    return f"(CASE WHEN NOT isnan(({value})::DOUBLE) THEN ({value})::DOUBLE END)"
+    """A value as a double, with null for NaN. Parquet's statistics can hide NaN from a numeric test."""
+    return f"(CASE WHEN ({value})::VARCHAR NOT IN ('nan', '-nan') THEN ({value})::DOUBLE END)"
 
 
 def day(text: str) -> str:

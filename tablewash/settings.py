@@ -26,8 +26,8 @@ class Role(StrEnum):
 class Limits(NamedTuple):
     """A valid value lies strictly between these. None leaves that side open."""
 
-    low: float | None
-    high: float | None
+    low: float | None = None
+    high: float | None = None
 
 
 # Ages span too wide a range for the median rule, so they get fixed limits, in years.

@@ -75,19 +75,18 @@ class DatabaseTable:
         return rows.write.format("jdbc").options(**self._options())
 
 
-def configured_connection(spark: SparkSession) -> dict[str, str]:
-    """The JDBC options given as `spark.tablewash.jdbc.<option>`, such as `spark.tablewash.jdbc.url`.
-
-    Without a URL, a local session gets the Derby database that ships with Spark. It runs inside the
-    session's own process, so a cluster cannot use it.
-    """
+def configured_connection(spark: SparkSession) -> dict[str, str] | None:
+    """The JDBC options given as `spark.tablewash.jdbc.<option>`, or None if there is no `url` among them."""
     options = {
         key.removeprefix(CONNECTION_PREFIX): value
         for key, value in spark.conf.getAll.items()
         if key.startswith(CONNECTION_PREFIX)
     }
-    if "url" in options:
-        return options
+    return options if "url" in options else None
+
+
+def embedded_connection(spark: SparkSession) -> dict[str, str]:
+    """The JDBC options of a Derby database inside a local session's own process. Derby ships with Spark."""
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {CONNECTION_PREFIX}url to a database that all executors can reach")
     folder = Folder.at(spark, shared_folder(spark))

@@ -16,6 +16,7 @@ RECORDS_PER_PART = 50_000
 # Per column type, the cell column that holds its values and its Arrow type.
 _STORED_AS = {
     "int": ("numeric_value", pa.int32()),
+    "bigint": ("bigint_value", pa.int64()),
     "double": ("numeric_value", pa.float64()),
     "date": ("date_value", pa.date32()),
     "string": ("text_value", pa.string()),

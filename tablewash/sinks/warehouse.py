@@ -4,7 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tablewash.functions.columns import columns
 from tablewash.operators.conform import TargetSchema, accepted_rows, rejected_rows
@@ -24,7 +25,7 @@ class Warehouse:
         table: The accepted rows, in the schema's types.
         rejects: The other rows as they came, with their first `bad_column` and its `reason`.
         reports: One row per file or batch that was loaded.
-        lineage: Columns such as SOURCE_FILE that `table` stores ahead of the schema's.
+        lineage: Text columns such as SOURCE_FILE that `table` stores ahead of the schema's.
     """
 
     schema: TargetSchema
@@ -59,6 +60,12 @@ class Warehouse:
             tuple(lineage),
         )
 
+    def create_for_loads(self, spark: SparkSession) -> None:
+        """Create the typed table for numbered loads unless it exists, so that it can be read before the first."""
+        lineage = [T.StructField(name, T.StringType()) for name in self.lineage]
+        load_no = T.StructField(LOAD_NO, T.LongType())
+        self.table.create_if_absent(spark, T.StructType([*lineage, *self.schema.struct, load_no]))
+
     def accepted(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` that the table can hold, as it stores them."""
         return accepted_rows(rows.select(*columns([*self.lineage, *self.schema.names])), self.schema)

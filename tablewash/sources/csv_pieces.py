@@ -38,7 +38,7 @@ def read_pieces(folder: Folder, files: DataFrame, piece_bytes: int = PIECE_BYTES
         starts = F.sequence(zero, F.col("n_bytes") - 1, F.lit(piece_bytes))
         blocks = files.where(F.col("n_bytes") > piece_bytes).withColumn("start", F.explode(starts))
         blocks = _with_text(blocks.withColumn("end", F.col("start") + piece_bytes), folder, total_bytes)
-        ranges = ranges.unionByName(_whole_record_ranges(checkpoint(_summarize(blocks))))
+        ranges = ranges.unionByName(_with_header(_whole_record_ranges(checkpoint(_summarize(blocks))), folder))
 
     # The other pieces of a large file may already be on their way, so a late failure fails the task.
     is_whole_file = F.col("n_bytes") <= piece_bytes
@@ -53,7 +53,7 @@ def read_pieces(folder: Folder, files: DataFrame, piece_bytes: int = PIECE_BYTES
     )
 
 
-def _with_text(ranges: DataFrame, folder: Folder, total_bytes: int) -> DataFrame:
+def _with_text(ranges: DataFrame, folder: Folder, total_bytes: int = 0) -> DataFrame:
     return map_files(
         spread(ranges, "file_name", "start", n_bytes=total_bytes),
         partial(_read_lines, folder),
@@ -102,7 +102,6 @@ def _summarize(blocks: DataFrame) -> DataFrame:
         "error",
         *aliased(
             block=F.col("start"),
-            first_record=F.get(outside, 0),
             outside=reading(outside, F.col("start"), n_continued=0),
             inside=reading(inside, F.col("text_start") + F.octet_length(inside[0]) - 1, n_continued=1),
         ),
@@ -124,7 +123,6 @@ def _whole_record_ranges(summaries: DataFrame) -> DataFrame:
     settled = summaries.withColumn("flips", flips).withColumns(
         {
             "reading": F.when(starts_inside, F.col("inside")).otherwise(F.col("outside")),
-            "header_record": F.first("first_record", ignorenulls=True).over(whole_file),
             "problem": F.first("error", ignorenulls=True).over(whole_file),
         }
     )
@@ -135,5 +133,11 @@ def _whole_record_ranges(summaries: DataFrame) -> DataFrame:
     return (
         settled.withColumn("records_before", F.zeroifnull(F.sum("reading.n_records").over(earlier)))
         .where((F.col("block") == 0) | starts_a_piece)
-        .select("file_name", "n_bytes", "reading.start", end.alias("end"), "records_before", "header_record", "problem")
+        .select("file_name", "n_bytes", "reading.start", end.alias("end"), "records_before", "problem")
     )
+
+
+def _with_header(ranges: DataFrame, folder: Folder) -> DataFrame:
+    """Give every range the `header_record` that its file's first range begins with."""
+    first_pieces = _with_text(ranges.where(F.col("records_before") == 0), folder)
+    return ranges.join(first_pieces.select("file_name", first_record(F.col("text")).alias("header_record")), "file_name")

@@ -15,6 +15,7 @@ from tablewash.streaming.runs import StreamRun
 from tablewash.workspace import checkpoint
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_HOWEVER_LATE = "36500d"
 
 
 def watch_folder(
@@ -31,6 +32,7 @@ def watch_folder(
     batch load, and stored under the batch's number, so a batch that is run again replaces itself.
     The warehouse must be partitioned by LOAD_NO and take no other loads.
     """
+    warehouse.create_for_loads(spark)
     warehouse.reports.create_if_absent(spark, StructType.fromDDL(f"{REPORT_COLUMNS}, {LOAD_NO} bigint"))
 
     def load(noticed: DataFrame, batch_no: int) -> None:
@@ -44,11 +46,13 @@ def watch_folder(
     entries = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_COLUMNS)
-        .options(pathGlobFilter="*.csv", maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
-        .load(inbox.uri)
+        .options(pathGlobFilter="*.csv", maxFilesPerTrigger=max_files_per_batch, maxFileAge=_HOWEVER_LATE)
+        .load(inbox.uri, recursiveFileLookup=True)
     )
-    names = entries.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("length").alias("n_bytes"))
-    return run.for_each_batch(names, load)
+    # Subfolders are listed and then dropped. Otherwise Spark would take `a=b` for a partition.
+    name = F.substr("path", F.lit(len(inbox.uri) + 2))
+    top_level = entries.where(~name.contains("/")).select(name.alias("file_name"), F.col("length").alias("n_bytes"))
+    return run.for_each_batch(top_level, load)
 
 
 def _escapes_notice() -> Column:

@@ -33,8 +33,8 @@ def replay(history: DataFrame, start: Callable[[DataFrame, StreamRun], Streaming
     feed = spark.readStream.schema(history.schema).parquet(f"{folder}/arrived", recursiveFileLookup=True)
     run = StreamRun(f"{folder}/checkpoint")
     for number in range(n_deliveries):
-        if rename_if_present(spark, f"{folder}/waiting/delivery_no={number}", f"{folder}/arrived/{number}"):
-            start(feed, run).awaitTermination()
+        rename_if_present(spark, f"{folder}/waiting/delivery_no={number}", f"{folder}/arrived/{number}")
+        start(feed, run).awaitTermination()
 
 
 def replay_files(contents: DataFrame, start: Callable[[Folder, StreamRun], StreamingQuery], n_deliveries: int = DELIVERIES) -> None:

@@ -109,7 +109,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def qualified_uri(spark: SparkSession, location: str) -> str:
     """`location` as an absolute URI, on the cluster's default file system if it names none."""
     if "://" in location:
-        return location
+        return spark._jvm.org.apache.hadoop.fs.Path(location).toString()
     filesystem, path = _hadoop_path(spark, location)
     return filesystem.makeQualified(path).toString()
 
@@ -120,14 +120,11 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
-def rename_if_present(spark: SparkSession, source: str, target: str) -> bool:
-    """Give a folder a new name on the same file system, and tell whether there was one."""
+def rename_if_present(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder, if it exists, a new name on the same file system."""
     filesystem, path = _hadoop_path(spark, source)
-    if not filesystem.exists(path):
-        return False
-    if not filesystem.rename(path, _hadoop_path(spark, target)[1]):
+    if filesystem.exists(path) and not filesystem.rename(path, _hadoop_path(spark, target)[1]):
         raise OSError(f"Could not rename {source} to {target}")
-    return True
 
 
 def hadoop_setting(spark: SparkSession, key: str) -> str | None:

@@ -8,6 +8,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.sources.folders import Folder
+from tablewash.workspace import local_table
 
 NAN = float("nan")
 INF = float("inf")
@@ -22,6 +23,10 @@ def run_sql(sql: str, data_dir: Path) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def table(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
+    return local_table(spark, list(rows), ddl)
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*(values.to_pylist() for values in df.toArrow().columns)))
 
@@ -45,6 +50,13 @@ def folder_with(spark: SparkSession, path: Path, files: Mapping[str, str | bytes
     return Folder.at(spark, str(path))
 
 
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave a stream's checkpoint as a crash would just after the last batch's output was stored."""
+    last = max(int(path.name) for path in (checkpoint / "commits").iterdir() if path.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+
+
 def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, int | float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(found) and math.isnan(wanted))
