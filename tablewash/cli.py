@@ -10,7 +10,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash import clinical
-from tablewash.operators import frequencies, profiling
+from tablewash.operators import csv_columns, csv_reports, frequencies, profiling
+from tablewash.operators.csv_cleaning import clean_csv_files
 from tablewash.operators.roles import assign_roles, category_columns
 from tablewash.plans import csv_loads
 from tablewash.plans.batch_loads import clean_into_table
@@ -19,8 +20,9 @@ from tablewash.settings import CleaningSettings, Role
 from tablewash.settings_file import settings_from, target_from
 from tablewash.sinks.database import DatabaseTable, configured_connection
 from tablewash.sinks.tables import LOAD_NO, Table
+from tablewash.sinks.typed_files import write_typed_files
 from tablewash.sinks.warehouse import Warehouse
-from tablewash.sources.csv_files import read_csv
+from tablewash.sources.csv_files import CsvFiles, read_csv
 from tablewash.sources.folders import Folder
 from tablewash.streaming.drop_folder import watch_folder
 from tablewash.streaming.runs import StreamRun
@@ -43,8 +45,9 @@ def _load_folder(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _load_object(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Clean one object of the bucket and append it to the warehouse."""
-    bucket = Folder.at(spark, arguments.bucket)
-    csv_loads.load_object(spark, bucket, arguments.name, _warehouse(spark, arguments), _load_settings(arguments))
+    bucket, warehouse = Folder.at(spark, arguments.bucket), _warehouse(spark, arguments)
+    if csv_loads.load_object(spark, bucket, arguments.name, warehouse, _load_settings(arguments)).files_failed:
+        raise SystemExit(f"{arguments.name} was not loaded. The reason is in the table {warehouse.reports.name}")
 
 
 def _rebuild(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -68,6 +71,29 @@ def _clean(spark: SparkSession, arguments: argparse.Namespace) -> None:
     clean_into_table(_read(spark, arguments), table, settings, arguments.by)
 
 
+def _clean_folder(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Clean a folder's CSV files, whatever their layouts, into one Parquet table each."""
+    files, output = CsvFiles.in_folder(spark, Folder.at(spark, arguments.folder)), Folder.at(spark, arguments.output)
+    cleaned = clean_csv_files(files, settings_from(arguments.settings, CleaningSettings()))
+    # This write refuses an output folder that was used before, so it comes first.
+    cleaned.failures.write.parquet(f"{output.uri}/failures")
+    write_typed_files(cleaned.records, output)
+
+
+def _inspect_folder(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Report on a folder's CSV files without loading them: sizes, headers, column types and malformed records."""
+    files = CsvFiles.in_folder(spark, Folder.at(spark, arguments.folder))
+    expected = target_from(arguments.settings, clinical.WAREHOUSE_SCHEMA).names
+    reports = {
+        "files": csv_reports.inventory(files),
+        "headers": csv_reports.header_drift_report(files, expected),
+        "columns": csv_columns.infer_types(files),
+        "malformed_records": csv_reports.malformed_records(files),
+    }
+    for name, report in reports.items():
+        report.write.parquet(f"{arguments.output}/{name}")
+
+
 def _profile(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Print a CSV or Parquet table's first rows, types, gaps, numeric profile and rare values."""
     df = _read(spark, arguments)
@@ -123,7 +149,7 @@ _OPTIONS = {
     "every": {"help": "keep running and look this often, such as '1 minute'"},
     "input": {"required": True, "help": "path or URI of the table"},
     "format": {"choices": ["csv", "parquet"], "default": "csv", "help": "format of the input"},
-    "output": {"required": True, "help": "new or empty folder for the cleaned rows"},
+    "output": {"required": True, "help": "new or empty folder for the results"},
     "by": {"nargs": "+", "default": [], "help": "columns whose groups are each cleaned alone"},
     "settings": {"type": _toml_file, "default": {}, "help": "TOML file with cleaning rules and a target"},
     "conf": {"type": _key_value, "action": "append", "default": [], "help": "a Spark setting, as key=value"},
@@ -135,6 +161,8 @@ _COMMANDS = {
     "rebuild": (_rebuild, ["bucket", "table", "location", "jdbc"]),
     "watch": (_watch, ["folder", "table", "location", "checkpoint", "every"]),
     "clean": (_clean, ["input", "format", "output", "by"]),
+    "clean-folder": (_clean_folder, ["folder", "output"]),
+    "inspect-folder": (_inspect_folder, ["folder", "output"]),
     "profile": (_profile, ["input", "format"]),
 }
 

@@ -31,12 +31,12 @@ WAREHOUSE_SCHEMA = TargetSchema(
 )
 
 # Deliveries before cleaning: fractional ages for infants, and room for any code in the integers.
-_FRACTIONAL = ("age", "bmi", "hba1c_level")
+_DELIVERED_AS = {
+    **dict.fromkeys(CATEGORIES, T.StringType()),
+    **dict.fromkeys(("age", "bmi", "hba1c_level"), T.DoubleType()),
+}
 DELIVERY_SCHEMA = T.StructType(
-    [
-        T.StructField(name, T.StringType() if name in CATEGORIES else T.DoubleType() if name in _FRACTIONAL else T.IntegerType())
-        for name in WAREHOUSE_SCHEMA.names
-    ]
+    [T.StructField(name, _DELIVERED_AS.get(name, T.IntegerType())) for name in WAREHOUSE_SCHEMA.names]
 )
 
 # The words that mark a measure, spelt as in the delivered headers.

@@ -1,10 +1,13 @@
 """The outlier rule: a value is kept if it lies strictly between two bounds."""
 
+import math
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from tablewash.functions.numbers import literal
 from tablewash.settings import OUTLIER_FACTOR, Limits
 
 
@@ -15,7 +18,10 @@ def thresholds(median: Column, factor: float = OUTLIER_FACTOR) -> tuple[Column,
 
 
 class Bounds(NamedTuple):
-    """Two double expressions. A null bound does not apply."""
+    """Two double expressions. Where there is no lower bound it is null, and where there is no upper one it is NaN.
+
+    Spark orders NaN above all numbers, so the test against the upper bound always rules out NaN too.
+    """
 
     low: Column
     high: Column
@@ -23,19 +29,21 @@ class Bounds(NamedTuple):
     @classmethod
     def around(cls, median: Column, factor: float = OUTLIER_FACTOR) -> Self:
         """The thresholds of a median. A zero or absent median has no scale and gives no bounds."""
-        return cls(*thresholds(F.when(median != 0, median), factor))
+        low, high = thresholds(F.when(median != 0, median), factor)
+        return cls(low, F.coalesce(high, F.lit(math.nan)))
 
     @classmethod
     def fixed(cls, limits: Limits) -> Self:
         """Configured limits."""
-        return cls(*(F.lit(limit).cast("double") for limit in limits))
+        high = math.nan if limits.high is None else limits.high
+        return cls(literal(limits.low, DoubleType()), literal(high, DoubleType()))
 
     def excludes(self, value: Column) -> Column:
-        """True on or beyond a bound, otherwise false or null."""
+        """True for NaN and on or beyond a bound, otherwise false or null."""
         return (value <= self.low) | (value >= self.high)
 
     def keep(self, value: Column) -> Column:
-        """`value`, or null if it is an outlier."""
+        """`value`, or null if it is NaN or an outlier."""
         return F.when(self.excludes(value), None).otherwise(value)
 
     def verdict(self, value: Column) -> Column:

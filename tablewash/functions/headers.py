@@ -9,12 +9,16 @@ from tablewash.functions.columns import aliased, let
 from tablewash.functions.names import safe_name
 
 EMPTY_FILE = "the file is empty"
+_MISMATCH = "the header lacks [%s] and has %d extra fields"
 
 
 def positions_in(header: Column, expected: Sequence[str]) -> Column:
     """Per expected name, the zero-based position of its first match in the header, or -1."""
-    wanted = _lower_case(expected)
-    return _with_names(header, lambda names: F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1))
+
+    def positions(names: Column) -> Column:
+        return F.transform(_lower_case(expected), lambda name: F.array_position(names, name).cast("int") - 1)
+
+    return _with_names(header, positions)
 
 
 def header_drift(header: Column, expected: Sequence[str]) -> Column:
@@ -43,7 +47,7 @@ def header_problem(header: Column, expected: Sequence[str]) -> Column:
     """Why a header does not hold exactly the expected columns, in any order or case. Null if it does."""
 
     def describe(drift: Column) -> Column:
-        mismatch = F.format_string("the header lacks [%s] and has %d extra fields", drift.missing_columns, drift.n_extra)
+        mismatch = F.format_string(_MISMATCH, drift.missing_columns, drift.n_extra)
         return F.when(drift.verdict == "empty", EMPTY_FILE).when(drift.verdict == "mismatch", mismatch)
 
     return let(header_drift(header, expected), describe)

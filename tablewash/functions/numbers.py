@@ -1,5 +1,7 @@
 """Reading numbers from text, and means that keep a column's type."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,9 +29,15 @@ def parse_number(text: Column, dtype: str = "double") -> Column:
     return F.when(is_number(text), text.try_cast(dtype))
 
 
+def literal(number: float | Decimal | None, dtype: T.DataType) -> Column:
+    """A number, or null, as a constant of type `dtype`. No digit is lost on the way."""
+    text = "NULL" if number is None else f"'{number}'"
+    return F.expr(f"CAST({text} AS {dtype.simpleString()})")
+
+
 def nan_to_null(value: Column) -> Column:
     """A float or double with null in place of NaN."""
-    return F.when(~F.isnan(value), value)
+    return F.nanvl(value, F.lit(None))
 
 
 def is_finite(value: Column) -> Column:
@@ -46,7 +54,7 @@ def numeric_value(df: DataFrame, name: str) -> Column:
     """A column as statistics see it: text is parsed, NaN is null and numeric types are kept."""
     dtype = type_of(df, name)
     if isinstance(dtype, T.StringType):
-        return F.nanvl(parse_number(column(name)), F.lit(None))
+        return nan_to_null(parse_number(column(name)))
     if not isinstance(dtype, T.NumericType):
         raise TypeError(f"Column {name!r} of type {dtype.simpleString()} cannot hold numbers")
     return nan_to_null(column(name)) if isinstance(dtype, FLOATING) else column(name)

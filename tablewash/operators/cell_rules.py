@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.bounds import Bounds
-from tablewash.functions.columns import column
+from tablewash.functions.columns import FLOATING, column, names_of_type
 from tablewash.functions.dates import day_value, parse_day, unless_future
 from tablewash.functions.names import unique_names
 from tablewash.functions.numbers import numeric_value
@@ -24,10 +24,16 @@ def as_numbers(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.withColumns({name: numeric_value(df, name) for name in names})
 
 
+def parse_numbers(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Like `as_numbers`, but leaves NaN in floating columns, for bounds to remove at no extra cost."""
+    floating = names_of_type(df, *FLOATING)
+    return as_numbers(df, [name for name in names if name not in floating])
+
+
 def null_out_of_range(df: DataFrame, ranges: Mapping[str, Limits]) -> DataFrame:
     """Blank NaN and values on or beyond their column's limits. Limits for absent columns are ignored."""
-    limited = [name for name in df.columns if name in ranges]
-    return as_numbers(df, limited).withColumns({name: Bounds.fixed(ranges[name]).keep(column(name)) for name in limited})
+    kept = {name: Bounds.fixed(ranges[name]).keep(column(name)) for name in df.columns if name in ranges}
+    return parse_numbers(df, list(kept)).withColumns(kept)
 
 
 def parse_date_strings(df: DataFrame, names: Sequence[str], date_format: str = ISO_DAY_FORMAT) -> DataFrame:

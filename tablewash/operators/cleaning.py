@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tablewash.functions.columns import FLOATING, names_of_type
-from tablewash.operators.cell_rules import as_numbers, null_future_dates, trim_text
+from tablewash.operators.cell_rules import as_numbers, null_future_dates, parse_numbers, trim_text
 from tablewash.operators.outliers import OutlierRules
 from tablewash.operators.roles import assign_roles
 from tablewash.settings import CleaningSettings, Role
@@ -29,7 +29,7 @@ def clean(df: DataFrame, settings: CleaningSettings | None = None, by: Sequence[
     settings = settings or CleaningSettings()
     roles = assign_roles(df.drop(*by), settings)
     measures = roles[Role.NUMERIC]
-    rows = as_numbers(comparable_rows(df, measures, settings).distinct(), measures)
+    rows = parse_numbers(comparable_rows(df, measures, settings).distinct(), measures)
     if measures:
         rows = OutlierRules.fit(df, measures, settings, by).with_fills(rows).apply(rows)
     return clean_dates_and_text(rows, roles, settings)

@@ -1,13 +1,17 @@
 """Fitting rows to a target table that holds no nulls and whose integers have a fixed range."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewash.functions.columns import FLOATING, aliased, all_of, column, columns, names_of_type, type_of
-from tablewash.functions.numbers import is_finite, parse_number
+from tablewash.functions.columns import FLOATING, all_of, column, columns, names_of_type, type_of
+from tablewash.functions.numbers import is_finite, nan_to_null, parse_number
+
+_INTEGER_BITS = {T.ByteType(): 8, T.ShortType(): 16, T.IntegerType(): 32, T.LongType(): 64}
+_REASONS = ("missing", "range")
 
 
 @dataclass(frozen=True)
@@ -18,6 +22,14 @@ class TargetColumn:
     dtype: T.DataType
     integer_range: tuple[int, int] | None = None
 
+    def __post_init__(self) -> None:
+        if self.integer_range is None:
+            return
+        n_bits = _INTEGER_BITS.get(self.dtype, 0)
+        least, greatest = self.integer_range
+        if not n_bits or not -(2 ** (n_bits - 1)) <= least <= greatest < 2 ** (n_bits - 1):
+            raise ValueError(f"{self.name} of type {self.dtype.simpleString()} cannot span {least}..{greatest}")
+
     @property
     def is_numeric(self) -> bool:
         """Whether the column holds numbers."""
@@ -38,16 +50,19 @@ class TargetColumn:
 
     def is_missing(self, df: DataFrame) -> Column:
         """Whether the cell is null or NaN."""
-        value = self.source(df)
         may_be_nan = self.is_numeric and isinstance(type_of(df, self.name), (*FLOATING, T.StringType))
-        return F.isnull(value) | F.isnan(value) if may_be_nan else F.isnull(value)
+        return F.isnull(nan_to_null(self.source(df)) if may_be_nan else self.source(df))
 
-    def fits(self, df: DataFrame) -> Column:
-        """Whether the target can hold the cell. Never null."""
-        cast = self.cast(df)
-        if self.integer_range is not None:
-            return F.isnotnull(cast) & cast.between(*self.integer_range)
-        return F.isnotnull(cast) & ~F.isnan(cast) if isinstance(self.dtype, FLOATING) else F.isnotnull(cast)
+    def is_out_of_range(self, df: DataFrame) -> Column:
+        """Whether the target cannot hold a cell that is not missing."""
+        if self.integer_range is None:
+            return F.isnull(self.cast(df))
+        is_boolean = isinstance(type_of(df, self.name), T.BooleanType)
+        value, (least, greatest) = self.cast(df) if is_boolean else self.source(df), self.integer_range
+        # Fractions are cut toward zero, so 0..255 takes all that lies strictly between -1 and 256.
+        too_low = value < least if least > 0 else value <= F.expr(str(least - 1))
+        too_high = value > greatest if greatest < 0 else value >= F.expr(str(greatest + 1))
+        return too_low | too_high
 
 
 @dataclass(frozen=True)
@@ -71,21 +86,33 @@ class TargetSchema:
         """The columns of `df` that the target does not have."""
         return [name for name in df.columns if name not in self.names]
 
-    def fits(self, df: DataFrame) -> Column:
-        """Whether the target can hold the whole row."""
-        return all_of(target.fits(df) for target in self.columns)
-
     def cast(self, df: DataFrame) -> DataFrame:
         """The other columns of `df`, then the target's in its order and types."""
         return df.select(*columns(self.others(df)), *(target.cast(df).alias(target.name) for target in self.columns))
 
     def first_failure(self, df: DataFrame) -> Column:
-        """A struct of the first `bad_column` and its `reason`, 'missing' or 'range'. Null if the row fits."""
-        failures = []
-        for target in self.columns:
-            reason = F.when(target.is_missing(df), "missing").otherwise("range")
-            failures.append(F.when(~target.fits(df), F.struct(*aliased(bad_column=F.lit(target.name), reason=reason))))
-        return F.coalesce(*failures)
+        """The number of the first check that a row fails, counting two per column. Null if the row fits.
+
+        A number keeps the generated code small enough for the JVM to compile.
+        """
+        checks = [check for target in self.columns for check in (target.is_missing(df), target.is_out_of_range(df))]
+        failure = F.when(checks[0], 0)
+        for number, check in enumerate(checks[1:], start=1):
+            failure = failure.when(check, number)
+        return failure
+
+
+class Screened(NamedTuple):
+    """Every row of a table, in exactly one of two parts.
+
+    Attributes:
+        accepted: The rows that the target can hold, in its types.
+        rejected: The others, unchanged, with their first `bad_column` and its `reason`, which is
+            'missing' or 'range'.
+    """
+
+    accepted: DataFrame
+    rejected: DataFrame
 
 
 def conform_to_schema(df: DataFrame, schema: TargetSchema) -> DataFrame:
@@ -93,13 +120,14 @@ def conform_to_schema(df: DataFrame, schema: TargetSchema) -> DataFrame:
 
     Adds `is_valid` and `bad_columns`, the names of those cells joined by commas.
     """
-    fits = {target.name: target.fits(df) for target in schema.columns}
-    return df.select(
-        *columns(schema.others(df)),
-        *(F.when(fits[target.name], target.cast(df)).alias(target.name) for target in schema.columns),
-        all_of(fits.values()).alias("is_valid"),
-        F.concat_ws(",", *(F.when(~fit, name) for name, fit in fits.items())).alias("bad_columns"),
-    )
+    fitting = {
+        target.name: F.when(~(target.is_missing(df) | target.is_out_of_range(df)), target.cast(df))
+        for target in schema.columns
+    }
+    conformed = df.select(*columns([*schema.others(df), *schema.names])).withColumns(fitting)
+    is_valid = all_of(map(F.isnotnull, columns(schema.names)))
+    bad_columns = F.concat_ws(",", *(F.when(F.isnull(column(name)), name) for name in schema.names))
+    return conformed.withColumns({"is_valid": is_valid, "bad_columns": bad_columns})
 
 
 def finite_rows(df: DataFrame) -> DataFrame:
@@ -108,12 +136,13 @@ def finite_rows(df: DataFrame) -> DataFrame:
     return df.where(all_of(value.isNull() | is_finite(value) for value in floats))
 
 
-def accepted_rows(df: DataFrame, schema: TargetSchema) -> DataFrame:
-    """The rows that the target can hold, in its types."""
-    return schema.cast(df.where(schema.fits(df)))
-
-
-def rejected_rows(df: DataFrame, schema: TargetSchema) -> DataFrame:
-    """The other rows, unchanged, with their first `bad_column` and its `reason`."""
-    failing = df.where(~schema.fits(df)).withColumn("_failure", schema.first_failure(df))
-    return failing.select(*columns(df.columns), "_failure.*")
+def split_by_fit(df: DataFrame, schema: TargetSchema) -> Screened:
+    """Divide the rows into those that the target can hold and the others."""
+    failure = schema.first_failure(df)
+    explained = {
+        "bad_column": F.lit([name for name in schema.names for _ in _REASONS])[F.col("_failure")],
+        "reason": F.lit(list(_REASONS))[F.col("_failure") % len(_REASONS)],
+    }
+    # Behind a generator, the checks are evaluated once and not again for the filter.
+    failing = df.withColumn("_failure", F.explode(F.array(failure))).where(F.isnotnull("_failure"))
+    return Screened(schema.cast(df.where(failure.isNull())), failing.withColumns(explained).drop("_failure"))

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.bounds import Bounds
-from tablewash.functions.columns import aliased
+from tablewash.functions.columns import aliased, let
 from tablewash.functions.dates import parse_day, parse_day_of_timestamp, unless_future
 from tablewash.functions.headers import EMPTY_FILE
 from tablewash.functions.names import unique_header, word_pattern
-from tablewash.functions.numbers import parse_number
+from tablewash.functions.numbers import nan_to_null, parse_number
 from tablewash.functions.text_kinds import Kind, has_kind
 from tablewash.operators.csv_columns import COLUMN_KEY, cells_of, column_evidence, role_of_column, rows_at_header_width
 from tablewash.operators.group_lookup import GROUP_ROWS, GroupLookup
@@ -25,16 +25,21 @@ class CleanedFiles:
     """The outcome of `clean_csv_files`.
 
     Attributes:
-        cells: One row per kept record and column: `file_name`, `record_no`, `column_no`, the unique
-            `column_name`, the `dtype` to store it in, its `role`, and `numeric_value`, `date_value`
-            and `text_value`, of which only the role's is set. `bigint_value` has all the digits of
-            a 64-bit `numeric_value`.
+        records: One row per kept record: `file_name`, `record_no`, the file's `layout`, such as
+            "age int, city string", and its `cells`. A cell has a `role`, and `numeric_value`,
+            `date_value` and `text_value`, of which only the role's is set. Its `bigint_value` has
+            all the digits of a 64-bit number.
         failures: `file_name` and `problem` of the files that are empty or cannot be read.
     """
 
-    cells: DataFrame
+    records: DataFrame
     failures: DataFrame
 
+    def cells(self) -> DataFrame:
+        """One row per cell: `file_name`, `record_no`, `column_no` from 1, and the cell's fields."""
+        long = self.records.select("file_name", "record_no", F.posexplode_outer("cells").alias("index", "cell"))
+        return long.select("file_name", "record_no", (F.col("index") + 1).alias("column_no"), "cell.*")
+
 
 def clean_csv_files(files: CsvFiles, settings: CleaningSettings) -> CleanedFiles:
     """Clean each file alone, finding its numeric, date and text columns from its own content.
@@ -46,30 +51,27 @@ def clean_csv_files(files: CsvFiles, settings: CleaningSettings) -> CleanedFiles
         .groupBy("file_name", "problem", is_record().alias("is_record"), "fields")
         .agg(F.min("record_no").alias("record_no"), F.count("*").alias("copies"))
     )
-    headers = distinct.where(~is_record())
-    cells = cells_of(distinct.where(is_record())).withColumn("number", F.nanvl(parse_number(F.col("cell")), F.lit(None)))
-    rules = _with_fills(_column_rules(distinct, headers, cells, settings), cells)
-
-    cell, role = F.col("cell"), F.col("role")
-    day = F.when(has_kind(F.col("kinds"), Kind.TIMESTAMP), parse_day_of_timestamp(cell))
-    exact = F.when(_kept_number().isNotNull(), cell.try_cast("bigint"))
-    values = aliased(
-        numeric_value=F.when(role == Role.NUMERIC.value, F.coalesce(_kept_number(), "fill")),
-        date_value=F.when(role == Role.DATE.value, unless_future(day.otherwise(parse_day(cell, settings.date_format)), settings.as_of)),
-        text_value=F.when(role == Role.TEXT.value, F.trim(cell)),
-        bigint_value=F.when(F.col("dtype") == "bigint", exact.otherwise(F.col("fill").try_cast("bigint"))),
-    )
+    records = distinct.where(is_record())
+    rules = _rules_per_file(_with_fills(_column_rules(distinct, settings), records))
+    cells = F.zip_with("fields", "rules", lambda field, rule: _cleaned_cell(field, rule, settings))
+    without_columns = distinct.where(~is_record() & (F.size("fields") == 0))
     return CleanedFiles(
-        rules.join(cells).select("file_name", "record_no", "column_no", "column_name", "dtype", "role", *values),
-        headers.where(F.size("fields") == 0).select("file_name", F.coalesce("problem", F.lit(EMPTY_FILE)).alias("problem")),
+        rules.join(records).select("file_name", "record_no", "layout", cells.alias("cells")),
+        without_columns.select("file_name", F.coalesce("problem", F.lit(EMPTY_FILE)).alias("problem")),
     )
 
 
-def _column_rules(distinct: DataFrame, headers: DataFrame, cells: DataFrame, settings: CleaningSettings) -> GroupLookup:
+def _cells_with_numbers(records: DataFrame) -> DataFrame:
+    return cells_of(records).withColumn("number", nan_to_null(parse_number(F.col("cell"))))
+
+
+def _column_rules(distinct: DataFrame, settings: CleaningSettings) -> GroupLookup:
     """Per file and column: its unique name, type, role, kinds and bounds."""
     evidence = column_evidence(cells_of(distinct), F.col("copies")).withColumn("role", role_of_column(settings))
-    middles = medians(cells, ["number"], COLUMN_KEY, "copies").select(*COLUMN_KEY, GROUP_ROWS, "median")
-    names = cells_of(headers.withColumn("fields", unique_header(F.col("fields")))).select(*COLUMN_KEY, "cell")
+    numbers = _cells_with_numbers(distinct.where(is_record()))
+    middles = medians(numbers, ["number"], COLUMN_KEY, "copies").select(*COLUMN_KEY, GROUP_ROWS, "median")
+    headers = distinct.where(~is_record()).withColumn("fields", unique_header(F.col("fields")))
+    names = cells_of(headers).select(*COLUMN_KEY, "cell")
     role = F.col("role")
     dtype = (
         F.when(role == Role.DATE.value, "date")
@@ -79,18 +81,16 @@ def _column_rules(distinct: DataFrame, headers: DataFrame, cells: DataFrame, set
         .otherwise("double")
     )
     low, high = _bounds_by_name(F.col("column_name"), F.col("median"), settings)
-    rules = (
-        evidence.join(middles, list(COLUMN_KEY))
-        .join(names, list(COLUMN_KEY))
-        .select(*COLUMN_KEY, GROUP_ROWS, "role", "kinds", *aliased(low=low, high=high, dtype=dtype, column_name=F.col("cell")))
-    )
-    return GroupLookup.measure(rules, COLUMN_KEY)
+    facts = aliased(low=low, high=high, dtype=dtype, column_name=F.col("cell"))
+    rules = evidence.join(middles, list(COLUMN_KEY)).join(names, list(COLUMN_KEY))
+    return GroupLookup.measure(rules.select(*COLUMN_KEY, GROUP_ROWS, "role", "kinds", *facts), COLUMN_KEY)
 
 
 def _bounds_by_name(name: Column, median: Column, settings: CleaningSettings) -> Bounds:
     """The first configured limits that the name calls for, else the bounds around the median."""
     choices = [(name == exact, limits) for exact, limits in settings.column_ranges.items()]
-    choices += [(name.rlike(word_pattern([word], settings.name_match)), limits) for word, limits in settings.fixed_ranges.items()]
+    for word, limits in settings.fixed_ranges.items():
+        choices.append((name.rlike(word_pattern([word], settings.name_match)), limits))
     chosen = F.coalesce(
         *(F.when(applies, F.array(*Bounds.fixed(limits))) for applies, limits in choices),
         F.array(*Bounds.around(median, settings.factor)),
@@ -98,14 +98,36 @@ def _bounds_by_name(name: Column, median: Column, settings: CleaningSettings) ->
     return Bounds(chosen[0], chosen[1])
 
 
-def _with_fills(rules: GroupLookup, cells: DataFrame) -> GroupLookup:
-    """Add `fill`: the mean of the kept numbers, truncated in columns of whole numbers only."""
-    numeric = rules.frame.where(F.col("role") == Role.NUMERIC.value).select(*COLUMN_KEY, GROUP_ROWS, "low", "high")
-    means = rules.with_frame(numeric).join(cells).groupBy(*COLUMN_KEY).agg(F.avg(_kept_number()).alias("fill"))
+def _with_fills(rules: GroupLookup, records: DataFrame) -> DataFrame:
+    """The rules with `fill`: the mean of the kept numbers, truncated in columns of whole numbers only."""
+    bounds = rules.with_frame(rules.frame.select(*COLUMN_KEY, GROUP_ROWS, "low", "high"))
+    kept = Bounds(F.col("low"), F.col("high")).keep(F.col("number"))
+    means = bounds.join(_cells_with_numbers(records)).groupBy(*COLUMN_KEY).agg(F.avg(kept).alias("fill"))
     mean = F.col("fill")
     fill = F.when(has_kind(F.col("kinds"), Kind.WHOLE_NUMBER), F.nanvl(mean - mean % 1, mean)).otherwise(mean)
-    return rules.with_frame(rules.frame.join(means, list(COLUMN_KEY), "left").withColumn("fill", fill))
+    return rules.frame.join(means, list(COLUMN_KEY)).withColumn("fill", fill)
+
+
+def _rules_per_file(column_rules: DataFrame) -> GroupLookup:
+    """Per file, its `layout` and the array of its `rules`, one for each column of its header."""
+    rule = F.struct("column_no", "column_name", "dtype", "role", "kinds", "low", "high", "fill")
+    per_file = column_rules.groupBy("file_name").agg(
+        F.max(GROUP_ROWS).alias(GROUP_ROWS), F.sort_array(F.collect_list(rule)).alias("rules")
+    )
+    layout = F.array_join(F.transform("rules", lambda each: F.concat_ws(" ", each.column_name, each.dtype)), ", ")
+    return GroupLookup.measure(per_file.withColumn("layout", layout), ["file_name"])
 
 
-def _kept_number() -> Column:
-    return Bounds(F.col("low"), F.col("high")).keep(F.col("number"))
+def _cleaned_cell(field: Column, rule: Column, settings: CleaningSettings) -> Column:
+    kept = let(parse_number(field), Bounds(rule.low, rule.high).keep)
+    exact = F.when(kept.isNotNull(), field.try_cast("bigint")).otherwise(rule.fill.try_cast("bigint"))
+    holds_timestamps = has_kind(rule.kinds, Kind.TIMESTAMP)
+    day = F.when(holds_timestamps, parse_day_of_timestamp(field)).otherwise(parse_day(field, settings.date_format))
+    values = aliased(
+        role=rule.role,
+        numeric_value=F.when(rule.role == Role.NUMERIC.value, F.coalesce(kept, rule.fill)),
+        date_value=F.when(rule.role == Role.DATE.value, unless_future(day, settings.as_of)),
+        text_value=F.when((rule.role == Role.TEXT.value) & (field != ""), F.trim(field)),
+        bigint_value=F.when(rule.dtype == "bigint", exact),
+    )
+    return F.struct(*values)

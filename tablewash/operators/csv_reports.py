@@ -16,8 +16,8 @@ from tablewash.sources.csv_files import CsvFiles, is_record
 
 def inventory(files: CsvFiles) -> DataFrame:
     """Per file, `n_bytes`, `n_columns` and `n_records`."""
-    n_records = F.greatest(F.sum(F.size("records")) - 1, F.lit(0))
-    return files.pieces.groupBy("file_name", "n_bytes", F.size("header").alias("n_columns")).agg(n_records.alias("n_records"))
+    n_records = F.greatest(F.sum(F.size("records")) - 1, F.lit(0)).alias("n_records")
+    return files.pieces.groupBy("file_name", "n_bytes", F.size("header").alias("n_columns")).agg(n_records)
 
 
 def typed_records(files: CsvFiles, schema: T.StructType) -> DataFrame:
@@ -36,9 +36,9 @@ def unfit_files(files: CsvFiles, names: Sequence[str]) -> DataFrame:
 
 def raw_column(files: CsvFiles, raw_name: str) -> DataFrame:
     """`file_name`, `record_no` and the untouched text of one column, from the files whose header has it."""
-    header = F.col("header")
-    rows = files.where(F.array_contains(header, raw_name)).rows(position=F.array_position(header, raw_name).cast("int") - 1)
-    return rows.where(is_record()).select("file_name", "record_no", field_at(F.col("fields"), F.col("position")).alias(raw_name))
+    position = F.array_position("header", raw_name).cast("int") - 1
+    records = files.where(F.array_contains("header", raw_name)).rows(position=position).where(is_record())
+    return records.select("file_name", "record_no", field_at(F.col("fields"), F.col("position")).alias(raw_name))
 
 
 def malformed_records(files: CsvFiles) -> DataFrame:
@@ -59,14 +59,14 @@ def malformed_records(files: CsvFiles) -> DataFrame:
 
 def header_names(files: CsvFiles) -> DataFrame:
     """Per file and column, `column_no` from 1, `raw_name` and the safe, unique `column_name`."""
-    named = files.headers.select("file_name", "header", F.posexplode(unique_header(F.col("header"))).alias("index", "column_name"))
-    index = F.col("index")
-    return named.select("file_name", *aliased(column_no=index + 1, raw_name=F.col("header")[index]), "column_name")
+    header, index = F.col("header"), F.col("index")
+    named = files.headers.select("*", F.posexplode(unique_header(header)).alias("index", "column_name"))
+    return named.select("file_name", *aliased(column_no=index + 1, raw_name=header[index]), "column_name")
 
 
 def header_drift_report(files: CsvFiles, names: Sequence[str]) -> DataFrame:
     """Per file, the `verdict`, `missing_columns` and `n_extra` of its header against the columns `names`."""
-    return files.headers.select("file_name", header_drift(F.col("header"), names).alias("drift")).select("file_name", "drift.*")
+    return files.headers.withColumn("drift", header_drift(F.col("header"), names)).select("file_name", "drift.*")
 
 
 def preview(files: CsvFiles, n: int = 3) -> DataFrame:

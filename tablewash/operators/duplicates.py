@@ -6,7 +6,7 @@ collapses map-side.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablewash.functions.columns import aliased, column, columns
@@ -35,7 +35,7 @@ def cross_file_duplicates(df: DataFrame, file_column: str) -> DataFrame:
     """
     file = column(file_column)
     distinct = df.distinct()
-    first_holders = distinct.groupBy(*columns(df.drop(file_column).columns)).agg(
+    first_holders = _by_record(distinct, file_column).agg(
         F.min(file).alias(file_column), F.count("*").alias("_n_files")
     )
     credits = distinct.select(file).unionByName(first_holders.select(file, "_n_files"), allowMissingColumns=True)
@@ -46,6 +46,12 @@ def cross_file_duplicates(df: DataFrame, file_column: str) -> DataFrame:
     )
 
 
+def drop_cross_file_duplicates(df: DataFrame, file_column: str) -> DataFrame:
+    """Every distinct record once, under the lowest name among the files that hold it."""
+    first_holder = F.min(column(file_column)).alias(file_column)
+    return _by_record(df, file_column).agg(first_holder).select(*columns(df.columns))
+
+
 def count_copies(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """Every distinct row of two tables, with its copies in each: `n_delivered` and `n_warehouse`."""
     values = columns(delivered.columns)
@@ -73,3 +79,9 @@ def reconcile(delivered: DataFrame, stored: DataFrame, by: Sequence[str]) -> Dat
         n_surplus=n_warehouse - n_matched,
     )
     return count_copies(delivered, stored).groupBy(*columns(by)).agg(*totals)
+
+
+def _by_record(df: DataFrame, file_column: str) -> GroupedData:
+    """Spark sorts to take the least of texts, and a leading hash settles nearly every comparison at once."""
+    values = columns(df.drop(file_column).columns)
+    return df.groupBy(F.xxhash64(*values), *values)

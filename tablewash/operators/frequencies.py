@@ -8,11 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.functions.columns import FLOATING, aliased, columns, type_of
+from tablewash.functions.columns import FLOATING, aliased, column, columns, let, type_of
 from tablewash.operators.group_lookup import with_single_row
 from tablewash.operators.reshape import POSITION, VALUE, cells, name_at
 from tablewash.settings import RARE_SHARE
 
+MAX_TYPO_DISTANCE = 2
+
+# A column has at most 1 / share common values. This keeps their list small enough to broadcast.
 _SMALLEST_COMMON_SHARE = 0.0001
 
 
@@ -27,7 +30,8 @@ def value_counts(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) ->
         by_type[type_of(df, name)].append(name)
     counted = []
     for dtype, alike in by_type.items():
-        counts = cells(df, F.array(*columns(alike)), by).groupBy(*columns(by), POSITION, VALUE).agg(F.count("*").alias("n"))
+        long = cells(df, F.array(*columns(alike)), by)
+        counts = long.groupBy(*columns(by), POSITION, VALUE).agg(F.count("*").alias("n"))
         value = F.col(VALUE) + F.lit(0).cast(dtype) if isinstance(dtype, FLOATING) else F.col(VALUE)
         counted.append(counts.select(*columns(by), name_at(alike), value.cast("string").alias("column_value"), "n"))
     return reduce(DataFrame.unionByName, counted)
@@ -54,7 +58,9 @@ def rarest_values(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -
     )
 
 
-def rare_value_flags(df: DataFrame, names: Sequence[str], by: Sequence[str] = (), share: float = RARE_SHARE) -> DataFrame:
+def rare_value_flags(
+    df: DataFrame, names: Sequence[str], by: Sequence[str] = (), share: float = RARE_SHARE
+) -> DataFrame:
     """Those of `rarest_values` that strictly fewer than `share` of the rows hold."""
     return rarest_values(df, names, by).where(is_rare(F.col("n"), F.col("n_rows"), share))
 
@@ -62,11 +68,12 @@ def rare_value_flags(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()
 def mark_rare(counts: DataFrame, share: float = RARE_SHARE) -> DataFrame:
     """Add `is_rare` to the ungrouped `value_counts` of a table."""
     n_rows = counts.groupBy("column_name").agg(F.sum("n").alias("n")).agg(F.max("n").alias("n_rows"))
-    return with_single_row(counts, n_rows).withColumn("is_rare", is_rare(F.col("n"), F.col("n_rows"), share)).drop("n_rows")
+    rare = is_rare(F.col("n"), F.col("n_rows"), share)
+    return with_single_row(counts, n_rows).withColumn("is_rare", rare).drop("n_rows")
 
 
 def rare_value_corrections(
-    df: DataFrame, names: Sequence[str], share: float = RARE_SHARE, max_distance: int = 2
+    df: DataFrame, names: Sequence[str], share: float = RARE_SHARE, max_distance: int = MAX_TYPO_DISTANCE
 ) -> DataFrame:
     """For each rare value of the text columns, the common value that was probably meant.
 
@@ -77,25 +84,53 @@ def rare_value_corrections(
         `column_name`, `column_value`, `n`, and `suggestion` and `distance`, which are null if no
         common value lies within `max_distance`.
     """
+    rare, common = _rare_and_common(df, names, share)
+    return (
+        rare.join(F.broadcast(common), "column_name", "left")
+        .withColumn("best", _nearest(F.col("column_value"), F.col("common"), max_distance))
+        .select("column_name", "column_value", "n", "best.suggestion", "best.distance")
+    )
+
+
+def correct_rare_values(
+    df: DataFrame, names: Sequence[str], share: float = RARE_SHARE, max_distance: int = 0
+) -> DataFrame:
+    """Replace each rare value by the one that `rare_value_corrections` suggests, if any. No row is shuffled.
+
+    By default only case and outer spaces are corrected, since a rare value that is one letter away
+    from a common one may well be right.
+    """
+    one_per_column = _rare_and_common(df, names, share)[1].collect()
+    corrected = {}
+    for name, common in one_per_column:
+        value = column(name)
+        suggestion = F.when(~value.isin(common), _nearest(value, F.lit(common), max_distance).suggestion)
+        corrected[name] = F.coalesce(suggestion, value)
+    return df.withColumns(corrected)
+
+
+def _rare_and_common(df: DataFrame, names: Sequence[str], share: float) -> tuple[DataFrame, DataFrame]:
+    """The counts of the rare non-null values, and per column the array of `common` ones, most frequent first."""
     if share < _SMALLEST_COMMON_SHARE:
         raise ValueError(f"share must be at least {_SMALLEST_COMMON_SHARE}, not {share}")
-    counts = (
-        value_counts(df, names)
-        .where(F.col("column_value").isNotNull())
-        .withColumn("folded", F.translate(F.trim("column_value"), string.ascii_uppercase, string.ascii_lowercase))
-    )
+    counts = value_counts(df, names).where(F.col("column_value").isNotNull())
     rare = is_rare(F.col("n"), F.lit(df.count()), share)
-    # A column has at most 1 / share common values, which bounds the list and the broadcast.
-    common = counts.where(~rare).groupBy("column_name").agg(F.collect_list(F.struct("column_value", "folded", "n")).alias("common"))
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("n"), "column_value"))).column_value
+    return counts.where(rare), counts.where(~rare).groupBy("column_name").agg(ranked.alias("common"))
 
-    def rated(candidate: Column) -> Column:
-        distance = F.levenshtein("folded", candidate.folded, max_distance)
-        rating = F.struct(*aliased(distance=distance, rarity=-candidate.n, suggestion=candidate.column_value))
-        return F.when(distance >= 0, rating)
 
-    return (
-        counts.where(rare)
-        .join(F.broadcast(common), "column_name", "left")
-        .withColumn("best", F.array_min(F.transform("common", rated)))
-        .select("column_name", "column_value", "n", "best.suggestion", "best.distance")
-    )
+def _nearest(value: Column, candidates: Column, max_distance: int) -> Column:
+    """A struct of the `suggestion` nearest to `value` and its `distance`. Ties go to the earlier candidate."""
+
+    def best_for(folded: Column) -> Column:
+        def rated(candidate: Column, rank: Column) -> Column:
+            distance = F.levenshtein(folded, _folded(candidate), max_distance)
+            return F.when(distance >= 0, F.struct(*aliased(distance=distance, rank=rank, suggestion=candidate)))
+
+        return F.array_min(F.transform(candidates, rated))
+
+    return let(_folded(value), best_for)
+
+
+def _folded(text: Column) -> Column:
+    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)

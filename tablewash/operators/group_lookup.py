@@ -1,15 +1,16 @@
 """Joining one row of facts per group back onto the rows, for any number and size of groups."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import Self
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewash.functions.columns import all_of, column, columns, names_of_type
+from tablewash.functions.numbers import literal
 from tablewash.workspace import checkpoint_measured
 
 GROUP_ROWS = "_group_rows"
@@ -19,6 +20,32 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
+class LookupSize(NamedTuple):
+    """What decides how a lookup is joined.
+
+    Attributes:
+        n_groups: The lookup's rows.
+        n_rows: The sum of GROUP_ROWS.
+        text_bytes: The lookup's variable-length bytes. Nested values count as their JSON.
+        widest_text: The most variable-length bytes in one of its rows.
+    """
+
+    n_groups: int = 1
+    n_rows: int = 0
+    text_bytes: int = 0
+    widest_text: int = 0
+
+
+def size_of(frame: DataFrame, where: Column | None = None) -> Column:
+    """An aggregate array of the `LookupSize` fields, over the rows of `frame` that meet `where`."""
+    texts = columns(names_of_type(frame, T.StringType, T.BinaryType))
+    texts += map(F.to_json, columns(names_of_type(frame, T.ArrayType, T.MapType, T.StructType)))
+    is_counted = F.lit(True) if where is None else where
+    text_bytes = F.when(is_counted, sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.expr("0L")))
+    sizes = F.count_if(is_counted), F.sum(F.when(is_counted, F.col(GROUP_ROWS))), F.sum(text_bytes), F.max(text_bytes)
+    return F.array(*map(F.zeroifnull, sizes))
+
+
 @dataclass(frozen=True)
 class GroupLookup:
     """A table with one row per group, and its measured size.
@@ -29,34 +56,22 @@ class GroupLookup:
     Attributes:
         frame: The `keys`, the group's row count GROUP_ROWS, and any facts about the group.
         keys: The grouping columns, in which null is a value. With none, `frame` has one row.
-        n_groups: The rows of `frame`.
-        n_rows: The sum of GROUP_ROWS.
-        text_bytes: The variable-length bytes of `frame`.
-        widest_text: The most variable-length bytes in one row of `frame`.
+        size: A bound on the size of `frame`.
+        constants: The facts as literals, once the one row of a lookup without keys is computed.
     """
 
     frame: DataFrame
     keys: tuple[str, ...] = ()
-    n_groups: int = 1
-    n_rows: int = 0
-    text_bytes: int = 0
-    widest_text: int = 0
+    size: LookupSize = LookupSize()
+    constants: Mapping[str, Column] | None = None
 
     @classmethod
     def measure(cls, frame: DataFrame, keys: Sequence[str]) -> Self:
         """Compute `frame` once and take its size."""
         if not keys:
-            return cls(frame)
-        texts = columns(names_of_type(frame, T.StringType, T.BinaryType))
-        text_bytes = sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(0).cast("bigint"))
-        stored, size = checkpoint_measured(
-            frame,
-            n_groups=F.count("*"),
-            n_rows=F.sum(GROUP_ROWS),
-            text_bytes=F.sum(text_bytes),
-            widest_text=F.max(text_bytes),
-        )
-        return cls(stored, tuple(keys), **{name: value or 0 for name, value in size.items()})
+            return cls(frame, constants=_as_literals(frame.drop(GROUP_ROWS)))
+        stored, found = checkpoint_measured(frame, size=size_of(frame))
+        return cls(stored, tuple(keys), LookupSize(*found["size"]))
 
     @classmethod
     def of_groups(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
@@ -68,22 +83,24 @@ class GroupLookup:
 
         The measured size still bounds `frame`, so it need not be computed ahead of its use.
         """
-        return replace(self, frame=frame)
+        return type(self)(frame, self.keys, self.size)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` with their group's facts. `how` is inner, left, left_semi or left_anti."""
+        if self.constants is not None:
+            return rows.withColumns(self.constants)
         facts = self.frame.drop(GROUP_ROWS)
         if not self.keys:
             return with_single_row(rows, facts)
         budget = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        if self.text_bytes + self.n_groups * len(facts.columns) * _BYTES_PER_FIELD <= budget:
+        if self.size.text_bytes + self.size.n_groups * len(facts.columns) * _BYTES_PER_FIELD <= budget:
             return join_on_values(rows, F.broadcast(facts), self.keys, how)
         return self._salted_join(rows, how, budget)
 
     def _salted_join(self, rows: DataFrame, how: str, budget: int) -> DataFrame:
         # Fewer than k groups can each hold more than 1/k of the rows, so `large` fits the budget.
-        k = max(1, budget // (self.widest_text + (len(self.keys) + 1) * _BYTES_PER_FIELD))
-        rows_per_salt = max(1, math.ceil(self.n_rows / k))
+        k = max(1, budget // (self.size.widest_text + (len(self.keys) + 1) * _BYTES_PER_FIELD))
+        rows_per_salt = max(1, math.ceil(self.size.n_rows / k))
         n_salts = F.greatest(F.ceil(F.col(GROUP_ROWS) / rows_per_salt), F.lit(1))
         large = self.frame.where(n_salts > 1).select(*columns(self.keys), n_salts.alias("_n_salts"))
 
@@ -113,3 +130,10 @@ def join_on_values(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_key_{index}" for index, key in enumerate(keys)}
     condition = all_of(column(key).eqNullSafe(column(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def _as_literals(single_row: DataFrame) -> dict[str, Column]:
+    """The numbers of a one-row table, each in its column's type."""
+    values = single_row.first() if single_row.columns else ()
+    fields = zip(single_row.schema, values, strict=True)
+    return {field.name: literal(value, field.dataType) for field, value in fields}

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.functions.columns import column, columns, type_of
+from tablewash.functions.columns import aliased, column, columns, type_of
 from tablewash.functions.numbers import mean_as
 from tablewash.operators.cell_rules import as_numbers
 from tablewash.operators.group_lookup import GROUP_ROWS, GroupLookup
@@ -16,13 +16,14 @@ def impute_mean(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) ->
 
     With `by`, the mean is that of the row's group, or the whole table's if the group has no value.
     """
+    if not names:
+        return df
     numbers = as_numbers(df, names)
-    fills = {name: f"_mean_{name}" for name in names}
-    means = [mean_as(column(name), type_of(numbers, name)).alias(fill) for name, fill in fills.items()]
-    filled = {name: F.coalesce(column(name), column(fill)) for name, fill in fills.items()}
-
-    def fill_from(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        per_group = numbers.groupBy(*columns(keys)).agg(F.count("*").alias(GROUP_ROWS), *means)
-        return GroupLookup.measure(per_group, keys).join(rows).withColumns(filled).drop(*fills.values())
-
-    return fill_from(fill_from(numbers, by) if by else numbers, ())
+    means = {f"_mean_{name}": mean_as(column(name), type_of(numbers, name)) for name in names}
+    lookup = GroupLookup.measure(numbers.agg(*aliased(**means)), keys=())
+    if by:
+        fills = {fill: F.coalesce(mean, lookup.constants[fill]) for fill, mean in means.items()}
+        per_group = numbers.groupBy(*columns(by)).agg(F.count("*").alias(GROUP_ROWS), *aliased(**fills))
+        lookup = GroupLookup.measure(per_group, by)
+    filled = {name: F.coalesce(column(name), column(fill)) for name, fill in zip(names, means, strict=True)}
+    return lookup.join(numbers).withColumns(filled).drop(*means)

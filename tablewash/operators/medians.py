@@ -8,7 +8,7 @@ concerned. A double's 53 bits end this within four scans, and the values are nev
 shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.bounds import Bounds, thresholds
 from tablewash.functions.columns import column, columns
 from tablewash.functions.numbers import midpoint, nan_to_null
-from tablewash.operators.group_lookup import GROUP_ROWS, GroupLookup
+from tablewash.operators.group_lookup import GROUP_ROWS, GroupLookup, LookupSize, size_of
 from tablewash.operators.reshape import POSITION, VALUE, every_column, name_at, numeric_cells
 from tablewash.settings import OUTLIER_FACTOR
 from tablewash.workspace import checkpoint_measured
@@ -43,35 +43,25 @@ def medians(df: DataFrame, names: Sequence[str], by: Sequence[str] = (), weight:
         The `by` columns, GROUP_ROWS, POSITION within `names`, `column_name`, `n_values` and
         `median`, which is null without values.
     """
-    keys = [*by, POSITION]
-    is_open = F.col("median").isNull() & (F.col("n_values") > 0)
+    return _search(df, names, by, weight)[0]
 
-    def values_at(positions: Sequence[int]) -> DataFrame:
-        weighted = df.withColumn("_weight", F.lit(1) if weight is None else column(weight))
-        long = numeric_cells(weighted, [names[position] for position in positions], [*by, "_weight"])
-        position = F.lit(list(positions)).cast("array<int>")[F.col(POSITION)]
-        return long.withColumns({POSITION: position, VALUE: nan_to_null(F.col(VALUE))})
 
-    values = values_at(range(len(names)))
-    buckets = _magnitude_buckets(values if by else every_column(values, names), keys)
-    settled = []
-    while True:
-        middles, found = checkpoint_measured(
-            _locate_middle(buckets, keys), open_positions=F.collect_set(F.when(is_open, F.col(POSITION)))
-        )
-        settled.append(middles.where(~is_open))
-        if not found["open_positions"]:
-            break
-        still_open = GroupLookup.measure(middles.where(is_open).drop("median"), keys)
-        buckets = _subdivide(values_at(sorted(found["open_positions"])), still_open)
-    return reduce(DataFrame.unionByName, settled).select(
-        *columns(by), GROUP_ROWS, POSITION, name_at(names), "n_values", "median"
-    )
+def median_lookup(
+    df: DataFrame, names: Sequence[str], by: Sequence[str], facts: Mapping[str, Column], weight: str | None = None
+) -> GroupLookup:
+    """One row per group, with a column `<fact>_<name>` for each of `facts`, which are expressions over `median`."""
+    per_column, size = _search(df, names, by, weight)
+    pivoted = [F.max(GROUP_ROWS).alias(GROUP_ROWS)]
+    for position, name in enumerate(names):
+        is_here = F.col(POSITION) == position
+        pivoted += [F.max(F.when(is_here, value)).alias(f"{fact}_{name}") for fact, value in facts.items()]
+    return GroupLookup(per_column.groupBy(*columns(by)).agg(*pivoted), tuple(by), size)
 
 
 def column_medians(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """`column_name`, `n_values` and `median` per group, with median 0 for a column without values."""
-    return medians(df, names, by).select(*columns(by), "column_name", "n_values", F.zeroifnull("median").alias("median"))
+    median = F.zeroifnull("median").alias("median")
+    return medians(df, names, by).select(*columns(by), "column_name", "n_values", median)
 
 
 def median_bounds(
@@ -89,9 +79,9 @@ def median_drift(df: DataFrame, names: Sequence[str], by: Sequence[str], factor:
         The `by` columns, `column_name`, `n_values`, `group_median`, `table_median` and
         `direction`, which is 'low' or 'high'.
     """
-    one_per_column = medians(df, names).select(POSITION, F.col("median").alias("table_median"))
-    compared = medians(df, names, by).join(F.broadcast(one_per_column), POSITION)
     bounds, median = Bounds.around(F.col("table_median"), factor), F.col("median")
+    one_per_column = medians(df, names).where(median != 0).select(POSITION, median.alias("table_median"))
+    compared = medians(df, names, by).join(F.broadcast(one_per_column), POSITION)
     return compared.where(bounds.excludes(median)).select(
         *columns(by),
         "column_name",
@@ -102,6 +92,37 @@ def median_drift(df: DataFrame, names: Sequence[str], by: Sequence[str], factor:
     )
 
 
+def _search(df: DataFrame, names: Sequence[str], by: Sequence[str], weight: str | None) -> tuple[DataFrame, LookupSize]:
+    """The result of `medians`, and the size of a lookup with one row for each of its groups."""
+    keys = (*by, POSITION)
+    is_open = F.expr("median IS NULL AND n_values > 0")
+    weighted = df.withColumn("_weight", F.lit(1) if weight is None else column(weight))
+
+    def values_at(positions: Sequence[int]) -> DataFrame:
+        long = numeric_cells(weighted, [names[position] for position in positions], [*by, "_weight"])
+        position = F.lit(list(positions)).cast("array<int>")[F.col(POSITION)]
+        return long.withColumns({POSITION: position, VALUE: nan_to_null(F.col(VALUE))})
+
+    def scan(buckets: DataFrame) -> tuple[DataFrame, dict[str, list[int]]]:
+        located = _locate_middle(buckets, keys)
+        return checkpoint_measured(
+            located,
+            groups=size_of(located, F.col(POSITION) == 0),
+            open_groups=size_of(located, is_open),
+            open_positions=F.collect_set(F.when(is_open, F.col(POSITION))),
+        )
+
+    values = values_at(range(len(names)))
+    middles, found = scan(_magnitude_buckets(values if by else every_column(values, names), keys))
+    settled, size = [middles.where(~is_open)], LookupSize(*found["groups"])
+    while found["open_positions"]:
+        still_open = GroupLookup(middles.where(is_open).drop("median"), keys, LookupSize(*found["open_groups"]))
+        middles, found = scan(_subdivide(values_at(sorted(found["open_positions"])), still_open))
+        settled.append(middles.where(~is_open))
+    together = reduce(DataFrame.unionByName, settled)
+    return together.select(*columns(by), GROUP_ROWS, POSITION, name_at(names), "n_values", "median"), size
+
+
 def _count_into(values: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
     return values.groupBy(*columns(keys), bucket.alias("_bucket")).agg(
         F.count("*").alias("_rows"),

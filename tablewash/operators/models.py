@@ -40,10 +40,9 @@ def impute_by_regression(
         slopes = np.linalg.solve(moments.covariance[:-1, :-1], moments.covariance[:-1, -1])
         prediction = _centred_sum(predictors, moments.mean[:-1], slopes) + float(moments.mean[-1])
     observed = column(target)
+    method = F.when(observed.isNotNull(), "observed").when(prediction.isNotNull(), "model").otherwise("mean")
     return with_single_row(usable, usable.agg(F.avg(observed).alias("_mean"))).select(
-        *columns(keep),
-        F.coalesce(observed, prediction, "_mean").alias(target),
-        F.when(observed.isNotNull(), "observed").when(prediction.isNotNull(), "model").otherwise("mean").alias("method"),
+        *columns(keep), F.coalesce(observed, prediction, "_mean").alias(target), method.alias("method")
     )
 
 

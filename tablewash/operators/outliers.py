@@ -12,12 +12,13 @@ from tablewash.functions.bounds import Bounds
 from tablewash.functions.columns import column, columns, type_of
 from tablewash.functions.names import word_pattern
 from tablewash.functions.numbers import mean_as
-from tablewash.operators.cell_rules import as_numbers
+from tablewash.operators.cell_rules import parse_numbers
 from tablewash.operators.group_lookup import GROUP_ROWS, GroupLookup
-from tablewash.operators.medians import medians
-from tablewash.operators.reshape import POSITION
+from tablewash.operators.medians import median_lookup, medians
 from tablewash.settings import OUTLIER_FACTOR, CleaningSettings, Limits
 
+_LOW, _HIGH, _FILL = "_low", "_high", "_fill"
+
 
 def fixed_limits(name: str, settings: CleaningSettings) -> Limits | None:
     """The configured limits that replace the median rule for a column, if there are any."""
@@ -34,12 +35,12 @@ class OutlierRules:
     """The bounds of some measures and, once `with_fills` has run, what replaces values outside them.
 
     Bounds and fills are fitted separately because cleaning takes its medians before it removes
-    repeated rows and its means afterwards. `with_fills` and `apply` expect rows that went through
-    `as_numbers`.
+    repeated rows and its means afterwards. `with_fills` and `apply` expect measures of numeric
+    type, as `parse_numbers` leaves them.
 
     Attributes:
         measures: The columns that the rules cover.
-        limits: The fixed limits of those measures that do not follow the median rule.
+        limits: The bounds of those measures that have the same ones in every row.
         lookup: Per group, the other measures' bounds and every measure's fill.
     """
 
@@ -59,20 +60,18 @@ class OutlierRules:
         """Derive each group's bounds from its medians. `weight` names a count of equal rows."""
         limits = {name: found for name in measures if (found := fixed_limits(name, settings))}
         by_median = [name for name in measures if name not in limits]
-        if not by_median:
-            return cls(tuple(measures), limits, GroupLookup.of_groups(rows, by))
         low, high = Bounds.around(F.col("median"), settings.factor)
-        pivoted = [F.max(GROUP_ROWS).alias(GROUP_ROWS)]
-        for position, name in enumerate(by_median):
-            here = column(POSITION) == position
-            pivoted += [F.max(F.when(here, low)).alias(_low(name)), F.max(F.when(here, high)).alias(_high(name))]
-        per_group = medians(rows, by_median, by, weight).groupBy(*columns(by)).agg(*pivoted)
-        return cls(tuple(measures), limits, GroupLookup.measure(per_group, by))
+        if by and by_median:
+            return cls(tuple(measures), limits, median_lookup(rows, by_median, by, {_LOW: low, _HIGH: high}, weight))
+        if by_median:
+            one_per_column = medians(rows, by_median, weight=weight).select("column_name", low, high).collect()
+            limits |= {name: Limits(*bounds) for name, *bounds in one_per_column}
+        return cls(tuple(measures), limits, GroupLookup.of_groups(rows, by))
 
     @classmethod
     def from_frame(cls, saved: DataFrame, measures: Sequence[str]) -> Self:
         """Whole-table rules from what `to_frame` returned."""
-        return cls(tuple(measures), {}, GroupLookup(saved))
+        return cls(tuple(measures), {}, GroupLookup.measure(saved, keys=()))
 
     def to_frame(self) -> DataFrame:
         """One row per group with all bounds and fills, for storing."""
@@ -108,6 +107,10 @@ class OutlierRules:
         per_group = self.lookup.join(rows).groupBy(*columns(self.lookup.keys)).agg(*aggregates)
         return replace(self, limits=limits, lookup=self.lookup.with_frame(per_group))
 
+    def computed(self) -> Self:
+        """The same rules with their fills worked out now. Otherwise each query that applies them does so."""
+        return replace(self, lookup=GroupLookup.measure(self.lookup.frame, self.lookup.keys))
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Blank the outliers, then give all nulls the fill if there is one."""
         facts = self.lookup.frame.columns
@@ -123,24 +126,24 @@ def null_median_outliers(
 ) -> DataFrame:
     """Blank NaN and the values on or beyond `median / factor` or `median * factor`."""
     rules = OutlierRules.fit(df, names, CleaningSettings(factor=factor, fixed_ranges={}), by)
-    return rules.apply(as_numbers(df, names))
+    return rules.apply(parse_numbers(df, names))
 
 
 def replace_outliers_with_mean(
     df: DataFrame, names: Sequence[str], settings: CleaningSettings, by: Sequence[str] = ()
 ) -> DataFrame:
     """Give outliers and gaps the mean of the remaining values. Repeated rows stay and count."""
-    numbers = as_numbers(df, names)
-    return OutlierRules.fit(df, names, settings, by).with_fills(numbers).apply(numbers)
+    numbers = parse_numbers(df, names)
+    return OutlierRules.fit(df, names, settings, by).with_fills(numbers).computed().apply(numbers)
 
 
 def _low(name: str) -> str:
-    return f"_low_{name}"
+    return f"{_LOW}_{name}"
 
 
 def _high(name: str) -> str:
-    return f"_high_{name}"
+    return f"{_HIGH}_{name}"
 
 
 def _fill(name: str) -> str:
-    return f"_fill_{name}"
+    return f"{_FILL}_{name}"

@@ -98,7 +98,7 @@ def _link_crowds(crowded: DataFrame, pairs: DataFrame, min_shared: int) -> DataF
     while True:
         labelled = checkpoint(_with_group(pending, groups))
         pivots = _pivots_of_divided_rows(labelled, n_pivots)
-        if pivots.n_groups == 0:
+        if pivots.size.n_groups == 0:
             return groups
         met = pivots.join(labelled)
         candidates = met.where(F.col("group_file") != F.col("other_group")).select("file", "other").distinct()

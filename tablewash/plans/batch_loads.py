@@ -47,10 +47,11 @@ def clean_into_table(df: DataFrame, table: Table, settings: CleaningSettings, by
 def load_batch(df: DataFrame, warehouse: Warehouse, settings: CleaningSettings, by: Sequence[str] = ()) -> LoadCounts:
     """Clean `df`, append what the warehouse can hold, quarantine the rest and record the counts."""
     cleaned = clean(df, settings, by)
-    cleaned, observation = observed(cleaned, n_rows=F.count("*"), n_fit=F.count_if(warehouse.schema.fits(cleaned)))
+    failure = warehouse.schema.first_failure(cleaned)
+    cleaned, observation = observed(cleaned, n_rows=F.count("*"), n_rejected=F.count(failure))
     with staged(cleaned) as rows:
-        n_rows, n_fit = observation.get["n_rows"], observation.get["n_fit"]
-        counts = LoadCounts(df.count(), n_rows, n_rows - n_fit, n_fit)
+        n_rows, n_rejected = observation.get["n_rows"], observation.get["n_rejected"]
+        counts = LoadCounts(df.count(), n_rows, n_rejected, n_rows - n_rejected)
         ddl = ", ".join(f"{name} bigint" for name in LoadCounts._fields)
         warehouse.append(rows, local_table(df.sparkSession, [counts], ddl))
     logger.info("Loaded a batch: %s", counts)

@@ -18,6 +18,8 @@ from tablewash.workspace import staged
 
 logger = logging.getLogger(__name__)
 
+_LEDGER_COLUMNS = f"{SOURCE_FILE} string, n_files bigint, {LOAD_NO} bigint"
+
 
 @dataclass(frozen=True)
 class Wave:
@@ -29,7 +31,7 @@ class Wave:
     @property
     def n_files(self) -> int:
         """How many files the wave has."""
-        return self.files.n_groups
+        return self.files.size.n_groups
 
 
 @dataclass(frozen=True)
@@ -70,13 +72,15 @@ class ResumableLoad:
         loaded = self.ledger.read(spark).where(F.col(LOAD_NO) < next_load_no)
         files = group_sizes(deliveries, [SOURCE_FILE]).join(loaded, SOURCE_FILE, "left_anti")
         pending = GroupLookup.measure(files, [SOURCE_FILE])
-        n_waves = min(n_waves, pending.n_groups)
+        n_files = pending.size.n_groups
+        n_waves = min(n_waves, n_files)
         if n_waves == 1:
             yield Wave(next_load_no, pending)
         elif n_waves > 1:
-            numbered = with_total_before(pending.frame.withColumn("_one", F.lit(1)), [SOURCE_FILE], "_one", "_file_no")
+            ones = pending.frame.withColumn("_one", F.lit(1))
+            numbered = with_total_before(ones, [SOURCE_FILE], "_one", "_file_no")
             for index in range(n_waves):
-                start, end = (pending.n_groups * boundary // n_waves for boundary in (index, index + 1))
+                start, end = (n_files * boundary // n_waves for boundary in (index, index + 1))
                 members = numbered.where(F.col("_file_no").between(start, end - 1)).drop("_one", "_file_no")
                 yield Wave(next_load_no + index, GroupLookup.measure(members, [SOURCE_FILE]))
 
@@ -93,6 +97,6 @@ class ResumableLoad:
 
     def _next_load_no(self, spark: SparkSession) -> int:
         """Every entry says how many files its wave has, which exposes a commit that was cut short."""
-        self.ledger.create_if_absent(spark, StructType.fromDDL(f"{SOURCE_FILE} string, n_files bigint, {LOAD_NO} bigint"))
+        self.ledger.create_if_absent(spark, StructType.fromDDL(_LEDGER_COLUMNS))
         complete = self.ledger.read(spark).groupBy(LOAD_NO, "n_files").count().where(F.col("count") == F.col("n_files"))
         return complete.agg(F.zeroifnull(F.max(LOAD_NO) + 1)).first()[0]

@@ -28,7 +28,8 @@ def missing_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per file and measure how many values cleaning replaces, why, and with what."""
-    return outlier_reports.outlier_report(read_table(spark, data_dir, "clinical_raw"), clinical.SETTINGS, by=[SOURCE_FILE])
+    records = read_table(spark, data_dir, "clinical_raw")
+    return outlier_reports.outlier_report(records, clinical.SETTINGS, by=[SOURCE_FILE])
 
 
 def cell_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,10 +66,12 @@ OUTLIER_FACTOR_SWEEP = f"""
     GROUP BY column_name, factor
 """
 
+_VALUE_LIST = "SELECT '@' AS column_name, coalesce(list(@), []) AS kept FROM lab_panels WHERE NOT isnan(@)"
+
 MEDIAN_BOUNDS_UNTIL_STABLE = f"""
     WITH RECURSIVE passes AS (
         SELECT column_name, len(kept) AS n_values, 0 AS n_rounds, kept
-        FROM ({stacked("SELECT '@' AS column_name, coalesce(list(@), []) AS kept FROM lab_panels WHERE NOT isnan(@)", LAB_MEASURES)})
+        FROM ({stacked(_VALUE_LIST, LAB_MEASURES)})
         UNION ALL
         SELECT column_name, n_values, n_rounds + 1, still_kept
         FROM (

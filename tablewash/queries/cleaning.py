@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewash import clinical
 from tablewash.functions.columns import TEMPORAL, names_of_type
-from tablewash.operators import cell_rules, duplicates, imputation, outliers
+from tablewash.operators import cell_rules, duplicates, frequencies, imputation, outliers
 from tablewash.operators.cleaning import clean
 from tablewash.operators.roles import select_role, typed_measures
 from tablewash.plans.batch_loads import clean_into_table
@@ -45,8 +45,9 @@ def clean_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     panels = read_table(spark, data_dir, "lab_panels")
     measures = typed_measures(panels)
     limits = read_limits(read_table(spark, data_dir, "range_rules"), measures)
+    settings = CleaningSettings(fixed_ranges={}, column_ranges=limits)
     # Panel ids are unique, so there are no repeats to remove and the rows need no shuffle.
-    cleaned = outliers.replace_outliers_with_mean(panels, measures, CleaningSettings(fixed_ranges={}, column_ranges=limits))
+    cleaned = outliers.replace_outliers_with_mean(panels, measures, settings)
     return inputs.stored(cell_rules.trim_text(cleaned, ["lab"]), "cleaned")
 
 
@@ -55,6 +56,16 @@ def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.drop_duplicate_rows(read_table(spark, data_dir, "clinical_raw").drop(SOURCE_FILE))
 
 
+def drop_cross_file_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each clinical record once, with the first file by name that delivered it, so that re-sent ones load once."""
+    return duplicates.drop_cross_file_duplicates(read_table(spark, data_dir, "clinical_raw"), SOURCE_FILE)
+
+
+def correct_rare_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give rare spellings of the clinical categories the common one that differs only in case or outer spaces."""
+    return frequencies.correct_rare_values(read_table(spark, data_dir, "clinical_raw"), clinical.CATEGORIES)
+
+
 def replace_outliers_with_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give outliers and gaps in all clinical measurements, BMI included, the mean of the remaining values."""
     measures = ["year", "age", "bmi", "hba1c_level", "blood_glucose_level"]

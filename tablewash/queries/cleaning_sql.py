@@ -1,6 +1,7 @@
 """The results of the cleaning jobs as DuckDB SQL."""
 
 from tablewash.queries.shared_sql import (
+    CATEGORIES,
     CLEANED_AS_ONE_TABLE,
     CLEANED_PER_FILE,
     CLINICAL_COLUMNS,
@@ -76,6 +77,29 @@ CLEAN_WIDE_TABLE = f"""
 
 DROP_DUPLICATE_ROWS = f"SELECT DISTINCT {CLINICAL_COLUMNS} FROM clinical_raw"
 
+DROP_CROSS_FILE_DUPLICATES = f"""
+    SELECT min(source_file) AS source_file, {CLINICAL_COLUMNS} FROM clinical_raw GROUP BY {CLINICAL_COLUMNS}
+"""
+
+_RESPELLINGS = """
+    counted_@ AS (
+        SELECT @ AS spelling, count(*) AS n, n * 100 < (SELECT count(*) FROM clinical_raw) AS is_rare,
+            translate(trim(@, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
+        FROM clinical_raw GROUP BY @
+    ),
+    respelt_@ AS (
+        SELECT rare.spelling, first(common.spelling ORDER BY common.n DESC, common.spelling) AS meant
+        FROM counted_@ rare JOIN counted_@ common USING (folded)
+        WHERE rare.is_rare AND NOT common.is_rare GROUP BY rare.spelling
+    )
+"""
+
+CORRECT_RARE_VALUES = f"""
+    WITH {each(_RESPELLINGS, CATEGORIES)}
+    SELECT * REPLACE ({each("coalesce((SELECT meant FROM respelt_@ WHERE spelling = @), @) AS @", CATEGORIES)})
+    FROM clinical_raw
+"""
+
 REPLACE_OUTLIERS_WITH_MEAN = f"""
     SELECT source_file, location, trunc({_filled("year")})::INT AS year, {_filled("age")} AS age,
         {_filled("bmi")} AS bmi, {_filled("hba1c_level")} AS hba1c_level,

@@ -15,7 +15,8 @@ BIN_WIDTHS = {"bmi": 1, "hba1c_level": 0.5, "blood_glucose_level": 10}
 def prevalence_by_year_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diabetes prevalence and mean readings per year and location, with yearly and overall totals."""
     means = {"mean_bmi": "bmi", "mean_hba1c": "hba1c_level", "mean_glucose": "blood_glucose_level"}
-    return prevalence.prevalence_rollup(read_table(spark, data_dir, "health_data"), _is_case(), ["year", "location"], means)
+    history = read_table(spark, data_dir, "health_data")
+    return prevalence.prevalence_rollup(history, _is_case(), ["year", "location"], means)
 
 
 def prevalence_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ _TIME = "'([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?'"
 
 # Adds `cells`, and `file_columns` with what all the values of each column have in common.
 _INBOX_COLUMNS = f"""{_INBOX},
-    named AS (SELECT file_name, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name FROM headers),
+    named AS (
+        SELECT file_name, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name FROM headers
+    ),
     cells AS (
         SELECT file_name, record_no, generate_subscripts(header, 1)::INT AS column_no,
             unnest(list_resize(fields, len(header))) AS cell
@@ -43,7 +45,9 @@ _INBOX_COLUMNS = f"""{_INBOX},
             all_numbers OR avg(regexp_full_match(cell, {PLAIN_NUMBER})::INT) > 0.9 AS holds_numbers
         FROM cells WHERE cell IS NOT NULL GROUP BY file_name, column_no
     ),
-    file_columns AS (FROM named LEFT JOIN shapes USING (file_name, column_no) LEFT JOIN gaps USING (file_name, column_no))
+    file_columns AS (
+        FROM named LEFT JOIN shapes USING (file_name, column_no) LEFT JOIN gaps USING (file_name, column_no)
+    )
 """
 
 
@@ -104,7 +108,8 @@ HEADER_DRIFT_REPORT = f"""{_INBOX}
     SELECT file_name,
         CASE WHEN len(header) = 0 THEN 'empty' WHEN lower_names = {CLINICAL} THEN 'same'
             WHEN is_clinical THEN 'reordered' ELSE 'mismatch' END AS verdict,
-        concat_ws(',', {each("CASE WHEN NOT list_contains(lower_names, '@') THEN '@' END", CLINICAL)}) AS missing_columns,
+        concat_ws(',', {each("CASE WHEN NOT list_contains(lower_names, '@') THEN '@' END", CLINICAL)})
+            AS missing_columns,
         (len(header) - len(list_intersect(lower_names, {CLINICAL})))::INT AS n_extra
     FROM headers
 """
@@ -145,7 +150,8 @@ CLEAN_ANY_CSV_FOLDER = f"""{_INBOX_COLUMNS},
         FROM cells JOIN file_columns USING (file_name, column_no)
     ),
     screened AS (
-        SELECT *, CASE WHEN if(contains(column_name, 'age'), value > 0.01 AND value < 115, {near_median("value", "median")})
+        SELECT *, CASE
+            WHEN if(contains(column_name, 'age'), value > 0.01 AND value < 115, {near_median("value", "median")})
             THEN value END AS kept
         FROM numbered SEMI JOIN firsts USING (file_name, record_no)
     ),

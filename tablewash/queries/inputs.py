@@ -64,14 +64,17 @@ def empty_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder.at(spark, new_folder(spark, purpose))
 
 
-def new_table(spark: SparkSession, purpose: str, order_by: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
+def new_table(
+    spark: SparkSession, purpose: str, order_by: Sequence[str] = (), partition_by: Sequence[str] = ()
+) -> Table:
     """A table that does not exist yet."""
     return Table(unique_name(purpose), new_folder(spark, purpose), tuple(order_by), tuple(partition_by))
 
 
 def new_keyed_table(spark: SparkSession, purpose: str, keys: Sequence[str], newest_by: Sequence[str]) -> KeyedTable:
-    """A keyed table that does not exist yet."""
-    return KeyedTable(unique_name(purpose), new_folder(spark, purpose), tuple(keys), tuple(newest_by))
+    """A keyed table that does not exist yet, with a bucket for each core of the cluster."""
+    n_buckets = spark.sparkContext.defaultParallelism
+    return KeyedTable(unique_name(purpose), new_folder(spark, purpose), tuple(keys), tuple(newest_by), n_buckets)
 
 
 def new_database_table(spark: SparkSession) -> DatabaseTable:

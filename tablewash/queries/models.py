@@ -24,7 +24,8 @@ FIRST_SCORED_YEAR = 2020
 
 def impute_by_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing and outlying HbA1c results from glucose and triglycerides, not with one common mean."""
-    return models.impute_by_regression(read_table(spark, data_dir, "lab_panels"), "hba1c", HBA1C_PREDICTORS, keep=["panel_id"])
+    panels = read_table(spark, data_dir, "lab_panels")
+    return models.impute_by_regression(panels, "hba1c", HBA1C_PREDICTORS, keep=["panel_id"])
 
 
 def multivariate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,5 +42,6 @@ def diabetes_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     conditions = [flag == 1 for flag in columns(clinical.COMORBIDITIES)]
     risk = learn_risk(labelled.where(~is_scored), [*readings, *conditions], label="diabetes")
     scored = stored(labelled.where(is_scored).withColumn("risk", risk), "risk_scores")
-    logger.info("Area under the ROC curve from %d on: %s", FIRST_SCORED_YEAR, area_under_roc(scored, "risk", "diabetes"))
+    area = area_under_roc(scored, "risk", "diabetes")
+    logger.info("Area under the ROC curve from %d on: %s", FIRST_SCORED_YEAR, area)
     return scored

@@ -21,14 +21,16 @@ _VISIT_STRINGS = ["location", "visit_type", "weight_kg", "pulse", "visit_date",
 _VISIT_TIMES = ["birth_date", "changed_at", "received_at"]
 
 # The clinical records with their doubles spelt as Spark spells them.
+_DOUBLE_AS_TEXT = "CASE WHEN isnan(@) THEN 'NaN' WHEN @ = 0 THEN '0.0' ELSE @::VARCHAR END AS @"
 _CLINICAL_AS_TEXT = f"""(
-    SELECT * REPLACE ({each("CASE WHEN isnan(@) THEN 'NaN' WHEN @ = 0 THEN '0.0' ELSE @::VARCHAR END AS @", ["bmi", "hba1c_level"])})
+    SELECT * REPLACE ({each(_DOUBLE_AS_TEXT, ["bmi", "hba1c_level"])})
     FROM clinical_raw
 )"""
 
 NUMERIC_STRING_RATIO = stacked(
     f"""
-    SELECT '@' AS column_name, count(@) AS n_values, count(*) FILTER (regexp_full_match(@, {PLAIN_NUMBER})) AS n_numeric,
+    SELECT '@' AS column_name, count(@) AS n_values,
+        count(*) FILTER (regexp_full_match(@, {PLAIN_NUMBER})) AS n_numeric,
         n_numeric / nullif(n_values, 0) AS ratio, coalesce(ratio > 0.9, false) AS is_numeric
     FROM visit_exports
     """,
@@ -49,7 +51,10 @@ MISSING_COUNTS = stacked(
 )
 
 COLUMN_MEDIANS = stacked(
-    "SELECT '@' AS column_name, count(@) AS n_values, coalesce(median(@), 0) AS median FROM lab_panels WHERE NOT isnan(@)",
+    """
+    SELECT '@' AS column_name, count(@) AS n_values, coalesce(median(@), 0) AS median
+    FROM lab_panels WHERE NOT isnan(@)
+    """,
     LAB_MEASURES,
 )
 
@@ -109,7 +114,8 @@ FLAG_VALIDATION = f"""
     FROM (
         SELECT source_file, {each("@ IS NULL", FLAGS, " OR ")} AS has_null,
             coalesce({each("@ NOT IN (0, 1)", FLAGS, " OR ")}, false) AS has_bad,
-            coalesce({each("@ IN (0, 1)", RACES, " AND ")} AND {each("@::BIGINT", RACES, " + ")} <> 1, false) AS bad_race
+            coalesce({each("@ IN (0, 1)", RACES, " AND ")} AND {each("@::BIGINT", RACES, " + ")} <> 1, false)
+                AS bad_race
         FROM clinical_raw
     )
     GROUP BY source_file

@@ -16,15 +16,19 @@ CONFORM_TO_SCHEMA = f"""
     FROM (SELECT source_file, {STORED_CELLS} FROM clinical_raw)
 """
 
-SORTED_TABLE_WRITE = """
+_KEY_RANGES = """
     SELECT year, location, age, n_rows, last_row - n_rows + 1 AS first_row, last_row
     FROM (
         SELECT year, location, age, count(*) AS n_rows,
             (sum(count(*)) OVER (ORDER BY year, location, age))::BIGINT AS last_row
-        FROM health_data GROUP BY year, location, age
+        FROM stored GROUP BY year, location, age
     )
 """
 
+SORTED_TABLE_WRITE = f"WITH stored AS (FROM health_data) {_KEY_RANGES}"
+
+COMPACT_WAREHOUSE = f"WITH stored AS (FROM health_data UNION ALL {accepted(DELIVERED)}) {_KEY_RANGES}"
+
 MERGE_NEW_ROWS = f"""
     SELECT *, false AS is_new FROM health_data
     UNION ALL

@@ -21,60 +21,66 @@ VISIT_VERSION = ("changed_at", "received_at", "location", "visit_type", "fee")
 
 def stream_folder_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the drop folder, and clean and load each CSV file once as it arrives."""
+    files = read_table(spark, data_dir, "inbox_files")
     warehouse = inputs.new_warehouse(spark, lineage=[SOURCE_FILE], partition_by=[LOAD_NO])
-    replay_files(
-        inputs.inbox_contents(spark, data_dir),
-        lambda inbox, run: watch_folder(spark, inbox, warehouse, clinical.SETTINGS, run),
-    )
+    replay_files(files, "modified_at", lambda inbox, run: watch_folder(spark, inbox, warehouse, clinical.SETTINGS, run))
     return warehouse.table.read(spark).drop(LOAD_NO)
 
 
 def stream_drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove exact repeats from the visit feed, also when they arrive weeks later."""
+    visits = read_table(spark, data_dir, "visit_exports")
     table = inputs.new_table(spark, "distinct_visits")
-    replay(read_table(spark, data_dir, "visit_exports"), lambda feed, run: run.append_to(feeds.drop_repeats(feed), table))
+    replay(visits, "received_at", lambda feed, run: run.append_to(feeds.drop_repeats(feed), table))
     return table.read(spark)
 
 
 def stream_clean_saved_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean arriving records at once, with bounds and means saved from the warehouse."""
     records, measures = read_table(spark, data_dir, "clinical_raw"), clinical.MEASURES
-    history = read_table(spark, data_dir, "health_data").select(*(F.col(name).cast(type_of(records, name)) for name in measures))
+    in_feed_types = [F.col(name).cast(type_of(records, name)) for name in measures]
+    history = read_table(spark, data_dir, "health_data").select(*in_feed_types)
     statistics, table = inputs.new_table(spark, "statistics"), inputs.new_table(spark, "cleaned")
     feeds.save_statistics(history, measures, clinical.SETTINGS, statistics)
 
     def start(feed: DataFrame, run: StreamRun) -> StreamingQuery:
         return run.append_to(feeds.clean_with_saved_statistics(feed, measures, clinical.CATEGORIES, statistics), table)
 
-    replay(records, start)
+    replay(records, SOURCE_FILE, start)
     return table.read(spark)
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily counts of late rows, bad ages and bad dates in the visit feed, which late rows update."""
+    visits = read_table(spark, data_dir, "visit_exports").select("changed_at", "received_at", "age", "visit_date")
     table = inputs.new_keyed_table(spark, "daily_quality", keys=["change_day"], newest_by=["n_rows"])
-    replay(
-        read_table(spark, data_dir, "visit_exports").select("changed_at", "received_at", "age", "visit_date"),
-        lambda feed, run: run.upsert_into(feeds.daily_quality(feed, inputs.SNAPSHOT_DAY), table),
-    )
+
+    def start(feed: DataFrame, run: StreamRun) -> StreamingQuery:
+        return run.upsert_into(feeds.daily_quality(feed, inputs.SNAPSHOT_DAY), table)
+
+    replay(visits, "received_at", start)
     return table.read(spark)
 
 
 def stream_rare_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running counts of the clinical categories, and show which values are rare so far."""
+    records = read_table(spark, data_dir, "clinical_raw").select(SOURCE_FILE, *clinical.CATEGORIES)
     table = inputs.new_keyed_table(spark, "category_counts", keys=["column_name", "column_value"], newest_by=["n"])
-    replay(
-        read_table(spark, data_dir, "clinical_raw").select(*clinical.CATEGORIES),
-        lambda feed, run: run.upsert_into(feeds.running_value_counts(feed, clinical.CATEGORIES), table),
-    )
+
+    def start(feed: DataFrame, run: StreamRun) -> StreamingQuery:
+        return run.upsert_into(feeds.running_value_counts(feed, clinical.CATEGORIES), table)
+
+    replay(records, SOURCE_FILE, start)
     return mark_rare(table.read(spark))
 
 
 def stream_upsert_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each visit's current version up to date from corrections that arrive out of order."""
+    visits = read_table(spark, data_dir, "visit_exports").select("visit_id", *VISIT_VERSION)
     table = inputs.new_keyed_table(spark, "current_visits", keys=["visit_id"], newest_by=["n_received"])
-    replay(
-        read_table(spark, data_dir, "visit_exports").select("visit_id", *VISIT_VERSION),
-        lambda feed, run: run.upsert_into(feeds.current_versions(feed, ["visit_id"], VISIT_VERSION), table),
-    )
+
+    def start(feed: DataFrame, run: StreamRun) -> StreamingQuery:
+        return run.upsert_into(feeds.current_versions(feed, ["visit_id"], VISIT_VERSION), table)
+
+    replay(visits, "received_at", start)
     return table.read(spark)

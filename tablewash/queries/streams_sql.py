@@ -40,7 +40,8 @@ STREAM_DAILY_QUALITY = f"""
 
 STREAM_RARE_VALUES = stacked(
     """
-    SELECT '@' AS column_name, @ AS column_value, count(*) AS n, n * 100 < (SELECT count(*) FROM clinical_raw) AS is_rare
+    SELECT '@' AS column_name, @ AS column_value, count(*) AS n,
+        n * 100 < (SELECT count(*) FROM clinical_raw) AS is_rare
     FROM clinical_raw GROUP BY @
     """,
     CATEGORIES,

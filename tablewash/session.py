@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Checkpoints go when the last DataFrame that reads them does.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM interprets longer methods, as the rules of a very wide table make. Spark then splits them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression triples the time to plan a wide table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

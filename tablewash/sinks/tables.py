@@ -126,9 +126,12 @@ def stored_key_ranges(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     file, index = F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index")
     offsets = with_total_before(stored.groupBy(file).count(), ["_file"], "count", "_rows_before")
-    per_file = stored.groupBy(file, *columns(keys)).agg(*aliased(_n=F.count("*"), _first=F.min(index), _last=F.max(index)))
+    span = aliased(_n=F.count("*"), _first=F.min(index), _last=F.max(index))
+    per_file = stored.groupBy(file, *columns(keys)).agg(*span)
     first_in_file = F.col("_rows_before") + 1
     ranges = aliased(
-        n_rows=F.sum("_n"), first_row=F.min(first_in_file + F.col("_first")), last_row=F.max(first_in_file + F.col("_last"))
+        n_rows=F.sum("_n"),
+        first_row=F.min(first_in_file + F.col("_first")),
+        last_row=F.max(first_in_file + F.col("_last")),
     )
     return per_file.join(offsets, "_file").groupBy(*columns(keys)).agg(*ranges)

@@ -1,9 +1,10 @@
 """Writing cleaned files as Parquet, each with its own columns and types.
 
 Spark's writer takes one schema per job, and a delivery may hold as many schemas as files. So the
-cells are shuffled into parts of bounded size, and each part is written by the task that holds it.
+records are shuffled into parts of bounded size, and each part is written by the task that holds it.
 """
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tablewash.sources.folders import Folder
 
-RECORDS_PER_PART = 50_000
+CELLS_PER_PART = 500_000
 
-# Per column type, the cell column that holds its values and its Arrow type.
+# Per column type, the cell's field that holds its values and its Arrow type.
 _STORED_AS = {
     "int": ("numeric_value", pa.int32()),
     "bigint": ("bigint_value", pa.int64()),
@@ -23,8 +24,8 @@ _STORED_AS = {
 }
 
 
-def write_typed_files(cells: DataFrame, folder: Folder, records_per_part: int = RECORDS_PER_PART) -> int:
-    """Store `CleanedFiles.cells` as one Parquet table per file, at `<folder>/<file_name>/`.
+def write_typed_files(records: DataFrame, folder: Folder, cells_per_part: int = CELLS_PER_PART) -> int:
+    """Store `CleanedFiles.records` as one Parquet table per file, at `<folder>/<file_name>/`.
 
     Parts are named after their records, so a retried task writes the same part again.
 
@@ -35,18 +36,18 @@ def write_typed_files(cells: DataFrame, folder: Folder, records_per_part: int =
     def write_part(key: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
         file_name, part_no = (value.as_py() for value in key)
         with folder.create(f"{file_name}/part-{part_no:09d}.parquet") as stream:
-            pq.write_table(_side_by_side(part), stream)
+            pq.write_table(_as_columns(part), stream)
         return pa.table({"part_no": [part_no]})
 
-    parts = cells.drop("role").withColumn("part_no", F.expr(f"record_no div {records_per_part:d}"))
+    parts = records.withColumn("part_no", F.expr(f"record_no div greatest(1, {cells_per_part:d} div size(cells))"))
     return parts.groupBy("file_name", "part_no").applyInArrow(write_part, "part_no bigint").count()
 
 
-def _side_by_side(cells: pa.Table) -> pa.Table:
-    ordered = cells.sort_by([("column_no", "ascending"), ("record_no", "ascending")])
-    n_records = len(ordered) // ordered["column_no"][-1].as_py()
+def _as_columns(records: pa.Table) -> pa.Table:
+    cells = records.sort_by("record_no")["cells"].combine_chunks().flatten()
+    layout = [described.split() for described in records["layout"][0].as_py().split(",")]
     typed = {}
-    for start in range(0, len(ordered), n_records):
-        source, arrow_type = _STORED_AS[ordered["dtype"][start].as_py()]
-        typed[ordered["column_name"][start].as_py()] = ordered[source].slice(start, n_records).cast(arrow_type)
+    for index, (name, dtype) in enumerate(layout):
+        source, arrow_type = _STORED_AS[dtype]
+        typed[name] = cells.field(source).take(np.arange(index, len(cells), len(layout))).cast(arrow_type)
     return pa.table(typed)

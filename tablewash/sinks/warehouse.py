@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tablewash.functions.columns import columns
-from tablewash.operators.conform import TargetSchema, accepted_rows, rejected_rows
+from tablewash.operators.conform import Screened, TargetSchema, split_by_fit
 from tablewash.sinks.tables import LOAD_NO, Sink, Table
 
 SOURCE_FILE = "source_file"
@@ -66,9 +66,10 @@ class Warehouse:
         load_no = T.StructField(LOAD_NO, T.LongType())
         self.table.create_if_absent(spark, T.StructType([*lineage, *self.schema.struct, load_no]))
 
-    def accepted(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows` that the table can hold, as it stores them."""
-        return accepted_rows(rows.select(*columns([*self.lineage, *self.schema.names])), self.schema)
+    def screen(self, rows: DataFrame) -> Screened:
+        """`rows` as `table` and `rejects` would store them."""
+        accepted, rejected = split_by_fit(rows, self.schema)
+        return Screened(accepted.select(*columns([*self.lineage, *self.schema.names])), rejected)
 
     def append(self, rows: DataFrame, report: DataFrame | None = None) -> None:
         """Add `rows`. A rerun adds them again."""
@@ -87,5 +88,6 @@ class Warehouse:
 
     def _parts(self, rows: DataFrame, report: DataFrame | None) -> list[tuple[Sink, DataFrame]]:
         """What goes where. The report comes last, so it never tells of rows that were not stored."""
-        parts = [(self.table, self.accepted(rows)), (self.rejects, rejected_rows(rows, self.schema))]
+        accepted, rejected = self.screen(rows)
+        parts = [(self.table, accepted), (self.rejects, rejected)]
         return parts if report is None else [*parts, (self.reports, report)]

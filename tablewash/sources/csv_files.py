@@ -23,7 +23,9 @@ from tablewash.sources.folders import Folder, csv_only, spread
 RECORDS_PER_PIECE = 10_000
 
 
-def read_csv(spark: SparkSession, location: str, schema: StructType | str | None = None, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, location: str, schema: StructType | str | None = None, multiline: bool = True
+) -> DataFrame:
     """CSV of a single layout as a typed table with safe column names. Types are inferred unless given.
 
     Turn `multiline` off if no field holds a line break, so that Spark can split large files.
@@ -53,10 +55,10 @@ class CsvFiles:
     @classmethod
     def listed(cls, folder: Folder, files: DataFrame, piece_bytes: int = PIECE_BYTES) -> Self:
         """The files of a listing, read where they are stored."""
-        pieces = read_pieces(folder, files, piece_bytes).withColumn("header", _header(F.col("header_record")))
-        described = ["file_name", "n_bytes", "header", "problem"]
+        first_pieces, pieces = read_pieces(folder, files, piece_bytes)
+        described = ["file_name", "n_bytes", _header(F.col("header_record")).alias("header"), "problem"]
         return cls(
-            pieces.where(F.col("records_before") == 0).select(*described),
+            first_pieces.select(*described),
             pieces.select(*described, "records_before", split_records(F.col("text")).alias("records")),
         )
 
@@ -75,13 +77,14 @@ class CsvFiles:
             header=_header(first_record(text)),
             problem=F.lit(None).cast("string"),
         )
+
+        def piece_at(start: Column) -> Column:
+            run = F.slice(records, start + 1, records_per_piece)
+            return F.struct(*aliased(records_before=start.cast("bigint"), records=run))
+
         starts = F.sequence(F.lit(0), F.greatest(F.size(records) - 1, F.lit(0)), F.lit(records_per_piece))
-        runs = F.transform(
-            starts,
-            lambda start: F.struct(*aliased(records_before=start.cast("bigint"), records=F.slice(records, start + 1, records_per_piece))),
-        )
         files = contents.select(*described, split_records(text).alias("records"))
-        pieces = files.select(*files.columns[:-1], F.inline_outer(runs))
+        pieces = files.select(*files.columns[:-1], F.inline_outer(F.transform(starts, piece_at)))
         return cls(files.drop("records"), spread(pieces, "file_name", "records_before"))
 
     def where(self, condition: Column) -> Self:
@@ -91,12 +94,10 @@ class CsvFiles:
     def expecting(self, names: Sequence[str]) -> Self:
         """The same files, where those without exactly the columns `names` have a `problem` and no records."""
         problem = F.coalesce("problem", header_problem(F.col("header"), names))
-        pieces = self.pieces.withColumn("problem", problem)
         is_fine = F.isnull("problem")
-        return type(self)(
-            self.headers.withColumn("problem", problem),
-            pieces.where(is_fine | (F.col("records_before") == 0)).withColumn("records", F.when(is_fine, F.col("records"))),
-        )
+        pieces = self.pieces.withColumn("problem", problem).where(is_fine | (F.col("records_before") == 0))
+        records = F.when(is_fine, F.col("records"))
+        return type(self)(self.headers.withColumn("problem", problem), pieces.withColumn("records", records))
 
     def rows(self, **per_file: Column) -> DataFrame:
         """One row per record: the columns of `headers`, `record_no` from 1, `record` and its `fields`.

@@ -21,12 +21,13 @@ from tablewash.workspace import checkpoint
 PIECE_BYTES = 4 * 1024 * 1024
 
 
-def read_pieces(folder: Folder, files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def read_pieces(folder: Folder, files: DataFrame, piece_bytes: int = PIECE_BYTES) -> tuple[DataFrame, DataFrame]:
     """The text of the listed files, in pieces of about `piece_bytes` that hold whole records.
 
     Returns:
-        `file_name`, `n_bytes`, `header_record`, `records_before` (the header included), `text` and
-        `problem`. A file that cannot be read has a single empty piece, whose `problem` says why.
+        Each file's first piece, and all pieces. Both have `file_name`, `n_bytes`, `header_record`,
+        `records_before` (the header included), `text` and `problem`. A file that cannot be read has
+        a single empty piece, whose `problem` says why.
     """
     files = files.select("file_name", "n_bytes")
     total_bytes, largest = files.agg(F.zeroifnull(F.sum("n_bytes")), F.zeroifnull(F.max("n_bytes"))).first()
@@ -43,14 +44,16 @@ def read_pieces(folder: Folder, files: DataFrame, piece_bytes: int = PIECE_BYTES
     # The other pieces of a large file may already be on their way, so a late failure fails the task.
     is_whole_file = F.col("n_bytes") <= piece_bytes
     error = F.when(is_whole_file | F.isnull("error"), F.col("error")).otherwise(F.raise_error(F.col("error")))
-    return _with_text(ranges, folder, total_bytes).select(
+    described = [
         "file_name",
         "n_bytes",
         F.coalesce("header_record", first_record(F.col("text"))).alias("header_record"),
         "records_before",
         "text",
         F.coalesce("problem", error).alias("problem"),
-    )
+    ]
+    first_pieces = _with_text(ranges.where(F.col("records_before") == 0), folder, total_bytes)
+    return first_pieces.select(*described), _with_text(ranges, folder, total_bytes).select(*described)
 
 
 def _with_text(ranges: DataFrame, folder: Folder, total_bytes: int = 0) -> DataFrame:
@@ -140,4 +143,5 @@ def _whole_record_ranges(summaries: DataFrame) -> DataFrame:
 def _with_header(ranges: DataFrame, folder: Folder) -> DataFrame:
     """Give every range the `header_record` that its file's first range begins with."""
     first_pieces = _with_text(ranges.where(F.col("records_before") == 0), folder)
-    return ranges.join(first_pieces.select("file_name", first_record(F.col("text")).alias("header_record")), "file_name")
+    headers = first_pieces.select("file_name", first_record(F.col("text")).alias("header_record"))
+    return ranges.join(headers, "file_name")

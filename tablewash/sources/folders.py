@@ -55,9 +55,10 @@ class Folder:
             raise ValueError(f"Not a relative file path: {name!r}")
         return posixpath.join(self.root, name)
 
-    def has(self, name: str) -> bool:
-        """Whether a file of this name exists."""
-        return self.filesystem.get_file_info(self.path(name)).is_file
+    def size(self, name: str) -> int | None:
+        """A file's length in bytes, None if there is no such file."""
+        entry = self.filesystem.get_file_info(self.path(name))
+        return entry.size if entry.is_file else None
 
     def files(self, spark: SparkSession, recursive: bool = False) -> DataFrame:
         """`file_name` and `n_bytes` of every file, those in subfolders only if `recursive`."""
@@ -70,8 +71,7 @@ class Folder:
 
     def file(self, spark: SparkSession, name: str) -> DataFrame:
         """Like `files` for one name. An absent file is listed as empty, and fails when it is read."""
-        size = self.filesystem.get_file_info(self.path(name)).size
-        return local_table(spark, [(name, size or 0)], _LISTING)
+        return local_table(spark, [(name, self.size(name) or 0)], _LISTING)
 
     def open(self, name: str) -> pa.NativeFile:
         """A file for reading at any offset."""
@@ -141,13 +141,22 @@ def copy_absent_files(files: DataFrame, source: Folder, target: Folder) -> int:
     """Copy the listed files byte for byte unless `target` has their name, and return how many were copied."""
 
     def copy(name: str) -> tuple[bool]:
-        if target.has(name):
+        if target.size(name) is not None:
             return (False,)
         with source.open(name) as original, target.create(name) as duplicate:
             shutil.copyfileobj(original, duplicate, _BUFFER_BYTES)
         return (True,)
 
-    return map_files(spread(files, "file_name"), copy, ["file_name"], "copied boolean").where("copied").count()
+    return map_files(files, copy, ["file_name"], "copied boolean").where("copied").count()
+
+
+def with_stored_bytes(files: DataFrame, folder: Folder) -> DataFrame:
+    """Add `stored_bytes`, the length of the file of each listed name in `folder`, null if it has none."""
+
+    def look_up(name: str) -> tuple[int | None]:
+        return (folder.size(name),)
+
+    return map_files(spread(files, "file_name"), look_up, ["file_name"], "stored_bytes bigint")
 
 
 def with_sha256(files: DataFrame, folder: Folder) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablewash.plans.csv_loads import REPORT_COLUMNS, cleaned_files
+from tablewash.plans.csv_loads import REPORT_COLUMNS, load_files
 from tablewash.settings import CleaningSettings
 from tablewash.sinks.tables import LOAD_NO
 from tablewash.sinks.warehouse import Warehouse
@@ -40,8 +40,8 @@ def watch_folder(
         reported = warehouse.reports.read(session).where(F.col(LOAD_NO) < batch_no)
         unnoticed = csv_only(inbox.files(session)).where(_escapes_notice()).join(reported, "file_name", "left_anti")
         arrivals = checkpoint(noticed.where(~_escapes_notice()).unionByName(unnoticed))
-        with cleaned_files(CsvFiles.listed(inbox, arrivals), warehouse.schema, settings) as (rows, report):
-            warehouse.put_load(rows, batch_no, report)
+        files = CsvFiles.listed(inbox, arrivals)
+        load_files(files, warehouse.schema, settings, lambda rows, report: warehouse.put_load(rows, batch_no, report))
 
     entries = (
         spark.readStream.format("binaryFile")

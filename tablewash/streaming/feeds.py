@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from tablewash.functions.bounds import Bounds
 from tablewash.functions.columns import aliased, columns, row_digest
 from tablewash.functions.dates import day_value, unless_future
-from tablewash.operators.cell_rules import as_numbers, trim_text
+from tablewash.operators.cell_rules import parse_numbers, trim_text
 from tablewash.operators.outliers import OutlierRules
 from tablewash.operators.reshape import VALUE, cells, name_at
 from tablewash.settings import AGE_LIMITS, CleaningSettings
 from tablewash.sinks.tables import Table
 
+LATE_AFTER = timedelta(hours=24)
+
 
 def drop_repeats(feed: DataFrame) -> DataFrame:
     """The first of each set of equal rows, however late the others come. State is 32 bytes per row."""
@@ -39,7 +41,7 @@ def current_versions(feed: DataFrame, keys: Sequence[str], newest_by: Sequence[s
     return per_key.select(*columns(keys), "_latest.*", "n_received")
 
 
-def daily_quality(visits: DataFrame, as_of: date | None = None, late_after: timedelta = timedelta(hours=24)) -> DataFrame:
+def daily_quality(visits: DataFrame, as_of: date | None = None, late_after: timedelta = LATE_AFTER) -> DataFrame:
     """Per day of `changed_at`, the visits that came late or have a missing or impossible age or a bad date."""
     age = F.col("age")
     valid_date = unless_future(day_value(visits, "visit_date"), as_of)
@@ -60,14 +62,16 @@ def save_statistics(history: DataFrame, measures: Sequence[str], settings: Clean
     The fills take the types of `history`'s columns, which should be those of the feed.
     """
     spark = history.sparkSession
-    numbers = as_numbers(history, measures)
+    numbers = parse_numbers(history, measures)
     statistics = OutlierRules.fit(history, measures, settings).with_fills(numbers).to_frame()
     table.create_if_absent(spark, statistics.schema)
     if table.read(spark).isEmpty():
         table.append(statistics)
 
 
-def clean_with_saved_statistics(feed: DataFrame, measures: Sequence[str], texts: Sequence[str], table: Table) -> DataFrame:
+def clean_with_saved_statistics(
+    feed: DataFrame, measures: Sequence[str], texts: Sequence[str], table: Table
+) -> DataFrame:
     """Replace outliers and gaps by the statistics in `table`, and trim `texts`. This keeps no state."""
     rules = OutlierRules.from_frame(table.read(feed.sparkSession), measures)
-    return trim_text(rules.apply(as_numbers(feed, measures)), texts)
+    return trim_text(rules.apply(parse_numbers(feed, measures)), texts)

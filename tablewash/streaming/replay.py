@@ -1,11 +1,12 @@
-"""Playing a stored table into a streaming job, as for a backfill."""
+"""Playing a stored table into a streaming job in the order of its arrival, as for a backfill."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewash.functions.columns import TEMPORAL, column, type_of
 from tablewash.sources.folders import Folder, unpack_files
 from tablewash.streaming.runs import StreamRun
 from tablewash.workspace import make_folder, new_folder, rename_if_present
@@ -13,20 +14,26 @@ from tablewash.workspace import make_folder, new_folder, rename_if_present
 DELIVERIES = 3
 
 
-def replay(history: DataFrame, start: Callable[[DataFrame, StreamRun], StreamingQuery], n_deliveries: int = DELIVERIES) -> None:
-    """Feed all rows of `history` to a job, in `n_deliveries` batches.
+def replay(
+    history: DataFrame,
+    arrival: str,
+    start: Callable[[DataFrame, StreamRun], StreamingQuery],
+    n_deliveries: int = DELIVERIES,
+) -> None:
+    """Feed all rows of `history` to a job, in `n_deliveries` batches of about equal size.
 
     The job stops after each delivery and resumes from its checkpoint for the next, as it would
     under a scheduler.
 
     Args:
         history: The rows.
+        arrival: A column with each row's time of arrival, or with the name of the file it came in.
         start: Starts the job on a feed.
-        n_deliveries: The number of batches that the rows are dealt into.
+        n_deliveries: The number of batches.
     """
     spark = history.sparkSession
     folder = new_folder(spark, "replay")
-    dealt = history.withColumn("delivery_no", F.monotonically_increasing_id() % n_deliveries)
+    dealt = history.withColumn("delivery_no", _delivery_no(history, arrival, n_deliveries))
     dealt.write.partitionBy("delivery_no").parquet(f"{folder}/waiting")
 
     make_folder(spark, f"{folder}/arrived")
@@ -37,12 +44,26 @@ def replay(history: DataFrame, start: Callable[[DataFrame, StreamRun], Streaming
         start(feed, run).awaitTermination()
 
 
-def replay_files(contents: DataFrame, start: Callable[[Folder, StreamRun], StreamingQuery], n_deliveries: int = DELIVERIES) -> None:
+def replay_files(
+    contents: DataFrame,
+    arrival: str,
+    start: Callable[[Folder, StreamRun], StreamingQuery],
+    n_deliveries: int = DELIVERIES,
+) -> None:
     """Like `replay` for a job that watches a folder, into which all rows of `file_name` and `content` are unpacked."""
     spark = contents.sparkSession
     folder = new_folder(spark, "replay")
     inbox, run = Folder.at(spark, f"{folder}/arrived"), StreamRun(f"{folder}/checkpoint")
-    delivery_no = F.pmod(F.hash("file_name"), F.lit(n_deliveries))
+    delivery_no = _delivery_no(contents, arrival, n_deliveries)
     for number in range(n_deliveries):
         unpack_files(contents.where(delivery_no == number), inbox)
         start(inbox, run).awaitTermination()
+
+
+def _delivery_no(history: DataFrame, arrival: str, n_deliveries: int) -> Column:
+    """Each row's delivery, from 0. Rows without a time come first, and named files in a fixed shuffled order."""
+    is_time = isinstance(type_of(history, arrival), TEMPORAL)
+    moment = F.unix_micros(column(arrival).cast("timestamp")) if is_time else F.hash(column(arrival))
+    shares = [number / n_deliveries for number in range(1, n_deliveries + 1)]
+    ends = history.agg(F.percentile_approx(moment, shares, accuracy=100)).first()[0] or []
+    return sum((F.when(moment > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))

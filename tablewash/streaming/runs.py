@@ -34,7 +34,8 @@ class StreamRun:
         They are totals and not increments, so a batch that is run twice counts once.
         """
         table.create_if_absent(aggregates.sparkSession, aggregates.schema)
-        return self._writer(aggregates).outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed)).start()
+        writer = self._writer(aggregates).outputMode("update")
+        return writer.foreachBatch(lambda changed, _: table.upsert(changed)).start()
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call `handle` with each batch and its number. After a failure it gets the same batch again."""

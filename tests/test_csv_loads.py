@@ -1,5 +1,6 @@
 """From real folders to the warehouse, with files that are late, changed, broken or missing."""
 
+from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -134,11 +135,12 @@ def test_files_of_any_layout_are_stored_with_their_own_types(spark, tmp_path):
             "empty.csv": "",
         },
     )
-    cleaned = clean_csv_files(CsvFiles.in_folder(spark, inbox), CleaningSettings(name_match="substring", as_of=date(2025, 1, 1)))
-    assert write_typed_files(cleaned.cells, Folder.at(spark, str(tmp_path / "out")), records_per_part=2) == 3
+    cleaned = clean_csv_files(CsvFiles.in_folder(spark, inbox), replace(SETTINGS, name_match="substring"))
+    assert write_typed_files(cleaned.records, Folder.at(spark, str(tmp_path / "out")), cells_per_part=8) == 3
 
     visits, notes = (pq.read_table(tmp_path / "out" / name) for name in ("visits.csv", "notes.csv"))
-    assert list(map(str, visits.schema.types + notes.schema.types)) == ["string", "int32", "double", "date32[day]", "string", "int64"]
+    assert list(map(str, visits.schema.types)) == ["string", "int32", "double", "date32[day]"]
+    assert list(map(str, notes.schema.types)) == ["string", "int64"]
     assert visits.to_pydict() == {
         "ID": ["7", "8", "9"],
         "age": [30, 35, 41],
