@@ -66,8 +66,15 @@ def mean_as(value: Column, dtype: T.DataType) -> Column:
     Decimals and 64-bit integers are summed exactly, because `avg` would round them first.
     """
     if isinstance(dtype, T.DecimalType):
-        return F.try_divide(F.sum(value), F.count(value)).cast(dtype)
+        return _decimal_mean(value, dtype)
     if isinstance(dtype, T.LongType):
         total = F.sum(value.cast("decimal(38,0)"))
         return F.call_function("div", total, F.nullif(F.count(value), F.lit(0)))
     return F.avg(value).cast(dtype)
+
+
+def _decimal_mean(value: Column, dtype: T.DecimalType) -> Column:
+    """Spark's division keeps as few as six places of a wide decimal, so this divides units of the last place."""
+    digits = F.replace(F.sum(value).try_cast("string"), F.lit("."), F.lit(""))
+    units, n = digits.cast("decimal(38,0)"), F.nullif(F.count(value), F.lit(0))
+    return F.concat(F.round(units / n).cast("string"), F.lit(f"E-{dtype.scale}")).cast(dtype)

@@ -13,8 +13,11 @@ from tablewash.workspace import session_settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
+        # Two attempts per task, so that tests can lose one.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
+        # The jobs are too short for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",

@@ -35,6 +35,7 @@ def cleaned(spark, ddl, values, rules=SETTINGS):
         pytest.param("x int", [0, 0, 0, 1, 499, None], [0, 0, 0, 1, 499, 100], id="median 0 keeps everything"),
         pytest.param("x int", [-9, -6, -3, -6, 1], [-9, -6, -3, -6, -6], id="negative medians work"),
         pytest.param("x double", [2.0, 4.0, NAN], [2, 4, 3], id="NaN is a gap"),
+        pytest.param("x float", [0.0, 0.0, 6.0, NAN], [0, 0, 6, 2], id="NaN is a gap without bounds too"),
         pytest.param("x double", [2.0, 4.0, 3.0, INF, -INF], [2, 4, 3, 3, 3], id="infinities are outliers"),
         pytest.param("x double", [None, None], [None, None], id="a column without values stays null"),
         pytest.param("x double", [], [], id="an empty table"),
@@ -44,7 +45,7 @@ def cleaned(spark, ddl, values, rules=SETTINGS):
         pytest.param("page_id int", [1, 900, None], [1, 900, None], id="ids are no measures"),
         pytest.param("x boolean", [True, None], [True, None], id="booleans pass"),
         pytest.param("s string", [" a ", "\ta\u00a0", "  ", None], ["a", "\ta\u00a0", "", None], id="only spaces go"),
-        pytest.param("x bigint", [2**62 + 1, 2**62 + 4, None], [2**62 + 1, 2**62 + 4, 2**62 + 2], id="64 bits stay exact"),
+        pytest.param("x bigint", [2**62 + 1, 2**62 + 4, None], [2**62 + 1, 2**62 + 4, 2**62 + 2], id="exact 64 bits"),
         pytest.param(
             "x decimal(9,2)",
             [Decimal("1.00"), Decimal("1.01"), None],
@@ -158,10 +159,36 @@ def test_group_means_fall_back_to_the_original_table_mean(spark):
     assert_same_rows(filled, [("a", 1.0)] * 3 + [(None, 7.0)] * 2 + [("b", 4.0)])
 
 
+@pytest.mark.parametrize(
+    ("ddl", "values", "fill"),
+    [
+        ("x bigint", [2**62 + 1, 2**62 + 4], 2**62 + 2),
+        ("x decimal(30,20)", [Decimal("1e-20"), Decimal("2e-20")], Decimal("2e-20")),
+        ("x decimal(38,10)", [Decimal("1e-10"), Decimal("-4e-10")], Decimal("-2e-10")),
+        ("x double", [0.1, 0.2], (0.1 + 0.2) / 2),
+        ("x double", [1.0, -INF], -INF),
+        ("x tinyint", [], None),
+    ],
+)
+def test_a_fill_loses_no_digit(spark, ddl, values, fill):
+    rows = table(spark, ddl, zip([*values, None]))
+    filled = impute_mean(rows, ["x"])
+    assert filled.dtypes == rows.dtypes
+    assert rows_of(filled) == list(zip([*values, fill]))
+
+
+def test_an_open_limit_keeps_infinity_but_not_nan(spark):
+    rows = table(spark, "x double, y double", [(value, value) for value in (-INF, 0.0, 1.0, INF, NAN)])
+    limited = cell_rules.null_out_of_range(rows, {"x": Limits(low=0), "y": Limits(high=1), "absent": Limits()})
+    assert_same_rows(limited, [(None, -INF), (None, 0.0), (1.0, None), (INF, None), (None, None)])
+
+
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(
     rows=st.lists(
-        st.tuples(st.sampled_from(["a", "b", "c", "", None]), st.none() | st.integers(-30, 90)), min_size=20, max_size=80
+        st.tuples(st.sampled_from(["a", "b", "c", "", None]), st.none() | st.integers(-30, 90)),
+        min_size=20,
+        max_size=80,
     ),
     n_partitions=st.integers(1, 5),
 )

@@ -41,11 +41,11 @@ def test_loads_append_and_a_rebuild_replaces(spark, tmp_path):
 def test_a_load_into_a_database(spark, tmp_path):
     folder_with(spark, tmp_path / "bucket", {"a.csv": CLINICAL_CSV})
     name, connection = unique_name("test"), embedded_connection(spark)
-    options = {"bucket": tmp_path / "bucket", "name": "a.csv", "table": name, "location": tmp_path / "side", "jdbc": True}
+    options = {"bucket": tmp_path / "bucket", "name": "a.csv", "table": name, "location": tmp_path / "side"}
     with pytest.raises(SystemExit, match="jdbc.url"):
-        run("load-object", **options)
+        run("load-object", jdbc=True, **options)
     with session_settings(spark, {CONNECTION_PREFIX + key: value for key, value in connection.items()}):
-        run("load-object", **options)
+        run("load-object", jdbc=True, **options)
     assert DatabaseTable(name, connection).read(spark).count() == 1
 
 
@@ -63,7 +63,31 @@ def test_a_settings_file_describes_another_dataset(spark, tmp_path):
 def test_cleaning_and_profiling_one_file(spark, tmp_path, capsys):
     folder_with(spark, tmp_path, {"visits.csv": VISITS_CSV})
     run("clean", input=tmp_path / "visits.csv", output=tmp_path / "cleaned")
-    assert_same_rows(spark.read.parquet(str(tmp_path / "cleaned")).select("Visit_ID", "age"), [(1, 30), (2, 35), (3, 41)])
+    cleaned = spark.read.parquet(str(tmp_path / "cleaned"))
+    assert_same_rows(cleaned.select("Visit_ID", "age"), [(1, 30), (2, 35), (3, 41)])
     run("profile", input=tmp_path / "cleaned", format="parquet")
     printed = capsys.readouterr().out
     assert all(heading in printed for heading in ("weight_kg", "dtype", "n_missing", "median", "column_value"))
+
+
+def test_an_object_that_cannot_be_loaded_fails_the_command(spark, tmp_path):
+    folder_with(spark, tmp_path / "bucket", {"visits.csv": VISITS_CSV})
+    options = {"bucket": tmp_path / "bucket", "table": unique_name("test"), "location": tmp_path / "warehouse"}
+    with pytest.raises(SystemExit, match="visits.csv was not loaded"):
+        run("load-object", name="visits.csv", **options)
+
+
+def test_inspecting_and_cleaning_a_folder_of_mixed_layouts(spark, tmp_path):
+    folder_with(spark, tmp_path / "inbox", {"a.csv": CLINICAL_CSV + "1,2\n", "b.csv": VISITS_CSV, "c.csv": ""})
+
+    def stored(path, *names):
+        return spark.read.parquet(str(tmp_path / path)).select(*names)
+
+    run("inspect-folder", folder=tmp_path / "inbox", output=tmp_path / "reports")
+    assert_same_rows(stored("reports/files", "n_columns", "n_records"), [(16, 2), (6, 3), (0, 0)])
+    assert_same_rows(stored("reports/headers", "verdict"), [("same",), ("mismatch",), ("empty",)])
+    assert_same_rows(stored("reports/malformed_records", "file_name", "record"), [("a.csv", "1,2")])
+
+    run("clean-folder", folder=tmp_path / "inbox", output=tmp_path / "cleaned")
+    assert_same_rows(stored("cleaned/b.csv", "location", "age"), [("Here", 30), ("There", 35), ("There", 41)])
+    assert_same_rows(stored("cleaned/failures", "file_name"), [("c.csv",)])

@@ -46,8 +46,9 @@ def test_a_folder_load_cleans_each_file_alone_and_accounts_for_everything(spark,
     )
     bucket = folder_with(spark, tmp_path / "bucket", {"changed.csv": "x,s\n1,old\n", "not delivered.csv": "x,s\n3,z\n"})
     warehouse = warehouse_in(tmp_path)
-    csv_loads.load_folder(spark, inbox, bucket, warehouse, SETTINGS)
+    summary = csv_loads.load_folder(spark, inbox, bucket, warehouse, SETTINGS)
 
+    assert summary == csv_loads.LoadSummary(files_loaded=5, files_failed=2, rows_before=12, rows_after=11)
     assert_same_rows(
         warehouse.table.read(spark).drop(SOURCE_FILE),
         [(10, "a"), (20, "b"), (15, "c"), (100, "d"), (200, "e"), (200, "f"), (5, "h"), (1, "old")],
@@ -108,7 +109,8 @@ def test_landing_copies_bytes_and_never_overwrites(spark, tmp_path):
 
     delivered = landing.land_new_files(spark, inbox, bucket)
     after_first = stored()
-    assert {name: content for name, (content, _) in after_first.items()} == {"a.csv": b"original", "A.csv": raw, "_b.csv": b""}
+    contents = {name: content for name, (content, _) in after_first.items()}
+    assert contents == {"a.csv": b"original", "A.csv": raw, "_b.csv": b""}
     assert_same_rows(
         landing.landing_report(inbox, bucket, delivered).select("object_name", "origin", "hides_change"),
         [("a.csv", "bucket", True), ("A.csv", "inbox", False), ("_b.csv", "inbox", False)],
@@ -157,7 +159,8 @@ def test_a_watched_folder_loads_each_file_once_across_a_crash(spark, tmp_path):
     def deliver(files):
         watch_folder(spark, folder_with(spark, tmp_path / "inbox", files), warehouse, SETTINGS, run).awaitTermination()
 
-    deliver({"a [1] 5% #.csv": "x,s\n1,a\n", "old/deep.csv": "x,s\n9,z\n", "year=1/deep.csv": "x,s\n9,z\n", "empty.csv": ""})
+    in_subfolders = dict.fromkeys(["old/deep.csv", "year=1/deep.csv"], "x,s\n9,z\n")
+    deliver({"a [1] 5% #.csv": "x,s\n1,a\n", "empty.csv": "", **in_subfolders})
     deliver({"10:30.csv": "x,s\n2,b\n,\n", "bad.csv": "y\n1\n"})
     forget_last_commit(tmp_path / "checkpoint")
     deliver({})

@@ -28,7 +28,8 @@ AWKWARD = {
 def random_files(n_files):
     generator = random.Random(4)
     pieces = ["a", "bc", "é", "🩺", " ", ",", ",", '"', '""', ',"', '"\n', "\n", "\n", "\r\n", "\r"]
-    return {f"{number}.csv": "".join(generator.choices(pieces, k=generator.randrange(120))) for number in range(n_files)}
+    texts = ["".join(generator.choices(pieces, k=generator.randrange(120))) for _ in range(n_files)]
+    return {f"{number}.csv": text for number, text in enumerate(texts)}
 
 
 def assert_reads(files, contents):

@@ -25,7 +25,9 @@ def hard_samples():
         "continuous, even": [generator.gauss(100, 1) for _ in range(4000)],
         "continuous, negative": [generator.gauss(-100, 0.01) for _ in range(3001)],
         "neighbouring doubles": [1e9 + step * math.ulp(1e9) for step in range(500)] + [1.00001e9],
-        "clusters within clusters": [1 + 10.0**-digits * generator.random() for digits in range(5, 16) for _ in range(30)],
+        "clusters within clusters": [
+            1 + 10.0**-digits * generator.random() for digits in range(5, 16) for _ in range(30)
+        ],
         "one dominant value": [5.0] * 2000 + [5 + generator.gauss(0, 1e-7) for _ in range(3000)],
         None: [3.0, 4.0],
     }

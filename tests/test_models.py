@@ -43,7 +43,8 @@ def test_regression_fills_on_the_sample(spark, data_root):
 
 def test_collinear_predictors_fall_back_to_the_mean(spark):
     rows = [(1, 4.0, 1.1, 3.3), (2, 5.0, 1.2, 3.6), (3, 6.0, 1.7, 5.1), (4, INF, 1.3, 3.9), (5, NAN, 1.3, 3.9)]
-    filled = models.impute_by_regression(table(spark, "id int, y double, a double, b double", rows), "y", ["a", "b"], ["id"])
+    panels = table(spark, "id int, y double, a double, b double", rows)
+    filled = models.impute_by_regression(panels, "y", ["a", "b"], ["id"])
     assert_same_rows(filled.where("id > 3"), [(4, 5.0, "mean"), (5, 5.0, "mean")])
 
 
@@ -99,7 +100,8 @@ def test_risk_is_null_unless_both_labels_were_seen(spark, labels):
 
 
 def test_risk_survives_separable_labels_a_constant_input_and_extreme_values(spark):
-    training = table(spark, "x double, c double, label int", [(1.0, 1.0, 0), (2.0, 1.0, 0), (8.0, 1.0, 1), (9.0, 1.0, 1)])
+    rows = [(1.0, 1.0, 0), (2.0, 1.0, 0), (8.0, 1.0, 1), (9.0, 1.0, 1)]
+    training = table(spark, "x double, c double, label int", rows)
     risk = learn_risk(training, [F.col("x"), F.col("c")], "label")
     scored = table(spark, "x double, c double", [(-1e30, 1.0), (1.0, 1.0), (9.0, 1.0), (1e30, 1.0)])
     assert_same_rows(scored.select(F.round(risk, 2)), [(0.0,), (0.0,), (1.0,), (1.0,)])

@@ -30,7 +30,8 @@ def test_ties_for_the_rarest_value_go_to_null_then_to_the_lowest_text(spark):
 
 def test_values_are_written_in_their_shortest_form(spark):
     moments = [datetime(2024, 1, 2), datetime(2024, 1, 2, 3, 4, 5, 120_000), None]
-    counts = frequencies.value_counts(table(spark, "x double, t timestamp_ntz", zip([-0.0, 0.0, NAN], moments)), ["x", "t"])
+    rows = table(spark, "x double, t timestamp_ntz", zip([-0.0, 0.0, NAN], moments))
+    counts = frequencies.value_counts(rows, ["x", "t"])
     assert dict(rows_of(counts.select("column_value", "n"))) == {
         "0.0": 2,
         "NaN": 1,
@@ -54,6 +55,14 @@ def test_corrections_count_code_points_and_fold_only_ascii(spark):
     assert_same_rows(found.drop("column_name"), corrections(values))
 
 
+@pytest.mark.parametrize(("max_distance", "typo"), [(0, "Mael"), (2, "Male")])
+def test_only_rare_spellings_near_a_common_one_are_corrected(spark, max_distance, typo):
+    common = ["Male"] * 200 + ["male"] * 100
+    rows = table(spark, "s string, blank string", [(s, None) for s in [*common, " MALE", "Mael", "Other", None]])
+    corrected = frequencies.correct_rare_values(rows, ["s", "blank"], max_distance=max_distance)
+    assert_same_rows(corrected, [(s, None) for s in [*common, "Male", typo, "Other", None]])
+
+
 def test_bins_start_at_or_below_their_values(spark):
     rows = table(spark, "x double", zip([-0.5, -0.1, -0.0, 0.4, 0.5, 1e30, INF, NAN, None]))
     bins = prevalence.histograms(rows, F.lit(True), {"x": 0.5}).select("bin_start", "n_rows")
@@ -70,7 +79,8 @@ def assert_near_the_middle(estimate, values):
     assert estimate.n_values == len(values)
     limit = 0.501 * len(values) + 1
     assert (values < estimate.approx_median).sum() <= limit and (values > estimate.approx_median).sum() <= limit
-    assert [estimate.threshold_min, estimate.threshold_max] == sorted([estimate.approx_median / 3, estimate.approx_median * 3])
+    thresholds = sorted([estimate.approx_median / 3, estimate.approx_median * 3])
+    assert [estimate.threshold_min, estimate.threshold_max] == thresholds
 
 
 def test_approximate_medians_on_the_sample(spark, data_root):
@@ -97,7 +107,8 @@ def test_approximate_distinct_counts_on_the_sample(spark, data_root):
 
 
 def test_distinct_counts_of_odd_values(spark):
-    rows = table(spark, "x double, s string, n int", [(0.0, "", None), (-0.0, "", None), (NAN, None, None), (NAN, " ", None)])
+    values = [(0.0, "", None), (-0.0, "", None), (NAN, None, None), (NAN, " ", None)]
+    rows = table(spark, "x double, s string, n int", values)
     assert_same_rows(sketches.approx_distinct_counts(rows), [("x", 4, 2), ("s", 3, 2), ("n", 0, 0)])
 
 

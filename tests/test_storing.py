@@ -36,11 +36,37 @@ def stored_files(path):
 
 def test_cells_are_truncated_before_their_range_is_checked(spark):
     values = [0.08, -0.5, 255.9, 256.0, -1.0, 1e30, INF, NAN, None]
-    conformed = conform_to_schema(table(spark, "x double, s string", [(value, "") for value in values] + [(None, None)]), SCHEMA)
+    rows = table(spark, "x double, s string", [(value, "") for value in values] + [(None, None)])
+    conformed = conform_to_schema(rows, SCHEMA)
     valid = [(0, "", True, ""), (0, "", True, ""), (255, "", True, "")]
     assert_same_rows(conformed, valid + [(None, "", False, "x")] * 6 + [(None, None, False, "x,s")])
 
 
+@pytest.mark.parametrize("integer_range", [(1, 3), (-3, -1), (-2, 2), (0, 0), (-(2**63), 2**63 - 1)])
+@pytest.mark.parametrize("dtype", ["double", "string", "decimal(5,2)"])
+def test_any_integer_range_holds_what_truncates_into_it(spark, integer_range, dtype):
+    values = [step / 2 for step in range(-9, 10)]
+    rows = table(spark, "x double", zip(values)).select(F.col("x").cast(dtype))
+    conformed = conform_to_schema(rows, TargetSchema((TargetColumn("x", T.LongType(), integer_range),)))
+    least, greatest = integer_range
+    assert [row.x for row in conformed.collect()] == [x if least <= x <= greatest else None for x in map(int, values)]
+
+
+@pytest.mark.parametrize("dtype", [T.ByteType(), T.FloatType()])
+def test_a_range_must_fit_an_integer_type(dtype):
+    with pytest.raises(ValueError, match="cannot span"):
+        TargetColumn("x", dtype, (0, 255))
+
+
+def test_a_merge_finds_stored_rows_at_both_ends_of_the_delivery(spark, tmp_path):
+    warehouse = warehouse_in(tmp_path, partition_by=[LOAD_NO])
+    deliveries = [[(1, "a"), (2, "a"), (4, "a"), (5, "a")], [(2, "a"), (3, "a"), (3, "a"), (4, "a")], [(256, "a")]]
+    for load_no, rows in enumerate(deliveries):
+        merges.merge_new_rows(table(spark, "x int, s string", rows), warehouse, load_no)
+    assert_same_rows(warehouse.table.read(spark).drop("s"), [(1, 0), (2, 0), (3, 1), (4, 0), (5, 0)])
+    assert_same_rows(warehouse.rejects.read(spark), [(256, "a", "x", "range", 2)])
+
+
 def test_a_table_refuses_other_columns(spark, tmp_path):
     target = table_in(tmp_path / "it's here")
     target.append(table(spark, "a int, b int", [(1, 2)]))
@@ -109,8 +135,9 @@ def test_only_delivered_slices_are_replaced(spark, tmp_path, request, salted):
     warehouse.table.append(table(spark, "x smallint, s string", replaced * 3 + kept))
     untouched = sorted((tmp_path / "rows" / "x=2").iterdir())
 
+    delivery = table(spark, "x int, s string", [*replaced, (2, None), (3, "new")])
     for _ in range(2):
-        merges.replace_slices(table(spark, "x int, s string", [*replaced, (2, None), (3, "new")]), warehouse, ["x", "s"])
+        merges.replace_slices(delivery, warehouse, ["x", "s"])
         assert_same_rows(warehouse.table.read(spark).select("x", "s"), [*replaced, *kept, (3, "new")])
         assert_same_rows(warehouse.rejects.read(spark), [(2, None, "s", "missing")])
     assert sorted((tmp_path / "rows" / "x=2").iterdir()) == untouched
