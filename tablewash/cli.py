@@ -126,7 +126,7 @@ def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     connection = configured_connection(spark)
     if connection is None:
         raise SystemExit("--jdbc needs --conf spark.tablewash.jdbc.url=<url>")
-    return replace(warehouse, table=DatabaseTable(arguments.table, connection))
+    return replace(warehouse, table=DatabaseTable(arguments.table, connection, direct=arguments.direct))
 
 
 def _toml_file(path: str) -> dict:
@@ -145,6 +145,7 @@ _OPTIONS = {
     "table": {"required": True, "help": "name of the warehouse table"},
     "location": {"help": "folder for the tables' files; needed unless Spark has a lasting catalog"},
     "jdbc": {"action": "store_true", "help": "the table is in the database at spark.tablewash.jdbc.url"},
+    "direct": {"action": "store_true", "help": "with --jdbc, use no scratch table; a lost task may repeat rows"},
     "checkpoint": {"required": True, "help": "shared folder that remembers which files were taken"},
     "every": {"help": "keep running and look this often, such as '1 minute'"},
     "input": {"required": True, "help": "path or URI of the table"},
@@ -156,9 +157,9 @@ _OPTIONS = {
 }
 
 _COMMANDS = {
-    "load-folder": (_load_folder, ["folder", "bucket", "table", "location", "jdbc"]),
-    "load-object": (_load_object, ["bucket", "name", "table", "location", "jdbc"]),
-    "rebuild": (_rebuild, ["bucket", "table", "location", "jdbc"]),
+    "load-folder": (_load_folder, ["folder", "bucket", "table", "location", "jdbc", "direct"]),
+    "load-object": (_load_object, ["bucket", "name", "table", "location", "jdbc", "direct"]),
+    "rebuild": (_rebuild, ["bucket", "table", "location", "jdbc", "direct"]),
     "watch": (_watch, ["folder", "table", "location", "checkpoint", "every"]),
     "clean": (_clean, ["input", "format", "output", "by"]),
     "clean-folder": (_clean_folder, ["folder", "output"]),

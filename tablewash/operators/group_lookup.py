@@ -134,6 +134,8 @@ def join_on_values(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def _as_literals(single_row: DataFrame) -> dict[str, Column]:
     """The numbers of a one-row table, each in its column's type."""
-    values = single_row.first() if single_row.columns else ()
+    if not single_row.columns:
+        return {}
+    (values,) = single_row.collect()
     fields = zip(single_row.schema, values, strict=True)
     return {field.name: literal(value, field.dataType) for field, value in fields}

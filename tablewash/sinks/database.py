@@ -1,23 +1,28 @@
 """Tables in any database that has a JDBC connector on Spark's class path."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from contextlib import closing
+from dataclasses import dataclass, field, replace
+from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.sources.folders import Folder
-from tablewash.workspace import runs_in_one_process, shared_folder
+from tablewash.workspace import runs_in_one_process, shared_folder, unique_name
 
 CONNECTION_PREFIX = "spark.tablewash.jdbc."
 BATCH_ROWS = 5000
 
+_SEND_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
     """A database table. The first write creates it if it is absent.
 
-    Each task sends its rows in one transaction, so a task that fails leaves nothing. Appending is
-    not idempotent: a rerun sends its rows again, as does a task that is lost just after its commit.
+    A task that is lost just after its commit sends its rows again. So tasks write to a scratch table,
+    and once that has the right number of rows, the database moves them in one transaction. A write
+    thus happens wholly and once, or not at all. A rerun of an append still adds its rows again.
 
     Attributes:
         name: The table's name in the database.
@@ -25,6 +30,8 @@ class DatabaseTable:
         batch_rows: The rows per insert batch.
         max_connections: The most tasks that use the database at once.
         split_by: An integer column along which reading is divided between tasks.
+        direct: Whether tasks write straight to the table, without that guarantee. This is for
+            accounts that may not create tables.
     """
 
     name: str
@@ -32,48 +39,97 @@ class DatabaseTable:
     batch_rows: int = BATCH_ROWS
     max_connections: int = 8
     split_by: str | None = None
+    direct: bool = False
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, matching columns by name."""
-        self._writer(rows).mode("append").save()
+        self._write(rows, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows, keeping the table's definition where the database can truncate it.
+        """Replace all rows and keep the table's definition. `rows` must not read from this table.
 
-        `rows` must not read from this table, which is emptied first.
+        A `direct` overwrite recreates the table if Spark does not know how to truncate it.
         """
-        self._writer(rows).option("truncate", True).mode("overwrite").save()
+        self._write(rows, "overwrite")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows, in the types that the database reports."""
         reader = spark.read.format("jdbc").options(**self._options())
-        whole = reader.load()
-        if self.split_by is None:
-            return whole
-        low, high = self._range_of(spark, self.split_by)
-        if low is None:
-            return whole
-        return reader.options(partitionColumn=self.split_by, lowerBound=low, upperBound=high + 1).load()
-
-    def _range_of(self, spark: SparkSession, name: str) -> tuple[int | None, int | None]:
-        """A column's least and greatest value, found by the database itself."""
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.connection["url"])
-        identifier = dialect.quoteIdentifier(name)
-        query = f"SELECT MIN({identifier}) AS low, MAX({identifier}) AS high FROM {self.name}"
+        if self.split_by is not None:
+            key = self._dialect(spark).quoteIdentifier(self.split_by)
+            low, high = self._aggregate(spark, f"MIN({key}) AS low, MAX({key}) AS high")
+            if low is not None:
+                reader = reader.options(partitionColumn=self.split_by, lowerBound=low, upperBound=high + 1)
+        return reader.load()
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        if self.direct:
+            self._send(rows, mode)
+            return
+        spark, scratch = rows.sparkSession, replace(self, name=unique_name("tablewash"))
+        dialect = self._dialect(spark)
+        self._send(rows.limit(0), "ignore")
+        as_stored = {name.lower(): name for name in replace(self, split_by=None).read(spark).columns}
+        sources = ", ".join(map(dialect.quoteIdentifier, rows.columns))
+        targets = ", ".join(dialect.quoteIdentifier(as_stored.get(name.lower(), name)) for name in rows.columns)
+        clear = [dialect.getTruncateQuery(self.name)] if mode == "overwrite" else []
+
+        scratch._send(rows.limit(0), "error")
+        try:
+            scratch._fill(rows)
+            self._execute(spark, *clear, f"INSERT INTO {self.name} ({targets}) SELECT {sources} FROM {scratch.name}")
+        finally:
+            self._execute(spark, f"DROP TABLE {scratch.name}")
+
+    def _fill(self, rows: DataFrame) -> None:
+        """Make the table hold each of `rows` once."""
+        n_rows = rows.count()
+        for _ in range(_SEND_ATTEMPTS):
+            self._send(rows, "overwrite")
+            (n_received,) = self._aggregate(rows.sparkSession, "COUNT(*) AS n")
+            if n_received == n_rows:
+                return
+        raise RuntimeError(f"The database received {n_received} rows where {n_rows} were sent")
+
+    def _send(self, rows: DataFrame, mode: str) -> None:
+        rows.write.format("jdbc").options(**self._options()).option("truncate", True).mode(mode).save()
+
+    def _aggregate(self, spark: SparkSession, aggregates: str) -> tuple:
+        """Aggregates over the whole table, computed by the database itself."""
+        query = f"SELECT {aggregates} FROM {self.name}"
         return spark.read.format("jdbc").options(**self.connection, query=query).load().first()
 
-    def _options(self) -> dict[str, str | int]:
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements, in one transaction where the database has transactions."""
+        jvm = spark._jvm
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
+            jvm.PythonUtils.toScalaMap(self._options())
+        )
+        with closing(self._dialect(spark).createConnectionFactory(options).apply(-1)) as database:
+            is_transactional = database.getMetaData().supportsTransactions()
+            database.setAutoCommit(not is_transactional)
+            try:
+                for statement in statements:
+                    database.createStatement().execute(statement)
+                if is_transactional:
+                    database.commit()
+            except BaseException:
+                if is_transactional:
+                    database.rollback()
+                raise
+
+    def _dialect(self, spark: SparkSession) -> Any:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.connection["url"])
+
+    def _options(self) -> dict[str, str]:
         return {
             "dbtable": self.name,
-            "batchsize": self.batch_rows,
-            "fetchsize": self.batch_rows,
-            "numPartitions": self.max_connections,
+            "batchsize": str(self.batch_rows),
+            "fetchsize": str(self.batch_rows),
+            "numPartitions": str(self.max_connections),
             **self.connection,
         }
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("jdbc").options(**self._options())
-
 
 def configured_connection(spark: SparkSession) -> dict[str, str] | None:
     """The JDBC options given as `spark.tablewash.jdbc.<option>`, or None if there is no `url` among them."""

@@ -57,6 +57,32 @@ def test_a_database_keeps_nothing_of_a_lost_task(spark):
     assert_same_rows(target.read(spark), zip(range(200)))
 
 
+def test_rows_that_a_task_commits_twice_reach_the_table_once(spark):
+    repeats = iter([spark.range(50)])
+
+    class RepeatingTable(DatabaseTable):
+        def _send(self, rows, mode):
+            super()._send(rows, mode)
+            if mode == "overwrite" and (repeated := next(repeats, None)):
+                super()._send(repeated, "append")
+
+    target = RepeatingTable(unique_name("test"), embedded_connection(spark))
+    target.append(spark.range(100))
+    assert next(repeats, None) is None
+    assert_same_rows(target.read(spark), zip(range(100)))
+
+
+def test_an_overwrite_that_the_database_refuses_changes_nothing(spark):
+    connection = embedded_connection(spark)
+    target, catalog = DatabaseTable(unique_name("test"), connection), DatabaseTable("SYS.SYSTABLES", connection)
+    target.append(spark.range(3).selectExpr("int(id) AS id"))
+    n_tables = catalog.read(spark).count()
+    with pytest.raises(Exception, match="outside the range"):
+        target.overwrite(spark.range(2**31 - 2, 2**31 + 2))
+    assert_same_rows(target.read(spark), zip(range(3)))
+    assert catalog.read(spark).count() == n_tables
+
+
 def test_a_passing_storage_fault_fails_no_file(spark, tmp_path):
     files = {f"{number:02}.csv": f"id,x\n{number},7\n" for number in range(60)}
     inbox = unreliable(folder_with(spark, tmp_path / "inbox", files), "30.csv")

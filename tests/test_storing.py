@@ -187,17 +187,20 @@ class TestDatabase:
     def rows(self, spark):
         return table(spark, "k int, s string, x float", self.ROWS)
 
-    def test_appends_add_up_by_column_name_and_repeats_can_be_removed(self, spark, rows):
-        target = DatabaseTable(unique_name("test"), embedded_connection(spark), batch_rows=3, split_by="k")
+    @pytest.fixture(params=[False, True], ids=["through a scratch table", "direct"])
+    def target(self, spark, request):
+        connection = embedded_connection(spark)
+        return DatabaseTable(unique_name("test"), connection, batch_rows=3, split_by="k", direct=request.param)
+
+    def test_appends_add_up_by_column_name_and_repeats_can_be_removed(self, spark, target, rows):
         target.append(rows)
-        target.append(rows.select("x", "s", "k"))
+        target.append(rows.select("x", "s", "k").toDF("X", "s", "k"))
         assert_same_rows(target.read(spark), rows_of(rows) * 2)
         assert target.read(spark).select(F.spark_partition_id()).distinct().count() > 1
         merges.remove_repeats(spark, target)
         assert_same_rows(target.read(spark), rows)
 
-    def test_overwriting_keeps_the_table_definition(self, spark, rows):
-        target = DatabaseTable(unique_name("test"), embedded_connection(spark), split_by="k")
+    def test_overwriting_keeps_the_table_definition(self, spark, target, rows):
         target.append(rows)
         target.overwrite(table(spark, "x double, k bigint, s string", []))
         assert target.read(spark).dtypes == rows.dtypes and target.read(spark).isEmpty()
