@@ -77,7 +77,7 @@ def _clean_folder(spark: SparkSession, arguments: argparse.Namespace) -> None:
     cleaned = clean_csv_files(files, settings_from(arguments.settings, CleaningSettings()))
     # This write refuses an output folder that was used before, so it comes first.
     cleaned.failures.write.parquet(f"{output.uri}/failures")
-    write_typed_files(cleaned.records, output)
+    write_typed_files(cleaned.records(), output)
 
 
 def _inspect_folder(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -10,68 +10,85 @@ from tablewash.functions.columns import aliased, let
 from tablewash.functions.dates import parse_day, parse_day_of_timestamp, unless_future
 from tablewash.functions.headers import EMPTY_FILE
 from tablewash.functions.names import unique_header, word_pattern
-from tablewash.functions.numbers import nan_to_null, parse_number
+from tablewash.functions.numbers import parse_number
 from tablewash.functions.text_kinds import Kind, has_kind
-from tablewash.operators.csv_columns import COLUMN_KEY, cells_of, column_evidence, role_of_column, rows_at_header_width
+from tablewash.operators.csv_columns import (
+    COLUMN_KEY,
+    cells_of,
+    column_evidence,
+    role_of_column,
+    rows_at_header_width,
+    tally_cells,
+)
 from tablewash.operators.group_lookup import GROUP_ROWS, GroupLookup
 from tablewash.operators.medians import medians
 from tablewash.settings import CleaningSettings, Role
 from tablewash.sources.csv_files import CsvFiles, is_record
-from tablewash.workspace import stage
+from tablewash.workspace import stage, staged
 
 
 @dataclass(frozen=True)
 class CleanedFiles:
-    """The outcome of `clean_csv_files`.
+    """The outcome of `clean_csv_files`, by record or by cell.
+
+    A cleaned cell has a `role`, and `numeric_value`, `date_value` and `text_value`, of which only the
+    role's is set. Its `bigint_value` has all the digits of a 64-bit number.
 
     Attributes:
-        records: One row per kept record: `file_name`, `record_no`, the file's `layout`, such as
-            "age int, city string", and its `cells`. A cell has a `role`, and `numeric_value`,
-            `date_value` and `text_value`, of which only the role's is set. Its `bigint_value` has
-            all the digits of a 64-bit number.
+        ruled: The distinct records as they were read, each with its file's `layout` and `rules`.
         failures: `file_name` and `problem` of the files that are empty or cannot be read.
+        settings: The settings that the rules were made with.
     """
 
-    records: DataFrame
+    ruled: DataFrame
     failures: DataFrame
+    settings: CleaningSettings
+
+    def records(self) -> DataFrame:
+        """`file_name`, `record_no`, the file's `layout`, such as "age int, city string", and the array `cells`."""
+
+        def cleaned(field: Column, rule: Column) -> Column:
+            return let(parse_number(field), lambda number: _cleaned_cell(field, number, rule, self.settings))
+
+        cells = F.zip_with("fields", "rules", cleaned)
+        return self.ruled.select("file_name", "record_no", "layout", cells.alias("cells"))
 
     def cells(self) -> DataFrame:
-        """One row per cell: `file_name`, `record_no`, `column_no` from 1, and the cell's fields."""
-        long = self.records.select("file_name", "record_no", F.posexplode_outer("cells").alias("index", "cell"))
-        return long.select("file_name", "record_no", (F.col("index") + 1).alias("column_no"), "cell.*")
+        """`file_name`, `record_no`, `column_no` from 1, and the parts of the cleaned cell."""
+        index, field = F.col("index"), F.col("field")
+        return (
+            self.ruled.select("*", F.posexplode_outer("fields").alias("index", "field"))
+            .withColumns({"number": parse_number(field), "rule": F.col("rules")[index]})
+            .withColumn("cell", _cleaned_cell(field, F.col("number"), F.col("rule"), self.settings))
+            .select("file_name", "record_no", (index + 1).alias("column_no"), "cell.*")
+        )
 
 
 def clean_csv_files(files: CsvFiles, settings: CleaningSettings) -> CleanedFiles:
     """Clean each file alone, finding its numeric, date and text columns from its own content.
 
     The steps are those of `clean`. Records are repeats if their text is equal, and the first stays.
+    One scan tallies the cells by their number, and roles, medians and means all come from the tallies.
     """
     distinct = stage(
         rows_at_header_width(files)
         .groupBy("file_name", "problem", is_record().alias("is_record"), "fields")
         .agg(F.min("record_no").alias("record_no"), F.count("*").alias("copies"))
     )
-    records = distinct.where(is_record())
-    rules = _rules_per_file(_with_fills(_column_rules(distinct, settings), records))
-    cells = F.zip_with("fields", "rules", lambda field, rule: _cleaned_cell(field, rule, settings))
-    without_columns = distinct.where(~is_record() & (F.size("fields") == 0))
-    return CleanedFiles(
-        rules.join(records).select("file_name", "record_no", "layout", cells.alias("cells")),
-        without_columns.select("file_name", F.coalesce("problem", F.lit(EMPTY_FILE)).alias("problem")),
-    )
-
-
-def _cells_with_numbers(records: DataFrame) -> DataFrame:
-    return cells_of(records).withColumn("number", nan_to_null(parse_number(F.col("cell"))))
+    headers = distinct.where(~is_record())
+    number = F.when(is_record(), parse_number(F.col("cell"))).alias("number")
+    with staged(tally_cells(cells_of(distinct), F.col("copies"), number)) as tallies:
+        rules = _rules_per_file(_with_fills(_column_rules(tallies, headers, settings), tallies))
+    problem = F.coalesce("problem", F.lit(EMPTY_FILE)).alias("problem")
+    failures = headers.where(F.size("fields") == 0).select("file_name", problem)
+    return CleanedFiles(rules.join(distinct.where(is_record())), failures, settings)
 
 
-def _column_rules(distinct: DataFrame, settings: CleaningSettings) -> GroupLookup:
+def _column_rules(tallies: DataFrame, headers: DataFrame, settings: CleaningSettings) -> GroupLookup:
     """Per file and column: its unique name, type, role, kinds and bounds."""
-    evidence = column_evidence(cells_of(distinct), F.col("copies")).withColumn("role", role_of_column(settings))
-    numbers = _cells_with_numbers(distinct.where(is_record()))
-    middles = medians(numbers, ["number"], COLUMN_KEY, "copies").select(*COLUMN_KEY, GROUP_ROWS, "median")
-    headers = distinct.where(~is_record()).withColumn("fields", unique_header(F.col("fields")))
-    names = cells_of(headers).select(*COLUMN_KEY, "cell")
+    evidence = column_evidence(tallies).withColumn("role", role_of_column(settings))
+    middles = medians(tallies, ["number"], COLUMN_KEY, weight="n_records").select(*COLUMN_KEY, GROUP_ROWS, "median")
+    names = cells_of(headers.withColumn("fields", unique_header(F.col("fields")))).select(*COLUMN_KEY, "cell")
     role = F.col("role")
     dtype = (
         F.when(role == Role.DATE.value, "date")
@@ -98,12 +115,13 @@ def _bounds_by_name(name: Column, median: Column, settings: CleaningSettings) ->
     return Bounds(chosen[0], chosen[1])
 
 
-def _with_fills(rules: GroupLookup, records: DataFrame) -> DataFrame:
-    """The rules with `fill`: the mean of the kept numbers, truncated in columns of whole numbers only."""
+def _with_fills(rules: GroupLookup, tallies: DataFrame) -> DataFrame:
+    """The rules with `n_cells` and `fill`: the kept numbers' mean, truncated in columns of whole numbers only."""
     bounds = rules.with_frame(rules.frame.select(*COLUMN_KEY, GROUP_ROWS, "low", "high"))
-    kept = Bounds(F.col("low"), F.col("high")).keep(F.col("number"))
-    means = bounds.join(_cells_with_numbers(records)).groupBy(*COLUMN_KEY).agg(F.avg(kept).alias("fill"))
-    mean = F.col("fill")
+    kept, n_cells = Bounds(F.col("low"), F.col("high")).keep(F.col("number")), F.col("n_cells")
+    totals = aliased(mean=F.sum(kept * n_cells) / F.sum(F.when(kept.isNotNull(), n_cells)), n_cells=F.sum(n_cells))
+    means = bounds.join(tallies).groupBy(*COLUMN_KEY).agg(*totals)
+    mean = F.col("mean")
     fill = F.when(has_kind(F.col("kinds"), Kind.WHOLE_NUMBER), F.nanvl(mean - mean % 1, mean)).otherwise(mean)
     return rules.frame.join(means, list(COLUMN_KEY)).withColumn("fill", fill)
 
@@ -112,14 +130,14 @@ def _rules_per_file(column_rules: DataFrame) -> GroupLookup:
     """Per file, its `layout` and the array of its `rules`, one for each column of its header."""
     rule = F.struct("column_no", "column_name", "dtype", "role", "kinds", "low", "high", "fill")
     per_file = column_rules.groupBy("file_name").agg(
-        F.max(GROUP_ROWS).alias(GROUP_ROWS), F.sort_array(F.collect_list(rule)).alias("rules")
+        F.max("n_cells").alias(GROUP_ROWS), F.sort_array(F.collect_list(rule)).alias("rules")
     )
     layout = F.array_join(F.transform("rules", lambda each: F.concat_ws(" ", each.column_name, each.dtype)), ", ")
     return GroupLookup.measure(per_file.withColumn("layout", layout), ["file_name"])
 
 
-def _cleaned_cell(field: Column, rule: Column, settings: CleaningSettings) -> Column:
-    kept = let(parse_number(field), Bounds(rule.low, rule.high).keep)
+def _cleaned_cell(field: Column, number: Column, rule: Column, settings: CleaningSettings) -> Column:
+    kept = Bounds(rule.low, rule.high).keep(number)
     exact = F.when(kept.isNotNull(), field.try_cast("bigint")).otherwise(rule.fill.try_cast("bigint"))
     holds_timestamps = has_kind(rule.kinds, Kind.TIMESTAMP)
     day = F.when(holds_timestamps, parse_day_of_timestamp(field)).otherwise(parse_day(field, settings.date_format))

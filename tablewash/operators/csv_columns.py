@@ -32,34 +32,41 @@ def cells_of(rows: DataFrame) -> DataFrame:
     )
 
 
-def column_evidence(cells: DataFrame, copies: Column) -> DataFrame:
-    """What each column's cells have in common, where each cell counts `copies` times.
+def tally_cells(cells: DataFrame, copies: Column, *finer_by: Column) -> DataFrame:
+    """Count each column's cells, each `copies` times, and note what they have in common.
 
     Returns:
-        COLUMN_KEY, `column_name`, `n_records`, `n_values`, `n_plain` (plain numbers) and `kinds`,
-        the `Kind` bits that all values share.
+        COLUMN_KEY, the `finer_by` columns, `raw_name`, which only the header cell's tally has, and the
+        measures of `column_evidence`. `n_cells` counts the cells without their copies.
     """
     cell, kinds = F.col("cell"), F.col("kinds")
     counted = {"n_records": is_record(), "n_values": kinds.isNotNull(), "n_plain": has_kind(kinds, Kind.PLAIN_NUMBER)}
+    totals = {name: F.sum(F.when(condition, copies).otherwise(0)) for name, condition in counted.items()}
     # The name is a key here and not an aggregate: a text buffer would make Spark sort all cells.
-    name_and_values = (
+    return (
         cells.withColumn("kinds", F.when(is_record(), kinds_of(cell)))
-        .groupBy(*COLUMN_KEY, F.when(~is_record(), cell).alias("raw_name"))
-        .agg(
-            F.bit_and(kinds).alias("kinds"),
-            *(F.sum(F.when(condition, copies).otherwise(0)).alias(name) for name, condition in counted.items()),
-        )
+        .groupBy(*COLUMN_KEY, *finer_by, F.when(~is_record(), cell).alias("raw_name"))
+        .agg(*aliased(kinds=F.bit_and(kinds), n_cells=F.count_if(is_record()), **totals))
     )
-    return name_and_values.groupBy(*COLUMN_KEY).agg(
+
+
+def column_evidence(tallies: DataFrame) -> DataFrame:
+    """One row per column, from its tallies.
+
+    Returns:
+        COLUMN_KEY, `column_name`, `n_records`, `n_values`, `n_plain` (plain numbers) and `kinds`,
+        the `Kind` bits that all values share.
+    """
+    return tallies.groupBy(*COLUMN_KEY).agg(
         safe_name(F.coalesce(F.max("raw_name"), F.lit(""))).alias("column_name"),
-        F.bit_and(kinds).alias("kinds"),
-        *(F.sum(name).alias(name) for name in counted),
+        F.bit_and("kinds").alias("kinds"),
+        *(F.sum(name).alias(name) for name in ("n_records", "n_values", "n_plain")),
     )
 
 
 def describe_columns(files: CsvFiles) -> DataFrame:
     """The `column_evidence` of all records of `files`."""
-    return column_evidence(cells_of(rows_at_header_width(files)), F.lit(1))
+    return column_evidence(tally_cells(cells_of(rows_at_header_width(files)), F.lit(1)))
 
 
 def role_of_column(settings: CleaningSettings) -> Column:

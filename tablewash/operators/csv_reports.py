@@ -1,6 +1,7 @@
 """What a set of CSV files holds, file by file, before anything is cleaned."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,7 +76,7 @@ def preview(files: CsvFiles, n: int = 3) -> DataFrame:
     leading = files.pieces.where(before <= n).withColumn("records", F.slice("records", 1, (n + 1 - before).cast("int")))
     index = F.col("index")
     return (
-        CsvFiles(files.headers, leading)
+        replace(files, pieces=leading)
         .rows()
         .where(is_record())
         .select("*", F.posexplode("header").alias("index", "raw_name"))

@@ -84,7 +84,7 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_any_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean files of any layout without a schema, and store each as Parquet with its own typed columns."""
     cleaned = clean_csv_files(_drop_folder(spark, data_dir), ANY_LAYOUT)
-    write_typed_files(cleaned.records, inputs.empty_folder(spark, "cleaned_files"))
+    write_typed_files(cleaned.records(), inputs.empty_folder(spark, "cleaned_files"))
     inputs.new_table(spark, "failed_files").append(cleaned.failures)
     return cleaned.cells().drop("bigint_value")
 

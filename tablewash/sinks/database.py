@@ -92,7 +92,8 @@ class DatabaseTable:
         raise RuntimeError(f"The database received {n_received} rows where {n_rows} were sent")
 
     def _send(self, rows: DataFrame, mode: str) -> None:
-        rows.write.format("jdbc").options(**self._options()).option("truncate", True).mode(mode).save()
+        per_connection = rows.repartition(self.max_connections)
+        per_connection.write.format("jdbc").options(**self._options()).option("truncate", True).mode(mode).save()
 
     def _aggregate(self, spark: SparkSession, aggregates: str) -> tuple:
         """Aggregates over the whole table, computed by the database itself."""
@@ -147,5 +148,7 @@ def embedded_connection(spark: SparkSession) -> dict[str, str]:
         raise RuntimeError(f"Set {CONNECTION_PREFIX}url to a database that all executors can reach")
     folder = Folder.at(spark, shared_folder(spark))
     spark._jvm.System.setProperty("derby.stream.error.file", folder.path("derby.log"))
+    # The database ends with its session, so it need not wait for the disk.
+    spark._jvm.System.setProperty("derby.system.durability", "test")
     # Derby stores text as CLOB, which it cannot compare, so filters stay in Spark.
     return {"url": f"jdbc:derby:{folder.path('derby')};create=true", "pushDownPredicate": "false"}

@@ -6,7 +6,7 @@ with multi-line fields in a single task. It is the right tool for one file or on
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from tablewash.functions.csv_text import field_at, first_record, split_fields, s
 from tablewash.functions.headers import header_problem, positions_in
 from tablewash.operators.cell_rules import sanitize_column_names
 from tablewash.sources.csv_pieces import PIECE_BYTES, read_pieces
-from tablewash.sources.folders import Folder, csv_only, spread
+from tablewash.sources.folders import Folder, csv_only
 
 RECORDS_PER_PIECE = 10_000
 
@@ -47,10 +47,12 @@ class CsvFiles:
         headers: One row per file: `file_name`, `n_bytes`, the array `header`, which is empty for an
             empty file, and `problem`, which says why a file cannot be read.
         pieces: The same columns for each run of `records`, which has `records_before` it.
+        is_spread: Whether the pieces of a file already lie in different tasks.
     """
 
     headers: DataFrame
     pieces: DataFrame
+    is_spread: bool = True
 
     @classmethod
     def listed(cls, folder: Folder, files: DataFrame, piece_bytes: int = PIECE_BYTES) -> Self:
@@ -85,19 +87,19 @@ class CsvFiles:
         starts = F.sequence(F.lit(0), F.greatest(F.size(records) - 1, F.lit(0)), F.lit(records_per_piece))
         files = contents.select(*described, split_records(text).alias("records"))
         pieces = files.select(*files.columns[:-1], F.inline_outer(F.transform(starts, piece_at)))
-        return cls(files.drop("records"), spread(pieces, "file_name", "records_before"))
+        return cls(files.drop("records"), pieces, is_spread=False)
 
     def where(self, condition: Column) -> Self:
         """The files that meet a condition on the columns of `headers`."""
-        return type(self)(self.headers.where(condition), self.pieces.where(condition))
+        return replace(self, headers=self.headers.where(condition), pieces=self.pieces.where(condition))
 
     def expecting(self, names: Sequence[str]) -> Self:
         """The same files, where those without exactly the columns `names` have a `problem` and no records."""
         problem = F.coalesce("problem", header_problem(F.col("header"), names))
         is_fine = F.isnull("problem")
         pieces = self.pieces.withColumn("problem", problem).where(is_fine | (F.col("records_before") == 0))
-        records = F.when(is_fine, F.col("records"))
-        return type(self)(self.headers.withColumn("problem", problem), pieces.withColumn("records", records))
+        pieces = pieces.withColumn("records", F.when(is_fine, F.col("records")))
+        return replace(self, headers=self.headers.withColumn("problem", problem), pieces=pieces)
 
     def rows(self, **per_file: Column) -> DataFrame:
         """One row per record: the columns of `headers`, `record_no` from 1, `record` and its `fields`.
@@ -108,7 +110,8 @@ class CsvFiles:
         Args:
             per_file: Further columns, derived from the header once per piece and not per record.
         """
-        pieces = self.pieces.withColumns(per_file)
+        pieces = self.pieces if self.is_spread else self.pieces.repartition("file_name", "records_before")
+        pieces = pieces.withColumns(per_file)
         kept = pieces.drop("records", "records_before").columns
         numbered = pieces.select("*", F.posexplode_outer("records").alias("_index", "record")).select(
             *kept, (F.col("records_before") + F.zeroifnull("_index")).alias("record_no"), "record"

@@ -39,7 +39,7 @@ def read_pieces(folder: Folder, files: DataFrame, piece_bytes: int = PIECE_BYTES
         starts = F.sequence(zero, F.col("n_bytes") - 1, F.lit(piece_bytes))
         blocks = files.where(F.col("n_bytes") > piece_bytes).withColumn("start", F.explode(starts))
         blocks = _with_text(blocks.withColumn("end", F.col("start") + piece_bytes), folder, total_bytes)
-        ranges = ranges.unionByName(_with_header(_whole_record_ranges(checkpoint(_summarize(blocks))), folder))
+        ranges = ranges.unionByName(_with_header(checkpoint(_whole_record_ranges(_summarize(blocks))), folder))
 
     # The other pieces of a large file may already be on their way, so a late failure fails the task.
     is_whole_file = F.col("n_bytes") <= piece_bytes

@@ -138,7 +138,7 @@ def test_files_of_any_layout_are_stored_with_their_own_types(spark, tmp_path):
         },
     )
     cleaned = clean_csv_files(CsvFiles.in_folder(spark, inbox), replace(SETTINGS, name_match="substring"))
-    assert write_typed_files(cleaned.records, Folder.at(spark, str(tmp_path / "out")), cells_per_part=8) == 3
+    assert write_typed_files(cleaned.records(), Folder.at(spark, str(tmp_path / "out")), cells_per_part=8) == 3
 
     visits, notes = (pq.read_table(tmp_path / "out" / name) for name in ("visits.csv", "notes.csv"))
     assert list(map(str, visits.schema.types)) == ["string", "int32", "double", "date32[day]"]
