@@ -10,12 +10,10 @@ from pyspark.sql.types import StructType
 
 from tablewash.functions.columns import aliased, columns, quoted
 from tablewash.operators.running_total import with_total_before
-from tablewash.workspace import make_folder, qualified_uri, session_settings
+from tablewash.workspace import make_folder, qualified_uri
 
 LOAD_NO = "load_no"
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-
 
 class Sink(Protocol):
     """A place that takes rows by column name and gives them back."""
@@ -77,24 +75,25 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. `rows` must not read from this table."""
-        with session_settings(rows.sparkSession, {_OVERWRITE_MODE: "static"}):
-            self._arranged(rows).write.insertInto(self.name, overwrite=True)
+        self._insert_overwrite(self._arranged(rows), "static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has rows for, once all are written. `rows` may read from them."""
         if not self.partition_by:
             raise ValueError(f"Table {self.name} has no partitions")
-        with session_settings(rows.sparkSession, {_OVERWRITE_MODE: "dynamic"}):
-            self._arranged(rows).write.insertInto(self.name, overwrite=True)
+        self._insert_overwrite(self._arranged(rows), "dynamic")
 
     def put_load(self, rows: DataFrame, load_no: int) -> None:
         """Make `rows` the content of one numbered load, in place of any earlier attempt at it."""
         if self.partition_by != (LOAD_NO,):
             raise ValueError(f"Table {self.name} must be partitioned by {LOAD_NO}")
         arranged = self._arranged(rows.withColumn(LOAD_NO, F.lit(load_no).cast("bigint"))).drop(LOAD_NO)
-        with session_settings(rows.sparkSession, {_OVERWRITE_MODE: "static"}):
-            statement = f"INSERT OVERWRITE {self.name} PARTITION ({LOAD_NO} = {load_no:d}) SELECT * FROM {{rows}}"
-            rows.sparkSession.sql(statement, rows=arranged)
+        self._insert_overwrite(arranged, "static", f"PARTITION ({LOAD_NO} = {load_no:d})")
+
+    def _insert_overwrite(self, rows: DataFrame, mode: str, partition: str = "") -> None:
+        """The mode goes with the statement, so the session's own setting neither matters nor changes."""
+        target = f"{self.name} WITH (partitionOverwriteMode = '{mode}') {partition}"
+        rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         self.create_if_absent(rows.sparkSession, rows.schema)

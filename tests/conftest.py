@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tablewash.operators.group_lookup import BROADCAST_SETTING
 from tablewash.session import build_session
-from tablewash.workspace import session_settings
+from tests.helpers import session_settings
 
 
 @pytest.fixture(scope="session")

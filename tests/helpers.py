@@ -1,7 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -42,6 +43,22 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(found) == len(wanted), (len(found), len(wanted))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply Spark settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def folder_with(spark: SparkSession, path: Path, files: Mapping[str, str | bytes]) -> Folder:
     path.mkdir(parents=True, exist_ok=True)
     for name, content in files.items():

@@ -8,8 +8,8 @@ import pytest
 from tablewash import clinical
 from tablewash.cli import main
 from tablewash.sinks.database import CONNECTION_PREFIX, DatabaseTable, embedded_connection
-from tablewash.workspace import session_settings, unique_name
-from tests.helpers import assert_same_rows, folder_with
+from tablewash.workspace import unique_name
+from tests.helpers import assert_same_rows, folder_with, session_settings
 
 # Patient records made up for the test.
 CLINICAL_CSV = ",".join(clinical.WAREHOUSE_SCHEMA.names) + "\n2020,Male,50,Here,0,0,1,0,0,0,0,never,25.5,5.5,100,0\n"

@@ -6,9 +6,8 @@ import pytest
 
 from tablewash.operators.components import connected_components
 from tablewash.operators.overlap import overlapping_file_groups
-from tablewash.workspace import session_settings
 from tests.brute_force import file_groups, lowest_connected
-from tests.helpers import NAN, assert_same_rows, table
+from tests.helpers import NAN, assert_same_rows, session_settings, table
 
 
 def groups_of(spark, rows_by_file, **options):

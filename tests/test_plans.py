@@ -9,8 +9,8 @@ from tablewash import clean
 from tablewash.operators.group_lookup import GroupLookup
 from tablewash.operators.outliers import null_median_outliers
 from tablewash.operators.profiling import column_means, missing_counts, table_profile
-from tablewash.workspace import session_settings, unique_name
-from tests.helpers import rows_of
+from tablewash.workspace import unique_name
+from tests.helpers import rows_of, session_settings
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 

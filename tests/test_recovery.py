@@ -14,8 +14,8 @@ from tablewash.plans.batch_loads import load_batch
 from tablewash.sinks.database import DatabaseTable, embedded_connection
 from tablewash.sinks.warehouse import Warehouse
 from tablewash.sources.folders import Folder
-from tablewash.workspace import session_settings, shared_folder, staged, unique_name
-from tests.helpers import assert_same_rows, folder_with
+from tablewash.workspace import shared_folder, staged, unique_name
+from tests.helpers import assert_same_rows, folder_with, session_settings
 
 SCHEMA = TargetSchema((TargetColumn("id", T.IntegerType()), TargetColumn("x", T.ShortType(), (0, 255))), ("x",))
 
@@ -50,8 +50,9 @@ def test_a_batch_load_counts_and_stores_retried_rows_once(spark, tmp_path):
     assert_same_rows(warehouse.table.read(spark), [(number, number + 150) for number in range(106)])
 
 
-def test_a_database_keeps_nothing_of_a_lost_task(spark):
-    target = DatabaseTable(unique_name("test"), embedded_connection(spark), batch_rows=10)
+@pytest.mark.parametrize("direct", [False, True])
+def test_a_database_keeps_nothing_of_a_lost_task(spark, direct):
+    target = DatabaseTable(unique_name("test"), embedded_connection(spark), batch_rows=10, direct=direct)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
         target.append(lost_after_its_rows(spark.range(200, numPartitions=2)))
     assert_same_rows(target.read(spark), zip(range(200)))

@@ -16,8 +16,8 @@ from tablewash.sinks.database import DatabaseTable, configured_connection, embed
 from tablewash.sinks.keyed_tables import KeyedTable
 from tablewash.sinks.tables import LOAD_NO, Table, stored_key_ranges
 from tablewash.sinks.warehouse import SOURCE_FILE, Warehouse
-from tablewash.workspace import session_settings, unique_name
-from tests.helpers import INF, NAN, assert_same_rows, rows_of, table
+from tablewash.workspace import unique_name
+from tests.helpers import INF, NAN, assert_same_rows, rows_of, session_settings, table
 
 SCHEMA = TargetSchema((TargetColumn("x", T.ShortType(), (0, 255)), TargetColumn("s", T.StringType())), ("x", "s"))
 
@@ -109,6 +109,17 @@ def test_partitioned_writes_are_sorted_too(spark, tmp_path, partition):
     assert len(files) > 1 and all(keys == sorted(keys) for keys in files)
 
 
+@pytest.mark.parametrize("session_mode", ["static", "dynamic"])
+def test_overwrites_do_not_depend_on_the_sessions_mode(spark, tmp_path, session_mode):
+    target = table_in(tmp_path, partition_by=("p",))
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": session_mode}):
+        target.append(table(spark, "x int, p int", [(1, 1), (2, 2)]))
+        target.overwrite_partitions(table(spark, "x int, p int", [(3, 2)]))
+        assert_same_rows(target.read(spark), [(1, 1), (3, 2)])
+        target.overwrite(table(spark, "x int, p int", [(4, 2)]))
+        assert_same_rows(target.read(spark), [(4, 2)])
+
+
 def test_a_load_without_rows_still_replaces_its_earlier_attempt(spark, tmp_path):
     target = table_in(tmp_path, partition_by=(LOAD_NO,))
     for load_no, rows in [(0, [(1,)]), (1, [(2,)]), (1, [])]:
