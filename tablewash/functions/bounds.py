@@ -38,13 +38,14 @@ class Bounds(NamedTuple):
         high = math.nan if limits.high is None else limits.high
         return cls(literal(limits.low, DoubleType()), literal(high, DoubleType()))
 
-    def excludes(self, value: Column) -> Column:
-        """True for NaN and on or beyond a bound, otherwise false or null."""
-        return (value <= self.low) | (value >= self.high)
-
-    def keep(self, value: Column) -> Column:
-        """`value`, or null if it is NaN or an outlier."""
-        return F.when(self.excludes(value), None).otherwise(value)
+    def include(self, value: Column) -> Column:
+        """True strictly between the bounds, false for NaN and other numbers, null for null."""
+        return (value < self.high) & (F.isnull(self.low) | (value > self.low))
+
+    def keep(self, value: Column, fill: Column | None = None) -> Column:
+        """`value` if the bounds include it, otherwise `fill` or null."""
+        kept = F.when(self.include(value), value)
+        return kept if fill is None else kept.otherwise(fill)
 
     def verdict(self, value: Column) -> Column:
         """'missing', 'nan', 'low', 'high' or 'kept'."""

@@ -82,7 +82,7 @@ def median_drift(df: DataFrame, names: Sequence[str], by: Sequence[str], factor:
     bounds, median = Bounds.around(F.col("table_median"), factor), F.col("median")
     one_per_column = medians(df, names).where(median != 0).select(POSITION, median.alias("table_median"))
     compared = medians(df, names, by).join(F.broadcast(one_per_column), POSITION)
-    return compared.where(bounds.excludes(median)).select(
+    return compared.where(~bounds.include(median)).select(
         *columns(by),
         "column_name",
         "n_values",

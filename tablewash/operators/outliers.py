@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.bounds import Bounds
-from tablewash.functions.columns import column, columns, type_of
+from tablewash.functions.columns import aliased, column, columns, type_of
 from tablewash.functions.names import word_pattern
 from tablewash.functions.numbers import mean_as
 from tablewash.operators.cell_rules import parse_numbers
@@ -96,15 +96,18 @@ class OutlierRules:
         """
         only_if = only_if or {}
         limits = {name: found for name, found in self.limits.items() if name not in only_if}
-        aggregates = [F.count("*").alias(GROUP_ROWS)]
+        facts, unbounded = {GROUP_ROWS: F.count("*")}, Bounds.fixed(Limits())
         for name in self.measures:
             bounds = self.bounds(name)
-            facts = {_fill(name): mean_as(bounds.keep(column(name)), type_of(rows, name))}
-            if name not in limits:
-                facts |= {_low(name): F.first(bounds.low), _high(name): F.first(bounds.high)}
-            for alias, fact in facts.items():
-                aggregates.append((F.when(only_if[name], fact) if name in only_if else fact).alias(alias))
-        per_group = self.lookup.join(rows).groupBy(*columns(self.lookup.keys)).agg(*aggregates)
+            fill = mean_as(bounds.keep(column(name)), type_of(rows, name))
+            if name in limits:
+                facts[_fill(name)] = fill
+            else:
+                applies = only_if.get(name, F.lit(True))
+                facts[_fill(name)] = F.when(applies, fill)
+                facts[_low(name)] = F.when(applies, F.first(bounds.low)).otherwise(unbounded.low)
+                facts[_high(name)] = F.when(applies, F.first(bounds.high)).otherwise(unbounded.high)
+        per_group = self.lookup.join(rows).groupBy(*columns(self.lookup.keys)).agg(*aliased(**facts))
         return replace(self, limits=limits, lookup=self.lookup.with_frame(per_group))
 
     def computed(self) -> Self:
@@ -116,8 +119,8 @@ class OutlierRules:
         facts = self.lookup.frame.columns
         cleaned = {}
         for name in self.measures:
-            kept = self.bounds(name).keep(column(name))
-            cleaned[name] = F.coalesce(kept, column(_fill(name))) if _fill(name) in facts else kept
+            fill = column(_fill(name)) if _fill(name) in facts else None
+            cleaned[name] = self.bounds(name).keep(column(name), fill)
         return self.lookup.join(rows).withColumns(cleaned).drop(*set(facts) - set(self.lookup.keys))
 
 

@@ -124,10 +124,10 @@ class CsvFiles:
         Each is taken from the file's first column of that safe name, ignoring case. It is null if
         there is no such column, or the field is empty or absent.
         """
-        rows = self.rows(positions=positions_in(F.col("header"), names))
-        fields, positions = F.col("fields"), F.col("positions")
-        texts = [field_at(fields, positions[index]).alias(name) for index, name in enumerate(names)]
-        return rows.select("file_name", "problem", "record_no", *texts)
+        located = self.pieces.withColumn("positions", positions_in(F.col("header"), names))
+        positions = {f"_position_{index}": F.col("positions")[index] for index in range(len(names))}
+        texts = [field_at(F.col("fields"), F.col(at)).alias(name) for at, name in zip(positions, names, strict=True)]
+        return replace(self, pieces=located).rows(**positions).select("file_name", "problem", "record_no", *texts)
 
 
 def _header(record: Column) -> Column:

@@ -50,7 +50,7 @@ def daily_quality(visits: DataFrame, as_of: date | None = None, late_after: time
             n_rows=F.count("*"),
             n_late=F.count_if(F.col("received_at") - F.col("changed_at") > F.lit(late_after)),
             n_missing_age=F.count_if(age.isNull()),
-            n_bad_age=F.count_if(Bounds.fixed(AGE_LIMITS).excludes(age)),
+            n_bad_age=F.count_if(~Bounds.fixed(AGE_LIMITS).include(age)),
             n_bad_date=F.count("visit_date") - F.count(valid_date),
         )
     )
