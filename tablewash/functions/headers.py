@@ -9,7 +9,6 @@ from tablewash.functions.columns import aliased, let
 from tablewash.functions.names import safe_name
 
 EMPTY_FILE = "the file is empty"
-_MISMATCH = "the header lacks [%s] and has %d extra fields"
 
 
 def positions_in(header: Column, expected: Sequence[str]) -> Column:
@@ -47,7 +46,9 @@ def header_problem(header: Column, expected: Sequence[str]) -> Column:
     """Why a header does not hold exactly the expected columns, in any order or case. Null if it does."""
 
     def describe(drift: Column) -> Column:
-        mismatch = F.format_string(_MISMATCH, drift.missing_columns, drift.n_extra)
+        missing = F.when(drift.missing_columns != "", F.format_string("missing columns: %s", drift.missing_columns))
+        extra = F.when(drift.n_extra > 0, F.format_string("extra columns: %d", drift.n_extra))
+        mismatch = F.concat_ws("; ", missing, extra)
         return F.when(drift.verdict == "empty", EMPTY_FILE).when(drift.verdict == "mismatch", mismatch)
 
     return let(header_drift(header, expected), describe)

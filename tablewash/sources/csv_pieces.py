@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.columns import aliased
 from tablewash.functions.csv_text import ends_inside_quotes, first_record, split_records
-from tablewash.sources.folders import Folder, map_files, spread
-from tablewash.workspace import checkpoint
+from tablewash.sources.folders import Folder, by_shuffle, map_files, spread
+from tablewash.workspace import checkpoint, checkpoint_measured
 
 PIECE_BYTES = 4 * 1024 * 1024
 
@@ -29,8 +29,8 @@ def read_pieces(folder: Folder, files: DataFrame, piece_bytes: int = PIECE_BYTES
         `records_before` (the header included), `text` and `problem`. A file that cannot be read has
         a single empty piece, whose `problem` says why.
     """
-    files = files.select("file_name", "n_bytes")
-    total_bytes, largest = files.agg(F.zeroifnull(F.sum("n_bytes")), F.zeroifnull(F.max("n_bytes"))).first()
+    files, sizes = checkpoint_measured(files.select("file_name", "n_bytes"), sum=F.sum("n_bytes"), max=F.max("n_bytes"))
+    total_bytes, largest = sizes["sum"] or 0, sizes["max"] or 0
     zero, no_text = F.lit(0).cast("bigint"), F.lit(None).cast("string")
     ranges = files.where(F.col("n_bytes") <= piece_bytes).select(
         "*", *aliased(start=zero, end=F.col("n_bytes"), records_before=zero, header_record=no_text, problem=no_text)
@@ -144,4 +144,4 @@ def _with_header(ranges: DataFrame, folder: Folder) -> DataFrame:
     """Give every range the `header_record` that its file's first range begins with."""
     first_pieces = _with_text(ranges.where(F.col("records_before") == 0), folder)
     headers = first_pieces.select("file_name", first_record(F.col("text")).alias("header_record"))
-    return ranges.join(headers, "file_name")
+    return ranges.join(by_shuffle(headers), "file_name")

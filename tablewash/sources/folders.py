@@ -12,6 +12,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 from typing import Self
 
 import pyarrow as pa
@@ -21,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablewash.workspace import hadoop_setting, local_table, qualified_uri
+from tablewash.workspace import checkpoint_measured, hadoop_setting, local_table, qualified_uri
 
 _LISTING = "file_name string, n_bytes bigint"
 _UNFINISHED = ".tablewash-unfinished"
+_BATCH_ENTRIES = 10_000
 _BUFFER_BYTES = 1024 * 1024
 _BATCH_BYTES = 8 * 1024 * 1024
 _TASK_BYTES = 128 * 1024 * 1024
@@ -61,13 +64,21 @@ class Folder:
         return entry.size if entry.is_file else None
 
     def files(self, spark: SparkSession, recursive: bool = False) -> DataFrame:
-        """`file_name` and `n_bytes` of every file, those in subfolders only if `recursive`."""
-        files = [
-            (entry.path.removeprefix(self.root).lstrip("/"), entry.size)
-            for entry in self.filesystem.get_file_info(fs.FileSelector(self.root, recursive=recursive))
-            if entry.is_file and not entry.path.endswith(_UNFINISHED)
-        ]
-        return local_table(spark, files, _LISTING)
+        """`file_name` and `n_bytes` of every file, those in subfolders only if `recursive`.
+
+        Tasks do the listing, one folder each. An action on the result may list again, so checkpoint
+        it to fix the set of files. Spark cannot estimate its size, so join it `by_shuffle`.
+        """
+        if self.filesystem.get_file_info(self.root).type != fs.FileType.Directory:
+            raise FileNotFoundError(f"There is no folder at {self.uri}")
+        is_folder = F.isnull("n_bytes")
+        levels = [self._entries(local_table(spark, [("",)], "file_name string"))]
+        while recursive:
+            levels[-1], found = checkpoint_measured(levels[-1], n_folders=F.count_if(is_folder))
+            if not found["n_folders"]:
+                break
+            levels.append(self._entries(spread(levels[-1].where(is_folder), "file_name")))
+        return reduce(DataFrame.union, levels).where(~is_folder)
 
     def file(self, spark: SparkSession, name: str) -> DataFrame:
         """Like `files` for one name. An absent file is listed as empty, and fails when it is read."""
@@ -88,12 +99,32 @@ class Folder:
             yield stream
         self.filesystem.move(unfinished, target)
 
+    def _entries(self, folders: DataFrame) -> DataFrame:
+        """What lies directly in the listed folders. Subfolders have null `n_bytes`."""
+        filesystem, root = self.filesystem, self.root
+
+        def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+                selector = fs.FileSelector(posixpath.join(root, name) if name else root)
+                present = (entry for entry in filesystem.get_file_info(selector) if _is_listed(entry))
+                for entries in batched(present, _BATCH_ENTRIES):
+                    names = [entry.path.removeprefix(root).lstrip("/") for entry in entries]
+                    sizes = pa.array([entry.size if entry.is_file else None for entry in entries], pa.int64())
+                    yield pa.record_batch({"file_name": names, "n_bytes": sizes})
+
+        return folders.mapInArrow(list_each, _LISTING)
+
 
 def csv_only(files: DataFrame) -> DataFrame:
     """The files whose name ends in `.csv`, case-sensitive."""
     return files.where(F.col("file_name").endswith(".csv"))
 
 
+def by_shuffle(listing: DataFrame) -> DataFrame:
+    """A side of a join that must not be broadcast, because it grows with the files and Spark takes it for tiny."""
+    return listing.hint("merge")
+
+
 def spread(df: DataFrame, *keys: str, n_bytes: int = 0) -> DataFrame:
     """Deal rows that each stand for much work, `n_bytes` in all, over enough tasks."""
     n_tasks = max(df.sparkSession.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES)
@@ -169,6 +200,10 @@ def with_sha256(files: DataFrame, folder: Folder) -> DataFrame:
     return map_files(spread(files, "file_name"), digest, ["file_name"], "sha256 string")
 
 
+def _is_listed(entry: fs.FileInfo) -> bool:
+    return entry.type in (fs.FileType.File, fs.FileType.Directory) and not entry.path.endswith(_UNFINISHED)
+
+
 def _s3_filesystem(spark: SparkSession) -> fs.FileSystem:
     plain_http = hadoop_setting(spark, "fs.s3a.connection.ssl.enabled") == "false"
     return fs.S3FileSystem(

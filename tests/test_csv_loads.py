@@ -69,7 +69,7 @@ def test_a_folder_load_cleans_each_file_alone_and_accounts_for_everything(spark,
             ("wordy.csv", "loaded", 2, 2, None),
             ("changed.csv", "loaded", 1, 1, None),
             ("header.csv", "loaded", 0, 0, None),
-            ("other.csv", "failed", None, None, "the header lacks [s] and has 2 extra fields"),
+            ("other.csv", "failed", None, None, "missing columns: s; extra columns: 2"),
             ("empty.csv", "failed", None, None, "the file is empty"),
         ],
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.names import unique_header, unique_names
 from tablewash.operators import csv_columns, csv_reports
 from tablewash.sources.csv_files import CsvFiles, is_record, read_csv
+from tablewash.sources.folders import Folder
 from tests.brute_force import csv_records
 from tests.helpers import assert_same_rows, folder_with, rows_of, table
 
@@ -99,6 +100,15 @@ def test_only_names_ending_in_csv_are_taken(spark, tmp_path):
     )
 
 
+def test_a_listing_reaches_any_depth_and_a_missing_folder_is_refused(spark, tmp_path):
+    contents = {"top": "1", "a/b/c/_deep": "22", "a/b/.empty": "", "z/ü 1": "333"}
+    folder = folder_with(spark, tmp_path, contents)
+    (tmp_path / "a" / "nothing").mkdir()
+    assert_same_rows(folder.files(spark, recursive=True), [(name, len(text)) for name, text in contents.items()])
+    with pytest.raises(FileNotFoundError, match="There is no folder"):
+        Folder.at(spark, str(tmp_path / "absent")).files(spark)
+
+
 def test_columns_line_up_by_their_first_safe_name(spark):
     files = in_table(spark, {"1": "p,q\n1,2", "2": " Q?,P,q\n3,4,5", "3": "q,p\n6"})
     aligned = files.aligned(["p", "q"]).where(is_record()).select("p", "q")
