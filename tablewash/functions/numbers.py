@@ -77,4 +77,7 @@ def _decimal_mean(value: Column, dtype: T.DecimalType) -> Column:
     """Spark's division keeps as few as six places of a wide decimal, so this divides units of the last place."""
     digits = F.replace(F.sum(value).try_cast("string"), F.lit("."), F.lit(""))
     units, n = digits.cast("decimal(38,0)"), F.nullif(F.count(value), F.lit(0))
-    return F.concat(F.round(units / n).cast("string"), F.lit(f"E-{dtype.scale}")).cast(dtype)
+    remainder = units % n
+    away_from_zero = F.when(F.abs(remainder) * 2 >= n, F.signum(remainder).cast("int")).otherwise(0)
+    mean_units = ((units - remainder) / n).cast("decimal(38,0)") + away_from_zero
+    return F.concat(mean_units.cast("string"), F.lit(f"E-{dtype.scale}")).cast(dtype)

@@ -85,10 +85,11 @@ FOLDER_LOAD_REPORT = f"""
             if(is_clinical, coalesce(n_records, 0), NULL) AS rows_before,
             if(is_clinical, coalesce(n_distinct, 0), NULL) AS rows_after,
             [name FOR name IN {CLINICAL} IF NOT list_contains(lower_names, name)] AS missing,
+            len(header) - 16 + len(missing) AS n_extra,
             CASE WHEN len(header) = 0 THEN 'the file is empty'
-                WHEN NOT is_clinical THEN printf(
-                    'the header lacks [%s] and has %d extra fields',
-                    coalesce(array_to_string(missing, ','), ''), len(header) - 16 + len(missing))
+                WHEN NOT is_clinical THEN concat_ws('; ',
+                    if(len(missing) > 0, 'missing columns: ' || array_to_string(missing, ','), NULL),
+                    if(n_extra > 0, 'extra columns: ' || n_extra, NULL))
             END AS reason
         FROM headers LEFT JOIN sizes USING (file_name)
     )

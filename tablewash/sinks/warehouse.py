@@ -60,11 +60,18 @@ class Warehouse:
             tuple(lineage),
         )
 
+    @property
+    def catalog_table(self) -> Table:
+        """`table`, for the steps that replace partitions, which a database table does not have."""
+        if not isinstance(self.table, Table):
+            raise TypeError(f"This step needs a catalog table, not a {type(self.table).__name__}")
+        return self.table
+
     def create_for_loads(self, spark: SparkSession) -> None:
         """Create the typed table for numbered loads unless it exists, so that it can be read before the first."""
         lineage = [T.StructField(name, T.StringType()) for name in self.lineage]
         load_no = T.StructField(LOAD_NO, T.LongType())
-        self.table.create_if_absent(spark, T.StructType([*lineage, *self.schema.struct, load_no]))
+        self.catalog_table.create_if_absent(spark, T.StructType([*lineage, *self.schema.struct, load_no]))
 
     def screen(self, rows: DataFrame) -> Screened:
         """`rows` as `table` and `rejects` would store them."""
@@ -83,6 +90,7 @@ class Warehouse:
 
     def put_load(self, rows: DataFrame, load_no: int, report: DataFrame | None = None) -> None:
         """Store `rows` as a numbered load. A rerun replaces them, so it is safe after any failure."""
+        self.create_for_loads(rows.sparkSession)
         for table, part in self._parts(rows, report):
             table.put_load(part, load_no)
 

@@ -12,7 +12,6 @@ from tablewash.sinks.warehouse import Warehouse
 from tablewash.sources.csv_files import CsvFiles
 from tablewash.sources.folders import Folder, csv_only
 from tablewash.streaming.runs import StreamRun
-from tablewash.workspace import checkpoint
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _HOWEVER_LATE = "36500d"
@@ -39,8 +38,7 @@ def watch_folder(
         session = noticed.sparkSession
         reported = warehouse.reports.read(session).where(F.col(LOAD_NO) < batch_no)
         unnoticed = csv_only(inbox.files(session)).where(_escapes_notice()).join(reported, "file_name", "left_anti")
-        arrivals = checkpoint(noticed.where(~_escapes_notice()).unionByName(unnoticed))
-        files = CsvFiles.listed(inbox, arrivals)
+        files = CsvFiles.listed(inbox, noticed.where(~_escapes_notice()).unionByName(unnoticed))
         load_files(files, warehouse.schema, settings, lambda rows, report: warehouse.put_load(rows, batch_no, report))
 
     entries = (

@@ -216,6 +216,10 @@ class TestDatabase:
         target.overwrite(table(spark, "x double, k bigint, s string", []))
         assert target.read(spark).dtypes == rows.dtypes and target.read(spark).isEmpty()
 
+    def test_numbered_loads_are_refused(self, tmp_path, target, rows):
+        with pytest.raises(TypeError, match="needs a catalog table"):
+            replace(warehouse_in(tmp_path), table=target).put_load(rows, 0)
+
     def test_the_connection_comes_from_the_session_and_is_never_printed(self, spark):
         # Credentials made up for the test.
         given = {"spark.tablewash.jdbc.url": "jdbc:example://host/db", "spark.tablewash.jdbc.password": "made-up"}
