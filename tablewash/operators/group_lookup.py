@@ -85,14 +85,19 @@ class GroupLookup:
         """
         return type(self)(frame, self.keys, self.size)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """`rows` with their group's facts. `how` is inner, left, left_semi or left_anti."""
+    def join(self, rows: DataFrame, how: str = "inner", default_budget: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+        """`rows` with their group's facts.
+
+        Args:
+            how: inner, left, left_semi or left_anti.
+            default_budget: The most bytes to broadcast, unless the session has BROADCAST_SETTING.
+        """
         if self.constants is not None:
             return rows.withColumns(self.constants)
         facts = self.frame.drop(GROUP_ROWS)
         if not self.keys:
             return with_single_row(rows, facts)
-        budget = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        budget = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(default_budget)))
         if self.size.text_bytes + self.size.n_groups * len(facts.columns) * _BYTES_PER_FIELD <= budget:
             return join_on_values(rows, F.broadcast(facts), self.keys, how)
         return self._salted_join(rows, how, budget)
