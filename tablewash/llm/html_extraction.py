@@ -74,16 +74,9 @@ def main_texts(htmls: list[str], min_share: float = 0.75) -> list[str]:
     trees = {html: parse_page(html) for html in sorted(set(htmls))}
     constant = constant_blocks(list(trees.values()), min_share)
     articles = {html: _article(tree, constant) for html, tree in trees.items()}
-
-    # Where most of the running text is constant, the pages are versions of one article.
-    running = {block for article in articles.values() for block in _running_text(article)}
-    are_versions = 2 * sum(len(block.text) for block in running & constant.keys()) > sum(len(b.text) for b in running)
-
-    def is_content(block: Node) -> bool:
-        return block not in constant or block in running and (are_versions or constant[block] < _MIN_PAGES_FOR_PROSE)
-
+    template = _template(list(articles.values()), constant)
     texts = {
-        html: "\n\n".join(node.text for node in article.walk() if node.text and is_content(node))
+        html: "\n\n".join(node.text for node in article.walk() if node.text and node not in template)
         for html, article in articles.items()
     }
     return [texts[html] for html in htmls]
@@ -146,8 +139,18 @@ def _remove_furniture(parent: Node, bulks: dict[Node, _Bulk], page_chars: int, i
     parent.children = kept
 
 
-def _running_text(article: Node) -> Iterator[Node]:
-    """The blocks in unnamed headings, paragraphs and list items, which is how an author's text is marked."""
-    for node in article.walk():
-        if node.tag in PROSE and (not node.name or node.tag in HEADINGS):
-            yield from (block for block in node.children if block.text)
+def _template(articles: list[Node], constant: dict[Node, int]) -> set[Node]:
+    """The constant blocks, less those that are likelier to be an author's words."""
+    runs = [run for article in articles for node in article.walk() if (run := _running_text(node))]
+    running = set().union(*runs)
+    if 2 * sum(len(block.text) for block in running & constant.keys()) > sum(len(block.text) for block in running):
+        # Most of the running text is constant, so the pages are versions of one article.
+        return constant.keys() - running
+    amid_varying = (block for run in runs if run.difference(constant) for block in run & constant.keys())
+    return constant.keys() - {block for block in amid_varying if constant[block] < _MIN_PAGES_FOR_PROSE}
+
+
+def _running_text(parent: Node) -> set[Node]:
+    """The blocks in the headings and the unnamed paragraphs and list items right below `parent`."""
+    prose = (node for node in parent.children if node.tag in PROSE and (not node.name or node.tag in HEADINGS))
+    return {block for node in prose for block in node.children if block.text}

@@ -155,4 +155,20 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
 
     originals = group_sizes(pairs, ["earlier"]).join(lines.toDF("earlier", "original"), "earlier")
     compared = join_groups(pairs, originals, ["earlier"]).join(lines, "place")
-    return compared.where(F.levenshtein("line", "original", max_edits) >= 0).select("place")
+    differing = _without_equal_start(_without_equal_start(compared))
+    return differing.where(F.levenshtein("line", "original", max_edits) >= 0).select("place")
+
+
+def _without_equal_start(pairs: DataFrame) -> DataFrame:
+    """`line` and `original` reversed, less most of the start that they share, which is found by bisection.
+
+    That keeps their edit distance, for which Spark needs quadratic time even under a threshold.
+    """
+
+    def extend(n_equal: Column, step: Column) -> Column:
+        line, original = (F.substr(name, n_equal + 1, step) for name in ("line", "original"))
+        return F.when((step <= F.col("n_chars") - n_equal) & (line == original), n_equal + step).otherwise(n_equal)
+
+    n_equal = F.aggregate(F.lit([1 << power for power in range(30, 5, -1)]), F.lit(0), extend)
+    measured = pairs.withColumn("n_chars", F.length("line")).withColumn("n_equal", F.explode(F.array(n_equal)))
+    return measured.withColumns({name: F.reverse(F.substr(name, F.col("n_equal") + 1)) for name in ("line", "original")})
