@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.functions.columns import let
-from tablewash.llm.frames import ascii_lower, carried, join_groups, restored, valid_text, words_of
+from tablewash.llm.frames import ascii_lower, batched, carried, join_groups, restored, valid_text, words_of
 from tablewash.llm.text import from_bits, to_bits
 from tablewash.llm.vantage_tree import VantageTree, hamming
 from tablewash.operators.components import connected_components
@@ -30,21 +29,20 @@ _LEAF_POINTS = 64
 _SHINGLES_AT_ONCE = 1 << 15
 
 
-def fingerprint(text: Column, shingle_words: int = 3) -> Column:
-    """The 64-bit SimHash of a whole text: the bits set in over half of its shingles' XXH64 hashes.
+def fingerprints(docs: DataFrame, key: Column, shingle_words: int = 3) -> DataFrame:
+    """`key` and `fingerprint`, the bits set in over half of the XXH64 hashes of the whole text's shingles.
 
     A shingle is `shingle_words` words with A to Z in lower case, joined by spaces, and counts as
     often as it occurs. Fewer words make one shingle. A text without words, or null, gives 0.
     """
 
-    def hashes(words: Column) -> Column:
-        def shingle(first: Column) -> Column:
-            return F.concat_ws(" ", *(F.get(words, first + offset) for offset in range(shingle_words)))
+    def shingle_hash(first: Column) -> Column:
+        return F.xxhash64(F.concat_ws(" ", *(F.get("words", first + offset) for offset in range(shingle_words))))
 
-        firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-        return F.when(F.size(words) > 0, F.transform(firsts, lambda first: F.xxhash64(shingle(first))))
-
-    return F.arrow_udf(_majority_bits, "long")(let(words_of(ascii_lower(text)), hashes))
+    firsts = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
+    hashes = F.when(F.size("words") > 0, F.transform(firsts, shingle_hash))
+    split = docs.select(key.alias("key"), words_of(ascii_lower(valid_text())).alias("words"))
+    return split.select("key", batched(_majority_bits, "long", hashes).alias("fingerprint"))
 
 
 def near_duplicate_groups(
@@ -61,9 +59,9 @@ def near_duplicate_groups(
     Args:
         shard_points: About the most distinct fingerprints in a shard. It does not change the result.
     """
-    prints = stage(docs.select("doc_id", fingerprint(valid_text(), shingle_words).alias("fingerprint")))
-    grouped = _with_first_of_group(prints.withColumn("rank", F.col("doc_id")), max_distance, shard_points)
-    return grouped.select("doc_id", "fingerprint", F.col("first").alias("component_id"))
+    prints = stage(fingerprints(docs, F.col("doc_id"), shingle_words))
+    grouped = _with_first_of_group(prints, max_distance, shard_points)
+    return grouped.select(F.col("key").alias("doc_id"), "fingerprint", F.col("first").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -74,11 +72,10 @@ def drop_near_duplicates(
     It is the row with the smallest `doc_id`, null last. Different texts under that id are ordered by
     their hash, and of rows that agree in both any one stays.
     """
-    rank = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", F.xxhash64(valid_text()).alias("text_hash"))
-    ranked = carried(docs, rank=rank, text=valid_text())
-    prints = stage(ranked.select("rank", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
-    firsts = _with_first_of_group(prints, max_distance, shard_points).where(F.col("rank") == F.col("first"))
-    return restored(ranked.drop("text").dropDuplicates(["rank"]).join(firsts, "rank", "left_semi"), docs)
+    key = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", F.xxhash64(valid_text()).alias("text_hash"))
+    grouped = _with_first_of_group(stage(fingerprints(docs, key, shingle_words)), max_distance, shard_points)
+    firsts = grouped.where(F.col("key") == F.col("first"))
+    return restored(carried(docs, key=key).dropDuplicates(["key"]).join(firsts, "key", "left_semi"), docs)
 
 
 def close_pairs(points: DataFrame, n_points: int, max_distance: int, shard_points: int) -> DataFrame:
@@ -104,8 +101,8 @@ def close_pairs(points: DataFrame, n_points: int, max_distance: int, shard_point
 
 
 def _with_first_of_group(prints: DataFrame, max_distance: int, shard_points: int) -> DataFrame:
-    """`prints` with `first`, the lowest `rank` among the rows that its `fingerprint` is linked to."""
-    per_value = prints.groupBy("fingerprint").agg(F.min("rank").alias("first"), F.count("*").alias(GROUP_ROWS))
+    """`prints` with `first`, the lowest `key` among the rows that its `fingerprint` is linked to."""
+    per_value = prints.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias(GROUP_ROWS))
     counted, counts = observed(per_value, n=F.count("*"))
     points = stage(counted)
     roots = connected_components(close_pairs(points, counts.get["n"], max_distance, shard_points))
@@ -117,7 +114,7 @@ def _with_first_of_group(prints: DataFrame, max_distance: int, shard_points: int
     )
     shared = join_groups(rooted.drop("first"), groups.where(F.col("n_rows") > 1).drop("n_rows"), ["root"])
     joined = join_groups(prints, shared.drop("root"), ["fingerprint"], "left")
-    return joined.withColumn("first", F.coalesce("first", "rank"))
+    return joined.withColumn("first", F.coalesce("first", "key"))
 
 
 def _search(shard: pa.Table, max_distance: int) -> pa.Table:
