@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.llm.frames import batched, valid_text
-from tablewash.llm.text import running_total, slices, split_words
+from tablewash.llm.text import code_points, plain_words, ranges, running_total, scramble, slices
 
 _BITS = 18
 _N_BUCKETS = 1 << _BITS
+_IS_PUNCTUATION = np.array([chr(code) in punctuation for code in range(128)])
 _EPOCHS = 4
-_LEARNING_RATE = 1.0
+_LEARNING_RATE = 0.5
+
+# A word is used if its G statistic exceeds what chance gives by this many standard deviations.
+_MIN_SURPRISE = 8
 
 
 @dataclass(frozen=True)
@@ -25,7 +30,7 @@ class DomainClassifier:
     weights: np.ndarray
 
     def memberships(self, spark: SparkSession, text: Column) -> Column:
-        """A struct of the `n_tokens` of a whole text, which are its words, and its `posteriors` by domain."""
+        """A struct of a whole text's `n_tokens`, its runs of letters and digits, and its `posteriors` by domain."""
         shared = spark.sparkContext.broadcast(self.weights)
 
         def predict(texts: pa.Array) -> pa.Array:
@@ -33,10 +38,10 @@ class DomainClassifier:
             scores, n_tokens = np.tile(weights[-1], (len(texts), 1)), np.zeros(len(texts), np.int64)
             for part in slices(texts):
                 rows, buckets, n_tokens[part] = _features(texts[part])
-                norms = np.sqrt(np.bincount(rows, minlength=part.stop - part.start).clip(1))
                 for domain, column in enumerate(weights.take(buckets, axis=0).T):
-                    scores[part, domain] += np.bincount(rows, column, len(norms)) / norms
-            posteriors = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * weights.shape[1], _softmax(scores).ravel())
+                    scores[part, domain] += np.bincount(rows, column, part.stop - part.start)
+            offsets = np.arange(len(texts) + 1) * weights.shape[1]
+            posteriors = pa.ListArray.from_arrays(offsets, _softmax(scores).ravel())
             return pa.StructArray.from_arrays([n_tokens, posteriors], ["n_tokens", "posteriors"])
 
         return batched(predict, "n_tokens long, posteriors array<double>", text)
@@ -45,9 +50,8 @@ class DomainClassifier:
 def train_domain_classifier(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> DomainClassifier:
     """Learn from the whole texts of a sample of the labelled documents.
 
-    A text is the set of its words, scaled to length 1. Labels with a null or unknown `doc_id`, a null
-    `domain` or a null text teach nothing, and a repeated label counts once. With nothing to learn
-    from, the classifier has no domains.
+    Labels with a null or unknown `doc_id`, a null `domain` or a null text teach nothing, and a
+    repeated label counts once. With nothing to learn from, the classifier has no domains.
 
     Args:
         labels: `doc_id` and `domain`.
@@ -76,23 +80,47 @@ def train_domain_classifier(docs: DataFrame, labels: DataFrame, max_examples: in
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and bucket of each distinct word of each text, and the texts' numbers of words."""
-    words = split_words(texts)
-    keys = np.sort(words.rows << _BITS | (words.hashes >> np.uint64(64 - _BITS)).view(np.int64))
-    distinct = keys[np.diff(keys, prepend=-1) > 0]
-    return distinct >> _BITS, distinct & (_N_BUCKETS - 1), np.diff(words.offsets)
+    """The row and bucket of each feature of each text, and the texts' numbers of words.
+
+    The features are a text's distinct words and punctuation marks, and one of the first buckets for
+    each time that the ratio of all its words to the distinct ones grows by half.
+    """
+    words, (codes, bounds) = plain_words(texts), code_points(texts)
+    marks = np.flatnonzero(_IS_PUNCTUATION.take(codes, mode="clip"))
+    of_words = _distinct_keys(words.rows, words.hashes)
+    of_marks = _distinct_keys(np.searchsorted(bounds, marks) - 1, scramble(codes[marks].astype(np.uint64)))
+    n_words = np.diff(words.offsets)
+    repetition = n_words.clip(1) / np.bincount(of_words >> _BITS, minlength=len(texts)).clip(1)
+    of_repetition = ranges(np.arange(len(texts)) << _BITS, (np.log(repetition) / np.log(1.5)).astype(np.int64))
+    features = np.sort(np.concatenate([of_words, of_marks, of_repetition]))
+    return features >> _BITS, features & (_N_BUCKETS - 1), n_words
+
+
+def _distinct_keys(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    keys = np.sort(rows << _BITS | (hashes >> np.uint64(64 - _BITS)).view(np.int64))
+    return keys[np.diff(keys, prepend=-1) > 0]
+
+
+def _is_telling(examples: Sequence[np.ndarray], answers: np.ndarray, n_domains: int) -> np.ndarray:
+    """Which buckets are spread unevenly over the domains. The many others would only be learned by heart."""
+    counts = np.zeros((_N_BUCKETS, n_domains))
+    for buckets, answer in zip(examples, answers):
+        counts[buckets, answer] += 1
+    expected = np.outer(counts.sum(axis=1), counts.sum(axis=0) / max(1, counts.sum()))
+    g = 2 * (counts * np.log(np.divide(counts, expected, out=np.ones_like(counts), where=counts > 0))).sum(axis=1)
+    degrees = max(1, n_domains - 1)
+    return g > degrees + _MIN_SURPRISE * np.sqrt(2 * degrees)
 
 
 def _fit(examples: Sequence[np.ndarray], answers: np.ndarray, n_domains: int) -> np.ndarray:
     """Minimise the cross entropy by AdaGrad, one example at a time."""
-    weights, squares = np.zeros((_N_BUCKETS + 1, n_domains)), np.full((_N_BUCKETS + 1, n_domains), 0.01)
+    is_telling = _is_telling(examples, answers, n_domains)
+    features = [np.append(buckets[is_telling[buckets]], _N_BUCKETS) for buckets in examples]
+    weights, squares = np.zeros((_N_BUCKETS + 1, n_domains)), np.ones((_N_BUCKETS + 1, n_domains))
     for _ in range(_EPOCHS):
-        for buckets, answer in zip(examples, answers):
-            rows = np.append(buckets, _N_BUCKETS)
-            values = np.append(np.full(len(buckets), max(1, len(buckets)) ** -0.5), 1.0)
-            error = _softmax(values @ weights[rows])
-            error[answer] -= 1
-            gradient = np.outer(values, error)
+        for rows, answer in zip(features, answers):
+            gradient = _softmax(weights[rows].sum(axis=0))
+            gradient[answer] -= 1
             squares[rows] += gradient**2
             weights[rows] -= _LEARNING_RATE * gradient / np.sqrt(squares[rows])
     return weights
