@@ -1,6 +1,7 @@
 """Starting streams so that they can stop and resume."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tablewash.sinks.keyed_tables import KeyedTable
 from tablewash.sinks.tables import Table
 
+# State without a watermark outgrows any heap, so it goes to disk unless the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -26,7 +35,8 @@ class StreamRun:
     def append_to(self, stream: DataFrame, table: Table) -> StreamingQuery:
         """Append the stream's rows to a table, each exactly once."""
         table.create_if_absent(stream.sparkSession, stream.schema)
-        return self._writer(stream).format("parquet").toTable(table.name)
+        with self._writer(stream) as writer:
+            return writer.format("parquet").toTable(table.name)
 
     def upsert_into(self, aggregates: DataFrame, table: KeyedTable) -> StreamingQuery:
         """After each batch, store the aggregates that changed.
@@ -34,13 +44,24 @@ class StreamRun:
         They are totals and not increments, so a batch that is run twice counts once.
         """
         table.create_if_absent(aggregates.sparkSession, aggregates.schema)
-        writer = self._writer(aggregates).outputMode("update")
-        return writer.foreachBatch(lambda changed, _: table.upsert(changed)).start()
+        with self._writer(aggregates) as writer:
+            return writer.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed)).start()
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call `handle` with each batch and its number. After a failure it gets the same batch again."""
-        return self._writer(stream).foreachBatch(handle).start()
+        with self._writer(stream) as writer:
+            return writer.foreachBatch(handle).start()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
-        return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+    @contextmanager
+    def _writer(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
+        """A stream copies the session's settings as it starts, so the session gets its own back after that."""
+        settings = stream.sparkSession.conf
+        unset = [key for key in STATE_SETTINGS if settings.get(key, None) is None]
+        for key in unset:
+            settings.set(key, STATE_SETTINGS[key])
+        try:
+            writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
+            yield writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+        finally:
+            for key in unset:
+                settings.unset(key)

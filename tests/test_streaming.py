@@ -8,9 +8,9 @@ from tablewash import CleaningSettings
 from tablewash.sinks.keyed_tables import KeyedTable
 from tablewash.sinks.tables import Table
 from tablewash.streaming import feeds
-from tablewash.streaming.runs import StreamRun
+from tablewash.streaming.runs import STATE_SETTINGS, StreamRun
 from tablewash.workspace import unique_name
-from tests.helpers import NAN, assert_same_rows, forget_last_commit, table
+from tests.helpers import NAN, assert_same_rows, forget_last_commit, session_settings, table
 
 
 @pytest.fixture
@@ -41,6 +41,21 @@ def test_repeats_are_dropped_across_restarts(spark, tmp_path, feed_twice):
     assert_same_rows(target.read(spark), first + new)
 
 
+@pytest.mark.parametrize("chosen", [None, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"])
+def test_state_is_on_disk_across_restarts_unless_the_session_chose_otherwise(spark, tmp_path, feed_twice, chosen):
+    target, started = Table(unique_name("test"), str(tmp_path / "table")), []
+
+    def start(feed, run):
+        started.append(run.append_to(feeds.drop_repeats(feed), target))
+        return started[-1]
+
+    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": chosen} if chosen else {}):
+        feed_twice("x int", [[(1,), (1,)]], start)
+    for query in started:
+        assert ("rocksdbSstFileSize" in query.recentProgress[0].stateOperators[0].customMetrics) == (chosen is None)
+    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+
+
 def test_a_late_old_version_is_counted_once_and_replaces_nothing(spark, tmp_path, feed_twice):
     target = KeyedTable(unique_name("test"), str(tmp_path / "table"), keys=("id",), newest_by=("n_received",))
     feed_twice(
