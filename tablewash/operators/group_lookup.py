@@ -107,7 +107,7 @@ class GroupLookup:
         k = max(1, budget // (self.size.widest_text + (len(self.keys) + 1) * _BYTES_PER_FIELD))
         rows_per_salt = max(1, math.ceil(self.size.n_rows / k))
         n_salts = F.greatest(F.ceil(F.col(GROUP_ROWS) / rows_per_salt), F.lit(1))
-        large = self.frame.where(n_salts > 1).select(*columns(self.keys), n_salts.alias("_n_salts"))
+        large = self.frame.where(n_salts > 1).select(*columns(self.keys), n_salts.alias("_n_salts")).distinct()
 
         # The input partition is the same on a retry, and unlike a hash it also splits equal rows.
         salted = (

@@ -1,12 +1,21 @@
 """Groups of files that re-send each other's records.
 
 Rows that few files hold are counted directly, at a bounded cost per row. A crowded row, such as a
-template record in every file, is never expanded into pairs. Its holders are checked against a few
-pivot files at a time, and the row is retired as soon as they all belong to one group. The result
-is exact either way.
+template record in every file, is not expanded into pairs:
+
+- Files with the very same crowded rows are linked, and one of them stands for the others.
+- Files with few crowded rows meet on each subset of those that is large enough for a link.
+- Files with many become pivots, a few at a time, and are checked against the other holders of their
+  rows. A row is retired as soon as its holders all belong to one group.
+
+The result is exact. Only the last way can take quadratic work: when many files each hold many
+crowded rows, all different sets, and still share too few with one another to be linked.
 """
 
-from pyspark.sql import DataFrame, Window
+from itertools import count
+from math import comb
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.columns import column, columns, row_digest
@@ -15,6 +24,7 @@ from tablewash.operators.group_lookup import GROUP_ROWS, GroupLookup, group_size
 from tablewash.workspace import checkpoint, checkpoint_measured
 
 _MAX_PIVOTS_PER_PASS = 256
+_MAX_SUBSETS_PER_FILE = 5000
 
 
 def overlapping_file_groups(df: DataFrame, file_column: str, min_shared: int = 5, crowd: int = 32) -> DataFrame:
@@ -36,8 +46,8 @@ def overlapping_file_groups(df: DataFrame, file_column: str, min_shared: int = 5
     else:
         crowded = checkpoint(_with_group_size(holdings.where(F.col("n_holders") > crowd), "file", "n_crowded"))
         groups = _link_crowds(crowded, checkpoint(pairs), min_shared)
-    files = _with_group(df.select(column(file_column).alias("file")).distinct(), groups)
-    return _with_group_size(checkpoint(files), "group_file", "n_files").withColumnRenamed("file", file_column)
+    files = _with_group(checkpoint(df.select(column(file_column).alias("file")).distinct()), groups)
+    return _with_group_size(files, "group_file", "n_files").withColumnRenamed("file", file_column)
 
 
 def _with_group_size(rows: DataFrame, key: str, alias: str, at_least: int = 1) -> DataFrame:
@@ -46,7 +56,8 @@ def _with_group_size(rows: DataFrame, key: str, alias: str, at_least: int = 1) -
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    labelled = rows.join(groups.withColumnRenamed("node", "file"), "file", "left")
+    roots = group_sizes(rows, ["file"]).join(groups.withColumnRenamed("node", "file"), "file")
+    labelled = GroupLookup.measure(roots, ["file"]).join(rows, "left")
     return labelled.withColumn("group_file", F.coalesce("root", "file")).drop("root")
 
 
@@ -79,30 +90,63 @@ def _links(pairs: DataFrame, min_shared: int) -> DataFrame:
 
 def _add_crowded_rows(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
     """Raise each pair's `n_shared` by the crowded rows that both files hold."""
-    held = crowded.select("file", "row")
-    in_both = pairs.join(held, "file").join(held.withColumnRenamed("file", "other"), ["other", "row"], "left_semi")
+    held, partners = crowded.select("file", "row"), pairs.select("file", "other")
+    n_partners = group_sizes(partners, ["file"]).withColumn("n_partners", F.col(GROUP_ROWS))
+    asked = GroupLookup.measure(n_partners, ["file"]).join(held).withColumnRenamed("n_partners", GROUP_ROWS)
+    in_one = GroupLookup.measure(asked, ["file"]).join(partners)
+    in_both = in_one.join(held.withColumnRenamed("file", "other"), ["other", "row"], "left_semi")
     credits = pairs.unionByName(in_both.select("file", "other", F.lit(1).alias("n_shared")))
     return credits.groupBy("file", "other").agg(F.sum("n_shared").alias("n_shared"))
 
 
+def _subsets(crowded: DataFrame, size: int) -> DataFrame:
+    """`file` and a digest as `key`, for each set of `size` of a file's few crowded rows."""
+    chosen = crowded.groupBy("file").agg(F.lit(b"").alias("key"), F.sort_array(F.collect_list("row")).alias("rest"))
+    for n_after in reversed(range(size)):
+        next_rows = F.posexplode(F.slice("rest", 1, F.size("rest") - n_after)).alias("index", "row")
+        chosen = chosen.select("*", next_rows).select(
+            "file",
+            F.concat("key", "row").alias("key"),
+            F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
+        )
+    return chosen.select("file", F.unhex(F.sha2("key", 256)).alias("key"))
+
+
+def _link_to_lowest(keyed: DataFrame) -> DataFrame:
+    """A link from each `file` to the `other`, the lowest name that has the same `key`."""
+    lowest = keyed.groupBy("key").agg(F.count("*").alias(GROUP_ROWS), F.min("file").alias("other"))
+    linked = GroupLookup.measure(lowest.where(F.col(GROUP_ROWS) > 1), ["key"]).join(keyed)
+    return linked.where(F.col("file") != F.col("other")).select("file", "other").distinct()
+
+
 def _link_crowds(crowded: DataFrame, pairs: DataFrame, min_shared: int) -> DataFrame:
     """The components once crowded rows count too, both for the known `pairs` and on their own."""
-    groups = connected_components(_links(_add_crowded_rows(pairs, crowded), min_shared))
+    enough = crowded.where(F.col("n_crowded") >= min_shared)
+    set_digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "row")) for seed in range(3)))
+    twins = checkpoint(_link_to_lowest(enough.groupBy("file").agg(set_digest.alias("key"))))
+    distinct = GroupLookup.measure(group_sizes(enough, ["file"]).join(twins, "file"), ["file"]).join(enough, "left_anti")
+
+    too_many = next(n_rows for n_rows in count(min_shared) if comb(n_rows, min_shared) > _MAX_SUBSETS_PER_FILE)
+    has_many = F.col("n_crowded") >= too_many
+    by_subset = _link_to_lowest(_subsets(distinct.where(~has_many), min_shared))
+    groups = connected_components(_links(_add_crowded_rows(pairs, crowded), min_shared).union(twins).union(by_subset))
+    if distinct.where(has_many).isEmpty():
+        return groups
 
     # Files that share k rows also share one outside their k - 1 most widely held ones.
     by_spread = Window.partitionBy("file").orderBy(F.desc("n_holders"), "row")
-    most_widely_held = crowded.withColumn("rank", F.row_number().over(by_spread)).where(F.col("rank") < min_shared)
-    pending = crowded.join(most_widely_held, ["file", "row"], "left_anti")
+    most_widely_held = distinct.withColumn("rank", F.row_number().over(by_spread)).where(F.col("rank") < min_shared)
+    pending = distinct.join(most_widely_held, ["file", "row"], "left_anti")
 
     n_pivots = 1
     while True:
         labelled = checkpoint(_with_group(pending, groups))
-        pivots = _pivots_of_divided_rows(labelled, n_pivots)
+        pivots = _pivots_of_divided_rows(labelled, has_many, n_pivots)
         if pivots.size.n_groups == 0:
             return groups
         met = pivots.join(labelled)
         candidates = met.where(F.col("group_file") != F.col("other_group")).select("file", "other").distinct()
-        verified = _links(_add_crowded_rows(candidates.withColumn("n_shared", F.lit(0)), crowded), min_shared)
+        verified = _links(_add_crowded_rows(checkpoint(candidates).withColumn("n_shared", F.lit(0)), crowded), min_shared)
         groups = connected_components(groups.union(verified))
         pending = (
             met.groupBy("file", "row", "n_crowded")
@@ -113,7 +157,7 @@ def _link_crowds(crowded: DataFrame, pairs: DataFrame, min_shared: int) -> DataF
         n_pivots = min(n_pivots * 4, _MAX_PIVOTS_PER_PASS)
 
 
-def _pivots_of_divided_rows(labelled: DataFrame, n_pivots: int) -> GroupLookup:
+def _pivots_of_divided_rows(labelled: DataFrame, has_many: Column, n_pivots: int) -> GroupLookup:
     """For each row whose holders lie in several groups, the holders with the most crowded rows."""
     divided = (
         labelled.groupBy("row")
@@ -121,7 +165,7 @@ def _pivots_of_divided_rows(labelled: DataFrame, n_pivots: int) -> GroupLookup:
         .where("is_divided")
     )
     by_size = Window.partitionBy("row").orderBy(F.desc("n_crowded"), "file")
-    largest = labelled.withColumn("rank", F.row_number().over(by_size)).where(F.col("rank") <= n_pivots)
+    largest = labelled.where(has_many).withColumn("rank", F.row_number().over(by_size)).where(F.col("rank") <= n_pivots)
     pivots = largest.join(divided, "row").select(
         "row", GROUP_ROWS, F.col("file").alias("other"), F.col("group_file").alias("other_group")
     )

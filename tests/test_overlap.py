@@ -1,10 +1,13 @@
 """File groups and connected components, against comparing every pair."""
 
 import random
+from itertools import combinations
 
 import pytest
 
+from tablewash.operators import overlap
 from tablewash.operators.components import connected_components
+from tablewash.operators.group_lookup import BROADCAST_SETTING
 from tablewash.operators.overlap import overlapping_file_groups
 from tests.brute_force import file_groups, lowest_connected
 from tests.helpers import NAN, assert_same_rows, session_settings, table
@@ -56,3 +59,29 @@ def test_rows_in_every_one_of_many_files_are_not_paired_up(spark, n_template_row
     files = {f"{number:05}": [*range(n_template_rows), 100 + number] for number in range(20_000)}
     expected = [(file, "00000", 20_000) if n_template_rows == 5 else (file, file, 1) for file in files]
     assert_same_rows(groups_of(spark, files), expected)
+
+
+@pytest.mark.parametrize("max_subsets", [0, 30])
+def test_pivots_and_subsets_together_miss_no_link(spark, monkeypatch, max_subsets):
+    monkeypatch.setattr(overlap, "_MAX_SUBSETS_PER_FILE", max_subsets)
+    generator = random.Random(7)
+    files = {f"{number:02}": generator.sample(range(24), generator.randrange(4, 10)) for number in range(30)}
+    files |= {"twin of 01": files["01"], "twin of 02": files["02"]}
+    expected = file_groups(files)
+    assert 3 < len({group for _, group, _ in expected}) < 25
+    with session_settings(spark, {BROADCAST_SETTING: "400"}):
+        assert_same_rows(groups_of(spark, files, crowd=2), expected)
+
+
+def test_files_with_different_common_rows_make_one_key_each_and_no_pairs(spark, monkeypatch):
+    chosen = random.Random(8).sample(list(combinations(range(35), 5)), 1600)
+    files, n_keys, make_subsets = {f"{number:04}": rows for number, rows in enumerate(chosen)}, [], overlap._subsets
+
+    def counted_subsets(*given):
+        n_keys.append(make_subsets(*given).count())
+        return make_subsets(*given)
+
+    monkeypatch.setattr(overlap, "_subsets", counted_subsets)
+    monkeypatch.delattr(overlap, "_pivots_of_divided_rows")
+    assert_same_rows(groups_of(spark, files), [(file, file, 1) for file in files])
+    assert n_keys == [len(files)]
