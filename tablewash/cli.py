@@ -15,6 +15,7 @@ from tablewash.operators.csv_cleaning import clean_csv_files
 from tablewash.operators.roles import assign_roles, category_columns
 from tablewash.plans import csv_loads
 from tablewash.plans.batch_loads import clean_into_table
+from tablewash.plans.inspection import UNCOUNTED_COLUMNS, write_profile
 from tablewash.session import build_session
 from tablewash.settings import CleaningSettings, Role
 from tablewash.settings_file import settings_from, target_from
@@ -23,10 +24,11 @@ from tablewash.sinks.tables import LOAD_NO, Table
 from tablewash.sinks.typed_files import write_typed_files
 from tablewash.sinks.warehouse import Warehouse
 from tablewash.sources.csv_files import CsvFiles, read_csv
+from tablewash.sources.decoding import Decoding
 from tablewash.sources.folders import Folder
 from tablewash.streaming.drop_folder import watch_folder
 from tablewash.streaming.runs import StreamRun
-from tablewash.workspace import unique_name
+from tablewash.workspace import stage, unique_name
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -39,20 +41,20 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _load_folder(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Land the drop folder's CSV files in the bucket, clean each and append it to the warehouse."""
-    inbox, bucket = Folder.at(spark, arguments.folder), Folder.at(spark, arguments.bucket)
+    inbox, bucket = _folder(spark, arguments, "folder"), _folder(spark, arguments, "bucket")
     csv_loads.load_folder(spark, inbox, bucket, _warehouse(spark, arguments), _load_settings(arguments))
 
 
 def _load_object(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Clean one object of the bucket and append it to the warehouse."""
-    bucket, warehouse = Folder.at(spark, arguments.bucket), _warehouse(spark, arguments)
+    bucket, warehouse = _folder(spark, arguments, "bucket"), _warehouse(spark, arguments)
     if csv_loads.load_object(spark, bucket, arguments.name, warehouse, _load_settings(arguments)).files_failed:
         raise SystemExit(f"{arguments.name} was not loaded. The reason is in the table {warehouse.reports.name}")
 
 
 def _rebuild(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Replace the warehouse's rows with the bucket's cleaned CSV objects."""
-    bucket = Folder.at(spark, arguments.bucket)
+    bucket = _folder(spark, arguments, "bucket")
     csv_loads.rebuild_from_bucket(spark, bucket, _warehouse(spark, arguments), _load_settings(arguments))
 
 
@@ -60,7 +62,7 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load each CSV file of the drop folder exactly once, across runs or as it arrives."""
     schema = target_from(arguments.settings, clinical.WAREHOUSE_SCHEMA)
     warehouse = Warehouse.named(arguments.table, schema, arguments.location, partition_by=[LOAD_NO])
-    inbox, run = Folder.at(spark, arguments.folder), StreamRun(arguments.checkpoint, arguments.every)
+    inbox, run = _folder(spark, arguments, "folder"), StreamRun(arguments.checkpoint, arguments.every)
     watch_folder(spark, inbox, warehouse, _load_settings(arguments), run).awaitTermination()
 
 
@@ -73,7 +75,7 @@ def _clean(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _clean_folder(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Clean a folder's CSV files, whatever their layouts, into one Parquet table each."""
-    files, output = CsvFiles.in_folder(spark, Folder.at(spark, arguments.folder)), Folder.at(spark, arguments.output)
+    files, output = CsvFiles.in_folder(spark, _folder(spark, arguments, "folder")), Folder.at(spark, arguments.output)
     cleaned = clean_csv_files(files, settings_from(arguments.settings, CleaningSettings()))
     # This write refuses an output folder that was used before, so it comes first.
     cleaned.failures.write.parquet(f"{output.uri}/failures")
@@ -81,13 +83,19 @@ def _clean_folder(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _inspect_folder(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Report on a folder's CSV files without loading them: sizes, headers, column types and malformed records."""
-    files = CsvFiles.in_folder(spark, Folder.at(spark, arguments.folder))
+    """Report on a folder's CSV files, or on one: sizes, headers, types, gaps, value counts and what is broken."""
+    folder = _folder(spark, arguments, "folder")
+    if folder.filesystem.get_file_info(folder.root).is_file:
+        location, _, name = folder.uri.rpartition("/")
+        folder = Folder.at(spark, location, folder.decoding)
+        files = CsvFiles.listed(folder, folder.file(spark, name))
+    else:
+        files = CsvFiles.in_folder(spark, folder)
+    write_profile(files, arguments.output)
     expected = target_from(arguments.settings, clinical.WAREHOUSE_SCHEMA).names
     reports = {
         "files": csv_reports.inventory(files),
         "headers": csv_reports.header_drift_report(files, expected),
-        "columns": csv_columns.infer_types(files),
         "malformed_records": csv_reports.malformed_records(files),
     }
     for name, report in reports.items():
@@ -95,7 +103,7 @@ def _inspect_folder(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _profile(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Print a CSV or Parquet table's first rows, types, gaps, numeric profile and rare values."""
+    """Print a CSV or Parquet table's first rows, types, gaps, numeric profile, rare values and value counts."""
     df = _read(spark, arguments)
     settings = settings_from(arguments.settings, CleaningSettings())
     measures = assign_roles(df, settings)[Role.NUMERIC]
@@ -104,12 +112,21 @@ def _profile(spark: SparkSession, arguments: argparse.Namespace) -> None:
         reports.append(profiling.table_profile(df, measures))
     if categories := category_columns(df, measures, settings):
         reports.append(frequencies.rare_value_flags(df, categories))
+    if counted := [name for name in df.columns if name not in UNCOUNTED_COLUMNS]:
+        reports.append(frequencies.commonest_values(df, counted, arguments.values))
     for report in reports:
-        report.show(max(len(df.columns), 3), truncate=False)
+        report.show(max(len(df.columns) * arguments.values, 3), truncate=False)
+
+
+def _folder(spark: SparkSession, arguments: argparse.Namespace, option: str) -> Folder:
+    return Folder.at(spark, getattr(arguments, option), Decoding(arguments.encoding, arguments.replace_bad_bytes))
 
 
 def _read(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return read_csv(spark, arguments.input) if arguments.format == "csv" else spark.read.parquet(arguments.input)
+    """The input table. CSV is parsed once into Parquet, which the later passes read in parallel."""
+    if arguments.format == "parquet":
+        return spark.read.parquet(arguments.input)
+    return stage(read_csv(spark, arguments.input, multiline=not arguments.single_line, encoding=arguments.encoding))
 
 
 def _load_settings(arguments: argparse.Namespace) -> CleaningSettings:
@@ -146,12 +163,16 @@ _OPTIONS = {
     "location": {"help": "folder for the tables' files; needed unless Spark has a lasting catalog"},
     "jdbc": {"action": "store_true", "help": "the table is in the database at spark.tablewash.jdbc.url"},
     "direct": {"action": "store_true", "help": "with --jdbc, use no scratch table; a lost task may repeat rows"},
-    "checkpoint": {"required": True, "help": "shared folder that remembers which files were taken"},
+    "checkpoint": {"required": True, "help": "shared folder for the watcher's progress"},
     "every": {"help": "keep running and look this often, such as '1 minute'"},
     "input": {"required": True, "help": "path or URI of the table"},
     "format": {"choices": ["csv", "parquet"], "default": "csv", "help": "format of the input"},
     "output": {"required": True, "help": "new or empty folder for the results"},
     "by": {"nargs": "+", "default": [], "help": "columns whose groups are each cleaned alone"},
+    "single-line": {"action": "store_true", "help": "no field holds a line break, so large files can be split"},
+    "values": {"type": int, "default": 20, "help": "how many of each column's commonest values to show"},
+    "encoding": {"default": "UTF-8", "help": "encoding of the CSV files, such as ISO-8859-1 or UTF-16"},
+    "replace-bad-bytes": {"action": "store_true", "help": "read ill-formed bytes as U+FFFD and keep their file"},
     "settings": {"type": _toml_file, "default": {}, "help": "TOML file with cleaning rules and a target"},
     "conf": {"type": _key_value, "action": "append", "default": [], "help": "a Spark setting, as key=value"},
 }
@@ -161,10 +182,10 @@ _COMMANDS = {
     "load-object": (_load_object, ["bucket", "name", "table", "location", "jdbc", "direct"]),
     "rebuild": (_rebuild, ["bucket", "table", "location", "jdbc", "direct"]),
     "watch": (_watch, ["folder", "table", "location", "checkpoint", "every"]),
-    "clean": (_clean, ["input", "format", "output", "by"]),
+    "clean": (_clean, ["input", "format", "single-line", "output", "by"]),
     "clean-folder": (_clean_folder, ["folder", "output"]),
     "inspect-folder": (_inspect_folder, ["folder", "output"]),
-    "profile": (_profile, ["input", "format"]),
+    "profile": (_profile, ["input", "format", "single-line", "values"]),
 }
 
 
@@ -174,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (command, options) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for option in [*options, "settings", "conf"]:
+        decoding = ["encoding"] if "input" in options else ["encoding", "replace-bad-bytes"]
+        for option in [*options, *decoding, "settings", "conf"]:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
     return parser

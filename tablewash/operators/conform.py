@@ -1,7 +1,7 @@
 """Fitting rows to a target table that holds no nulls and whose integers have a fixed range."""
 
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,17 +10,25 @@ from pyspark.sql import types as T
 from tablewash.functions.columns import FLOATING, all_of, column, columns, names_of_type, type_of
 from tablewash.functions.numbers import is_finite, nan_to_null, parse_number
 
+FAILURE = "_failure"
+
 _INTEGER_BITS = {T.ByteType(): 8, T.ShortType(): 16, T.IntegerType(): 32, T.LongType(): 64}
 _REASONS = ("missing", "range")
 
 
 @dataclass(frozen=True)
 class TargetColumn:
-    """A column of the target. `integer_range` holds the least and greatest value it accepts."""
+    """A column of the target.
+
+    Attributes:
+        integer_range: The least and greatest value that it accepts.
+        holds_infinity: Whether it accepts, as a float, a value that is too large for its type.
+    """
 
     name: str
     dtype: T.DataType
     integer_range: tuple[int, int] | None = None
+    holds_infinity: bool = True
 
     def __post_init__(self) -> None:
         if self.integer_range is None:
@@ -35,14 +43,19 @@ class TargetColumn:
         """Whether the column holds numbers."""
         return isinstance(self.dtype, T.NumericType)
 
+    @property
+    def wide_type(self) -> str:
+        """A type for this column's cells before they are checked, which also holds those that do not fit."""
+        if isinstance(self.dtype, T.DecimalType):
+            return self.dtype.simpleString()
+        if isinstance(self.dtype, T.LongType):
+            return "decimal(38,18)"
+        return "double" if self.is_numeric else "string"
+
     def source(self, df: DataFrame) -> Column:
         """The cell of `df` that feeds this column. If a number is wanted, text is parsed without losing digits."""
-        cell = column(self.name)
-        if not (self.is_numeric and isinstance(type_of(df, self.name), T.StringType)):
-            return cell
-        if isinstance(self.dtype, T.DecimalType):
-            return parse_number(cell, self.dtype.simpleString())
-        return parse_number(cell, "decimal(38,18)" if isinstance(self.dtype, T.LongType) else "double")
+        is_written_number = self.is_numeric and isinstance(type_of(df, self.name), T.StringType)
+        return parse_number(column(self.name), self.wide_type) if is_written_number else column(self.name)
 
     def cast(self, df: DataFrame) -> Column:
         """The cell in the target's type. Fractions are truncated toward zero."""
@@ -55,6 +68,8 @@ class TargetColumn:
 
     def is_out_of_range(self, df: DataFrame) -> Column:
         """Whether the target cannot hold a cell that is not missing."""
+        if isinstance(self.dtype, FLOATING) and not self.holds_infinity:
+            return ~is_finite(self.cast(df)).eqNullSafe(True)
         if self.integer_range is None:
             return F.isnull(self.cast(df))
         is_boolean = isinstance(type_of(df, self.name), T.BooleanType)
@@ -82,6 +97,10 @@ class TargetSchema:
         """The columns as a Spark schema."""
         return T.StructType([T.StructField(target.name, target.dtype) for target in self.columns])
 
+    def without_infinity(self) -> Self:
+        """The same target, where infinite floats are out of range."""
+        return replace(self, columns=tuple(replace(target, holds_infinity=False) for target in self.columns))
+
     def others(self, df: DataFrame) -> list[str]:
         """The columns of `df` that the target does not have."""
         return [name for name in df.columns if name not in self.names]
@@ -138,11 +157,15 @@ def finite_rows(df: DataFrame) -> DataFrame:
 
 def split_by_fit(df: DataFrame, schema: TargetSchema) -> Screened:
     """Divide the rows into those that the target can hold and the others."""
-    failure = schema.first_failure(df)
+    # Behind a generator, the checks are evaluated once and not again for the filter.
+    return split_by_failure(df.withColumn(FAILURE, F.explode(F.array(schema.first_failure(df)))), schema)
+
+
+def split_by_failure(checked: DataFrame, schema: TargetSchema) -> Screened:
+    """Like `split_by_fit`, for rows that already have their `first_failure` as FAILURE."""
     explained = {
-        "bad_column": F.lit([name for name in schema.names for _ in _REASONS])[F.col("_failure")],
-        "reason": F.lit(list(_REASONS))[F.col("_failure") % len(_REASONS)],
+        "bad_column": F.lit([name for name in schema.names for _ in _REASONS])[F.col(FAILURE)],
+        "reason": F.lit(list(_REASONS))[F.col(FAILURE) % len(_REASONS)],
     }
-    # Behind a generator, the checks are evaluated once and not again for the filter.
-    failing = df.withColumn("_failure", F.explode(F.array(failure))).where(F.isnotnull("_failure"))
-    return Screened(schema.cast(df.where(failure.isNull())), failing.withColumns(explained).drop("_failure"))
+    rejected = checked.where(F.isnotnull(FAILURE)).withColumns(explained)
+    return Screened(schema.cast(checked.where(F.isnull(FAILURE)).drop(FAILURE)), rejected.drop(FAILURE))

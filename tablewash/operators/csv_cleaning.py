@@ -36,6 +36,7 @@ class CleanedFiles:
 
     Attributes:
         ruled: The distinct records as they were read, each with its file's `layout` and `rules`.
+            A file without records has its header here instead, as record 0.
         failures: `file_name` and `problem` of the files that are empty or cannot be read.
         settings: The settings that the rules were made with.
     """
@@ -45,19 +46,23 @@ class CleanedFiles:
     settings: CleaningSettings
 
     def records(self) -> DataFrame:
-        """`file_name`, `record_no`, the file's `layout`, such as "age int, city string", and the array `cells`."""
+        """`file_name`, `record_no`, the file's `layout`, such as "age int, city string", and the array `cells`.
+
+        A file that has only a header has one row without cells, so that its layout is not lost.
+        """
 
         def cleaned(field: Column, rule: Column) -> Column:
             return let(parse_number(field), lambda number: _cleaned_cell(field, number, rule, self.settings))
 
-        cells = F.zip_with("fields", "rules", cleaned)
+        cells = F.when(is_record(), F.zip_with("fields", "rules", cleaned)).otherwise(F.array())
         return self.ruled.select("file_name", "record_no", "layout", cells.alias("cells"))
 
     def cells(self) -> DataFrame:
         """`file_name`, `record_no`, `column_no` from 1, and the parts of the cleaned cell."""
         index, field = F.col("index"), F.col("field")
         return (
-            self.ruled.select("*", F.posexplode_outer("fields").alias("index", "field"))
+            self.ruled.where(is_record())
+            .select("*", F.posexplode_outer("fields").alias("index", "field"))
             .withColumns({"number": parse_number(field), "rule": F.col("rules")[index]})
             .withColumn("cell", _cleaned_cell(field, F.col("number"), F.col("rule"), self.settings))
             .select("file_name", "record_no", (index + 1).alias("column_no"), "cell.*")
@@ -81,7 +86,7 @@ def clean_csv_files(files: CsvFiles, settings: CleaningSettings) -> CleanedFiles
         rules = _rules_per_file(_with_fills(_column_rules(tallies, headers, settings), tallies))
     problem = F.coalesce("problem", F.lit(EMPTY_FILE)).alias("problem")
     failures = headers.where(F.size("fields") == 0).select("file_name", problem)
-    return CleanedFiles(rules.join(distinct.where(is_record())), failures, settings)
+    return CleanedFiles(rules.join(distinct).where(is_record() | F.col("has_only_header")), failures, settings)
 
 
 def _column_rules(tallies: DataFrame, headers: DataFrame, settings: CleaningSettings) -> GroupLookup:
@@ -133,7 +138,8 @@ def _rules_per_file(column_rules: DataFrame) -> GroupLookup:
         F.max("n_cells").alias(GROUP_ROWS), F.sort_array(F.collect_list(rule)).alias("rules")
     )
     layout = F.array_join(F.transform("rules", lambda each: F.concat_ws(" ", each.column_name, each.dtype)), ", ")
-    return GroupLookup.measure(per_file.withColumn("layout", layout), ["file_name"])
+    described = per_file.withColumns({"layout": layout, "has_only_header": F.col(GROUP_ROWS) == 0})
+    return GroupLookup.measure(described, ["file_name"])
 
 
 def _cleaned_cell(field: Column, number: Column, rule: Column, settings: CleaningSettings) -> Column:

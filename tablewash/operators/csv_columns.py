@@ -4,11 +4,13 @@ Layouts differ from file to file, so the files are handled as one long table of
 file and column number. All files are judged in a single scan that combines map-side.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.columns import aliased
-from tablewash.functions.csv_text import padded
+from tablewash.functions.csv_text import field_at, padded
 from tablewash.functions.names import date_name_pattern, measure_name_pattern, safe_name
 from tablewash.functions.text_kinds import Kind, has_kind, kinds_of, narrowest_type
 from tablewash.settings import CleaningSettings, Role
@@ -87,6 +89,18 @@ def infer_types(files: CsvFiles) -> DataFrame:
     return describe_columns(files).select(*COLUMN_KEY, "column_name", *inferred)
 
 
+def value_counts(files: CsvFiles, exclude: Sequence[str] = ()) -> DataFrame:
+    """Per file and column, each `column_value` as it is written and its count `n`. Null stands for empty fields."""
+    records = files.rows(names=F.transform("header", safe_name)).where(is_record())
+    cells = records.select("file_name", "fields", F.posexplode("names").alias("index", "column_name"))
+    place, value = (F.col("index") + 1).alias("column_no"), field_at(F.col("fields"), F.col("index"))
+    return (
+        cells.where(~F.col("column_name").isin(list(exclude)))
+        .groupBy("file_name", place, "column_name", value.alias("column_value"))
+        .agg(F.count("*").alias("n"))
+    )
+
+
 def numeric_columns(files: CsvFiles, settings: CleaningSettings) -> DataFrame:
     """The columns with the numeric role. `reason` is 'typed' if all values are numbers, else 'mostly_numeric'."""
     reason = F.when(has_kind(F.col("kinds"), Kind.DOUBLE), "typed").otherwise("mostly_numeric")

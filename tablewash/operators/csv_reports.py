@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewash.functions.columns import aliased
-from tablewash.functions.csv_text import field_at
+from tablewash.functions.csv_text import field_at, padded
 from tablewash.functions.headers import header_drift
 from tablewash.functions.names import unique_header
 from tablewash.operators.conform import TargetColumn, TargetSchema
@@ -30,9 +30,21 @@ def typed_records(files: CsvFiles, schema: T.StructType) -> DataFrame:
     return TargetSchema(tuple(TargetColumn(field.name, field.dataType) for field in schema)).cast(text)
 
 
+def unreadable_files(files: CsvFiles) -> DataFrame:
+    """`file_name` and `problem` of the files that cannot be read."""
+    return files.headers.where(F.isnotnull("problem")).select("file_name", "problem")
+
+
 def unfit_files(files: CsvFiles, names: Sequence[str]) -> DataFrame:
     """`file_name` and `problem` of the files that cannot be read or lack exactly the columns `names`."""
-    return files.expecting(names).headers.where(F.isnotnull("problem")).select("file_name", "problem")
+    return unreadable_files(files.expecting(names))
+
+
+def decoded_records(files: CsvFiles) -> DataFrame:
+    """Per record, its fields joined by `|` as `record_text`, and `n_replaced`, the U+FFFD that stand in it."""
+    text = F.array_join(padded(F.col("fields"), F.size("header")), "|")
+    records = files.rows().where(is_record()).select("file_name", "record_no", text.alias("record_text"))
+    return records.withColumn("n_replaced", F.regexp_count("record_text", F.lit("\ufffd")))
 
 
 def raw_column(files: CsvFiles, raw_name: str) -> DataFrame:
@@ -66,8 +78,13 @@ def header_names(files: CsvFiles) -> DataFrame:
 
 
 def header_drift_report(files: CsvFiles, names: Sequence[str]) -> DataFrame:
-    """Per file, the `verdict`, `missing_columns` and `n_extra` of its header against the columns `names`."""
-    return files.headers.withColumn("drift", header_drift(F.col("header"), names)).select("file_name", "drift.*")
+    """Per file, the `verdict`, `missing_columns` and `n_extra` of its header against the columns `names`.
+
+    A file that cannot be read has the verdict 'unreadable'.
+    """
+    drift = files.headers.select("file_name", "problem", F.inline(F.array(header_drift(F.col("header"), names))))
+    verdict = F.when(F.isnull("problem"), F.col("verdict")).otherwise("unreadable")
+    return drift.withColumn("verdict", verdict).drop("problem")
 
 
 def preview(files: CsvFiles, n: int = 3) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.columns import FLOATING, aliased, column, columns, let, type_of
@@ -37,6 +37,13 @@ def value_counts(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) ->
     return reduce(DataFrame.unionByName, counted)
 
 
+def commonest_values(df: DataFrame, names: Sequence[str], n_values: int) -> DataFrame:
+    """The `n_values` highest `value_counts` of each column, in order. Ties go to null, then to the lowest text."""
+    rank = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("n"), "column_value"))
+    ranked = value_counts(df, names).withColumn("rank", rank).where(F.col("rank") <= n_values)
+    return ranked.orderBy("column_name", "rank").drop("rank")
+
+
 def is_rare(n: Column, n_rows: Column, share: float = RARE_SHARE) -> Column:
     """Whether `n` is strictly below `share` of the rows.
 

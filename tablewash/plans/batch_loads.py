@@ -4,14 +4,13 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.operators.cleaning import clean
 from tablewash.settings import CleaningSettings
 from tablewash.sinks.tables import Table
 from tablewash.sinks.warehouse import Warehouse
-from tablewash.workspace import local_table, observed, staged
+from tablewash.workspace import local_table
 
 logger = logging.getLogger(__name__)
 
@@ -46,13 +45,15 @@ def clean_into_table(df: DataFrame, table: Table, settings: CleaningSettings, by
 
 def load_batch(df: DataFrame, warehouse: Warehouse, settings: CleaningSettings, by: Sequence[str] = ()) -> LoadCounts:
     """Clean `df`, append what the warehouse can hold, quarantine the rest and record the counts."""
-    cleaned = clean(df, settings, by)
-    failure = warehouse.schema.first_failure(cleaned)
-    cleaned, observation = observed(cleaned, n_rows=F.count("*"), n_rejected=F.count(failure))
-    with staged(cleaned) as rows:
-        n_rows, n_rejected = observation.get["n_rows"], observation.get["n_rejected"]
-        counts = LoadCounts(df.count(), n_rows, n_rejected, n_rows - n_rejected)
-        ddl = ", ".join(f"{name} bigint" for name in LoadCounts._fields)
-        warehouse.append(rows, local_table(df.sparkSession, [counts], ddl))
+    spark = df.sparkSession
+    warehouse.batches.prepare(counts_table(spark, LoadCounts(0, 0, 0, 0)))
+    n_appended, n_rejected = warehouse.append(clean(df, settings, by))
+    counts = LoadCounts(df.count(), n_appended + n_rejected, n_rejected, n_appended)
+    warehouse.batches.append(counts_table(spark, counts))
     logger.info("Loaded a batch: %s", counts)
     return counts
+
+
+def counts_table(spark: SparkSession, counts: CleaningCounts | LoadCounts) -> DataFrame:
+    """The counts as one row, to be stored."""
+    return local_table(spark, [counts], ", ".join(f"{name} bigint" for name in counts._fields))

@@ -14,7 +14,6 @@ from tablewash.operators.running_total import with_total_before
 from tablewash.settings import CleaningSettings
 from tablewash.sinks.tables import LOAD_NO, Table
 from tablewash.sinks.warehouse import SOURCE_FILE, Warehouse
-from tablewash.workspace import staged
 
 logger = logging.getLogger(__name__)
 
@@ -86,8 +85,8 @@ class ResumableLoad:
 
     def write(self, deliveries: DataFrame, wave: Wave) -> None:
         """Clean and store a wave. Until `commit`, it counts as not loaded."""
-        with staged(clean(wave.files.join(deliveries, "left_semi"), self.settings, [SOURCE_FILE])) as rows:
-            self.warehouse.put_load(rows, wave.load_no)
+        rows = clean(wave.files.join(deliveries, "left_semi"), self.settings, [SOURCE_FILE])
+        self.warehouse.put_load(rows, wave.load_no)
 
     def commit(self, wave: Wave) -> None:
         """Enter a written wave in the ledger."""

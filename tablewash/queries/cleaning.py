@@ -8,7 +8,7 @@ from tablewash.functions.columns import TEMPORAL, names_of_type
 from tablewash.operators import cell_rules, duplicates, frequencies, imputation, outliers
 from tablewash.operators.cleaning import clean
 from tablewash.operators.roles import select_role, typed_measures
-from tablewash.plans.batch_loads import clean_into_table
+from tablewash.plans.batch_loads import clean_into_table, counts_table
 from tablewash.queries import inputs
 from tablewash.settings import CleaningSettings, Role
 from tablewash.sinks.warehouse import SOURCE_FILE
@@ -139,6 +139,8 @@ def select_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned_and_stored(df: DataFrame, settings: CleaningSettings) -> DataFrame:
-    table = inputs.new_table(df.sparkSession, "cleaned")
-    clean_into_table(df, table, settings)
-    return table.read(df.sparkSession)
+    """Store the cleaned rows, and beside them a table of the row counts before and after."""
+    spark, table = df.sparkSession, inputs.new_table(df.sparkSession, "cleaned")
+    counts = clean_into_table(df, table, settings)
+    table.beside("counts").append(counts_table(spark, counts))
+    return table.read(spark)

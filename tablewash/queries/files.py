@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewash import clinical
 from tablewash.operators import csv_columns, csv_reports
 from tablewash.operators.csv_cleaning import clean_csv_files
+from tablewash.plans.inspection import write_profile
 from tablewash.queries import inputs
 from tablewash.settings import CleaningSettings
 from tablewash.sinks.typed_files import write_typed_files
@@ -69,6 +70,11 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_reports.preview(inputs.archived_inbox(spark, data_dir))
 
 
+def profile_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each file's types, gaps, first records and value counts, and return the value counts."""
+    return write_profile(_drop_folder(spark, data_dir), inputs.empty_folder(spark, "profile").uri)["value_counts"]
+
+
 def select_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns of each file whose name holds a clinical measure and whose content is numeric."""
     settings = replace(clinical.SETTINGS, name_match="substring")

@@ -129,6 +129,11 @@ PREVIEW_ROWS = f"""{_INBOX}
     FROM records WHERE record_no <= 3
 """
 
+PROFILE_CSV_FOLDER = f"""{_INBOX_COLUMNS}
+    SELECT file_name, column_no, column_name, cell AS column_value, count(*) AS n
+    FROM cells JOIN named USING (file_name, column_no) WHERE column_name NOT IN ('user_id', 'age') GROUP BY ALL
+"""
+
 SELECT_NUMERIC_COLUMNS = f"""{_INBOX_COLUMNS}
     SELECT file_name, column_no, column_name, if(all_numbers, 'typed', 'mostly_numeric') AS reason
     FROM file_columns WHERE holds_numbers AND regexp_matches(column_name, 'age|year|hbA1c_level|blood_glucose_level')

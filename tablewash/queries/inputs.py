@@ -72,15 +72,14 @@ def new_table(
 
 
 def new_keyed_table(spark: SparkSession, purpose: str, keys: Sequence[str], newest_by: Sequence[str]) -> KeyedTable:
-    """A keyed table that does not exist yet, with a bucket for each core of the cluster."""
-    n_buckets = spark.sparkContext.defaultParallelism
-    return KeyedTable(unique_name(purpose), new_folder(spark, purpose), tuple(keys), tuple(newest_by), n_buckets)
+    """A keyed table that does not exist yet."""
+    return KeyedTable(unique_name(purpose), new_folder(spark, purpose), tuple(keys), tuple(newest_by))
 
 
 def new_database_table(spark: SparkSession) -> DatabaseTable:
     """A clinical table that does not exist yet, in the configured database or else an embedded one."""
     connection = configured_connection(spark) or embedded_connection(spark)
-    return DatabaseTable(unique_name("health_data"), connection, split_by="year")
+    return DatabaseTable(unique_name("health_data"), connection, split_by=("year", "age", "blood_glucose_level"))
 
 
 def new_warehouse(spark: SparkSession, lineage: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Warehouse:

@@ -63,7 +63,9 @@ def _failure(name: str) -> str:
 
 FOLDER_TO_WAREHOUSE = loaded_files(_LANDED)
 
-FOLDER_TO_DATABASE = f"SELECT {CLINICAL_COLUMNS} FROM ({FOLDER_TO_WAREHOUSE})"
+FOLDER_TO_DATABASE = f"""
+    SELECT {CLINICAL_COLUMNS} FROM ({FOLDER_TO_WAREHOUSE}) WHERE isfinite(bmi) AND isfinite(hba1c_level)
+"""
 
 OBJECT_TO_WAREHOUSE = f"""
     FROM health_data

@@ -1,7 +1,5 @@
 """Jobs that learn from the data: better fills, joint outliers and diabetes risk."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +8,9 @@ from tablewash.functions.columns import columns
 from tablewash.operators import models
 from tablewash.operators.conform import finite_rows
 from tablewash.operators.risk import area_under_roc, learn_risk
-from tablewash.queries.inputs import stored
+from tablewash.queries.inputs import new_table
 from tablewash.sources.tables import read_table
-
-logger = logging.getLogger(__name__)
+from tablewash.workspace import local_table
 
 HBA1C_PREDICTORS = ("glucose", "triglycerides")
 LIPIDS = ("cholesterol", "hdl", "ldl", "triglycerides")
@@ -35,13 +32,14 @@ def multivariate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diabetes_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn diabetes risk from the warehouse's earlier years, score the later ones and log how well it ranks them."""
+    """Learn diabetes risk from the warehouse's earlier years, score the later ones and store their ROC area."""
     labelled = finite_rows(read_table(spark, data_dir, "health_data")).where(F.col("diabetes").isin(0, 1)).distinct()
     is_scored = F.col("year") >= FIRST_SCORED_YEAR
     readings = columns(["age", "bmi", "hba1c_level", "blood_glucose_level"])
     conditions = [flag == 1 for flag in columns(clinical.COMORBIDITIES)]
     risk = learn_risk(labelled.where(~is_scored), [*readings, *conditions], label="diabetes")
-    scored = stored(labelled.where(is_scored).withColumn("risk", risk), "risk_scores")
-    area = area_under_roc(scored, "risk", "diabetes")
-    logger.info("Area under the ROC curve from %d on: %s", FIRST_SCORED_YEAR, area)
-    return scored
+    table = new_table(spark, "risk_scores")
+    table.append(labelled.where(is_scored).withColumn("risk", risk))
+    quality = [(FIRST_SCORED_YEAR, area_under_roc(table.read(spark), "risk", "diabetes"))]
+    table.beside("quality").append(local_table(spark, quality, "first_scored_year int, area_under_roc double"))
+    return table.read(spark)

@@ -1,14 +1,15 @@
 """Tables in any database that has a JDBC connector on Spark's class path."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field, replace
-from typing import Any
+from typing import Any, ClassVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.sources.folders import Folder
-from tablewash.workspace import runs_in_one_process, shared_folder, unique_name
+from tablewash.workspace import runs_in_one_process, shared_folder, staged, unique_name
 
 CONNECTION_PREFIX = "spark.tablewash.jdbc."
 BATCH_ROWS = 5000
@@ -16,20 +17,30 @@ BATCH_ROWS = 5000
 _SEND_ATTEMPTS = 3
 
 
+class UnfinishedAppend(RuntimeError):
+    """The database took only some chunks of an append. `DatabaseTable.finish_append` moves the other `chunks`."""
+
+    def __init__(self, chunks: Sequence[str]) -> None:
+        super().__init__(f"The rows that were not appended are in the tables {', '.join(chunks)}")
+        self.chunks = list(chunks)
+
+
 @dataclass(frozen=True)
 class DatabaseTable:
     """A database table. The first write creates it if it is absent.
 
-    A task that is lost just after its commit sends its rows again. So tasks write to a scratch table,
-    and once that has the right number of rows, the database moves them in one transaction. A write
-    thus happens wholly and once, or not at all. A rerun of an append still adds its rows again.
+    A task that is lost just after its commit sends its rows again. So tasks write each chunk of the
+    rows to a scratch table, until that has the right number. Once all chunks are there, each is moved
+    and its scratch table dropped in one transaction. No transaction of an append thus grows with the
+    load, and every row arrives once. A rerun of an append still adds its rows again.
 
     Attributes:
         name: The table's name in the database.
         connection: Options of Spark's JDBC source: `url` and, as needed, `user` and `password`.
         batch_rows: The rows per insert batch.
-        max_connections: The most tasks that use the database at once.
-        split_by: An integer column along which reading is divided between tasks.
+        chunk_rows: The most rows per transaction.
+        max_connections: The most tasks that use the database at once, unless `numPartitions` says.
+        split_by: Integer columns. Reading is divided between tasks by the remainder of their sum.
         direct: Whether tasks write straight to the table, without that guarantee. This is for
             accounts that may not create tables.
     """
@@ -37,53 +48,74 @@ class DatabaseTable:
     name: str
     connection: Mapping[str, str] = field(repr=False)
     batch_rows: int = BATCH_ROWS
+    chunk_rows: int = 200 * BATCH_ROWS
     max_connections: int = 8
-    split_by: str | None = None
+    split_by: tuple[str, ...] = ()
     direct: bool = False
 
+    holds_infinity: ClassVar[bool] = False
+
+    def prepare(self, rows: DataFrame) -> None:
+        """Create the table for `rows` if it is absent, and raise ValueError if it lacks some of their columns."""
+        self._create(rows, "ignore")
+        names = self._reader(rows.sparkSession).columns
+        if not set(map(str.lower, rows.columns)) <= set(map(str.lower, names)):
+            raise ValueError(f"Table {self.name} has the columns {names}, not {rows.columns}")
+
     def append(self, rows: DataFrame) -> None:
-        """Add `rows`, matching columns by name."""
+        """Add `rows`, matching columns by name. Any failure but `UnfinishedAppend` has added none."""
         self._write(rows, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows and keep the table's definition. `rows` must not read from this table.
+        """Replace all rows in one transaction, and keep the table's definition. `rows` may read from it.
 
         A `direct` overwrite recreates the table if Spark does not know how to truncate it.
         """
         self._write(rows, "overwrite")
 
+    def finish_append(self, spark: SparkSession, chunks: Sequence[str]) -> None:
+        """Move the rows of the scratch tables `chunks` into the table, one transaction each."""
+        for n_done, chunk in enumerate(chunks):
+            try:
+                self._move(spark, [chunk])
+            except Exception as error:
+                raise UnfinishedAppend(chunks[n_done:]) from error
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows, in the types that the database reports."""
-        reader = spark.read.format("jdbc").options(**self._options())
-        if self.split_by is not None:
-            key = self._dialect(spark).quoteIdentifier(self.split_by)
-            low, high = self._aggregate(spark, f"MIN({key}) AS low, MAX({key}) AS high")
-            if low is not None:
-                reader = reader.options(partitionColumn=self.split_by, lowerBound=low, upperBound=high + 1)
-        return reader.load()
+        if not self.split_by:
+            return self._reader(spark)
+        n_tasks, quote = int(self._options()["numPartitions"]), self._dialect(spark).quoteIdentifier
+        total = " + ".join(f"MOD(COALESCE({quote(name)}, 0), {n_tasks})" for name in self.split_by)
+        return self._reader(spark, [f"MOD(ABS({total}), {n_tasks}) = {task}" for task in range(n_tasks)])
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        if self.direct:
-            self._send(rows, mode)
-            return
-        spark, scratch = rows.sparkSession, replace(self, name=unique_name("tablewash"))
-        dialect = self._dialect(spark)
-        self._send(rows.limit(0), "ignore")
-        as_stored = {name.lower(): name for name in replace(self, split_by=None).read(spark).columns}
-        sources = ", ".join(map(dialect.quoteIdentifier, rows.columns))
-        targets = ", ".join(dialect.quoteIdentifier(as_stored.get(name.lower(), name)) for name in rows.columns)
-        clear = [dialect.getTruncateQuery(self.name)] if mode == "overwrite" else []
-
-        scratch._send(rows.limit(0), "error")
-        try:
-            scratch._fill(rows)
-            self._execute(spark, *clear, f"INSERT INTO {self.name} ({targets}) SELECT {sources} FROM {scratch.name}")
-        finally:
-            self._execute(spark, f"DROP TABLE {scratch.name}")
+        self.prepare(rows)
+        with staged(rows, maxRecordsPerFile=self.chunk_rows) as fixed:
+            chunks = _chunks(fixed, self.chunk_rows)
+            if not self.direct:
+                self._write_through_scratch(rows.sparkSession, chunks, mode)
+                return
+            for number, (chunk, _) in enumerate(chunks):
+                self._send(chunk, "append" if number else mode)
 
-    def _fill(self, rows: DataFrame) -> None:
+    def _write_through_scratch(self, spark: SparkSession, chunks: Iterator[tuple[DataFrame, int]], mode: str) -> None:
+        prefix, names = unique_name("tablewash"), []
+        try:
+            for chunk, n_rows in chunks:
+                scratch = replace(self, name=f"{prefix}_{len(names)}")
+                scratch._create(chunk, "error")
+                names.append(scratch.name)
+                scratch._fill(chunk, n_rows)
+            n_at_once = len(names) if mode == "overwrite" else 1
+            self._move(spark, names[:n_at_once], clear=mode == "overwrite")
+        except BaseException:
+            self._execute(spark, *(f"DROP TABLE {name}" for name in names))
+            raise
+        self.finish_append(spark, names[n_at_once:])
+
+    def _fill(self, rows: DataFrame, n_rows: int) -> None:
         """Make the table hold each of `rows` once."""
-        n_rows = rows.count()
         for _ in range(_SEND_ATTEMPTS):
             self._send(rows, "overwrite")
             (n_received,) = self._aggregate(rows.sparkSession, "COUNT(*) AS n")
@@ -91,9 +123,25 @@ class DatabaseTable:
                 return
         raise RuntimeError(f"The database received {n_received} rows where {n_rows} were sent")
 
+    def _move(self, spark: SparkSession, chunks: Sequence[str], clear: bool = False) -> None:
+        dialect, names = self._dialect(spark), replace(self, name=chunks[0])._reader(spark).columns
+        as_stored = {name.lower(): name for name in self._reader(spark).columns}
+        sources = ", ".join(map(dialect.quoteIdentifier, names))
+        targets = ", ".join(dialect.quoteIdentifier(as_stored[name.lower()]) for name in names)
+        statements = [dialect.getTruncateQuery(self.name)] if clear else []
+        statements += [f"INSERT INTO {self.name} ({targets}) SELECT {sources} FROM {chunk}" for chunk in chunks]
+        self._execute(spark, *statements, *(f"DROP TABLE {chunk}" for chunk in chunks))
+
+    def _create(self, rows: DataFrame, mode: str) -> None:
+        rows.limit(0).write.format("jdbc").options(**self._options()).mode(mode).save()
+
     def _send(self, rows: DataFrame, mode: str) -> None:
-        per_connection = rows.repartition(self.max_connections)
-        per_connection.write.format("jdbc").options(**self._options()).option("truncate", True).mode(mode).save()
+        options = self._options()
+        per_connection = rows.repartition(int(options["numPartitions"]))
+        per_connection.write.format("jdbc").options(**options).option("truncate", True).mode(mode).save()
+
+    def _reader(self, spark: SparkSession, predicates: list[str] | None = None) -> DataFrame:
+        return spark.read.jdbc(self.connection["url"], self.name, predicates=predicates, properties=self._options())
 
     def _aggregate(self, spark: SparkSession, aggregates: str) -> tuple:
         """Aggregates over the whole table, computed by the database itself."""
@@ -132,6 +180,19 @@ class DatabaseTable:
         }
 
 
+def _chunks(stored: DataFrame, max_rows: int) -> Iterator[tuple[DataFrame, int]]:
+    """Parquet files of at most `max_rows` each, in one or more groups of at most that many, with their rows."""
+    groups, sizes = [[]], [0]
+    for path, n_rows in sorted(stored.groupBy("_metadata.file_path").count().collect()):
+        if sizes[-1] + n_rows > max_rows:
+            groups.append([])
+            sizes.append(0)
+        groups[-1].append(unquote(path))
+        sizes[-1] += n_rows
+    reader = stored.sparkSession.read.schema(stored.schema)
+    return ((reader.parquet(*paths) if paths else stored, n_rows) for paths, n_rows in zip(groups, sizes))
+
+
 def configured_connection(spark: SparkSession) -> dict[str, str] | None:
     """The JDBC options given as `spark.tablewash.jdbc.<option>`, or None if there is no `url` among them."""
     options = {

@@ -1,58 +1,73 @@
 """Tables with one current row per key."""
 
+import re
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewash.functions.columns import columns
 from tablewash.operators.duplicates import latest_versions
-from tablewash.sinks.tables import Table
-from tablewash.workspace import checkpoint_measured
+from tablewash.sinks.tables import LOAD_NO, Table, numbered
 
-_BUCKET = "key_bucket"
+# The load that upserts append to. Each fold makes a load with a higher number.
+_CHANGES = 0
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A catalog table that keeps the newest version of each key, whatever order versions arrive in.
 
-    Keys are hashed into partitions, and an upsert rewrites only those that it has keys for.
+    An upsert only appends its own rows, and `read` takes the newest version of each key. Now and then
+    the appended files are folded into one current copy. A version that is stored twice does no harm,
+    so any step may stop midway or run again, and nothing depends on the size of the cluster.
 
     Attributes:
-        name: The table's name, as SQL would write it.
+        name: The table's name, as SQL would write it. SQL sees all versions that are not yet folded.
         location: The folder of its files. With None, the catalog chooses.
         keys: The columns that identify a row. Null is a value.
         newest_by: The columns by which the greater row wins. The remaining columns break ties.
-        n_buckets: The number of partitions. It must stay the same for the life of the table.
+        min_files_to_fold: An upsert folds once the appended files exceed both this number and the
+            folded ones, so that a large table is rewritten correspondingly seldom.
     """
 
     name: str
     location: str | None
     keys: tuple[str, ...]
     newest_by: tuple[str, ...]
-    n_buckets: int = 8
+    min_files_to_fold: int = 256
 
     def create_if_absent(self, spark: SparkSession, schema: T.StructType) -> None:
         """Create the table unless it exists."""
-        self._table.create_if_absent(spark, T.StructType([*schema, T.StructField(_BUCKET, T.IntegerType())]))
+        self._table.create_if_absent(spark, T.StructType([*schema, T.StructField(LOAD_NO, T.LongType())]))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""
-        return self._table.read(spark).drop(_BUCKET)
+        return latest_versions(self._table.read(spark).drop(LOAD_NO), self.keys, self.newest_by)
 
     def upsert(self, versions: DataFrame) -> None:
-        """Insert new keys and update those that have a newer version. Doing it twice changes nothing."""
+        """Insert new keys and update those that have a newer version. Doing it twice changes no row."""
         spark = versions.sparkSession
-        self.create_if_absent(spark, versions.schema)
-        # This is the hash that the shuffle uses, so a task's rows fall into few buckets and files.
-        bucket = F.pmod(F.hash(*columns(self.keys)), F.lit(self.n_buckets))
-        arrived, touched = checkpoint_measured(versions, buckets=F.collect_set(bucket))
-        stored = self._table.read(spark).where(F.col(_BUCKET).isin(touched["buckets"])).drop(_BUCKET)
-        current = latest_versions(stored.unionByName(arrived), self.keys, self.newest_by)
-        self._table.overwrite_partitions(current.withColumn(_BUCKET, bucket))
+        self._table.append(numbered(latest_versions(versions, self.keys, self.newest_by), _CHANGES))
+        n_appended, n_folded = self._count_files(spark)
+        if n_appended > max(self.min_files_to_fold, n_folded):
+            self.fold(spark)
+
+    def fold(self, spark: SparkSession) -> None:
+        """Store the current rows once, and only then drop all that they came from."""
+        earlier = [load_no for (load_no,) in self._table.read(spark).select(LOAD_NO).distinct().collect()]
+        self._table.append(numbered(self.read(spark), max(earlier, default=_CHANGES) + 1))
+        for load_no in earlier:
+            self._table.drop_load(spark, load_no)
+
+    def _count_files(self, spark: SparkSession) -> tuple[int, int]:
+        """The files that were appended since the last fold, and those that it wrote. No file is opened."""
+        paths = self._table.read(spark).inputFiles()
+        n_files = Counter(int(re.search(rf"/{LOAD_NO}=(\d+)/[^/]+$", path)[1]) for path in paths)
+        n_changes = n_files.pop(_CHANGES, 0)
+        # Dropping the changes leaves one empty file in their place.
+        return (n_changes - 1, n_files[max(n_files)]) if n_files else (n_changes, 0)
 
     @property
     def _table(self) -> Table:
-        return Table(self.name, self.location, partition_by=(_BUCKET,))
+        return Table(self.name, self.location, partition_by=(LOAD_NO,))

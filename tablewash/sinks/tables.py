@@ -1,8 +1,9 @@
 """Parquet tables in Spark's catalog."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tablewash.functions.columns import aliased, columns, quoted
 from tablewash.operators.running_total import with_total_before
-from tablewash.workspace import make_folder, qualified_uri
+from tablewash.workspace import exists, local_table, make_folder, qualified_uri, rename_if_present, unique_name
 
 LOAD_NO = "load_no"
 
@@ -18,11 +19,16 @@ LOAD_NO = "load_no"
 class Sink(Protocol):
     """A place that takes rows by column name and gives them back."""
 
+    holds_infinity: ClassVar[bool]
+
+    def prepare(self, rows: DataFrame) -> None:
+        """Create the place for `rows` if it is absent, and raise ValueError if it cannot take their columns."""
+
     def append(self, rows: DataFrame) -> None:
         """Add `rows`."""
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows."""
+        """Replace all rows. `rows` may read from the old ones."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""
@@ -45,12 +51,19 @@ class Table:
     order_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
 
+    holds_infinity: ClassVar[bool] = True
+
+    def beside(self, suffix: str) -> "Table":
+        """A plain table for a report on this one, with `_<suffix>` after its name and folder."""
+        return Table(f"{self.name}_{suffix}", self.location and f"{self.location.rstrip('/')}_{suffix}")
+
     def exists(self, spark: SparkSession) -> bool:
         """Whether the catalog knows the table."""
         return spark.catalog.tableExists(self.name)
 
     def create_if_absent(self, spark: SparkSession, schema: StructType) -> None:
         """Create the table unless it exists. Files that already lie at its location become its rows."""
+        self._finish_overwrite(spark)
         if self.exists(spark):
             return
         statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()}) USING parquet"
@@ -66,16 +79,33 @@ class Table:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows, including those that other sessions wrote."""
+        self._finish_overwrite(spark)
         spark.catalog.refreshTable(self.name)
         return spark.table(self.name)
 
+    def prepare(self, rows: DataFrame) -> None:
+        """Create the table for `rows` if it is absent, and raise ValueError if it has other columns."""
+        self.create_if_absent(rows.sparkSession, rows.schema)
+        names = rows.sparkSession.table(self.name).columns
+        if sorted(map(str.lower, names)) != sorted(map(str.lower, rows.columns)):
+            raise ValueError(f"Table {self.name} has the columns {names}, not {rows.columns}")
+
     def append(self, rows: DataFrame) -> None:
         """Add `rows`."""
         self._arranged(rows).write.insertInto(self.name)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows. `rows` must not read from this table."""
-        self._insert_overwrite(self._arranged(rows), "static")
+        """Replace all rows, or after a failure none. `rows` may read from this table.
+
+        The rows are written beside the table's folder, and take its place once they are complete. The
+        old folder stays, as `<folder>.replaced_<id>`, until its owner removes it.
+        """
+        spark, arranged = rows.sparkSession, self._arranged(rows)
+        folder = self._folder(spark)
+        unfinished = f"{folder}.{unique_name('unfinished')}"
+        arranged.write.parquet(unfinished, partitionBy=list(self.partition_by) or None)
+        rename_if_present(spark, unfinished, f"{folder}.next")
+        self._finish_overwrite(spark)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has rows for, once all are written. `rows` may read from them."""
@@ -87,22 +117,46 @@ class Table:
         """Make `rows` the content of one numbered load, in place of any earlier attempt at it."""
         if self.partition_by != (LOAD_NO,):
             raise ValueError(f"Table {self.name} must be partitioned by {LOAD_NO}")
-        arranged = self._arranged(rows.withColumn(LOAD_NO, F.lit(load_no).cast("bigint"))).drop(LOAD_NO)
+        arranged = self._arranged(numbered(rows, load_no)).drop(LOAD_NO)
         self._insert_overwrite(arranged, "static", f"PARTITION ({LOAD_NO} = {load_no:d})")
 
+    def drop_load(self, spark: SparkSession, load_no: int) -> None:
+        """Take one numbered load out of the table."""
+        self.put_load(local_table(spark, [], spark.table(self.name).schema.toDDL()), load_no)
+        spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({LOAD_NO} = {load_no:d})")
+
+    def _folder(self, spark: SparkSession) -> str | None:
+        if not self.exists(spark):
+            return self.location and qualified_uri(spark, self.location)
+        (described,) = spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
+        return json.loads(described[0])["location"]
+
+    def _finish_overwrite(self, spark: SparkSession) -> None:
+        """Switch to a complete new folder, also if the run that wrote it stopped before it could."""
+        folder = self._folder(spark)
+        if not (folder and exists(spark, f"{folder}.next")):
+            return
+        rename_if_present(spark, folder, f"{folder}.{unique_name('replaced')}")
+        rename_if_present(spark, f"{folder}.next", folder)
+        if self.exists(spark):
+            spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS" if self.partition_by else f"REFRESH TABLE {self.name}")
+
     def _insert_overwrite(self, rows: DataFrame, mode: str, partition: str = "") -> None:
         """The mode goes with the statement, so the session's own setting neither matters nor changes."""
         target = f"{self.name} WITH (partitionOverwriteMode = '{mode}') {partition}"
         rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        self.create_if_absent(rows.sparkSession, rows.schema)
-        names = rows.sparkSession.table(self.name).columns
-        if sorted(map(str.lower, names)) != sorted(map(str.lower, rows.columns)):
-            raise ValueError(f"Table {self.name} has the columns {names}, not {rows.columns}")
+        self.prepare(rows)
+        rows = rows.to(rows.sparkSession.table(self.name).schema)
         if self.order_by:
             rows = in_stored_order(rows, list(dict.fromkeys([*self.partition_by, *self.order_by])))
-        return rows.select(*columns(names))
+        return rows
+
+
+def numbered(rows: DataFrame, load_no: int) -> DataFrame:
+    """`rows` with their LOAD_NO."""
+    return rows.withColumn(LOAD_NO, F.lit(load_no).cast("bigint"))
 
 
 def in_stored_order(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:

@@ -39,7 +39,8 @@ def write_typed_files(records: DataFrame, folder: Folder, cells_per_part: int =
             pq.write_table(_as_columns(part), stream)
         return pa.table({"part_no": [part_no]})
 
-    parts = records.withColumn("part_no", F.expr(f"record_no div greatest(1, {cells_per_part:d} div size(cells))"))
+    records_per_part = f"greatest(1, {cells_per_part:d} div greatest(1, size(cells)))"
+    parts = records.withColumn("part_no", F.expr(f"record_no div {records_per_part}"))
     return parts.groupBy("file_name", "part_no").applyInArrow(write_part, "part_no bigint").count()
 
 

@@ -1,30 +1,50 @@
 """The warehouse table, with the tables of what it refused and what happened to each file."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewash.functions.columns import columns
-from tablewash.operators.conform import Screened, TargetSchema, split_by_fit
-from tablewash.sinks.tables import LOAD_NO, Sink, Table
+from tablewash.functions.columns import column, columns
+from tablewash.operators.conform import FAILURE, TargetSchema, split_by_failure
+from tablewash.sinks.tables import LOAD_NO, Sink, Table, numbered
+from tablewash.workspace import observed, staged
 
 SOURCE_FILE = "source_file"
 
+# The LOAD_NO of rejects whose load had no number.
+UNNUMBERED = -1
+
+_IS_REJECTED = "is_rejected_row"
+
+
+class Delivery(NamedTuple):
+    """Checked rows, as the warehouse's `table` and `rejects` store them, and their numbers."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+    n_accepted: int
+    n_rejected: int
+
 
 @dataclass(frozen=True)
 class Warehouse:
     """Where loads end. Every row written goes to exactly one of `table` and `rejects`.
 
-    The rows are read once for each, so stage them first if they are costly to compute.
+    Each table has the same columns whatever kind of load writes to it, and a load makes sure that
+    all its tables fit before it writes to the first.
 
     Attributes:
         schema: What `table` accepts.
         table: The accepted rows, in the schema's types.
-        rejects: The other rows as they came, with their first `bad_column` and its `reason`.
-        reports: One row per file or batch that was loaded.
+        rejects: The other rows: SOURCE_FILE, the schema's columns in their wide types, the first
+            `bad_column`, its `reason`, the whole `original` row as JSON, and LOAD_NO.
+        reports: One row per file that a load took up.
+        batches: One row of counts per typed batch that was loaded.
         lineage: Text columns such as SOURCE_FILE that `table` stores ahead of the schema's.
     """
 
@@ -32,6 +52,7 @@ class Warehouse:
     table: Sink
     rejects: Table
     reports: Table
+    batches: Table
     lineage: tuple[str, ...] = ()
 
     @classmethod
@@ -43,9 +64,9 @@ class Warehouse:
         lineage: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ) -> Self:
-        """Catalog tables `name`, `<name>_rejects` and `<name>_reports`, in subfolders of `location`.
+        """Catalog tables `name`, `<name>_rejects` and so on, in subfolders of `location`.
 
-        Partition by LOAD_NO to use `put_load`. The two side tables are then partitioned by it too.
+        Partition by LOAD_NO to use `put_load`. The reports are then partitioned by it too.
         """
 
         def folder(part: str) -> str | None:
@@ -55,8 +76,9 @@ class Warehouse:
         return cls(
             schema,
             Table(name, folder("rows"), schema.order_by, tuple(partition_by)),
-            Table(f"{name}_rejects", folder("rejects"), partition_by=by_load),
+            Table(f"{name}_rejects", folder("rejects"), partition_by=(LOAD_NO,)),
             Table(f"{name}_reports", folder("reports"), partition_by=by_load),
+            Table(f"{name}_batches", folder("batches")),
             tuple(lineage),
         )
 
@@ -73,29 +95,54 @@ class Warehouse:
         load_no = T.StructField(LOAD_NO, T.LongType())
         self.catalog_table.create_if_absent(spark, T.StructType([*lineage, *self.schema.struct, load_no]))
 
-    def screen(self, rows: DataFrame) -> Screened:
-        """`rows` as `table` and `rejects` would store them."""
-        accepted, rejected = split_by_fit(rows, self.schema)
-        return Screened(accepted.select(*columns([*self.lineage, *self.schema.names])), rejected)
-
-    def append(self, rows: DataFrame, report: DataFrame | None = None) -> None:
-        """Add `rows`. A rerun adds them again."""
-        for table, part in self._parts(rows, report):
-            table.append(part)
+    @contextmanager
+    def screened(self, rows: DataFrame) -> Iterator[Delivery]:
+        """Compute and check `rows` once. Within the block, each part of them reads only its own files."""
+        schema = self.schema if self.table.holds_infinity else self.schema.without_infinity()
+        checked = rows.withColumn(FAILURE, schema.first_failure(rows)).withColumn(_IS_REJECTED, F.isnotnull(FAILURE))
+        checked, counts = observed(checked, n_accepted=F.count_if(F.isnull(FAILURE)), n_rejected=F.count(FAILURE))
+        with staged(checked, partition_by=[_IS_REJECTED]) as stored:
+            accepted = split_by_failure(stored.where(~F.col(_IS_REJECTED)), schema).accepted
+            rejected = self._as_rejects(stored.where(_IS_REJECTED), rows.columns)
+            yield Delivery(accepted.select(*columns([*self.lineage, *schema.names])), rejected, **counts.get)
+
+    def append(self, rows: DataFrame, report: DataFrame | None = None) -> tuple[int, int]:
+        """Add `rows`, and return how many were accepted and rejected. A rerun adds them again."""
+        with self.screened(rows) as delivery:
+            for table, part in self._prepared(delivery, report):
+                table.append(part)
+        return delivery.n_accepted, delivery.n_rejected
 
     def overwrite(self, rows: DataFrame, report: DataFrame | None = None) -> None:
-        """Replace everything with `rows`."""
-        for table, part in self._parts(rows, report):
-            table.overwrite(part)
+        """Replace everything with `rows`. After a failure, each table is whole in its old or new state."""
+        with self.screened(rows) as delivery:
+            for table, part in self._prepared(delivery, report):
+                table.overwrite(part)
 
     def put_load(self, rows: DataFrame, load_no: int, report: DataFrame | None = None) -> None:
         """Store `rows` as a numbered load. A rerun replaces them, so it is safe after any failure."""
         self.create_for_loads(rows.sparkSession)
-        for table, part in self._parts(rows, report):
-            table.put_load(part, load_no)
-
-    def _parts(self, rows: DataFrame, report: DataFrame | None) -> list[tuple[Sink, DataFrame]]:
+        with self.screened(rows) as delivery:
+            for table, part in self._prepared(delivery, report, load_no):
+                table.put_load(part, load_no)
+
+    def _as_rejects(self, failing: DataFrame, names: Sequence[str]) -> DataFrame:
+        file = column(SOURCE_FILE).cast("string") if SOURCE_FILE in names else F.lit(None).cast("string")
+        cells = {SOURCE_FILE: file} | {one.name: column(one.name).try_cast(one.wide_type) for one in self.schema.columns}
+        original = F.to_json(F.struct(*columns(names))).alias("original")
+        uniform = failing.select(*(cell.alias(name) for name, cell in cells.items()), original, FAILURE)
+        rejected = split_by_failure(uniform, self.schema).rejected
+        return rejected.select(*columns(cells), "bad_column", "reason", "original")
+
+    def _prepared(
+        self, delivery: Delivery, report: DataFrame | None, load_no: int | None = None
+    ) -> list[tuple[Sink, DataFrame]]:
         """What goes where. The report comes last, so it never tells of rows that were not stored."""
-        accepted, rejected = self.screen(rows)
-        parts = [(self.table, accepted), (self.rejects, rejected)]
-        return parts if report is None else [*parts, (self.reports, report)]
+        parts = [(self.table, delivery.accepted), (self.rejects, numbered(delivery.rejected, UNNUMBERED))]
+        if report is not None:
+            parts.append((self.reports, report))
+        if load_no is not None:
+            parts = [(table, numbered(part, load_no)) for table, part in parts]
+        for table, part in parts:
+            table.prepare(part)
+        return parts

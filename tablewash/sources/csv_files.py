@@ -18,20 +18,25 @@ from tablewash.functions.csv_text import field_at, first_record, split_fields, s
 from tablewash.functions.headers import header_problem, positions_in
 from tablewash.operators.cell_rules import sanitize_column_names
 from tablewash.sources.csv_pieces import PIECE_BYTES, read_pieces
-from tablewash.sources.folders import Folder, csv_only
+from tablewash.sources.folders import Folder, Listing, csv_only
 
 RECORDS_PER_PIECE = 10_000
 
 
 def read_csv(
-    spark: SparkSession, location: str, schema: StructType | str | None = None, multiline: bool = True
+    spark: SparkSession,
+    location: str,
+    schema: StructType | str | None = None,
+    multiline: bool = True,
+    encoding: str = "UTF-8",
 ) -> DataFrame:
     """CSV of a single layout as a typed table with safe column names. Types are inferred unless given.
 
     Turn `multiline` off if no field holds a line break, so that Spark can split large files.
     """
     options = {"header": True, "inferSchema": schema is None, "escape": '"', "multiLine": multiline}
-    return sanitize_column_names(spark.read.csv(location, schema, enforceSchema=schema is not None, **options))
+    rows = spark.read.csv(location, schema, encoding=encoding, enforceSchema=schema is not None, **options)
+    return sanitize_column_names(rows)
 
 
 def is_record() -> Column:
@@ -55,12 +60,12 @@ class CsvFiles:
     is_spread: bool = True
 
     @classmethod
-    def listed(cls, folder: Folder, files: DataFrame, piece_bytes: int = PIECE_BYTES) -> Self:
+    def listed(cls, folder: Folder, files: DataFrame | Listing, piece_bytes: int = PIECE_BYTES) -> Self:
         """The files of a listing, read where they are stored."""
-        first_pieces, pieces = read_pieces(folder, files, piece_bytes)
+        pieces = read_pieces(folder, files if isinstance(files, Listing) else Listing.of(files), piece_bytes)
         described = ["file_name", "n_bytes", _header(F.col("header_record")).alias("header"), "problem"]
         return cls(
-            first_pieces.select(*described),
+            pieces.where(F.col("records_before") == 0).select(*described),
             pieces.select(*described, "records_before", split_records(F.col("text")).alias("records")),
         )
 

@@ -4,9 +4,11 @@ A line break ends a record only outside quotes, and whether a block of a file be
 depends on all that precedes it. So each block is summarized both ways, and a window over the
 summaries, one small row per block, settles which applies and how many records came before.
 Files no larger than one piece skip this and are read once.
+
+A file is read whole or not at all. The pieces of a large one are therefore staged before any is
+passed on, so that one that fails can take the others with it.
 """
 
-import codecs
 import io
 from functools import partial
 
@@ -15,87 +17,70 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.columns import aliased
 from tablewash.functions.csv_text import ends_inside_quotes, first_record, split_records
-from tablewash.sources.folders import Folder, by_shuffle, map_files, spread
-from tablewash.workspace import checkpoint, checkpoint_measured
+from tablewash.operators.group_lookup import GROUP_ROWS, GroupLookup
+from tablewash.sources.folders import Folder, Listing, map_files, spread
+from tablewash.workspace import stage
 
 PIECE_BYTES = 4 * 1024 * 1024
 
+_PIECE_COLUMNS = ("file_name", "n_bytes", "header_record", "records_before", "text", "problem")
+
 
-def read_pieces(folder: Folder, files: DataFrame, piece_bytes: int = PIECE_BYTES) -> tuple[DataFrame, DataFrame]:
+def read_pieces(folder: Folder, listing: Listing, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The text of the listed files, in pieces of about `piece_bytes` that hold whole records.
 
     Returns:
-        Each file's first piece, and all pieces. Both have `file_name`, `n_bytes`, `header_record`,
-        `records_before` (the header included), `text` and `problem`. A file that cannot be read has
-        a single empty piece, whose `problem` says why.
+        `file_name`, `n_bytes`, `header_record`, `records_before` (the header included), `text` and
+        `problem`. A file that cannot be read has a single empty piece, whose `problem` says why.
     """
-    files, sizes = checkpoint_measured(files.select("file_name", "n_bytes"), sum=F.sum("n_bytes"), max=F.max("n_bytes"))
-    total_bytes, largest = sizes["sum"] or 0, sizes["max"] or 0
-    zero, no_text = F.lit(0).cast("bigint"), F.lit(None).cast("string")
-    ranges = files.where(F.col("n_bytes") <= piece_bytes).select(
-        "*", *aliased(start=zero, end=F.col("n_bytes"), records_before=zero, header_record=no_text, problem=no_text)
-    )
-    if largest > piece_bytes:
-        starts = F.sequence(zero, F.col("n_bytes") - 1, F.lit(piece_bytes))
-        blocks = files.where(F.col("n_bytes") > piece_bytes).withColumn("start", F.explode(starts))
-        blocks = _with_text(blocks.withColumn("end", F.col("start") + piece_bytes), folder, total_bytes)
-        ranges = ranges.unionByName(_with_header(checkpoint(_whole_record_ranges(_summarize(blocks))), folder))
-
-    # The other pieces of a large file may already be on their way, so a late failure fails the task.
-    is_whole_file = F.col("n_bytes") <= piece_bytes
-    error = F.when(is_whole_file | F.isnull("error"), F.col("error")).otherwise(F.raise_error(F.col("error")))
-    described = [
-        "file_name",
-        "n_bytes",
-        F.coalesce("header_record", first_record(F.col("text"))).alias("header_record"),
-        "records_before",
-        "text",
-        F.coalesce("problem", error).alias("problem"),
-    ]
-    first_pieces = _with_text(ranges.where(F.col("records_before") == 0), folder, total_bytes)
-    return first_pieces.select(*described), _with_text(ranges, folder, total_bytes).select(*described)
-
-
-def _with_text(ranges: DataFrame, folder: Folder, total_bytes: int = 0) -> DataFrame:
+    zero, is_large = F.lit(0).cast("bigint"), F.col("n_bytes") > piece_bytes
+    files = listing.files.select("file_name", "n_bytes", *aliased(n_skipped=zero, n_added=zero))
+    whole = files.where(~is_large).withColumns({"start": zero, "end": F.col("n_bytes"), "records_before": zero})
+    pieces = _with_text(whole, folder, listing.total_bytes).withColumnRenamed("error", "problem")
+    pieces = pieces.withColumn("header_record", first_record(F.col("text"))).select(*_PIECE_COLUMNS)
+    if listing.largest_bytes <= piece_bytes:
+        return pieces
+
+    starts = F.sequence(zero, F.col("n_bytes") - 1, F.lit(piece_bytes))
+    blocks = files.where(is_large).withColumn("start", F.explode(starts))
+    blocks = _with_text(blocks.withColumn("end", F.col("start") + piece_bytes), folder, listing.total_bytes)
+    cut = _with_text(_whole_record_ranges(_summarize(blocks)), folder, listing.total_bytes)
+    return pieces.union(_whole_files_only(cut).select(*_PIECE_COLUMNS))
+
+
+def _with_text(ranges: DataFrame, folder: Folder, total_bytes: int) -> DataFrame:
     return map_files(
         spread(ranges, "file_name", "start", n_bytes=total_bytes),
         partial(_read_lines, folder),
-        ["file_name", "start", "end"],
-        "text_start bigint, text string, error string",
+        ["file_name", "n_bytes", "start", "end", "n_skipped", "n_added"],
+        "text string, error string",
     )
 
 
-def _read_lines(folder: Folder, name: str, start: int, end: int) -> tuple[int, str, str | None]:
-    """The offset and text of the lines that begin within a byte range, or what is wrong with the file.
+def _read_lines(folder: Folder, name: str, n_bytes: int, *lines: int) -> tuple[str, str | None]:
+    """The text of some `lines`, as `Decoding.read_lines` takes them, or what is wrong with the file.
 
     Faults that may pass, such as timeouts, are left to raise so that Spark retries the task.
     """
     try:
-        with io.BufferedReader(folder.open(name)) as stream:
-            if start > 0:
-                stream.seek(start - 1)
-                stream.readline(end - start + 1)
-            elif stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-                stream.seek(0)
-            offset = stream.tell()
-            lines = stream.read(max(0, end - offset))
-            if lines and not lines.endswith(b"\n"):
-                lines += stream.readline()
-        return offset, lines.decode(), None
+        with folder.open(name) as file:
+            if file.size() != n_bytes:
+                return "", "the file changed after it was listed"
+            return folder.decoding.read_lines(io.BufferedReader(file), *lines), None
     except FileNotFoundError:
-        return start, "", "the file does not exist"
+        return "", "the file does not exist"
     except PermissionError:
-        return start, "", "the file may not be read"
+        return "", "the file may not be read"
     except UnicodeDecodeError:
-        return start, "", "the file is not UTF-8"
+        return "", f"the file is not {folder.decoding.encoding}"
 
 
 def _summarize(blocks: DataFrame) -> DataFrame:
-    """Per block, its `outside` and `inside` reading: where records start, how many, and how it ends."""
+    """Per block, its `outside` and `inside` reading: the lines of an earlier record, new records, its end."""
 
-    def reading(records: Column, start: Column, n_continued: int) -> Column:
+    def reading(records: Column, n_lines: Column, n_continued: int) -> Column:
         ends_inside = F.coalesce(ends_inside_quotes(F.try_element_at(records, F.lit(-1))), F.lit(False))
-        return F.struct(*aliased(start=start, n_records=F.size(records) - n_continued, ends_inside=ends_inside))
+        return F.struct(*aliased(n_skipped=n_lines, n_records=F.size(records) - n_continued, ends_inside=ends_inside))
 
     text, outside, inside = F.col("text"), F.col("outside"), F.col("inside")
     split = blocks.withColumns({"outside": split_records(text), "inside": split_records(F.concat(F.lit('"'), text))})
@@ -104,16 +89,16 @@ def _summarize(blocks: DataFrame) -> DataFrame:
         "n_bytes",
         "error",
         *aliased(
-            block=F.col("start"),
-            outside=reading(outside, F.col("start"), n_continued=0),
-            inside=reading(inside, F.col("text_start") + F.octet_length(inside[0]) - 1, n_continued=1),
+            start=F.col("start"),
+            outside=reading(outside, F.lit(0), n_continued=0),
+            inside=reading(inside, F.regexp_count(inside[0], F.lit("\n")) + 1, n_continued=1),
         ),
     )
 
 
 def _whole_record_ranges(summaries: DataFrame) -> DataFrame:
-    """Byte ranges that run from one block's first new record to the next block's."""
-    in_order = Window.partitionBy("file_name").orderBy("block")
+    """Ranges of lines that run from one block's first new record to the next block's."""
+    in_order = Window.partitionBy("file_name").orderBy("start")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -132,16 +117,24 @@ def _whole_record_ranges(summaries: DataFrame) -> DataFrame:
 
     is_readable = F.isnull("problem")
     starts_a_piece = (F.col("reading.n_records") > 0) & (F.col("records_before") > 0) & is_readable
-    end = F.when(is_readable, F.coalesce(F.lead("reading.start").over(in_order), "n_bytes")).otherwise(0)
+    lines = aliased(
+        end=F.when(is_readable, F.coalesce(F.lead("start").over(in_order), "n_bytes")).otherwise(0),
+        n_skipped=F.col("reading.n_skipped"),
+        n_added=F.zeroifnull(F.lead("reading.n_skipped").over(in_order)),
+    )
     return (
         settled.withColumn("records_before", F.zeroifnull(F.sum("reading.n_records").over(earlier)))
-        .where((F.col("block") == 0) | starts_a_piece)
-        .select("file_name", "n_bytes", "reading.start", end.alias("end"), "records_before", "problem")
+        .where((F.col("start") == 0) | starts_a_piece)
+        .select("file_name", "n_bytes", "start", *lines, "records_before", "problem")
     )
 
 
-def _with_header(ranges: DataFrame, folder: Folder) -> DataFrame:
-    """Give every range the `header_record` that its file's first range begins with."""
-    first_pieces = _with_text(ranges.where(F.col("records_before") == 0), folder)
-    headers = first_pieces.select("file_name", first_record(F.col("text")).alias("header_record"))
-    return ranges.join(by_shuffle(headers), "file_name")
+def _whole_files_only(pieces: DataFrame) -> DataFrame:
+    """Give every piece its file's `header_record` and `problem`, and leave one empty piece of a failed file."""
+    is_first, is_readable = F.col("records_before") == 0, F.isnull("problem")
+    read = stage(pieces.withColumn("header_record", F.when(is_first, first_record(F.col("text")))))
+    problem = F.min(F.coalesce("problem", "error"))
+    facts = aliased(problem=problem, header_record=F.when(problem.isNull(), F.max("header_record")))
+    per_file = read.groupBy("file_name").agg(F.count("*").alias(GROUP_ROWS), *facts)
+    judged = GroupLookup.measure(per_file, ["file_name"]).join(read.drop("problem", "header_record"))
+    return judged.where(is_readable | is_first).withColumn("text", F.when(is_readable, F.col("text")).otherwise(""))

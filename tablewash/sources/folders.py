@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
-from typing import Self
+from typing import NamedTuple, Self
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewash.sources.decoding import Decoding
 from tablewash.workspace import checkpoint_measured, hadoop_setting, local_table, qualified_uri
 
 _LISTING = "file_name string, n_bytes bigint"
@@ -40,17 +41,18 @@ class Folder:
     uri: str
     filesystem: fs.FileSystem
     root: str
+    decoding: Decoding = Decoding()
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str) -> Self:
+    def at(cls, spark: SparkSession, location: str, decoding: Decoding = Decoding()) -> Self:
         """The folder at a path or URI. `s3a://` uses the session's `fs.s3a.*` endpoint and keys."""
         uri = qualified_uri(spark, location).rstrip("/")
         scheme, _, rest = uri.partition(":")
         if scheme == "file":
-            return cls(uri, fs.LocalFileSystem(), "/" + rest.lstrip("/"))
+            return cls(uri, fs.LocalFileSystem(), "/" + rest.lstrip("/"), decoding)
         if scheme in ("s3", "s3a"):
-            return cls(uri, _s3_filesystem(spark), rest.lstrip("/"))
-        return cls(uri, *fs.FileSystem.from_uri(uri))
+            return cls(uri, _s3_filesystem(spark), rest.lstrip("/"), decoding)
+        return cls(uri, *fs.FileSystem.from_uri(uri), decoding)
 
     def path(self, name: str) -> str:
         """Where a file lies on the file system. Names that would leave the folder are refused."""
@@ -115,6 +117,22 @@ class Folder:
         return folders.mapInArrow(list_each, _LISTING)
 
 
+class Listing(NamedTuple):
+    """A fixed set of `files`, with `file_name` and `n_bytes`, and its size."""
+
+    files: DataFrame
+    n_files: int
+    total_bytes: int
+    largest_bytes: int
+
+    @classmethod
+    def of(cls, files: DataFrame) -> Self:
+        """Compute `files` once, and measure them on the way."""
+        total, largest = F.zeroifnull(F.sum("n_bytes")), F.zeroifnull(F.max("n_bytes"))
+        fixed, size = checkpoint_measured(files, n_files=F.count("*"), total_bytes=total, largest_bytes=largest)
+        return cls(fixed, **size)
+
+
 def csv_only(files: DataFrame) -> DataFrame:
     """The files whose name ends in `.csv`, case-sensitive."""
     return files.where(F.col("file_name").endswith(".csv"))

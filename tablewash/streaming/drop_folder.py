@@ -1,6 +1,6 @@
 """Watching the drop folder, and loading each CSV file once as it arrives."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -10,49 +10,30 @@ from tablewash.settings import CleaningSettings
 from tablewash.sinks.tables import LOAD_NO
 from tablewash.sinks.warehouse import Warehouse
 from tablewash.sources.csv_files import CsvFiles
-from tablewash.sources.folders import Folder, csv_only
+from tablewash.sources.folders import Folder, Listing, csv_only
 from tablewash.streaming.runs import StreamRun
 
-_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-_HOWEVER_LATE = "36500d"
-
 
 def watch_folder(
-    spark: SparkSession,
-    inbox: Folder,
-    warehouse: Warehouse,
-    settings: CleaningSettings,
-    run: StreamRun,
-    max_files_per_batch: int = 100_000,
+    spark: SparkSession, inbox: Folder, warehouse: Warehouse, settings: CleaningSettings, run: StreamRun
 ) -> StreamingQuery:
     """Start loading the `*.csv` files that appear in `inbox`. Files must be complete when they appear.
 
-    The stream carries only names and sizes. Each batch's files are then read and cleaned as in a
-    batch load, and stored under the batch's number, so a batch that is run again replaces itself.
-    The warehouse must be partitioned by LOAD_NO and take no other loads.
+    A batch holds one listing of the folder, less the files that earlier batches reported. Spark's
+    file source would pass over empty files and hidden names, so the stream supplies only the trigger
+    and the batch numbers. Files are cleaned as in a batch load and stored under the batch's number,
+    so a batch that is run again replaces itself. The warehouse must be partitioned by LOAD_NO and
+    take no other loads.
     """
     warehouse.create_for_loads(spark)
     warehouse.reports.create_if_absent(spark, StructType.fromDDL(f"{REPORT_COLUMNS}, {LOAD_NO} bigint"))
 
-    def load(noticed: DataFrame, batch_no: int) -> None:
-        session = noticed.sparkSession
+    def load(tick: DataFrame, batch_no: int) -> None:
+        session = tick.sparkSession
         reported = warehouse.reports.read(session).where(F.col(LOAD_NO) < batch_no)
-        unnoticed = csv_only(inbox.files(session)).where(_escapes_notice()).join(reported, "file_name", "left_anti")
-        files = CsvFiles.listed(inbox, noticed.where(~_escapes_notice()).unionByName(unnoticed))
-        load_files(files, warehouse.schema, settings, lambda rows, report: warehouse.put_load(rows, batch_no, report))
-
-    entries = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE_COLUMNS)
-        .options(pathGlobFilter="*.csv", maxFilesPerTrigger=max_files_per_batch, maxFileAge=_HOWEVER_LATE)
-        .load(inbox.uri, recursiveFileLookup=True)
-    )
-    # Subfolders are listed and then dropped. Otherwise Spark would take `a=b` for a partition.
-    name = F.substr("path", F.lit(len(inbox.uri) + 2))
-    top_level = entries.where(~name.contains("/")).select(name.alias("file_name"), F.col("length").alias("n_bytes"))
-    return run.for_each_batch(top_level, load)
-
+        arrived = Listing.of(csv_only(inbox.files(session)).join(reported, "file_name", "left_anti"))
+        if arrived.n_files:
+            files = CsvFiles.listed(inbox, arrived)
+            load_files(files, warehouse.schema, settings, lambda rows, told: warehouse.put_load(rows, batch_no, told))
 
-def _escapes_notice() -> Column:
-    """Spark's file source passes over empty files and hidden names. They join the next batch."""
-    return (F.col("n_bytes") == 0) | F.col("file_name").rlike("^[_.]")
+    return run.for_each_batch(spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1), load)

@@ -1,12 +1,14 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -70,22 +72,24 @@ def checkpoint_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, di
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Compute `df` once into Parquet.
+    """Compute `df` once into Parquet, which is removed when the program ends.
 
     Better than a checkpoint for large rows that are read several times, a few columns at a time.
     """
-    return _write_and_read(df, new_folder(df.sparkSession, "stage"))
+    folder = new_folder(df.sparkSession, "stage")
+    atexit.register(_remove_at_exit, *_hadoop_path(df.sparkSession, folder))
+    return _write_and_read(df, folder)
 
 
 @contextmanager
-def staged(df: DataFrame) -> Iterator[DataFrame]:
-    """Like `stage`, and removes the files once the block has succeeded.
+def staged(df: DataFrame, partition_by: Sequence[str] = (), **options: int | str) -> Iterator[DataFrame]:
+    """Like `stage`, with `options` for the writer, and removes the files once the block has succeeded.
 
     After a failure they stay: in the middle of an overwrite they may be the only full copy.
     """
     spark = df.sparkSession
     folder = new_folder(spark, "stage")
-    yield _write_and_read(df, folder)
+    yield _write_and_read(df, folder, partition_by, **options)
     filesystem, path = _hadoop_path(spark, folder)
     filesystem.delete(path, True)
 
@@ -98,6 +102,12 @@ def qualified_uri(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    filesystem, path = _hadoop_path(spark, location)
+    return filesystem.exists(path)
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents unless they exist."""
     filesystem, path = _hadoop_path(spark, location)
@@ -121,6 +131,12 @@ def _hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
+def _remove_at_exit(filesystem: Any, path: Any) -> None:
+    """If the JVM has gone first, the files stay."""
+    with suppress(Py4JError, OSError):
+        filesystem.delete(path, True)
+
+
+def _write_and_read(df: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: int | str) -> DataFrame:
+    df.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

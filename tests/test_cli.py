@@ -91,3 +91,19 @@ def test_inspecting_and_cleaning_a_folder_of_mixed_layouts(spark, tmp_path):
     run("clean-folder", folder=tmp_path / "inbox", output=tmp_path / "cleaned")
     assert_same_rows(stored("cleaned/b.csv", "location", "age"), [("Here", 30), ("There", 35), ("There", 41)])
     assert_same_rows(stored("cleaned/failures", "file_name"), [("c.csv",)])
+
+
+def test_inspecting_one_file_says_why_it_is_unreadable_until_its_encoding_is_given(spark, tmp_path):
+    folder_with(spark, tmp_path, {"a.csv": "city,age\nMünster,1\nMünster,2\n".encode("latin-1")})
+    run("inspect-folder", folder=tmp_path / "a.csv", output=tmp_path / "first")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/first/problems"), [("a.csv", "the file is not UTF-8")])
+    assert spark.read.parquet(f"{tmp_path}/first/headers").first().verdict == "unreadable"
+    run("inspect-folder", folder=tmp_path / "a.csv", output=tmp_path / "second", encoding="ISO-8859-1")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/second/value_counts"), [("a.csv", 1, "city", "Münster", 2)])
+
+
+def test_a_profile_shows_the_commonest_values(spark, tmp_path, capsys):
+    folder_with(spark, tmp_path, {"a.csv": "city\n" + "Here\n" * 3 + "Münster\n" * 2 + "There\n"})
+    run("profile", input=tmp_path / "a.csv", values=2, **{"single-line": True})
+    last_rows = capsys.readouterr().out.replace(" ", "").split()[-3:-1]
+    assert last_rows == ["|city|Here|3|", "|city|Münster|2|"]

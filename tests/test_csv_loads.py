@@ -11,6 +11,8 @@ from tablewash import CleaningSettings
 from tablewash.operators.conform import TargetColumn, TargetSchema
 from tablewash.operators.csv_cleaning import clean_csv_files
 from tablewash.plans import csv_loads, landing
+from tablewash.plans.batch_loads import load_batch
+from tablewash.sinks.database import DatabaseTable, embedded_connection
 from tablewash.sinks.tables import LOAD_NO
 from tablewash.sinks.typed_files import write_typed_files
 from tablewash.sinks.warehouse import SOURCE_FILE, Warehouse
@@ -54,7 +56,7 @@ def test_a_folder_load_cleans_each_file_alone_and_accounts_for_everything(spark,
         [(10, "a"), (20, "b"), (15, "c"), (100, "d"), (200, "e"), (200, "f"), (5, "h"), (1, "old")],
     )
     assert_same_rows(
-        warehouse.rejects.read(spark),
+        warehouse.rejects.read(spark).drop("original", LOAD_NO),
         [
             ("swapped.csv", 300, "g", "x", "range"),
             ("swapped.csv", 200, None, "s", "missing"),
@@ -171,3 +173,62 @@ def test_a_watched_folder_loads_each_file_once_across_a_crash(spark, tmp_path):
     assert_same_rows(warehouse.table.read(spark).select("x", "s"), [(1, "a"), (2, "b"), (3, "c"), (4, "d")])
     assert warehouse.rejects.read(spark).count() == 1
     assert_same_rows(warehouse.reports.read(spark).groupBy("status").count(), [("loaded", 4), ("failed", 2)])
+
+
+@pytest.mark.parametrize("crashes", [False, True])
+def test_hidden_and_empty_files_are_taken_when_they_arrive_alone_and_last(spark, tmp_path, monkeypatch, crashes):
+    warehouse, run = warehouse_in(tmp_path, partition_by=[LOAD_NO]), StreamRun(str(tmp_path / "checkpoint"))
+    listings, list_files, reported = [], Folder.files, []
+    monkeypatch.setattr(Folder, "files", lambda *given: listings.append(None) or list_files(*given))
+
+    for name, content in {"_x.csv": "x,s\n1,a\n", "empty.csv": "", ".x.csv": "x,s\n2,b\n"}.items():
+        inbox = folder_with(spark, tmp_path / "inbox", {name: content})
+        watch_folder(spark, inbox, warehouse, SETTINGS, run).awaitTermination()
+        if crashes:
+            forget_last_commit(tmp_path / "checkpoint")
+            watch_folder(spark, inbox, warehouse, SETTINGS, run).awaitTermination()
+        reported.append((name, "loaded" if content else "failed"))
+        assert_same_rows(warehouse.reports.read(spark).select("file_name", "status"), reported)
+    assert_same_rows(warehouse.table.read(spark).select("x", "s"), [(1, "a"), (2, "b")])
+    assert crashes or len(listings) == 3
+
+
+def test_folder_and_batch_loads_follow_each_other_on_one_warehouse(spark, tmp_path):
+    warehouse = replace(warehouse_in(tmp_path), lineage=())
+    bucket = folder_with(spark, tmp_path / "bucket", {"a.csv": "x,s\n200,a\n300,b\n"})
+    csv_loads.load_object(spark, bucket, "a.csv", warehouse, SETTINGS)
+    load_batch(table(spark, "note string, x int, s string", [("", 201, "c"), ("kept", 301, "d")]), warehouse, SETTINGS)
+    csv_loads.load_object(spark, bucket, "a.csv", warehouse, SETTINGS)
+
+    assert_same_rows(warehouse.table.read(spark), [(200, "a"), (201, "c"), (200, "a")])
+    rejects = warehouse.rejects.read(spark)
+    assert_same_rows(rejects.select(SOURCE_FILE, "x"), [("a.csv", 300), (None, 301), ("a.csv", 300)])
+    assert rejects.where("x = 301").first().original == '{"note":"kept","x":301,"s":"d"}'
+    assert (warehouse.reports.read(spark).count(), warehouse.batches.read(spark).count()) == (2, 1)
+
+
+@pytest.mark.parametrize("side", ["rejects", "reports"])
+def test_a_side_table_that_does_not_fit_stops_a_load_before_its_first_row(spark, tmp_path, side):
+    warehouse, bucket = warehouse_in(tmp_path), folder_with(spark, tmp_path / "bucket", {"a.csv": "x,s\n1,a\n"})
+    getattr(warehouse, side).create_if_absent(spark, T.StructType.fromDDL(f"other int, {LOAD_NO} bigint"))
+    with pytest.raises(ValueError, match="has the columns"):
+        csv_loads.load_object(spark, bucket, "a.csv", warehouse, SETTINGS)
+    assert warehouse.table.read(spark).isEmpty()
+
+
+def test_a_float_that_a_database_cannot_hold_is_rejected(spark, tmp_path):
+    warehouse = warehouse_in(tmp_path, TargetSchema((TargetColumn("bmi", T.FloatType()),)))
+    warehouse = replace(warehouse, table=DatabaseTable(unique_name("test"), embedded_connection(spark)), lineage=())
+    bucket = folder_with(spark, tmp_path / "bucket", {"a.csv": "bmi\n25.5\n1e39\n"})
+    csv_loads.load_object(spark, bucket, "a.csv", warehouse, CleaningSettings(numeric_hints=()))
+    assert_same_rows(warehouse.table.read(spark), [(25.5,)])
+    assert_same_rows(warehouse.rejects.read(spark).select("bmi", "bad_column", "reason"), [(1e39, "bmi", "range")])
+
+
+def test_a_file_with_only_a_header_is_stored_as_an_empty_table(spark, tmp_path):
+    inbox = folder_with(spark, tmp_path / "inbox", {"a.csv": "name,visit date\n"})
+    cleaned = clean_csv_files(CsvFiles.in_folder(spark, inbox), SETTINGS)
+    write_typed_files(cleaned.records(), Folder.at(spark, str(tmp_path / "out")))
+    stored = spark.read.parquet(str(tmp_path / "out" / "a.csv"))
+    assert stored.dtypes == [("name", "string"), ("visit_date", "date")]
+    assert stored.isEmpty() and cleaned.cells().isEmpty() and cleaned.failures.isEmpty()

@@ -1,6 +1,7 @@
 """The CSV reader, against one that goes character by character."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.names import unique_header, unique_names
 from tablewash.operators import csv_columns, csv_reports
 from tablewash.sources.csv_files import CsvFiles, is_record, read_csv
+from tablewash.sources.decoding import Decoding
 from tablewash.sources.folders import Folder
 from tests.brute_force import csv_records
 from tests.helpers import assert_same_rows, folder_with, rows_of, table
@@ -92,6 +94,52 @@ def test_an_unreadable_file_fails_whole_and_alone(spark, tmp_path, piece_bytes):
     )
 
 
+@pytest.mark.parametrize("piece_bytes", [7, 10_000])
+@pytest.mark.parametrize(
+    ("written_as", "decoding"),
+    [
+        ("utf-16", Decoding("UTF-16")),
+        ("utf-16-be", Decoding("UTF-16BE")),
+        ("latin-1", Decoding("ISO-8859-1")),
+        ("latin-1", Decoding(replace_bad_bytes=True)),
+    ],
+)
+def test_other_encodings_are_cut_at_the_same_records(spark, tmp_path, written_as, decoding, piece_bytes):
+    # In UTF-16 these characters hold the byte of a line feed, also next to a zero byte.
+    texts = {"bytes.csv": 'é,b\n"\u0a41\u0100\u0a41\n\u010a",é\n' * 9} | random_files(40)
+    stored = {name: text.encode(written_as, "replace") for name, text in texts.items()}
+    folder = replace(folder_with(spark, tmp_path, stored), decoding=decoding)
+    expected = [
+        (name, number, fields)
+        for name, content in stored.items()
+        for number, fields in enumerate(csv_records(content.decode(decoding.encoding, "replace"))[1:], start=1)
+    ]
+    records = CsvFiles.listed(folder, folder.files(spark), piece_bytes).rows().where(is_record())
+    assert_same_rows(records.select("file_name", "record_no", "fields"), expected)
+
+
+def test_a_bucket_takes_its_endpoint_and_keys_from_the_session(spark, monkeypatch):
+    # Credentials made up for the test.
+    given = {
+        "fs.s3a.endpoint": "storage.example.org:9000",
+        "fs.s3a.access.key": "made-up-id",
+        "fs.s3a.secret.key": "made-up-secret",
+        "fs.s3a.connection.ssl.enabled": "false",
+    }
+    monkeypatch.setattr("tablewash.sources.folders.hadoop_setting", lambda _, key: given.get(key))
+    monkeypatch.setattr("pyarrow.fs.S3FileSystem", dict)
+    bucket = Folder.at(spark, "s3a://raw/clinic/")
+    assert bucket.path("a.csv") == "raw/clinic/a.csv"
+    assert bucket.filesystem == {
+        "endpoint_override": "storage.example.org:9000",
+        "region": None,
+        "access_key": "made-up-id",
+        "secret_key": "made-up-secret",
+        "session_token": None,
+        "scheme": "http",
+    }
+
+
 def test_only_names_ending_in_csv_are_taken(spark, tmp_path):
     folder = folder_with(spark, tmp_path, dict.fromkeys(["a.csv", "B.CSV", "c.csv.bak", "old.csv/d.csv"], "x\n1\n"))
     assert_same_rows(csv_reports.inventory(CsvFiles.in_folder(spark, folder)), [("a.csv", 4, 1, 1)])

@@ -1,20 +1,25 @@
 """Tasks that are lost midway, and where intermediate results are kept."""
 
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewash import CleaningSettings
 from tablewash.operators.conform import TargetColumn, TargetSchema
-from tablewash.plans import csv_loads, landing
+from tablewash.plans import csv_loads, landing, merges
 from tablewash.plans.batch_loads import load_batch
-from tablewash.sinks.database import DatabaseTable, embedded_connection
+from tablewash.sinks.database import DatabaseTable, UnfinishedAppend, embedded_connection
+from tablewash.sinks.tables import Table
 from tablewash.sinks.warehouse import Warehouse
+from tablewash.sources.csv_files import CsvFiles
+from tablewash.sources.decoding import Decoding
 from tablewash.sources.folders import Folder
-from tablewash.workspace import shared_folder, staged, unique_name
+from tablewash.workspace import rename_if_present, shared_folder, staged, unique_name
 from tests.helpers import assert_same_rows, folder_with, session_settings
 
 SCHEMA = TargetSchema((TargetColumn("id", T.IntegerType()), TargetColumn("x", T.ShortType(), (0, 255))), ("x",))
@@ -89,13 +94,102 @@ def test_a_passing_storage_fault_fails_no_file(spark, tmp_path):
     inbox = unreliable(folder_with(spark, tmp_path / "inbox", files), "30.csv")
     bucket = unreliable(folder_with(spark, tmp_path / "bucket", {}), "31.csv")
     delivered = landing.land_new_files(spark, inbox, bucket)
-    assert_same_rows(delivered.select("file_name", "origin"), [(name, "inbox") for name in files])
+    assert_same_rows(delivered.files.select("file_name", "origin"), [(name, "inbox") for name in files])
 
     warehouse = Warehouse.named(unique_name("test"), SCHEMA, str(tmp_path / "warehouse"))
     assert csv_loads.load_folder(spark, inbox, bucket, warehouse, CleaningSettings()) == (60, 0, 60, 60)
     assert_same_rows(warehouse.table.read(spark), [(number, 7) for number in range(60)])
 
 
+def test_a_large_file_that_breaks_between_two_reads_fails_whole_and_alone(spark, tmp_path):
+    class VanishingMidway(Decoding):
+        def read_lines(self, stream, start, *rest):
+            if start == 40:
+                if (tmp_path / "was read").exists():
+                    raise FileNotFoundError("a vanished file, made up for the test")
+                (tmp_path / "was read").touch()
+            return super().read_lines(stream, start, *rest)
+
+    contents = {"small.csv": "id,x\n1,7\n", "large.csv": "id,x\n" + "".join(f"{n},8\n" for n in range(50))}
+    folder = replace(folder_with(spark, tmp_path / "inbox", contents), decoding=VanishingMidway())
+    warehouse = Warehouse.named(unique_name("test"), SCHEMA, str(tmp_path / "warehouse"))
+    files = CsvFiles.listed(folder, folder.files(spark), piece_bytes=20)
+    assert csv_loads.load_files(files, SCHEMA, CleaningSettings(), warehouse.append) == (1, 1, 1, 1)
+    assert_same_rows(warehouse.table.read(spark), [(1, 7)])
+    assert warehouse.reports.read(spark).where("status = 'failed'").first().reason == "the file does not exist"
+
+
+@pytest.mark.parametrize("piece_bytes", [4, 10_000])
+def test_a_file_that_grows_after_it_was_listed_is_not_read_in_part(spark, tmp_path, piece_bytes):
+    folder = folder_with(spark, tmp_path, {"a.csv": "id,x\n1,7\n"})
+    listing = folder.file(spark, "a.csv")
+    folder_with(spark, tmp_path, {"a.csv": "id,x\n1,7\n2,8\n"})
+    rows = CsvFiles.listed(folder, listing, piece_bytes).rows()
+    assert_same_rows(rows.select("record_no", "problem"), [(0, "the file changed after it was listed")])
+
+
+@pytest.mark.parametrize("partition_by", [(), ("p",)])
+def test_an_overwrite_that_fails_midway_leaves_the_old_rows(spark, tmp_path, partition_by):
+    target = Table(unique_name("test"), str(tmp_path / "the table"), partition_by=partition_by)
+    target.append(spark.range(9).withColumn("p", F.col("id") % 2))
+    failing = F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("made up for the test"))
+    with pytest.raises(Exception, match="made up for the test"):
+        target.overwrite(target.read(spark).withColumn("id", failing))
+    assert_same_rows(target.read(spark), [(number, number % 2) for number in range(9)])
+    target.overwrite(target.read(spark).withColumn("p", F.lit(5)))
+    assert_same_rows(target.read(spark), [(number, 5) for number in range(9)])
+
+
+@pytest.mark.parametrize("n_renames", [0, 1, 2])
+def test_a_compaction_that_stops_within_its_switch_loses_nothing(spark, tmp_path, monkeypatch, n_renames):
+    def reopened():
+        table = Table(unique_name("test"), str(tmp_path / "table"), order_by=("id",))
+        table.prepare(spark.range(0))
+        return table
+
+    reopened().append(spark.range(9))
+    renames = iter([rename_if_present] * n_renames)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr("tablewash.sinks.tables.rename_if_present", lambda *given: next(renames)(*given))
+        merges.compact(spark, reopened())
+    merges.compact(spark, reopened())
+    assert_same_rows(reopened().read(spark), zip(range(9)))
+
+
+def test_an_append_computes_its_rows_once_and_commits_bounded_chunks(spark):
+    n_computed, sizes = spark.sparkContext.accumulator(0), []
+
+    def count(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    class WatchedTable(DatabaseTable):
+        def _execute(self, spark, *statements):
+            super()._execute(spark, *statements)
+            sizes.append(self.read(spark).count())
+
+    target = WatchedTable(unique_name("test"), embedded_connection(spark), chunk_rows=40)
+    target.append(spark.range(100, numPartitions=1).mapInArrow(count, "id long"))
+    assert (n_computed.value, sizes) == (100, [40, 80, 100])
+
+
+def test_an_append_that_stops_between_chunks_can_be_finished(spark):
+    connection, allowed = embedded_connection(spark), iter([True])
+
+    class FailingTable(DatabaseTable):
+        def _move(self, *given, **options):
+            if not next(allowed, False):
+                raise ConnectionError("a lost connection, made up for the test")
+            super()._move(*given, **options)
+
+    target = DatabaseTable(unique_name("test"), connection)
+    with pytest.raises(UnfinishedAppend) as stopped:
+        FailingTable(target.name, connection, chunk_rows=40).append(spark.range(100))
+    target.finish_append(spark, stopped.value.chunks)
+    assert_same_rows(target.read(spark), zip(range(100)))
+
+
 def test_staged_rows_lie_in_the_shared_folder_and_outlive_a_failure(spark):
     def paths(df):
         return [Path(urlparse(uri).path) for uri in df.inputFiles()]

@@ -30,6 +30,10 @@ def warehouse_in(path, **options):
     return Warehouse.named(unique_name("test"), SCHEMA, str(path), **options)
 
 
+def rejects_of(spark, warehouse, *more):
+    return warehouse.rejects.read(spark).select("x", "s", "bad_column", "reason", *more)
+
+
 def stored_files(path):
     return [pq.read_table(file, partitioning=None).to_pylist() for file in sorted(path.rglob("*.parquet"))]
 
@@ -64,7 +68,7 @@ def test_a_merge_finds_stored_rows_at_both_ends_of_the_delivery(spark, tmp_path)
     for load_no, rows in enumerate(deliveries):
         merges.merge_new_rows(table(spark, "x int, s string", rows), warehouse, load_no)
     assert_same_rows(warehouse.table.read(spark).drop("s"), [(1, 0), (2, 0), (3, 1), (4, 0), (5, 0)])
-    assert_same_rows(warehouse.rejects.read(spark), [(256, "a", "x", "range", 2)])
+    assert_same_rows(rejects_of(spark, warehouse, LOAD_NO), [(256, "a", "x", "range", 2)])
 
 
 def test_a_table_refuses_other_columns(spark, tmp_path):
@@ -104,7 +108,7 @@ def test_partitioned_writes_are_sorted_too(spark, tmp_path, partition):
         warehouse.put_load(rows, 0)
         merges.merge_new_rows(rows.withColumn("s", F.reverse("s")), warehouse, 1)
     else:
-        merges.replace_slices(rows, warehouse, ["x"])
+        merges.replace_slices(rows, warehouse, ["x"], load_no=0)
     files = [[(row.get("x", 0), row["s"]) for row in rows] for rows in stored_files(tmp_path / "rows")]
     assert len(files) > 1 and all(keys == sorted(keys) for keys in files)
 
@@ -133,8 +137,8 @@ def test_every_cleaned_row_is_appended_or_rejected(spark, tmp_path):
     counts = load_batch(rows, warehouse, CleaningSettings())
     assert counts == LoadCounts(rows_before=5, rows_after=4, rows_rejected=2, rows_appended=2)
     assert_same_rows(warehouse.table.read(spark), [(200, "a"), (250, "c")])
-    assert_same_rows(warehouse.rejects.read(spark), [(300, "b", "x", "range"), (250, None, "s", "missing")])
-    assert_same_rows(warehouse.reports.read(spark), [counts])
+    assert_same_rows(rejects_of(spark, warehouse), [(300, "b", "x", "range"), (250, None, "s", "missing")])
+    assert_same_rows(warehouse.batches.read(spark), [counts])
 
 
 @pytest.mark.parametrize("salted", [False, True])
@@ -148,9 +152,9 @@ def test_only_delivered_slices_are_replaced(spark, tmp_path, request, salted):
 
     delivery = table(spark, "x int, s string", [*replaced, (2, None), (3, "new")])
     for _ in range(2):
-        merges.replace_slices(delivery, warehouse, ["x", "s"])
+        merges.replace_slices(delivery, warehouse, ["x", "s"], load_no=0)
         assert_same_rows(warehouse.table.read(spark).select("x", "s"), [*replaced, *kept, (3, "new")])
-        assert_same_rows(warehouse.rejects.read(spark), [(2, None, "s", "missing")])
+        assert_same_rows(rejects_of(spark, warehouse), [(2, None, "s", "missing")])
     assert sorted((tmp_path / "rows" / "x=2").iterdir()) == untouched
 
 
@@ -163,6 +167,39 @@ def test_a_late_old_version_never_replaces_a_newer_one(spark, tmp_path):
     assert_same_rows(visits.read(spark), versions[:3])
 
 
+def test_a_small_upsert_leaves_the_stored_files_in_place(spark, tmp_path):
+    def reopened(**options):
+        return KeyedTable(unique_name("test"), str(tmp_path), keys=("id",), newest_by=("changed",), **options)
+
+    reopened().upsert(spark.range(5000).withColumn("changed", F.lit(1)))
+    before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    corrections, visits = table(spark, "id long, changed int", [(number, 2) for number in range(20)]), reopened()
+    expected = [(number, 2 if number < 20 else 1) for number in range(5000)]
+    for n_tasks in ("3", "11"):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": n_tasks}):
+            visits.upsert(corrections)
+        assert_same_rows(visits.read(spark), expected)
+    assert before == {path: path.stat().st_mtime_ns for path in before}
+    assert sum(map(len, stored_files(tmp_path))) == 5040
+
+    folding = reopened(min_files_to_fold=1)
+    folding.create_if_absent(spark, corrections.schema)
+    folding.fold(spark)
+    n_folded = sum(map(bool, stored_files(tmp_path)))
+    for n_appended in [*range(1, n_folded + 1), 0]:
+        folding.upsert(corrections)
+        assert sum(map(len, stored_files(tmp_path))) == 5000 + 20 * n_appended
+    assert_same_rows(folding.read(spark), expected)
+
+
+def test_a_second_delivery_of_slices_keeps_the_rejects_of_the_first(spark, tmp_path):
+    warehouse = warehouse_in(tmp_path, partition_by=["x"])
+    for load_no in (1, 2, 2):
+        delivery = table(spark, "x int, s string", [(load_no, "a"), (load_no, None)])
+        merges.replace_slices(delivery, warehouse, ["x"], load_no)
+    assert_same_rows(warehouse.rejects.read(spark).select("x", LOAD_NO), [(1, 1), (2, 2)])
+
+
 class TestResumableLoad:
     ROWS = [(f"{number}.csv", value, "a") for number in range(7) for value in (200, 300)]
 
@@ -201,7 +238,7 @@ class TestDatabase:
     @pytest.fixture(params=[False, True], ids=["through a scratch table", "direct"])
     def target(self, spark, request):
         connection = embedded_connection(spark)
-        return DatabaseTable(unique_name("test"), connection, batch_rows=3, split_by="k", direct=request.param)
+        return DatabaseTable(unique_name("test"), connection, batch_rows=3, split_by=("k",), direct=request.param)
 
     def test_appends_add_up_by_column_name_and_repeats_can_be_removed(self, spark, target, rows):
         target.append(rows)
@@ -211,6 +248,12 @@ class TestDatabase:
         merges.remove_repeats(spark, target)
         assert_same_rows(target.read(spark), rows)
 
+    def test_reads_use_the_configured_tasks_however_the_values_are_spread(self, spark, target):
+        target = replace(target, connection={**target.connection, "numPartitions": "12"}, batch_rows=100)
+        target.append(table(spark, "k int", zip([*range(-60, 60), 65535])))
+        per_task = [n for _, n in rows_of(target.read(spark).groupBy(F.spark_partition_id()).count())]
+        assert sorted(per_task) == [10] * 11 + [11]
+
     def test_overwriting_keeps_the_table_definition(self, spark, target, rows):
         target.append(rows)
         target.overwrite(table(spark, "x double, k bigint, s string", []))
