@@ -67,21 +67,22 @@ class ResumableLoad:
         """Divide the files that are still to be loaded into at most `n_waves` waves, in name order."""
         spark = deliveries.sparkSession
         self.warehouse.create_for_loads(spark)
-        next_load_no = self._next_load_no(spark)
-        loaded = self.ledger.read(spark).where(F.col(LOAD_NO) < next_load_no)
+        self.ledger.create_if_absent(spark, StructType.fromDDL(_LEDGER_COLUMNS))
+        first_load_no = next_load_no(spark, self.ledger)
+        loaded = self.ledger.read(spark).where(F.col(LOAD_NO) < first_load_no)
         files = group_sizes(deliveries, [SOURCE_FILE]).join(loaded, SOURCE_FILE, "left_anti")
         pending = GroupLookup.measure(files, [SOURCE_FILE])
         n_files = pending.size.n_groups
         n_waves = min(n_waves, n_files)
         if n_waves == 1:
-            yield Wave(next_load_no, pending)
+            yield Wave(first_load_no, pending)
         elif n_waves > 1:
             ones = pending.frame.withColumn("_one", F.lit(1))
             numbered = with_total_before(ones, [SOURCE_FILE], "_one", "_file_no")
             for index in range(n_waves):
                 start, end = (n_files * boundary // n_waves for boundary in (index, index + 1))
                 members = numbered.where(F.col("_file_no").between(start, end - 1)).drop("_one", "_file_no")
-                yield Wave(next_load_no + index, GroupLookup.measure(members, [SOURCE_FILE]))
+                yield Wave(first_load_no + index, GroupLookup.measure(members, [SOURCE_FILE]))
 
     def write(self, deliveries: DataFrame, wave: Wave) -> None:
         """Clean and store a wave. Until `commit`, it counts as not loaded."""
@@ -94,8 +95,8 @@ class ResumableLoad:
         self.ledger.put_load(entries, wave.load_no)
         logger.info("Committed load %d with %d files", wave.load_no, wave.n_files)
 
-    def _next_load_no(self, spark: SparkSession) -> int:
-        """Every entry says how many files its wave has, which exposes a commit that was cut short."""
-        self.ledger.create_if_absent(spark, StructType.fromDDL(_LEDGER_COLUMNS))
-        complete = self.ledger.read(spark).groupBy(LOAD_NO, "n_files").count().where(F.col("count") == F.col("n_files"))
-        return complete.agg(F.zeroifnull(F.max(LOAD_NO) + 1)).first()[0]
+
+def next_load_no(spark: SparkSession, ledger: Table) -> int:
+    """The number after the last complete load. Each entry has its load's `n_files`, which exposes a partial one."""
+    complete = ledger.read(spark).groupBy(LOAD_NO, "n_files").count().where(F.col("count") == F.col("n_files"))
+    return complete.agg(F.zeroifnull(F.max(LOAD_NO) + 1)).first()[0]

@@ -116,3 +116,37 @@ LOAD_QUARANTINE = f"""
 """
 
 RESUME_INTERRUPTED_LOAD = accepted(f"({CLEANED_PER_FILE})")
+
+_LATEST_FILES = f"""(
+    SELECT file_name, coalesce(inbox.content, bucket.content) AS content,
+        CASE WHEN bucket.content IS NULL THEN 'new' WHEN bucket.content <> inbox.content THEN 'changed'
+            ELSE 'unchanged' END AS change
+    FROM {INBOX_CSV} AS inbox FULL JOIN (FROM {BUCKET} WHERE {TOP_LEVEL_CSV}) AS bucket USING (file_name)
+)"""
+
+RELOAD_CHANGED_FILES = f"""
+    SELECT source_file, change, {CLINICAL_COLUMNS}
+    FROM ({loaded_files(_LATEST_FILES)}) JOIN {_LATEST_FILES} ON source_file = file_name
+"""
+
+
+def _fails(name: str) -> str:
+    is_float = name in ("bmi", "hba1c_level")
+    return f"({f'isfinite(TRY_CAST({no_nan(name)} AS FLOAT)) OR NULL' if is_float else stored_cell(name)}) IS NULL"
+
+
+_FILLS = {
+    **{name: f"trunc(avg({name}))::INT" for name in ("year", "blood_glucose_level")},
+    **{name: f"avg({name}::DOUBLE) FILTER (isfinite({no_nan(name)}))" for name in ("age", "bmi", "hba1c_level")},
+}
+_HOPELESS = [f"{_fails(name)} AND fill_{name} IS NULL" if name in _FILLS else _fails(name) for name in CLINICAL]
+_REPAIRED = [f"if(status = 'released' AND {_fails(name)}, fill_{name}, {name}) AS {name}" for name in _FILLS]
+
+REPLAY_QUARANTINE = f"""
+    WITH fills AS (SELECT {", ".join(f"{mean} AS fill_{name}" for name, mean in _FILLS.items())} FROM health_data)
+    SELECT * EXCLUDE ({each("fill_@", _FILLS)}) REPLACE ({", ".join(_REPAIRED)})
+    FROM (
+        SELECT *, if({" OR ".join(_HOPELESS)}, 'held', 'released') AS status
+        FROM clinical_raw, fills WHERE {" OR ".join(map(_fails, CLINICAL))}
+    )
+"""

@@ -64,9 +64,8 @@ class KeyedTable:
         """The files that were appended since the last fold, and those that it wrote. No file is opened."""
         paths = self._table.read(spark).inputFiles()
         n_files = Counter(int(re.search(rf"/{LOAD_NO}=(\d+)/[^/]+$", path)[1]) for path in paths)
-        n_changes = n_files.pop(_CHANGES, 0)
-        # Dropping the changes leaves one empty file in their place.
-        return (n_changes - 1, n_files[max(n_files)]) if n_files else (n_changes, 0)
+        n_appended = n_files.pop(_CHANGES, 0)
+        return n_appended, n_files[max(n_files, default=_CHANGES)]
 
     @property
     def _table(self) -> Table:

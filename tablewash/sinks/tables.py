@@ -120,6 +120,14 @@ class Table:
         arranged = self._arranged(numbered(rows, load_no)).drop(LOAD_NO)
         self._insert_overwrite(arranged, "static", f"PARTITION ({LOAD_NO} = {load_no:d})")
 
+    def replace_loads(self, rows: DataFrame, load_nos: Sequence[int]) -> None:
+        """Make the loads `load_nos` hold those of `rows` that have their number, which may be none."""
+        kept = rows.where(F.col(LOAD_NO).isin(list(load_nos)))
+        (filled,) = kept.select(F.collect_set(LOAD_NO)).first()
+        self.overwrite_partitions(kept)
+        for load_no in set(load_nos).difference(filled):
+            self.drop_load(rows.sparkSession, load_no)
+
     def drop_load(self, spark: SparkSession, load_no: int) -> None:
         """Take one numbered load out of the table."""
         self.put_load(local_table(spark, [], spark.table(self.name).schema.toDDL()), load_no)

@@ -209,11 +209,14 @@ def with_stored_bytes(files: DataFrame, folder: Folder) -> DataFrame:
 
 
 def with_sha256(files: DataFrame, folder: Folder) -> DataFrame:
-    """Add `sha256`, the hex digest of each listed file, which is streamed and may have any size."""
-
-    def digest(name: str) -> tuple[str]:
-        with folder.open(name) as stream:
-            return (hashlib.file_digest(stream, "sha256").hexdigest(),)
+    """Add `sha256`, the hex digest of each listed file of any size. It is null if the file cannot be opened."""
+
+    def digest(name: str) -> tuple[str | None]:
+        try:
+            with folder.open(name) as stream:
+                return (hashlib.file_digest(stream, "sha256").hexdigest(),)
+        except (FileNotFoundError, PermissionError):
+            return (None,)
 
     return map_files(spread(files, "file_name"), digest, ["file_name"], "sha256 string")
 
