@@ -43,7 +43,8 @@ class LeakSettings:
         min_similarity: The least weighted Jaccard similarity of a window and an item.
         radius: The most differing bits. At a similarity of 0.8, about 10 differ.
         min_line_words: A line of an item with this many words is also an item in itself, since a
-            question may leak without its answer.
+            question may leak without its answer. A line that different items share, such as an
+            instruction, is not.
         part_shingles: About the most shingles of the benchmark in one broadcast, at 8 to 24 bytes
             each. A larger benchmark takes a scan of the documents per part, with the same result.
     """
@@ -114,10 +115,15 @@ def _passages(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
         return pa.ListArray.from_arrays(np.searchsorted(firsts, words.offsets), hashes.view(np.int64))
 
     whole_and_lines = F.posexplode(F.array_prepend(F.split(valid_text(), "\n"), valid_text()))
-    texts = benchmark.select(F.col("item_id").cast("long"), whole_and_lines.alias("line", "text"))
+    item = F.col("item_id").cast("long"), F.xxhash64(valid_text()).alias("whole")
+    texts = benchmark.select(*item, whole_and_lines.alias("line", "text"))
     hashed = texts.withColumn("shingles", batched(shingles, "array<long>", F.col("text")))
     min_size = F.when(F.col("line") == 0, 1).otherwise(max(1, settings.min_line_words - settings.shingle_words + 1))
-    return hashed.where(F.size("shingles") >= min_size).select("item_id", "shingles").distinct()
+    passages = stage(hashed.where(F.size("shingles") >= min_size).drop("text"))
+    owner = F.min("item_id").alias("item_id"), (F.min("whole") == F.max("whole")).alias("has_one_owner")
+    lines = passages.where(F.col("line") > 0).groupBy("shingles").agg(*owner).where("has_one_owner")
+    wholes = passages.where(F.col("line") == 0)
+    return wholes.select("item_id", "shingles").union(lines.select("item_id", "shingles")).distinct()
 
 
 def _scan(batches: Iterator[pa.RecordBatch], part: Broadcast, settings: LeakSettings) -> Iterator[pa.RecordBatch]:

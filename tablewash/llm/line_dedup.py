@@ -171,4 +171,5 @@ def _without_equal_start(pairs: DataFrame) -> DataFrame:
 
     n_equal = F.aggregate(F.lit([1 << power for power in range(30, 5, -1)]), F.lit(0), extend)
     measured = pairs.withColumn("n_chars", F.length("line")).withColumn("n_equal", F.explode(F.array(n_equal)))
-    return measured.withColumns({name: F.reverse(F.substr(name, F.col("n_equal") + 1)) for name in ("line", "original")})
+    rests = {name: F.reverse(F.substr(name, F.col("n_equal") + 1)) for name in ("line", "original")}
+    return measured.withColumns(rests)

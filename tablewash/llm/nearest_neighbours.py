@@ -27,6 +27,7 @@ from tablewash.workspace import local_table, stage
 MAX_SAMPLE_VALUES = 1 << 23
 
 _QUERIES_AT_ONCE = 256
+_FOUND = "query_id long, vec_id long, score double, leaf int"
 
 
 @dataclass(frozen=True)
@@ -103,8 +104,11 @@ class VectorIndex:
         tree = KMeansTree.fit(distinct, settings.branching, settings.leaf_size)
 
         shared = vectors.sparkSession.sparkContext.broadcast(tuple(tree))
-        leaf = batched(lambda batch: pa.array(KMeansTree(*shared.value).leaves_of(_matrix(batch))), "int", usable.vector)
-        rows = stage(usable.withColumn("leaf", leaf))
+
+        def leaves(batch: pa.Array) -> pa.Array:
+            return pa.array(KMeansTree(*shared.value).leaves_of(_matrix(batch)))
+
+        rows = stage(usable.withColumn("leaf", batched(leaves, "int", F.col("vector"))))
         counts = rows.groupBy("leaf").count().toArrow()
         leaf_rows = np.zeros(len(tree.centres), np.int64)
         leaf_rows[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
@@ -160,7 +164,7 @@ class VectorIndex:
         held = held.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
 
         meetings = held.groupBy("shard", "block").cogroup(probes.groupBy("shard", "block"))
-        found = meetings.applyInArrow(partial(_nearest_in_shard, k), "query_id long, vec_id long, score double, leaf int")
+        found = meetings.applyInArrow(partial(_nearest_in_shard, k), _FOUND)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score", "leaf").where(F.col("rank") <= k)
 

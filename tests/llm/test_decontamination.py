@@ -51,7 +51,8 @@ def brute_force(rows, items, settings):
 def test_the_multi_index_finds_all_fingerprints_within_the_radius(radius):
     chance = random.Random(radius)
     stored = [chance.getrandbits(64) for _ in range(300)]
-    asked = [value ^ sum(1 << bit for bit in chance.sample(range(64), radius + i % 2)) for i, value in enumerate(stored)]
+    flips = [sum(1 << bit for bit in chance.sample(range(64), radius + i % 2)) for i in range(300)]
+    asked = [value ^ flip for value, flip in zip(stored, flips)]
     groups, asked_groups = np.arange(300) % 3, np.arange(300) % 5
     found = HammingIndex(np.array(stored, np.uint64), groups, radius).search(np.array(asked, np.uint64), asked_groups)
     near = [(i, j) for i in range(300) for j in range(300) if (asked[i] ^ stored[j]).bit_count() <= radius]
@@ -81,7 +82,15 @@ def test_case_and_punctuation_hide_nothing_and_a_long_line_leaks_alone(spark):
     shouted = question.upper().replace(" ", "!! ")
     docs = documents(spark, [(1, f"😀 Look: “{shouted}”, they said."), (2, answer)])
     found = find_leaks(docs, benchmark(spark, [(7, f"{question}?\n{answer}")])).collect()
-    assert {row.doc_id: [row.text[leak.start : leak.end] for leak in row.leaks] for row in found} == {1: [shouted], 2: []}
+    quoted = {row.doc_id: [row.text[leak.start : leak.end] for leak in row.leaks] for row in found}
+    assert quoted == {1: [shouted], 2: []}
+
+
+def test_an_instruction_that_items_share_is_no_leak(spark):
+    instruction = prose("instruction", 15)
+    items = benchmark(spark, [(item_id, f"{instruction}\n{prose(item_id, 15)}") for item_id in range(3)])
+    kept = decontaminate(documents(spark, [(1, f"{instruction} {prose(9, 30)}"), (2, prose(2, 15))]), items)
+    assert_same_rows(kept.select("doc_id"), [(1,)])
 
 
 def test_odd_rows(spark):

@@ -31,7 +31,8 @@ def test_tree_matching_keeps_order_and_prefers_the_heavier_subtree():
 
     page = tree(Shape, "body", tree(Shape, "h1"), tree(Shape, "div", tree(Shape, "p"), tree(Shape, "ul")))
     full = tree(Slot, "div", tree(Slot, "p"), tree(Slot, "ul"))
-    assert match_trees(page, tree(Slot, "body", tree(Slot, "div"), full, tree(Slot, "h1"))) == (8, {page.children[1]: full})
+    wrapper = tree(Slot, "body", tree(Slot, "div"), full, tree(Slot, "h1"))
+    assert match_trees(page, wrapper) == (8, {page.children[1]: full})
 
 
 @pytest.mark.parametrize("n_pages", [4, 150])
@@ -43,7 +44,7 @@ def test_constant_nodes_are_template_in_every_cohort(spark, n_pages):
     assert texts == {seed: story(seed)[1] for seed in range(n_pages)}
 
 
-@pytest.mark.parametrize("wrap", ["<article>{}</article>", "<main>{}</main>", "<div class='post has-comments'>{}</div>"])
+@pytest.mark.parametrize("wrap", ["<article>{}</article>", "<main>{}</main>", "<div class=has-comments>{}</div>"])
 @pytest.mark.parametrize("n_pages", [1, 6])
 def test_furniture_goes_even_where_it_varies(wrap, n_pages):
     def page(seed):

@@ -31,7 +31,8 @@ def recall_of(found, expected):
 @pytest.fixture(scope="module")
 def clustered():
     chance = np.random.default_rng(7)
-    return list(enumerate((chance.normal(size=(30, 8)).repeat(50, axis=0) * 2 + chance.normal(size=(1500, 8))).tolist()))
+    centres = 2 * chance.normal(size=(30, 8)).repeat(50, axis=0)
+    return list(enumerate((centres + chance.normal(size=centres.shape)).tolist()))
 
 
 def test_the_traversal_starts_at_the_own_leaf_and_reaches_every_leaf_once(clustered):
@@ -56,7 +57,8 @@ def test_calibration_reaches_the_recall_with_few_leaves(spark, clustered):
 
 
 def test_full_recall_is_exact_far_from_the_origin_and_with_a_third_of_the_rows_equal(spark, clustered):
-    rows = [(vec_id, [value + 1e6 for value in (vector if vec_id % 3 else clustered[0][1])]) for vec_id, vector in clustered]
+    far = [[value + 1e6 for value in vector] for _, vector in clustered]
+    rows = [(vec_id, vector if vec_id % 3 else far[0]) for vec_id, vector in enumerate(far)]
     vectors = embeddings(spark, rows)
     found = nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5, recall=1, settings=SMALL)
     assert_same_rows(found, brute_force(rows, lambda vec_id: vec_id % 50 == 0, 5))
@@ -64,7 +66,8 @@ def test_full_recall_is_exact_far_from_the_origin_and_with_a_third_of_the_rows_e
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [1.0, -INF], [1.0, 1.0, 1.0]]
-    rows = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (None, [1.0, 0.0]), *enumerate(unusable, 4)]
+    rows = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0])]
+    rows += [(None, [1.0, 0.0]), *enumerate(unusable, 4)]
     vectors = with_clashes(embeddings(spark, rows), "score", "query_id")
     expected = [(1, 1, 2, 2), (1, 2, 3, 2), (1, 3, 3, 2), (3, 1, 1, 2), (3, 2, 2, 4)]
     assert_same_rows(nearest_neighbours(vectors, vectors.where("vec_id IS DISTINCT FROM 2")), expected)
@@ -84,5 +87,6 @@ def test_the_query_reaches_its_recall_with_exact_scores(spark, data_root):
     assert recall_of(found, brute_force(rows, lambda vec_id: vec_id % 100 == 0, 10)) >= 0.9
     for query_id, rank, vec_id, score in found:
         lists[query_id].append((score, vec_id))
-        assert (rank, score) == (len(lists[query_id]), pytest.approx(math.dist(vectors[query_id], vectors[vec_id]), 1e-14))
+        assert rank == len(lists[query_id])
+        assert score == pytest.approx(math.dist(vectors[query_id], vectors[vec_id]), rel=1e-14)
     assert all(len(nearest) == 10 and nearest == sorted(nearest) for nearest in lists.values())

@@ -51,4 +51,5 @@ def test_no_documents(spark, tmp_path):
 @pytest.mark.parametrize(("position", "n_kept"), list(enumerate([0, 4, 1, 4, 0])))
 def test_each_stage_alone_on_rows_without_text(spark, tmp_path, position, n_kept):
     docs = table(spark, DOCUMENTS, [(None,) * 5, (1, "", "en", "web", 0)] * 2)
-    assert len(STAGES[position][1](spark, docs, data_folder(spark, tmp_path, [(1, 1, 0)], [(1, ITEM)])).collect()) == n_kept
+    _, apply = STAGES[position]
+    assert len(apply(spark, docs, data_folder(spark, tmp_path, [(1, 1, 0)], [(1, ITEM)])).collect()) == n_kept
