@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash import clinical
-from tablewash.operators import csv_columns, csv_reports, frequencies, profiling
+from tablewash.operators import csv_reports, frequencies, profiling
 from tablewash.operators.csv_cleaning import clean_csv_files
 from tablewash.operators.roles import assign_roles, category_columns
 from tablewash.plans import csv_loads

@@ -124,7 +124,8 @@ def _link_crowds(crowded: DataFrame, pairs: DataFrame, min_shared: int) -> DataF
     enough = crowded.where(F.col("n_crowded") >= min_shared)
     set_digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "row")) for seed in range(3)))
     twins = checkpoint(_link_to_lowest(enough.groupBy("file").agg(set_digest.alias("key"))))
-    distinct = GroupLookup.measure(group_sizes(enough, ["file"]).join(twins, "file"), ["file"]).join(enough, "left_anti")
+    represented = GroupLookup.measure(group_sizes(enough, ["file"]).join(twins, "file"), ["file"])
+    distinct = represented.join(enough, "left_anti")
 
     too_many = next(n_rows for n_rows in count(min_shared) if comb(n_rows, min_shared) > _MAX_SUBSETS_PER_FILE)
     has_many = F.col("n_crowded") >= too_many
@@ -146,8 +147,8 @@ def _link_crowds(crowded: DataFrame, pairs: DataFrame, min_shared: int) -> DataF
             return groups
         met = pivots.join(labelled)
         candidates = met.where(F.col("group_file") != F.col("other_group")).select("file", "other").distinct()
-        verified = _links(_add_crowded_rows(checkpoint(candidates).withColumn("n_shared", F.lit(0)), crowded), min_shared)
-        groups = connected_components(groups.union(verified))
+        counted = _add_crowded_rows(checkpoint(candidates).withColumn("n_shared", F.lit(0)), crowded)
+        groups = connected_components(groups.union(_links(counted, min_shared)))
         pending = (
             met.groupBy("file", "row", "n_crowded")
             .agg(F.bool_or(F.col("file") == F.col("other")).alias("was_pivot"))

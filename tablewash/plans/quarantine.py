@@ -70,8 +70,8 @@ class Quarantine:
             value = column(name).cast("double")
             return F.avg(F.when(is_finite(value), value)).cast(self.fillable[name])
 
-        means = self.warehouse.table.read(spark).select(*map(mean, self.fillable)).first() or ()
-        return {name: literal(value, self.fillable[name]) for name, value in zip(self.fillable, means) if value is not None}
+        means = zip(self.fillable, self.warehouse.table.read(spark).select(*map(mean, self.fillable)).first() or ())
+        return {name: literal(value, self.fillable[name]) for name, value in means if value is not None}
 
     def _carry_out(self, spark: SparkSession, number: int) -> Replay:
         warehouse, outcome = self.warehouse, spark.read.parquet(f"{self.journal}/{number}/outcome")

@@ -78,5 +78,6 @@ class FolderSync:
 
 def with_file_facts(rows: DataFrame, files: DataFrame) -> DataFrame:
     """`rows` with the columns of `files`, by their SOURCE_FILE and its `file_name`. Large files are salted."""
-    facts = group_sizes(rows, [SOURCE_FILE]).join(files.withColumnRenamed("file_name", SOURCE_FILE), SOURCE_FILE, "left")
+    named = files.withColumnRenamed("file_name", SOURCE_FILE)
+    facts = group_sizes(rows, [SOURCE_FILE]).join(named, SOURCE_FILE, "left")
     return GroupLookup.measure(facts, [SOURCE_FILE]).join(rows)

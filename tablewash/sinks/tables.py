@@ -147,7 +147,9 @@ class Table:
         rename_if_present(spark, folder, f"{folder}.{unique_name('replaced')}")
         rename_if_present(spark, f"{folder}.next", folder)
         if self.exists(spark):
-            spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS" if self.partition_by else f"REFRESH TABLE {self.name}")
+            if self.partition_by:
+                spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+            spark.catalog.refreshTable(self.name)
 
     def _insert_overwrite(self, rows: DataFrame, mode: str, partition: str = "") -> None:
         """The mode goes with the statement, so the session's own setting neither matters nor changes."""

@@ -128,7 +128,8 @@ class Warehouse:
 
     def _as_rejects(self, failing: DataFrame, names: Sequence[str]) -> DataFrame:
         file = column(SOURCE_FILE).cast("string") if SOURCE_FILE in names else F.lit(None).cast("string")
-        cells = {SOURCE_FILE: file} | {one.name: column(one.name).try_cast(one.wide_type) for one in self.schema.columns}
+        widened = {target.name: column(target.name).try_cast(target.wide_type) for target in self.schema.columns}
+        cells = {SOURCE_FILE: file, **widened}
         original = F.to_json(F.struct(*columns(names))).alias("original")
         uniform = failing.select(*(cell.alias(name) for name, cell in cells.items()), original, FAILURE)
         rejected = split_by_failure(uniform, self.schema).rejected

@@ -2,7 +2,7 @@
 
 None of these uses a watermark: repeats and corrections come weeks late and clocks are wrong by
 decades, so no row may be dropped for its time. State therefore grows with the distinct keys, and
-belongs in the RocksDB state store on a large feed.
+`StreamRun` keeps it on disk.
 """
 
 from collections.abc import Sequence

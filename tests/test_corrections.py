@@ -52,7 +52,8 @@ def test_changed_files_are_withdrawn_and_unchanged_ones_left_alone(spark, tmp_pa
 @pytest.mark.parametrize("stop_at", [None, "put_load", "replace_loads", "drop_load"])
 def test_repairable_rejects_are_released_exactly_once(spark, tmp_path, monkeypatch, warehouse, stop_at):
     def deliver(load_no, *rows):
-        warehouse.put_load(table(spark, f"{SOURCE_FILE} string, x int, s string", [("f", *row) for row in rows]), load_no)
+        delivery = table(spark, f"{SOURCE_FILE} string, x int, s string", [("f", *row) for row in rows])
+        warehouse.put_load(delivery, load_no)
 
     deliver(0, (10, "a"), (13, "b"), (None, "twice"), (None, "twice"), (300, None))
     deliver(1, (256, "alone"))

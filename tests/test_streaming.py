@@ -12,6 +12,8 @@ from tablewash.streaming.runs import STATE_SETTINGS, StreamRun
 from tablewash.workspace import unique_name
 from tests.helpers import NAN, assert_same_rows, forget_last_commit, session_settings, table
 
+IN_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 
 @pytest.fixture
 def feed_twice(spark, tmp_path):
@@ -41,7 +43,7 @@ def test_repeats_are_dropped_across_restarts(spark, tmp_path, feed_twice):
     assert_same_rows(target.read(spark), first + new)
 
 
-@pytest.mark.parametrize("chosen", [None, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"])
+@pytest.mark.parametrize("chosen", [None, IN_HEAP])
 def test_state_is_on_disk_across_restarts_unless_the_session_chose_otherwise(spark, tmp_path, feed_twice, chosen):
     target, started = Table(unique_name("test"), str(tmp_path / "table")), []
 
