@@ -20,22 +20,11 @@ from tablewash.sources.csv_files import CsvFiles
 from tablewash.sources.decoding import Decoding
 from tablewash.sources.folders import Folder
 from tablewash.workspace import rename_if_present, shared_folder, staged, unique_name
-from tests.helpers import assert_same_rows, folder_with, session_settings
+from tests.helpers import assert_same_rows, folder_with, lost_after_its_rows, session_settings
 
 SCHEMA = TargetSchema((TargetColumn("id", T.IntegerType()), TargetColumn("x", T.ShortType(), (0, 255))), ("x",))
 
 
-def lost_after_its_rows(df):
-    """`df`, where the first attempt at each task dies once it has passed on all its rows."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("a lost task, made up for the test")
-
-    return df.mapInArrow(pass_on, df.schema)
-
-
 def unreliable(folder, failing_name):
     """`folder`, where the first attempt at a task cannot open one of the files."""
 
