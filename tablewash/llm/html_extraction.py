@@ -27,6 +27,9 @@ _MIN_PAGES_FOR_PROSE = 5
 # A container with more of its text in links is a menu.
 _MAX_LINK_SHARE = 0.7
 
+# The elements that pages are laid out with.
+_WRAPPERS = frozenset("main article section div center form table tr td".split())
+
 
 class _Bulk(NamedTuple):
     """What lies in and below a node."""
@@ -92,22 +95,48 @@ def _article(page: Node, constant: dict[Node, int]) -> Node:
     region = max(marked, key=lambda node: (bulks[node].n_titles > 0, bulks[node].chars), default=page)
     if not bulks[region].n_titles and 4 * bulks[region].varying_chars < bulks[page].varying_chars:
         region = page
-    if region is page:
-        region = next((node for node in bulks if node.tag == "main" and bulks[node].chars), page)
     if region is not page:
         return region
+    region = next((node for node in bulks if node.tag == "main" and bulks[node].chars), page)
+    weights = {node: bulk.varying_chars if bulks[region].varying_chars else bulk.chars for node, bulk in bulks.items()}
+    return _around_the_body(region, weights)
+
+
+def _around_the_body(region: Node, weights: dict[Node, int]) -> Node:
+    """Narrow an unmarked `region` to the stretch from the title to the end of the longest run of paragraphs.
 
-    def weight(node: Node) -> int:
-        return bulks[node].varying_chars if bulks[page].varying_chars else bulks[node].chars
-
-    while region.children:
-        inner = max(region.children, key=lambda node: (bulks[node].n_titles > 0 and weight(node) > 0, weight(node)))
-        is_container = bulks[inner].n_blocks > 1 and inner.tag in ("div", "center", "form", "table", "tr", "td")
-        has_prose_beside = any(weight(node) and node.tag in HEADINGS | {"p"} for node in region.children)
-        if not is_container or has_prose_beside or 2 * weight(inner) < weight(region):
-            break
-        region = inner
-    return region
+    Comments and teasers fall outside it, since each of them has a wrapper of its own.
+    """
+    nodes = list(region.walk())
+    parents = {child: node for node in nodes for child in node.children}
+    runs = {
+        node: sum(weights[child] for child in node.children if child.tag not in _WRAPPERS | HEADINGS)
+        for node in nodes
+        if node is region or node.tag in _WRAPPERS
+    }
+    body = max(runs, key=runs.get)
+    before_its_end = nodes[: nodes.index(body)] + body.children[:2]
+    headings = [node for node in before_its_end if node.tag in ("h1", "h2") and weights[node]]
+    siblings = parents[body].children if body in parents else [body]
+    alike = [node for node in siblings if (node.tag, node.name) == (body.tag, body.name) and runs[node]] or [body]
+    title = min(reversed(headings), key=lambda node: node.tag, default=alike[0])
+
+    # A shorter run is the body if it is beside the title, or if the longest is one record of a later list.
+    nearer = [parents.get(title), *(nodes[nodes.index(title) :] if len(alike) > 2 else ())]
+    body = next((node for node in nearer if 4 * runs.get(node, 0) >= runs[body] > 0), body)
+
+    def path(node: Node) -> list[Node]:
+        return [*path(parents[node]), node] if node in parents else [node]
+
+    common = next(node for node in reversed(path(body)) if node in path(title))
+    if common.tag == "section" and common in parents:
+        common = parents[common]
+    marks = [index for index, child in enumerate(common.children) if child in path(title) + path(body)]
+    if common is body:
+        marks += [index for index, child in enumerate(body.children) if child not in runs]
+    first, last = min(marks, default=0), max(marks, default=len(common.children))
+    afterwards = [child for child in common.children[last + 1 :] if child.tag == "table" or runs.get(child, 1)]
+    return Node(common.tag, children=common.children[first : last + 1] + afterwards)
 
 
 def _measure(page: Node, constant: dict[Node, int]) -> dict[Node, _Bulk]:

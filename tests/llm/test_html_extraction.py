@@ -40,7 +40,7 @@ def test_constant_nodes_are_template_in_every_cohort(spark, n_pages):
     rows = [(seed, f"http://daily.test/{seed}", unlabelled_page(seed)) for seed in range(n_pages)]
     found = extract_main_text(table(spark, PAGES, [*rows, (-1, "http://alone.test/", unlabelled_page(0))])).collect()
     texts = {row.page_id: row.text for row in found}
-    assert "We tell you everything" in texts.pop(-1)
+    assert prose("terms", 200) in texts.pop(-1)
     assert texts == {seed: story(seed)[1] for seed in range(n_pages)}
 
 
@@ -59,6 +59,43 @@ def test_furniture_goes_even_where_it_varies(wrap, n_pages):
     assert main_texts(list(map(page, range(n_pages)))) == [story(seed)[1] for seed in range(n_pages)]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "{teasers}<div>{title}{body}</div>{comments}",
+        "<div>{teasers}{title}<div>{body}</div>{comments}</div>",
+        "<main><div>{title}</div><div><div>{body}</div></div>{comments}</main>",
+        "{teasers}{title}{body}{comments}",
+        "<table><tr><td>{teasers}<td>{title}{body}<td>{comments}</table>",
+    ],
+)
+@pytest.mark.parametrize("n_pages", [1, 4])
+def test_unnamed_comments_and_teasers_go_even_if_they_outweigh_the_article(layout, n_pages):
+    def page(seed):
+        title, _, body = story(seed)[0].partition("</h1>")
+        teasers = "".join(f"<div><h2>{prose((seed, -n), 3)}</h2><p>{prose((-n, seed), 9)}</div>" for n in (1, 2))
+        comments = "".join(f"<div><b>reader {n}</b><p>{prose((n, n, seed), 40)}</div>" for n in range(9))
+        beside = {"teasers": f"<div>{teasers}</div>", "comments": f"<div><h3>Have your say</h3>{comments}</div>"}
+        return layout.format(title=f"{title}</h1>", body=body, **beside)
+
+    assert main_texts(list(map(page, range(n_pages)))) == [story(seed)[1] for seed in range(n_pages)]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><section><h1>{}</h1><p>{}</section><section><h2>{}</h2><p>{}</section></div>",
+        "<div><h1>{}</h1><div>{}</div><div>{}</div><div>{}</div></div>",
+        "<div><div>{}</div><div>{}</div><div>{}</div><div>{}</div></div>",
+        "<div><h1>{}</h1><p>{}<ul><li>{}</ul><table><tr><td>{}</table></div>",
+        "<div><div><h1>{}</h1><p>{}</div><div><p>{}<p>{}</div></div>",
+    ],
+)
+def test_an_article_in_several_parts_stays_whole(layout):
+    blocks = [prose(number, n_words) for number, n_words in enumerate((5, 15, 60, 30))]
+    assert main_texts([layout.format(*blocks)]) == ["\n\n".join(blocks)]
+
+
 def test_a_sentence_in_every_article_is_template_but_one_that_two_share_is_not():
     pages = [f"<article>{story(seed)[0]}<p>Thanks for reading.</p></article>" for seed in range(6)]
     assert main_texts(pages) == [story(seed)[1] for seed in range(6)]
