@@ -32,7 +32,7 @@ class SecretRule:
 
     Attributes:
         pattern: A regular expression with ASCII classes, in the syntax that Python and RE2 share.
-        group: The group that is the secret, or 0 for the whole match.
+        group: The group that is the secret itself. A finding spans the whole match.
         min_chars: A match with a shorter secret is dropped, and its text is not searched again.
     """
 
@@ -46,8 +46,8 @@ class SecretRule:
         return f"{self.kind}@{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]}"
 
     def spans(self, text: str) -> list[tuple[int, int]]:
-        matched = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return [(start, end) for start, end in matched if end - start >= self.min_chars]
+        matches = re.finditer(self.pattern, text, re.ASCII)
+        return [match.span() for match in matches if len(match[self.group]) >= self.min_chars]
 
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal keys.
@@ -67,8 +67,8 @@ FORMAT_RULES = (
     SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*-----)?"),
     SecretRule("web_token", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("service_token", r"\b(?:gh[opsur]_|glpat-|xox[abps]-|[sr]k_live_|AIza)[\w-]{20,}"),
-    SecretRule("bearer", r"\bBearer\x20+([\w.~+/-]{20,}=*)", group=1),
-    SecretRule("url_password", r"://[^\s/:@]+:([^\s/@]+)@", group=1),
+    SecretRule("bearer", r"\bBearer\x20+[\w.~+/-]{20,}=*"),
+    SecretRule("url_password", r"://[^\s/:@]+:[^\s/@]+@"),
 )
 
 
