@@ -1,23 +1,32 @@
 """DuckDB SQL that states the results of the corpus queries, where SQL can."""
 
 REPEATED_PASSAGES = r"""
-WITH texts AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+WITH words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS position
+    FROM (SELECT DISTINCT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents)
 ), windows AS (
-    SELECT doc_id, start, array_to_string(words[start:start + 19], ' ') AS passage
-    FROM (SELECT DISTINCT doc_id, words FROM texts), unnest(range(1, len(words) - 18)) AS starts(start)
-    QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, start) > 1
+    SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead AS width
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+), repeats AS (
+    SELECT *, width = 20 AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, position) > 1 AS is_repeat
+    FROM windows
 ), covered AS (
-    SELECT doc_id, list(DISTINCT position) AS positions
-    FROM windows, unnest(range(start, start + 20)) AS positions(position)
+    SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY position ROWS 19 PRECEDING) AS is_removed
+    FROM repeats
+), cut AS (
+    SELECT
+        doc_id,
+        count(*) AS n_words,
+        count(*) FILTER (is_removed) AS n_removed,
+        string_agg(word, ' ' ORDER BY position) FILTER (NOT is_removed) AS kept
+    FROM covered
     GROUP BY doc_id
 )
 SELECT
     doc_id,
-    len(words) AS n_words,
-    coalesce(len(positions), 0) AS n_removed,
-    sha256(coalesce(array_to_string(
-        list_filter(words, lambda word, position: NOT list_contains(coalesce(positions, []), position)), ' '
-    ), '')) AS kept_sha256
-FROM texts LEFT JOIN covered USING (doc_id)
+    coalesce(n_words, 0) AS n_words,
+    coalesce(n_removed, 0) AS n_removed,
+    sha256(coalesce(kept, '')) AS kept_sha256
+FROM documents LEFT JOIN cut USING (doc_id)
 """
