@@ -5,7 +5,7 @@ room of the text. So windows travel in compressed packs, at about ten bytes each
 
 1. Each task hashes its windows and deals them to buckets of bounded size.
 2. Spark groups the packs by bucket. There, every window but the first of its hash is a repeat.
-3. The repeats are grouped by document and merged into maximal intervals, which are cut out.
+3. The repeats are dealt again, by document, and merged into maximal intervals, which are cut out.
 
 Windows are also counted before each shuffle. Those already known to repeat need not meet their
 equals and are spread evenly, so a passage that is in every document overloads no bucket.
@@ -21,7 +21,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablewash.llm.frames import DOCUMENT, batched, identified, restored
@@ -34,6 +34,7 @@ _N_FIELDS = 5
 _KNOWN_REPEAT = 0
 _BUCKET_BASE = 0xD1342543DE82EF95
 _PACKS = "bucket long, n_windows long, pack binary"
+_INTERVALS = "doc_key long, version long, start long, end long"
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start long, end long>>"
 
 
@@ -64,13 +65,12 @@ def dedup_substrings(
     # In a fixed order, a task that runs again sends every window where it sent it before.
     hash_windows = partial(_hash_windows, width=window_words, chunk_bytes=bucket_bytes, spans=spans[:2])
     packs = texts.sortWithinPartitions(*DOCUMENT).mapInArrow(hash_windows, _PACKS)
-    for outer_span, span in pairwise(spans[1:]):
-        packs = _dealt_again(packs, outer_span, span)
-    found = packs.groupBy("bucket").applyInArrow(_repeats_of_bucket, "doc_key long, version long, starts array<int>")
-    repeats = found.groupBy(*DOCUMENT).agg(F.flatten(F.collect_set("starts")).alias("starts"))
+    repeats = _by_bucket(packs, spans).applyInArrow(lambda bucket: _deal_repeats(_unpack(bucket), spans), _PACKS)
+    intervals = _by_bucket(repeats, spans).applyInArrow(lambda bucket: _intervals(bucket, window_words), _INTERVALS)
+    removals = intervals.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("words"))
 
-    cut = batched(partial(_cut_repeats, width=window_words), _CUT, F.col("text"), F.col("starts"))
-    result = documents.join(repeats, list(DOCUMENT), "left").withColumn("cut", cut)
+    cut = batched(_cut_batch, _CUT, F.col("text"), F.col("words"))
+    result = documents.join(removals, list(DOCUMENT), "left").withColumn("cut", cut)
     return restored(result, docs, **{name: F.col("cut")[name] for name in ("text", "n_words", "n_removed", "removed")})
 
 
@@ -83,6 +83,13 @@ def _spans(texts: DataFrame, bucket_bytes: int, max_fan_out: int) -> list[int]:
     return [fan_out**power for power in range(n_shuffles, -1, -1)]
 
 
+def _by_bucket(packs: DataFrame, spans: list[int]) -> GroupedData:
+    """Packs that were dealt once, taken the rest of the way to their buckets."""
+    for outer_span, span in pairwise(spans[1:]):
+        packs = _dealt_again(packs, outer_span, span)
+    return packs.groupBy("bucket")
+
+
 def _dealt_again(packs: DataFrame, outer_span: int, span: int) -> DataFrame:
     return packs.groupBy("bucket").applyInArrow(lambda group: _deal(_unpack(group), outer_span, span), _PACKS)
 
@@ -93,8 +100,7 @@ def _hash_windows(
     for batch in batches:
         for chunk in (batch[part] for part in slices(batch["text"], chunk_bytes)):
             windows = np.hstack([_windows(chunk[part], width, spans[0]) for part in slices(chunk["text"])])
-            if windows.size:
-                yield from _deal(windows, *spans).to_batches()
+            yield from _deal(windows, *spans).to_batches()
 
 
 def _windows(documents: pa.RecordBatch, width: int, n_buckets: int) -> np.ndarray:
@@ -132,7 +138,10 @@ def _begins_run(fields: np.ndarray) -> np.ndarray:
 
 
 def _deal(windows: np.ndarray, outer_span: int, span: int) -> pa.Table:
-    """Split windows that belong to `outer_span` adjacent buckets into a pack per `span` of these."""
+    """Split windows that belong to `outer_span` adjacent buckets into a pack per `span` of these.
+
+    Repeats get a new bucket among those, which is the same for all in one stretch of a document.
+    """
     repeats = np.flatnonzero(_is_repeat(windows))
     _, doc_key, version, start, bucket = windows[:, repeats]
     stretch = scramble(scramble(doc_key ^ version).view(np.int64) + start // 4096).view(np.int64)
@@ -142,12 +151,12 @@ def _deal(windows: np.ndarray, outer_span: int, span: int) -> pa.Table:
     digits = (windows[_BUCKET] % outer_span // span).astype(np.min_scalar_type(outer_span // span))
     order = np.argsort(digits, kind="stable")
     codec, packs = pa.Codec("zstd"), []
-    for part in np.split(windows.take(order, axis=1), np.flatnonzero(np.diff(digits[order])) + 1, axis=1):
+    for part in np.split(windows.take(order, axis=1), np.flatnonzero(_begins_run(digits[None, order])), axis=1)[1:]:
         # A pack stops at any one of its buckets. Like bytes of all windows compress best side by side.
         stop = int(part[_BUCKET, 0]) // span * span + int(part.sum()) % span
         planes = part.view(np.uint8).reshape(_N_FIELDS, -1, 8).transpose(0, 2, 1).tobytes()
         packs.append({"bucket": stop, "n_windows": part.shape[1], "pack": codec.compress(planes, asbytes=True)})
-    return pa.Table.from_pylist(packs)
+    return pa.Table.from_pylist(packs, pa.schema({"bucket": pa.int64(), "n_windows": pa.int64(), "pack": pa.binary()}))
 
 
 def _unpack(packs: pa.Table) -> np.ndarray:
@@ -159,35 +168,41 @@ def _unpack(packs: pa.Table) -> np.ndarray:
     return np.concatenate(planes, axis=2).transpose(0, 2, 1).copy().view(np.int64).reshape(_N_FIELDS, -1)
 
 
-def _repeats_of_bucket(packs: pa.Table) -> pa.Table:
-    windows = _unpack(packs)
-    places = windows[_DOC_KEY:_BUCKET, _is_repeat(windows)]
-    places = places[:, np.lexsort(places[::-1])]
-    doc_key, version, start = places = places[:, _begins_run(places)]
-    firsts = np.flatnonzero(_begins_run(places[:2]))
-    starts = pa.ListArray.from_arrays(np.append(firsts, len(start)), start.astype(np.int32))
-    return pa.table({"doc_key": doc_key[firsts], "version": version[firsts], "starts": starts})
+def _deal_repeats(windows: np.ndarray, spans: list[int]) -> pa.Table:
+    repeats = windows[:, _is_repeat(windows)]
+    repeats[_HASH] = _KNOWN_REPEAT
+    return _deal(repeats, *spans[:2])
+
+
+def _intervals(packs: pa.Table, width: int) -> pa.Table:
+    """The runs of words, `start` to `end`, that a bucket's repeats cover without a gap."""
+    places = _unpack(packs)[_DOC_KEY:_BUCKET]
+    doc_key, version, start = places = places[:, np.lexsort(places[::-1])]
+    begins = _begins_run(places[:2]) | (np.diff(start, prepend=0) > width)
+    ends = start[np.roll(begins, -1)] + width
+    return pa.table({"doc_key": doc_key[begins], "version": version[begins], "start": start[begins], "end": ends})
 
 
-def _cut_repeats(texts: pa.Array, starts: pa.Array, width: int) -> pa.Array:
-    """The texts without the windows that begin at the words `starts`."""
+def _cut_batch(texts: pa.Array, intervals: pa.Array) -> pa.Array:
+    """The texts without their sorted `intervals` of words."""
     cuts_type = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
     result_type = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": cuts_type})
     results = [pa.array([], result_type)]
     for part in slices(texts):
         words = split_words(texts[part])
-        documents = zip(texts[part].to_pylist(), np.split(words.starts, words.offsets[1:-1]), starts[part])
-        results.append(pa.array([_cut(*document, width) for document in documents], result_type))
+        documents = texts[part].to_pylist(), np.split(words.starts, words.offsets[1:-1]), intervals[part].to_pylist()
+        results.append(pa.array(list(map(_cut, *documents)), result_type))
     return pa.concat_arrays(results)
 
 
-def _cut(text: str | None, word_starts: np.ndarray, repeats: pa.ListScalar, width: int) -> tuple:
-    if not repeats.is_valid:
+def _cut(text: str | None, word_starts: np.ndarray, intervals: list[list[int]] | None) -> tuple:
+    if not intervals:
         return text, len(word_starts), 0, []
-    firsts = np.sort(repeats.values.to_numpy())
-    is_gap = np.diff(firsts) > width
-    intervals = np.column_stack([firsts[np.r_[True, is_gap]], firsts[np.r_[is_gap, True]] + width])
-    cuts = np.append(word_starts, len(text))[intervals]
+    # Intervals from different stretches of a long document may still touch.
+    starts, ends = np.array(intervals).T
+    is_gap = starts[1:] > np.maximum.accumulate(ends)[:-1]
+    maximal = np.column_stack([starts[np.r_[True, is_gap]], np.maximum.accumulate(ends)[np.r_[is_gap, True]]])
+    cuts = np.append(word_starts, len(text))[maximal]
     edges = [0, *cuts.reshape(-1).tolist(), len(text)]
     kept = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-    return kept, len(word_starts), int(np.diff(intervals).sum()), list(map(tuple, cuts.tolist()))
+    return kept, len(word_starts), int(np.diff(maximal).sum()), list(map(tuple, cuts.tolist()))
