@@ -57,7 +57,7 @@ def restored(df: DataFrame, original: DataFrame, **results: Column) -> DataFrame
 
 
 def identified(docs: DataFrame) -> DataFrame:
-    """`docs` carried, with `text` and the never-null DOCUMENT columns.
+    """`docs` carried, with `doc_id`, `text` and the never-null DOCUMENT columns.
 
     Documents are ordered by `doc_id`, null last, and then by a hash of the text. Rows that agree in
     `doc_id` and text are one document. Where the ids are unique the hash decides nothing, and is
@@ -66,7 +66,7 @@ def identified(docs: DataFrame) -> DataFrame:
     doc_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     are_unique = docs.groupBy(doc_key).agg(F.count("*").alias("n")).where(F.col("n") > 1).isEmpty()
     version = F.lit(0).cast("long") if are_unique else F.xxhash64(F.col("doc_id").isNull(), valid_text())
-    return carried(docs, doc_key=doc_key, version=version, text=valid_text())
+    return carried(docs, doc_id=F.col("doc_id"), doc_key=doc_key, version=version, text=valid_text())
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

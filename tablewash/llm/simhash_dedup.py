@@ -11,11 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.llm.frames import ascii_lower, batched, carried, join_groups, restored, valid_text, words_of
-from tablewash.llm.text import from_bits, to_bits
+from tablewash.llm.frames import DOCUMENT, ascii_lower, identified, join_groups, restored, words_of
 from tablewash.llm.vantage_tree import VantageTree, hamming
 from tablewash.operators.components import connected_components
 from tablewash.operators.group_lookup import GROUP_ROWS
@@ -26,23 +25,27 @@ SAMPLE_PER_SHARD = 32
 MAX_SAMPLE = 1 << 22
 
 _LEAF_POINTS = 64
-_SHINGLES_AT_ONCE = 1 << 15
 
 
-def fingerprints(docs: DataFrame, key: Column, shingle_words: int = 3) -> DataFrame:
-    """`key` and `fingerprint`, the bits set in over half of the XXH64 hashes of the whole text's shingles.
+def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """A sortable `key`, the `fingerprint` and the number of rows, `n_copies`, of each identified document.
 
-    A shingle is `shingle_words` words with A to Z in lower case, joined by spaces, and counts as
-    often as it occurs. Fewer words make one shingle. A text without words, or null, gives 0.
+    The fingerprint has the bits that are set in over half of the XXH64 hashes of the whole text's
+    shingles. A shingle is `shingle_words` words with A to Z in lower case, joined by spaces, and
+    counts as often as it occurs. Fewer words make one shingle. No words, or null, give 0.
     """
+    key = (*DOCUMENT, "doc_id")
+    split = documents.select(*key, words_of(ascii_lower(F.col("text"))).alias("words"))
+    firsts = F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0))))
+    shingle = F.concat_ws(" ", *(F.get("words", F.col("first") + offset) for offset in range(shingle_words)))
+    hashed = split.withColumn("first", firsts).withColumn("hash", F.when(F.size("words") > 0, F.xxhash64(shingle)))
 
-    def shingle_hash(first: Column) -> Column:
-        return F.xxhash64(F.concat_ws(" ", *(F.get("words", first + offset) for offset in range(shingle_words))))
-
-    firsts = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
-    hashes = F.when(F.size("words") > 0, F.transform(firsts, shingle_hash))
-    split = docs.select(key.alias("key"), words_of(ascii_lower(valid_text())).alias("words"))
-    return split.select("key", batched(_majority_bits, "long", hashes).alias("fingerprint"))
+    # Each sum counts two bits, one in each of its halves.
+    sums = [f"sum(shiftrightunsigned(hash, {bit}) & {1 + 2**32}) AS sum_{bit}" for bit in range(32)]
+    counts = hashed.groupBy(*key).agg(*map(F.expr, ["count(*) AS n", "count_if(first = 0) AS n_copies", *sums]))
+    votes = (f"shiftrightunsigned(sum_{bit % 32}, {bit // 32 * 32}) & {2**32 - 1}" for bit in range(64))
+    bits = " | ".join(f"if(2 * ({vote}) > n, shiftleft(1L, {bit}), 0L)" for bit, vote in enumerate(votes))
+    return counts.select(F.struct(*key).alias("key"), F.expr(bits).alias("fingerprint"), "n_copies")
 
 
 def near_duplicate_groups(
@@ -59,9 +62,9 @@ def near_duplicate_groups(
     Args:
         shard_points: About the most distinct fingerprints in a shard. It does not change the result.
     """
-    prints = stage(fingerprints(docs, F.col("doc_id"), shingle_words))
-    grouped = _with_first_of_group(prints, max_distance, shard_points)
-    return grouped.select(F.col("key").alias("doc_id"), "fingerprint", F.col("first").alias("component_id"))
+    grouped = _groups(identified(docs), shingle_words, max_distance, shard_points)
+    rows = grouped.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies")))
+    return rows.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -72,10 +75,13 @@ def drop_near_duplicates(
     It is the row with the smallest `doc_id`, null last. Different texts under that id are ordered by
     their hash, and of rows that agree in both any one stays.
     """
-    key = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", F.xxhash64(valid_text()).alias("text_hash"))
-    grouped = _with_first_of_group(stage(fingerprints(docs, key, shingle_words)), max_distance, shard_points)
-    firsts = grouped.where(F.col("key") == F.col("first"))
-    return restored(carried(docs, key=key).dropDuplicates(["key"]).join(firsts, "key", "left_semi"), docs)
+    documents = identified(docs)
+    grouped = _groups(documents, shingle_words, max_distance, shard_points)
+    is_first = F.col("key") == F.col("first")
+    affected = stage(grouped.where(~is_first | (F.col("n_copies") > 1)).select("key.*", is_first.alias("is_first")))
+    if not affected.where("is_first").isEmpty():
+        documents = documents.dropDuplicates(list(DOCUMENT))
+    return restored(documents.join(affected.where(~F.col("is_first")), list(DOCUMENT), "left_anti"), docs)
 
 
 def close_pairs(points: DataFrame, n_points: int, max_distance: int, shard_points: int) -> DataFrame:
@@ -100,8 +106,9 @@ def close_pairs(points: DataFrame, n_points: int, max_distance: int, shard_point
     return visits.groupBy("shard").applyInArrow(lambda shard: _search(shard, max_distance), "left long, right long")
 
 
-def _with_first_of_group(prints: DataFrame, max_distance: int, shard_points: int) -> DataFrame:
-    """`prints` with `first`, the lowest `key` among the rows that its `fingerprint` is linked to."""
+def _groups(documents: DataFrame, shingle_words: int, max_distance: int, shard_points: int) -> DataFrame:
+    """The `fingerprints` with `first`, the lowest `key` among those that each is linked to."""
+    prints = stage(fingerprints(documents, shingle_words))
     per_value = prints.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias(GROUP_ROWS))
     counted, counts = observed(per_value, n=F.count("*"))
     points = stage(counted)
@@ -131,15 +138,5 @@ def _search(shard: pa.Table, max_distance: int) -> pa.Table:
     return pa.table({"left": left, "right": right})
 
 
-def _majority_bits(hashes: pa.Array) -> pa.Array:
-    votes = np.zeros((len(hashes), 64), np.int64)
-    for row, of_text in enumerate(hashes):
-        values = of_text.values.to_numpy() if of_text.is_valid else ()
-        for start in range(0, len(values), _SHINGLES_AT_ONCE):
-            votes[row] += to_bits(values[start : start + _SHINGLES_AT_ONCE]).sum(axis=0, dtype=np.uint16)
-    n_shingles = hashes.value_lengths().fill_null(0).to_numpy()
-    return pa.array(from_bits(2 * votes > n_shingles[:, None]).view(np.int64))
-
-
 def _unsigned(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return rows["fingerprint"].to_numpy().view(np.uint64)
