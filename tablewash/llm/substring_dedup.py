@@ -33,7 +33,7 @@ _N_FIELDS = 5
 
 _KNOWN_REPEAT = 0
 _BUCKET_BASE = 0xD1342543DE82EF95
-_PACKS = "bucket long, n_windows long, pack binary"
+_PACKS = "bucket int, n_windows long, pack binary"
 _INTERVALS = "doc_key long, version long, start long, end long"
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start long, end long>>"
 
@@ -87,11 +87,17 @@ def _by_bucket(packs: DataFrame, spans: list[int]) -> GroupedData:
     """Packs that were dealt once, taken the rest of the way to their buckets."""
     for outer_span, span in pairwise(spans[1:]):
         packs = _dealt_again(packs, outer_span, span)
-    return packs.groupBy("bucket")
+    return _grouped_evenly(packs)
+
+
+def _grouped_evenly(packs: DataFrame) -> GroupedData:
+    """A task has only a few buckets, so hashing them would give some tasks several times their share."""
+    n_tasks = int(packs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return packs.repartitionById(n_tasks, "bucket").groupBy("bucket")
 
 
 def _dealt_again(packs: DataFrame, outer_span: int, span: int) -> DataFrame:
-    return packs.groupBy("bucket").applyInArrow(lambda group: _deal(_unpack(group), outer_span, span), _PACKS)
+    return _grouped_evenly(packs).applyInArrow(lambda group: _deal(_unpack(group), outer_span, span), _PACKS)
 
 
 def _hash_windows(
@@ -156,7 +162,7 @@ def _deal(windows: np.ndarray, outer_span: int, span: int) -> pa.Table:
         stop = int(part[_BUCKET, 0]) // span * span + int(part.sum()) % span
         planes = part.view(np.uint8).reshape(_N_FIELDS, -1, 8).transpose(0, 2, 1).tobytes()
         packs.append({"bucket": stop, "n_windows": part.shape[1], "pack": codec.compress(planes, asbytes=True)})
-    return pa.Table.from_pylist(packs, pa.schema({"bucket": pa.int64(), "n_windows": pa.int64(), "pack": pa.binary()}))
+    return pa.Table.from_pylist(packs, pa.schema({"bucket": pa.int32(), "n_windows": pa.int64(), "pack": pa.binary()}))
 
 
 def _unpack(packs: pa.Table) -> np.ndarray:
