@@ -32,6 +32,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"), 0)
 
 
+def uniform(*values: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random, but is the same for the same `values` on every attempt."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / 2.0**53
+
+
 def batched(function: Callable[..., pa.Array], result_type: str, *arguments: Column) -> Column:
     """`function` applied to Arrow batches of the `arguments`.
 

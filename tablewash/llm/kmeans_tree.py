@@ -2,7 +2,7 @@
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -11,34 +11,44 @@ _LLOYD_STEPS = 12
 
 
 class KMeansTree(NamedTuple):
-    """Node 0 is the root. A node's children are numbered from `first_child` up to that of the next node."""
+    """Node 0 is the root. Each node has a centre, and as `children` the first and the end of their numbers."""
 
     centres: np.ndarray
-    first_child: np.ndarray
+    children: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, branching: int, leaf_size: int) -> Self:
-        """Cluster `sample`, and each cluster again, until it has `leaf_size` vectors or only equal ones."""
-        random = np.random.default_rng(0)
-        members, centres, first_child = [sample], [sample.mean(axis=0)], [1]
-        while len(first_child) <= len(members):
-            node = len(first_child) - 1
-            own, members[node] = members[node], None
+        """Cluster the distinct vectors of `sample`, and each cluster again, until it has `leaf_size` at most."""
+        random, distinct = np.random.default_rng(0), np.unique(sample, axis=0)
+        members, centres, children = [distinct], [distinct.mean(axis=0)], []
+        while len(children) < len(members):
+            own, members[len(children)], first = members[len(children)], None, len(members)
             if len(own) > leaf_size:
                 means = _k_means(own, min(branching, math.ceil(len(own) / leaf_size)), random)
                 nearest = _nearest(own, means)
                 if len(used := np.unique(nearest)) > 1:
                     centres += list(means[used])
                     members += [own[nearest == child] for child in used]
-            first_child.append(len(members))
-        return cls(np.array(centres), np.array(first_child))
+            children.append((first, len(members)))
+        return cls(np.array(centres), np.array(children))
+
+    def grafted(self, subtrees: Mapping[int, Self]) -> Self:
+        """This tree, with each of the `subtrees` in place of the leaf that is its key."""
+        centres, children, n_nodes = [self.centres], [self.children.copy()], len(self.centres)
+        for leaf, subtree in sorted(subtrees.items()):
+            renumbered = subtree.children + n_nodes - 1
+            children[0][leaf] = renumbered[0]
+            centres.append(subtree.centres[1:])
+            children.append(renumbered[1:])
+            n_nodes += len(renumbered) - 1
+        return type(self)(np.concatenate(centres), np.concatenate(children))
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always going to the nearest child."""
         leaves, pending = np.zeros(len(vectors), np.int32), [(0, np.arange(len(vectors)))]
         while pending:
             node, chosen = pending.pop()
-            first, after = self.first_child[node : node + 2]
+            first, after = self.children[node]
             leaves[chosen] = node
             if first < after and len(chosen):
                 nearest = first + _nearest(vectors[chosen], self.centres[first:after])
@@ -54,7 +64,7 @@ class KMeansTree(NamedTuple):
         queue = [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
-            while (first := self.first_child[node]) < (after := self.first_child[node + 1]):
+            while (first := self.children[node, 0]) < (after := self.children[node, 1]):
                 distances = np.square(self.centres[first:after] - query).sum(axis=1)
                 (_, node), *others = sorted(zip(distances.tolist(), range(first, after)))
                 for branch in others:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.llm.domain_classifier import DomainClassifier
-from tablewash.llm.frames import batched, carried, restored, valid_text
+from tablewash.llm.frames import batched, carried, restored, uniform, valid_text
 from tablewash.workspace import stage
 
 # With each document weighed by its tokens, a step of length 1 never raises the error.
@@ -79,7 +79,7 @@ def mix_to_targets(
         n_tokens, posteriors = _as_arrays(members.field("n_tokens"), members.field("posteriors"), len(weights))
         return pa.array(mixture.rates(posteriors) * (n_tokens > 0))
 
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", valid_text()), 11) / 2.0**53
+    draw = uniform(F.lit(seed), "doc_id", valid_text())
     rated = carried(docs, member=member, draw=draw).withColumn("rate", batched(rates, "double", F.col("member")))
     domains = F.lit(list(classifier.domains)).cast("array<string>")
     return restored(

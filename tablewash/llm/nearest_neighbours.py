@@ -1,10 +1,12 @@
 """Approximate nearest neighbours by Euclidean distance, in the leaves of a hierarchical k-means tree.
 
-The tree is fitted to a bounded sample, and every vector is then filed under a leaf. Leaves are packed
-into shards of bounded size, and a large leaf is spread over several. A query goes to each shard that
-holds one of its best leaves, and takes back that shard's nearest few. How many leaves it visits is
-calibrated: the number grows until a sample of the queries reaches the recall, measured against an
-exhaustive search.
+The top of the tree is fitted to a small sample. A task then grows the subtree below each of its
+leaves from a sample of bounded size, and every vector is filed under a leaf of the whole. Leaves are
+packed into shards of bounded size, and a large leaf is spread over several.
+
+A query goes to each shard that holds one of its best leaves, and takes back that shard's nearest few.
+How many leaves it visits is calibrated: the number grows until a sample of the queries reaches the
+recall, measured against an exhaustive search.
 """
 
 import math
@@ -18,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.llm.frames import batched
+from tablewash.llm.frames import batched, uniform
 from tablewash.llm.kmeans_tree import KMeansTree
 from tablewash.llm.text import ranges, running_total
 from tablewash.workspace import local_table, stage
 
-# The sample for the tree holds at most this many numbers, which are 64 MiB.
-MAX_SAMPLE_VALUES = 1 << 23
+# About the most numbers in one sample, and in the centres of the leaves. They take 64 MiB.
+MAX_VALUES = 1 << 23
 
 _QUERIES_AT_ONCE = 256
 _FOUND = "query_id long, vec_id long, score double, leaf int"
@@ -35,16 +37,18 @@ class IndexSettings:
     """The shape of the tree and the size of the tasks.
 
     Attributes:
-        max_sample: The most vectors that the tree is fitted to.
+        max_sample: About the most vectors that the top of the tree, or one subtree, is fitted to.
         branching: The most children of a node.
-        leaf_size: The most vectors of the sample in a leaf.
+        leaf_size: The most sampled vectors in a leaf.
+        leaf_factor: With n rows, the tree aims at this many times the square root of n leaves.
         shard_rows: About the vectors, and the most queries, that a task holds at a time.
         max_calibration_queries: The most queries that are also searched exhaustively.
     """
 
-    max_sample: int = 100_000
+    max_sample: int = 20_000
     branching: int = 32
     leaf_size: int = 48
+    leaf_factor: float = 8.0
     shard_rows: int = 4096
     max_calibration_queries: int = 256
 
@@ -97,22 +101,9 @@ class VectorIndex:
         if commonest is None:
             return None
         usable = usable.where(F.size("vector") == commonest.n)
-        n_sampled = max(1, min(settings.max_sample, MAX_SAMPLE_VALUES // commonest.n))
-        draw = F.shiftrightunsigned(F.xxhash64("vec_id", "vector"), 11) / 2.0**53
-        sample = usable.where(draw < 2 * (n_sampled + 10) / commonest["count"]).orderBy(draw).limit(n_sampled)
-        distinct = np.unique(_matrix(sample.toArrow()["vector"].combine_chunks()), axis=0)
-        tree = KMeansTree.fit(distinct, settings.branching, settings.leaf_size)
-
-        shared = vectors.sparkSession.sparkContext.broadcast(tuple(tree))
-
-        def leaves(batch: pa.Array) -> pa.Array:
-            return pa.array(KMeansTree(*shared.value).leaves_of(_matrix(batch)))
-
-        rows = stage(usable.withColumn("leaf", batched(leaves, "int", F.col("vector"))))
-        counts = rows.groupBy("leaf").count().toArrow()
-        leaf_rows = np.zeros(len(tree.centres), np.int64)
-        leaf_rows[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
-        return cls(tree, rows, leaf_rows, settings)
+        tree = _grow_tree(usable, commonest["count"], commonest.n, settings)
+        rows = stage(_with_leaf(usable, tree))
+        return cls(tree, rows, _rows_per_node(rows, tree), settings)
 
     def prepare(self, queries: DataFrame) -> DataFrame:
         """`query_id`, `vector` and `n_own`, the indexed rows with its id, for each usable query."""
@@ -175,6 +166,50 @@ def _usable(rows: DataFrame) -> DataFrame:
     return named.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
 
 
+def _grow_tree(rows: DataFrame, n_rows: int, n_dimensions: int, settings: IndexSettings) -> KMeansTree:
+    max_vectors = max(1, MAX_VALUES // n_dimensions)
+    max_sample, n_leaves = min(settings.max_sample, max_vectors), min(settings.leaf_factor * n_rows**0.5, max_vectors)
+
+    # The least vector keeps the sample from being empty where all rows are repeats of a few.
+    drawn = rows.where(uniform("vec_id", "vector") < settings.leaf_size * n_leaves / n_rows).select("vector")
+    sample, draw = stage(drawn.union(rows.select(F.min("vector"))).distinct()), uniform("vector")
+
+    # The top has about as many leaves as each subtree will.
+    n_top = min(max_sample, math.ceil(settings.leaf_size * min(n_leaves, n_rows / settings.leaf_size) ** 0.5))
+    first = sample.orderBy(draw).limit(n_top).toArrow()
+    top = KMeansTree.fit(_matrix(first["vector"].combine_chunks()), settings.branching, settings.leaf_size)
+
+    def fit(group: pa.Table) -> pa.Table:
+        subtree = KMeansTree.fit(_matrix(group["vector"].combine_chunks()), settings.branching, settings.leaf_size)
+        flat = {name: [values.ravel()] for name, values in subtree._asdict().items()}
+        return pa.table({"leaf": group["leaf"][:1], **flat})
+
+    turn = F.row_number().over(Window.partitionBy("leaf").orderBy(draw))
+    bounded = _with_leaf(sample, top).withColumn("turn", turn).where(F.col("turn") <= max_sample)
+    grown = bounded.groupBy("leaf").applyInArrow(fit, "leaf int, centres array<double>, children array<long>").toArrow()
+    return top.grafted(
+        {
+            leaf: KMeansTree(centres.reshape(-1, n_dimensions), children.reshape(-1, 2))
+            for leaf, centres, children in zip(*(column.to_numpy() for column in grown.columns))
+        }
+    )
+
+
+def _with_leaf(rows: DataFrame, tree: KMeansTree) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(tree))
+
+    def leaves(vectors: pa.Array) -> pa.Array:
+        return pa.array(KMeansTree(*shared.value).leaves_of(_matrix(vectors)))
+
+    return rows.withColumn("leaf", batched(leaves, "int", F.col("vector")))
+
+
+def _rows_per_node(rows: DataFrame, tree: KMeansTree) -> np.ndarray:
+    counts, sizes = rows.groupBy("leaf").count().toArrow(), np.zeros(len(tree.centres), np.int64)
+    sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
+    return sizes
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
