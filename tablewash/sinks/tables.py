@@ -104,7 +104,9 @@ class Table:
         folder = self._folder(spark)
         unfinished = f"{folder}.{unique_name('unfinished')}"
         arranged.write.parquet(unfinished, partitionBy=list(self.partition_by) or None)
+        rename_if_present(spark, f"{folder}.next", f"{unfinished}_earlier")
         rename_if_present(spark, unfinished, f"{folder}.next")
+        rename_if_present(spark, folder, f"{folder}.{unique_name('replaced')}")
         self._finish_overwrite(spark)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
@@ -140,11 +142,10 @@ class Table:
         return json.loads(described[0])["location"]
 
     def _finish_overwrite(self, spark: SparkSession) -> None:
-        """Switch to a complete new folder, also if the run that wrote it stopped before it could."""
+        """If an overwrite has set the old folder aside, put the new one in place, also after that run stopped."""
         folder = self._folder(spark)
-        if not (folder and exists(spark, f"{folder}.next")):
+        if not folder or exists(spark, folder) or not exists(spark, f"{folder}.next"):
             return
-        rename_if_present(spark, folder, f"{folder}.{unique_name('replaced')}")
         rename_if_present(spark, f"{folder}.next", folder)
         if self.exists(spark):
             if self.partition_by:

@@ -129,7 +129,7 @@ def test_an_overwrite_that_fails_midway_leaves_the_old_rows(spark, tmp_path, par
     assert_same_rows(target.read(spark), [(number, 5) for number in range(9)])
 
 
-@pytest.mark.parametrize("n_renames", [0, 1, 2])
+@pytest.mark.parametrize("n_renames", [1, 2, 3])
 def test_a_compaction_that_stops_within_its_switch_loses_nothing(spark, tmp_path, monkeypatch, n_renames):
     def reopened():
         table = Table(unique_name("test"), str(tmp_path / "table"), order_by=("id",))

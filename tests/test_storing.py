@@ -1,6 +1,7 @@
 """Tables, databases, merges and loads that stop midway."""
 
 from dataclasses import replace
+from unittest.mock import Mock, call
 
 import pyarrow.parquet as pq
 import pytest
@@ -263,6 +264,19 @@ class TestDatabase:
         with pytest.raises(TypeError, match="needs a catalog table"):
             replace(warehouse_in(tmp_path), table=target).put_load(rows, 0)
 
+    def test_a_database_without_transactions_is_never_asked_to_end_one(self, spark, monkeypatch):
+        dialect = Mock()
+        database = dialect.createConnectionFactory().apply()
+        database.getMetaData().supportsTransactions.return_value = False
+        database.createStatement().execute.side_effect = [None, None, OSError("made up for the test")]
+        monkeypatch.setattr(DatabaseTable, "_dialect", lambda *_: dialect)
+        target = DatabaseTable("t", embedded_connection(spark))
+        target._execute(spark, "first", "second")
+        with pytest.raises(OSError):
+            target._execute(spark, "third")
+        assert database.setAutoCommit.mock_calls == [call(True)] * 2 and database.close.call_count == 2
+        assert not database.commit.called and not database.rollback.called
+
     def test_the_connection_comes_from_the_session_and_is_never_printed(self, spark):
         # Credentials made up for the test.
         given = {"spark.tablewash.jdbc.url": "jdbc:example://host/db", "spark.tablewash.jdbc.password": "made-up"}
