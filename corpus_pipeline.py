@@ -25,8 +25,8 @@ MIN_LANGUAGE_SCORE = 0.65
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language is clear, with the predicted one as their `lang`.
 
-    The model learns from the documents that have a `lang`. Texts that are null or have no letter go,
-    and so do all if no document has a `lang`. Repeated rows stay repeated.
+    The model learns from the documents that have a `lang`. Texts that are null, have no letter or
+    are in another script go, and so do all if no document has a `lang`. Repeated rows stay repeated.
     """
     predicted = language_id.identify_languages(docs.select(*DOCUMENT_COLUMNS), language_id.train(docs))
     clear = predicted.where(F.col("score") >= MIN_LANGUAGE_SCORE)

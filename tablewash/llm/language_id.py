@@ -112,9 +112,12 @@ def train(labelled: DataFrame, hasher: NgramHasher = NgramHasher(), smoothing: f
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row of `docs` with `lang_pred`, the likeliest language of its whole `text`, and `score`.
 
-    The score is that language's posterior. Ties go to the first language by name. A text that is
-    null or has no letter gets `und` and 0, and so does every text if the model has no languages.
-    Other columns play no part, and those of the two names are replaced. No rows give no rows.
+    The score is that language's posterior times the share of the text's characters that the model has
+    seen, so that a script it never learned scores low. Ties go to the first language by name.
+
+    A text that is null or has no letter gets `und` and 0, and so does every text if the model has no
+    languages. Other columns play no part, and those of the two names are replaced. Repeated rows come
+    back repeated, and no rows give no rows.
     """
     languages, log_priors, hasher = model.languages, model.log_priors, model.hasher
     if not languages:
@@ -122,16 +125,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
 
     def predict(texts: pa.Array) -> pa.Array:
-        evidence = np.zeros((len(texts), len(languages)))
+        evidence, known = np.zeros((len(texts), len(languages))), np.zeros(len(texts))
         for part in slices(texts):
             buckets, offsets = hasher.sparse_rows(texts[part])
             for language, log_probabilities in enumerate(matrix.value):
                 evidence[part, language] = np.add.reduceat(log_probabilities.take(buckets), offsets[:-1])
+            characters, firsts = buckets[:: hasher.longest], offsets[:-1] // hasher.longest
+            # Every text begins with a space, which is in all languages and proves nothing.
+            counts = characters != characters[0]
+            is_known = counts & (matrix.value[0].take(characters) != 0)
+            n_known, n_counted = (np.add.reduceat(flags, firsts, dtype=int) for flags in (is_known, counts))
+            known[part] = n_known / n_counted.clip(1)
         evidence += log_priors
-        posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+        score = known / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = _has_letter(texts)
         best = pc.if_else(has_letter, pa.array(languages).take(evidence.argmax(axis=1)), UNDETERMINED)
-        return pa.StructArray.from_arrays([best, pc.if_else(has_letter, posterior, 0.0)], ["lang", "score"])
+        return pa.StructArray.from_arrays([best, pc.if_else(has_letter, score, 0.0)], ["lang", "score"])
 
     predicted = carried(docs, best=batched(predict, "lang string, score double", valid_text()))
     return restored(predicted, docs, lang_pred=F.col("best.lang"), score=F.col("best.score"))

@@ -30,14 +30,16 @@ def naive_bayes(text):
         total = counts.total() + 0.1 * len(vocabulary)
         evidence[language] = n_texts * math.prod((counts[g] + 0.1) / total for g in ngrams(text) if g in vocabulary)
     best = max(evidence, key=evidence.get)
-    return best, evidence[best] / sum(evidence.values())
+    letters = list(filter(str.isalpha, text.lower()))
+    return best, evidence[best] / sum(evidence.values()) * sum(map(vocabulary.__contains__, letters)) / len(letters)
 
 
 def test_scores_are_those_of_naive_bayes_without_hashing(spark):
     model = train(labelled(spark, [*EXAMPLES, (None, "xx"), ("123", "xx"), ("zu zu", None)]), NgramHasher(bits=22))
-    texts = ["t", "e", "i", "HAT!", "Tü", "нет", "st he", "q"]
+    texts = ["t", "e", "i", "HAT!", "Tü", "нет", "st he", "q", "the 猫猫猫"]
     for row in identify_languages(documents(spark, enumerate(texts), n_partitions=1), model).collect():
-        assert (row.lang_pred, row.score) == pytest.approx(naive_bayes(row.text), rel=1e-4)
+        language, score = naive_bayes(row.text)
+        assert (row.lang_pred, row.score) == (language, pytest.approx(score, rel=1e-4))
 
 
 def test_odd_rows(spark):

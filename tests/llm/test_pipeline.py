@@ -28,11 +28,11 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path)
         35: f"{clean[2].splitlines()[0]}!\n{prose(35, 40)}",
     }
     rows = [(doc_id, text, "en", "web", None) for doc_id, text in (clean | cases).items()]
-    rows += [rows[2], (None, prose("no id", 40), None, None, None)]
+    rows += [rows[2], (None, prose("no id", 40), None, None, None), (36, "猫が好き", None, "web", 4)]
     folder = data_folder(spark, tmp_path, [(1, 1, 0), (1, 1, 0), (2, None, None)], [(1, ITEM), (None, None)])
 
     docs, left = table(spark, DOCUMENTS, rows), [row[0] for row in rows]
-    for (name, apply), removed in zip(STAGES, ([30, 31], [32], [33, 3], [34], []), strict=True):
+    for (name, apply), removed in zip(STAGES, ([30, 31, 36], [32], [33, 3], [34], []), strict=True):
         docs = stage(apply(spark, with_clashes(docs, "score", "n_removed", "rate"), folder))
         for doc_id in removed:
             left.remove(doc_id)
