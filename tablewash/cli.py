@@ -119,7 +119,7 @@ def _profile(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _folder(spark: SparkSession, arguments: argparse.Namespace, option: str) -> Folder:
-    return Folder.at(spark, getattr(arguments, option), Decoding(arguments.encoding, arguments.replace_bad_bytes))
+    return Folder.at(spark, getattr(arguments, option), Decoding(arguments.encoding, arguments.strict_encoding))
 
 
 def _read(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -172,7 +172,7 @@ _OPTIONS = {
     "single-line": {"action": "store_true", "help": "no field holds a line break, so large files can be split"},
     "values": {"type": int, "default": 20, "help": "how many of each column's commonest values to show"},
     "encoding": {"default": "UTF-8", "help": "encoding of the CSV files, such as ISO-8859-1 or UTF-16"},
-    "replace-bad-bytes": {"action": "store_true", "help": "read ill-formed bytes as U+FFFD and keep their file"},
+    "strict-encoding": {"action": "store_true", "help": "ill-formed bytes fail their file and do not become U+FFFD"},
     "settings": {"type": _toml_file, "default": {}, "help": "TOML file with cleaning rules and a target"},
     "conf": {"type": _key_value, "action": "append", "default": [], "help": "a Spark setting, as key=value"},
 }
@@ -195,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (command, options) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        decoding = ["encoding"] if "input" in options else ["encoding", "replace-bad-bytes"]
+        decoding = ["encoding"] if "input" in options else ["encoding", "strict-encoding"]
         for option in [*options, *decoding, "settings", "conf"]:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
     return parser

@@ -8,6 +8,8 @@ All repetition in the patterns is possessive, so matching takes linear time and
 however long a field is.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def first_record(text: Column) -> Column:
     return F.nullif(F.regexp_extract(text, _NEXT_RECORD, 1), F.lit(""))
 
 
+def holds_a_whole_record(text: str) -> bool:
+    """Whether the start of a file, at hand in a task, reaches the line break that ends its first record."""
+    return bool(re.match(rf"(?:\r?\n)*+{_FIELD}(?:,{_FIELD})*+\r?\n", text))
+
+
 def ends_inside_quotes(record: Column) -> Column:
     """Whether the record's last field opens a quote and does not close it."""
     return record.rlike(rf'^(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z')

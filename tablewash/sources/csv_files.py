@@ -17,7 +17,7 @@ from tablewash.functions.columns import aliased
 from tablewash.functions.csv_text import field_at, first_record, split_fields, split_records, without_byte_order_mark
 from tablewash.functions.headers import header_problem, positions_in
 from tablewash.operators.cell_rules import sanitize_column_names
-from tablewash.sources.csv_pieces import PIECE_BYTES, read_pieces
+from tablewash.sources.csv_pieces import PIECE_BYTES, read_headers, read_pieces
 from tablewash.sources.folders import Folder, Listing, csv_only
 
 RECORDS_PER_PIECE = 10_000
@@ -62,10 +62,13 @@ class CsvFiles:
     @classmethod
     def listed(cls, folder: Folder, files: DataFrame | Listing, piece_bytes: int = PIECE_BYTES) -> Self:
         """The files of a listing, read where they are stored."""
-        pieces = read_pieces(folder, files if isinstance(files, Listing) else Listing.of(files), piece_bytes)
+        listing = files if isinstance(files, Listing) else Listing.of(files)
+        pieces = read_pieces(folder, listing, piece_bytes)
+        # Under strict decoding any byte can fail a file, so its header alone does not tell.
+        first = pieces.where(F.col("records_before") == 0) if folder.decoding.strict else read_headers(folder, listing)
         described = ["file_name", "n_bytes", _header(F.col("header_record")).alias("header"), "problem"]
         return cls(
-            pieces.where(F.col("records_before") == 0).select(*described),
+            first.select(*described),
             pieces.select(*described, "records_before", split_records(F.col("text")).alias("records")),
         )
 

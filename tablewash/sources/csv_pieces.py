@@ -5,24 +5,27 @@ depends on all that precedes it. So each block is summarized both ways, and a wi
 summaries, one small row per block, settles which applies and how many records came before.
 Files no larger than one piece skip this and are read once.
 
-A file is read whole or not at all. The pieces of a large one are therefore staged before any is
+A file is read whole or not at all. The pieces of a large one are therefore stored before any is
 passed on, so that one that fails can take the others with it.
 """
 
 import io
+from collections.abc import Callable
 from functools import partial
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.columns import aliased
-from tablewash.functions.csv_text import ends_inside_quotes, first_record, split_records
+from tablewash.functions.csv_text import ends_inside_quotes, first_record, holds_a_whole_record, split_records
 from tablewash.operators.group_lookup import GROUP_ROWS, GroupLookup
 from tablewash.sources.folders import Folder, Listing, map_files, spread
-from tablewash.workspace import stage
+from tablewash.workspace import checkpoint
 
 PIECE_BYTES = 4 * 1024 * 1024
 
+_HEADER_BYTES = 1024
 _PIECE_COLUMNS = ("file_name", "n_bytes", "header_record", "records_before", "text", "problem")
 
 
@@ -48,17 +51,30 @@ def read_pieces(folder: Folder, listing: Listing, piece_bytes: int = PIECE_BYTES
     return pieces.union(_whole_files_only(cut).select(*_PIECE_COLUMNS))
 
 
+def read_headers(folder: Folder, listing: Listing) -> DataFrame:
+    """`file_name`, `n_bytes`, `header_record` and `problem`, from little more than each header's bytes."""
+
+    def leading_lines(stream: BinaryIO, n_bytes: int, end: int = _HEADER_BYTES) -> str:
+        text = folder.decoding.read_lines(stream, 0, end)
+        return text if end >= n_bytes or holds_a_whole_record(text) else leading_lines(stream, n_bytes, 4 * end)
+
+    files = spread(listing.files.select("file_name", "n_bytes"), "file_name")
+    arguments = ["file_name", "n_bytes", "n_bytes"]
+    read = map_files(files, partial(_read, folder, leading_lines), arguments, "text string, problem string")
+    return read.select("file_name", "n_bytes", first_record(F.col("text")).alias("header_record"), "problem")
+
+
 def _with_text(ranges: DataFrame, folder: Folder, total_bytes: int) -> DataFrame:
     return map_files(
         spread(ranges, "file_name", "start", n_bytes=total_bytes),
-        partial(_read_lines, folder),
+        partial(_read, folder, folder.decoding.read_lines),
         ["file_name", "n_bytes", "start", "end", "n_skipped", "n_added"],
         "text string, error string",
     )
 
 
-def _read_lines(folder: Folder, name: str, n_bytes: int, *lines: int) -> tuple[str, str | None]:
-    """The text of some `lines`, as `Decoding.read_lines` takes them, or what is wrong with the file.
+def _read(folder: Folder, take: Callable[..., str], name: str, n_bytes: int, *where: int) -> tuple[str, str | None]:
+    """The text that `take` gets from the open file and `where`, or what is wrong with the file.
 
     Faults that may pass, such as timeouts, are left to raise so that Spark retries the task.
     """
@@ -66,7 +82,7 @@ def _read_lines(folder: Folder, name: str, n_bytes: int, *lines: int) -> tuple[s
         with folder.open(name) as file:
             if file.size() != n_bytes:
                 return "", "the file changed after it was listed"
-            return folder.decoding.read_lines(io.BufferedReader(file), *lines), None
+            return take(io.BufferedReader(file), *where), None
     except FileNotFoundError:
         return "", "the file does not exist"
     except PermissionError:
@@ -132,7 +148,7 @@ def _whole_record_ranges(summaries: DataFrame) -> DataFrame:
 def _whole_files_only(pieces: DataFrame) -> DataFrame:
     """Give every piece its file's `header_record` and `problem`, and leave one empty piece of a failed file."""
     is_first, is_readable = F.col("records_before") == 0, F.isnull("problem")
-    read = stage(pieces.withColumn("header_record", F.when(is_first, first_record(F.col("text")))))
+    read = checkpoint(pieces.withColumn("header_record", F.when(is_first, first_record(F.col("text")))))
     problem = F.min(F.coalesce("problem", "error"))
     facts = aliased(problem=problem, header_record=F.when(problem.isNull(), F.max("header_record")))
     per_file = read.groupBy("file_name").agg(F.count("*").alias(GROUP_ROWS), *facts)

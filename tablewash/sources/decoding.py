@@ -13,12 +13,12 @@ class Decoding:
     Attributes:
         encoding: A name that Python knows. UTF-16 and UTF-32 take their byte order from the mark,
             and are little-endian without one.
-        replace_bad_bytes: Whether ill-formed bytes become U+FFFD. Otherwise they fail their file,
-            which is the better sign of a wrong `encoding`.
+        strict: Whether ill-formed bytes fail their file, which exposes a wrong `encoding`. Otherwise
+            they become U+FFFD.
     """
 
     encoding: str = "UTF-8"
-    replace_bad_bytes: bool = False
+    strict: bool = False
 
     def __post_init__(self) -> None:
         if b"\n" not in "\n".encode(self.encoding):
@@ -26,6 +26,7 @@ class Decoding:
 
     def read_lines(self, stream: BinaryIO, start: int, end: int, n_skipped: int = 0, n_added: int = 0) -> str:
         """The lines that begin within a byte range, less the first `n_skipped` and with `n_added` more."""
+        stream.seek(0)
         codec, first = self._codec_and_mark(stream.read(4))
         newline = "\n".encode(codec)
         stream.seek(max(first, (start - 1) // len(newline) * len(newline)))
@@ -37,7 +38,7 @@ class Decoding:
         lines = stream.read(n_bytes + -n_bytes % len(newline))
         n_unfinished = bool(lines) and not lines.endswith(newline)
         lines += b"".join(_read_line(stream, newline) for _ in range(n_unfinished + n_added))
-        return lines.decode(codec, "replace" if self.replace_bad_bytes else "strict")
+        return lines.decode(codec, "strict" if self.strict else "replace")
 
     def _codec_and_mark(self, first_bytes: bytes) -> tuple[str, int]:
         name = codecs.lookup(self.encoding).name.removesuffix("-sig")

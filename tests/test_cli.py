@@ -95,7 +95,7 @@ def test_inspecting_and_cleaning_a_folder_of_mixed_layouts(spark, tmp_path):
 
 def test_inspecting_one_file_says_why_it_is_unreadable_until_its_encoding_is_given(spark, tmp_path):
     folder_with(spark, tmp_path, {"a.csv": "city,age\nMünster,1\nMünster,2\n".encode("latin-1")})
-    run("inspect-folder", folder=tmp_path / "a.csv", output=tmp_path / "first")
+    run("inspect-folder", folder=tmp_path / "a.csv", output=tmp_path / "first", **{"strict-encoding": True})
     assert_same_rows(spark.read.parquet(f"{tmp_path}/first/problems"), [("a.csv", "the file is not UTF-8")])
     assert spark.read.parquet(f"{tmp_path}/first/headers").first().verdict == "unreadable"
     run("inspect-folder", folder=tmp_path / "a.csv", output=tmp_path / "second", encoding="ISO-8859-1")

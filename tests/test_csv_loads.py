@@ -17,6 +17,7 @@ from tablewash.sinks.tables import LOAD_NO
 from tablewash.sinks.typed_files import write_typed_files
 from tablewash.sinks.warehouse import SOURCE_FILE, Warehouse
 from tablewash.sources.csv_files import CsvFiles
+from tablewash.sources.decoding import Decoding
 from tablewash.sources.folders import Folder, unpack_files
 from tablewash.streaming.drop_folder import watch_folder
 from tablewash.streaming.runs import StreamRun
@@ -139,6 +140,7 @@ def test_files_of_any_layout_are_stored_with_their_own_types(spark, tmp_path):
             "empty.csv": "",
         },
     )
+    inbox = replace(inbox, decoding=Decoding(strict=True))
     cleaned = clean_csv_files(CsvFiles.in_folder(spark, inbox), replace(SETTINGS, name_match="substring"))
     assert write_typed_files(cleaned.records(), Folder.at(spark, str(tmp_path / "out")), cells_per_part=8) == 3
 

@@ -82,6 +82,7 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
 def test_an_unreadable_file_fails_whole_and_alone(spark, tmp_path, piece_bytes):
     # Deliberately corrupted bytes, made up for the test.
     folder = folder_with(spark, tmp_path, {"good.csv": "a\n1\n", "latin.csv": b"a\n" + b"1\n" * 30 + b"caf\xe9\n"})
+    folder = replace(folder, decoding=Decoding(strict=True))
     listing = folder.files(spark).unionByName(folder.file(spark, "gone.csv"))
     assert_same_rows(
         CsvFiles.listed(folder, listing, piece_bytes).rows().select("file_name", "record_no", "problem"),
@@ -101,7 +102,7 @@ def test_an_unreadable_file_fails_whole_and_alone(spark, tmp_path, piece_bytes):
         ("utf-16", Decoding("UTF-16")),
         ("utf-16-be", Decoding("UTF-16BE")),
         ("latin-1", Decoding("ISO-8859-1")),
-        ("latin-1", Decoding(replace_bad_bytes=True)),
+        ("latin-1", Decoding()),
     ],
 )
 def test_other_encodings_are_cut_at_the_same_records(spark, tmp_path, written_as, decoding, piece_bytes):
@@ -118,6 +119,21 @@ def test_other_encodings_are_cut_at_the_same_records(spark, tmp_path, written_as
     assert_same_rows(records.select("file_name", "record_no", "fields"), expected)
 
 
+def test_headers_of_any_length_are_read_without_the_records(spark, tmp_path):
+    class Frugal(Decoding):
+        def read_lines(self, stream, *where):
+            text = super().read_lines(stream, *where)
+            if stream.tell() > 20_000:
+                raise PermissionError("too far, as made up for the test")
+            return text
+
+    records = "1,2\n" * 50_000
+    contents = {"short.csv": f"a,b\n{records}", "long.csv": "\n" * 2000 + '"' + "a\n" * 3000 + f'",b\n{records}'}
+    folder = replace(folder_with(spark, tmp_path, contents), decoding=Frugal())
+    headers = CsvFiles.in_folder(spark, folder).headers.select("header", "problem")
+    assert_same_rows(headers, [(["a", "b"], None), (["a\n" * 3000, "b"], None)])
+
+
 def test_a_bucket_takes_its_endpoint_and_keys_from_the_session(spark, monkeypatch):
     # Credentials made up for the test.
     given = {
