@@ -29,6 +29,7 @@ _FURNITURE_NAME = re.compile(
     r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|share|sidebar"
     r"|social|sponsor|sponsored|subscribe|widget)s?(?![a-z])"
 )
+_OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Deeper elements still end a block of text, but get no node of their own.
@@ -40,21 +41,18 @@ class Node:
     """An element, or with the tag TEXT one block of text.
 
     Attributes:
-        name: The element's class, id and role, in lower case and without digits.
+        name: The element's class, in lower case and without digits.
+        is_furniture: Whether its tag, class, id or role says that it surrounds an article.
         link_chars: How many characters of `text` are within links.
     """
 
     tag: str
     name: str = ""
+    is_furniture: bool = False
     text: str = ""
     link_chars: int = 0
     children: list[Self] = field(default_factory=list)
 
-    @property
-    def is_furniture(self) -> bool:
-        """Whether the markup itself says that this surrounds an article."""
-        return self.tag in _FURNITURE or _names_furniture(self.name)
-
     def walk(self) -> Iterator[Self]:
         """This node and all below it, in page order."""
         pending = [self]
@@ -66,14 +64,14 @@ class Node:
 def parse_page(html: str) -> Node:
     """The tree of any HTML, however broken. Character references are decoded and white space collapsed."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    # Like a browser, drop a tag that never ends. Closing the parser would retry it in quadratic time.
+    builder.feed(_OVERLONG_NUMBER.sub("\ufffd", html) + "\n")
     builder.end_block()
     return builder.open[0].node
 
 
-def _names_furniture(name: str) -> bool:
-    return bool(name and _FURNITURE_NAME.search(name))
+def _plain(names: str) -> str:
+    return re.sub(r"\d+|(?<=[a-z])(?=[A-Z])", "-", names).lower()
 
 
 class _Open(NamedTuple):
@@ -100,17 +98,17 @@ class _TreeBuilder(HTMLParser):
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         _, node, is_unseen = self.open[-1]
-        name = ""
-        if attrs:
-            values = {key: value or "" for key, value in attrs}
-            name = " ".join(values[key] for key in ("class", "id", "role") if key in values)
-            name = name and re.sub(r"\d+|(?<=[a-z])(?=[A-Z])", "-", name).lower()
+        name, is_furniture = "", tag in _FURNITURE
+        if values := {key: value or "" for key, value in attrs if key in ("class", "id", "role", "hidden", "style")}:
+            name, *other_names = (_plain(values.get(key, "")) for key in ("class", "id", "role"))
+            # A heading's id is made from its words, which say nothing about its part in the page.
+            is_furniture |= any(map(_FURNITURE_NAME.search, [name] if tag in HEADINGS else [name, *other_names]))
             is_unseen |= "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         if tag in _BLOCKS and self.depth < _MAX_DEPTH and not is_unseen:
-            node.children.append(node := Node(tag, name))
+            node.children.append(node := Node(tag, name, is_furniture))
             self.depth += 1
         elif not (self.n_open["pre"] or self.n_open["code"]):
-            is_unseen |= tag in _FURNITURE or _names_furniture(name)
+            is_unseen |= is_furniture
         self.open.append(_Open(tag, node, is_unseen or tag in _UNSEEN))
         self.n_open[tag] += 1
 

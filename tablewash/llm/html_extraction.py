@@ -29,6 +29,7 @@ _MAX_LINK_SHARE = 0.7
 
 # The elements that pages are laid out with.
 _WRAPPERS = frozenset("main article section div center form table tr td".split())
+_NO_BODY_TEXT = _WRAPPERS | HEADINGS
 
 
 class _Bulk(NamedTuple):
@@ -110,7 +111,7 @@ def _around_the_body(region: Node, weights: dict[Node, int]) -> Node:
     nodes = list(region.walk())
     parents = {child: node for node in nodes for child in node.children}
     runs = {
-        node: sum(weights[child] for child in node.children if child.tag not in _WRAPPERS | HEADINGS)
+        node: sum(weights[child] for child in node.children if child.tag not in _NO_BODY_TEXT)
         for node in nodes
         if node is region or node.tag in _WRAPPERS
     }
@@ -128,10 +129,11 @@ def _around_the_body(region: Node, weights: dict[Node, int]) -> Node:
     def path(node: Node) -> list[Node]:
         return [*path(parents[node]), node] if node in parents else [node]
 
-    common = next(node for node in reversed(path(body)) if node in path(title))
+    to_title, to_body = path(title), path(body)
+    common = next(node for node in reversed(to_body) if node in to_title)
     if common.tag == "section" and common in parents:
         common = parents[common]
-    marks = [index for index, child in enumerate(common.children) if child in path(title) + path(body)]
+    marks = [index for index, child in enumerate(common.children) if child in to_title or child in to_body]
     if common is body:
         marks += [index for index, child in enumerate(body.children) if child not in runs]
     first, last = min(marks, default=0), max(marks, default=len(common.children))
@@ -164,7 +166,7 @@ def _remove_furniture(parent: Node, bulks: dict[Node, _Bulk], page_chars: int, i
             _remove_furniture(node, bulks, page_chars, is_in_article or node.tag in ("article", "main"))
             kept.append(node)
         elif is_in_article:
-            kept += [title for title in node.walk() if title.tag == "h1"]
+            kept += [title for title in node.walk() if title.tag == "h1"][:1]
     parent.children = kept
 
 

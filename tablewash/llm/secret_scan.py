@@ -65,7 +65,7 @@ BASE_RULES = (
 # Credentials that are known by their published format.
 FORMAT_RULES = (
     SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*-----)?"),
-    SecretRule("web_token", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
+    SecretRule("web_token", r"\beyJ[\w-]{8,1000}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("service_token", r"\b(?:gh[opsur]_|glpat-|xox[abps]-|[sr]k_live_|AIza)[\w-]{20,}"),
     SecretRule("bearer", r"\bBearer\x20+[\w.~+/-]{20,}=*"),
     SecretRule("url_password", r"://[^\s/:@]+:[^\s/@]+@"),

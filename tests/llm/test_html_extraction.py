@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import pytest
@@ -118,13 +119,28 @@ def test_copies_and_versions_of_one_article_keep_it():
         ("<form><h1>Title</h1><ul><li>a<ul><li>b</ul><li>c</ul></form>", "Title\n\na\n\nb\n\nc"),
         ("<pre><span class=comment># kept</span></pre>", "# kept"),
         ("<div>" * 5000 + "deep<p>down", "deep\n\ndown"),
+        ("<p>1 < 2 &#" + "9" * 5000 + "; &amp" + "<a " * 50_000, "1 < 2 \ufffd &"),
     ],
-    ids=["references", "broken", "article header", "wrapping form", "code", "deep"],
+    ids=["references", "broken", "article header", "wrapping form", "code", "deep", "cut off"],
 )
 def test_single_pages(markup, text):
     assert main_texts([markup]) == [text]
 
 
+def test_tag_soup_gives_only_words_of_the_page_in_their_order():
+    chance = random.Random(9)
+    tags = "div p li ul td tr table h1 h2 a b nav article main section form pre br hr script header dd".split()
+
+    def page():
+        pieces = ["<{0}>", "<{0}>", "</{0}>", "<{0} class=ad>", "<{0}/>", " {1} ", " {1} ", "<!--", "-->"]
+        return "".join(chance.choice(pieces).format(chance.choice(tags), n) for n in range(chance.randrange(60)))
+
+    for _ in range(1000):
+        for text in main_texts([page() for _ in range(chance.randint(1, 5))]):
+            numbers = list(map(int, re.findall(r"\b\d+\b", text)))
+            assert numbers == sorted(set(numbers)) and text == text.strip()
+
+
 def test_odd_rows(spark):
     long = [f"block {number}" for number in range(40_000)]
     markup = "".join(f"<h2>{title}</h2><p>{text}" for title, text in zip(long[::2], long[1::2]))
