@@ -1,10 +1,9 @@
 """Tables with one current row per key."""
 
-import re
-from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewash.operators.duplicates import latest_versions
@@ -49,8 +48,9 @@ class KeyedTable:
         """Insert new keys and update those that have a newer version. Doing it twice changes no row."""
         spark = versions.sparkSession
         self._table.append(numbered(latest_versions(versions, self.keys, self.newest_by), _CHANGES))
-        n_appended, n_folded = self._count_files(spark)
-        if n_appended > max(self.min_files_to_fold, n_folded):
+        stored, is_change = self._table.read(spark), F.col(LOAD_NO) == _CHANGES
+        n_appended = len(stored.where(is_change).inputFiles())
+        if n_appended > self.min_files_to_fold and n_appended > len(stored.where(~is_change).inputFiles()):
             self.fold(spark)
 
     def fold(self, spark: SparkSession) -> None:
@@ -60,13 +60,6 @@ class KeyedTable:
         for load_no in earlier:
             self._table.drop_load(spark, load_no)
 
-    def _count_files(self, spark: SparkSession) -> tuple[int, int]:
-        """The files that were appended since the last fold, and those that it wrote. No file is opened."""
-        paths = self._table.read(spark).inputFiles()
-        n_files = Counter(int(re.search(rf"/{LOAD_NO}=(\d+)/[^/]+$", path)[1]) for path in paths)
-        n_appended = n_files.pop(_CHANGES, 0)
-        return n_appended, n_files[max(n_files, default=_CHANGES)]
-
     @property
     def _table(self) -> Table:
         return Table(self.name, self.location, partition_by=(LOAD_NO,))
