@@ -104,12 +104,14 @@ def fit_mixture(
     total_tokens: float | None = None,
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
+    min_progress: float = 0.01,
     max_steps: int = 100,
 ) -> Mixture:
     """Fit the rates of all `members`, which have `n_tokens` and `posteriors` in the order of `weights`.
 
-    The descent ends when every domain is within `tolerance` times the total of its target, or when a
-    step no longer brings the totals nearer, as happens where `max_rate` or mixed documents forbid it.
+    The descent ends when every domain is within `tolerance` times the total of its target. Where
+    `max_rate` or mixed documents forbid that, it ends once a step removes less than the share
+    `min_progress` of the error. Going on would drive rates apart over tiny differences in posteriors.
     """
     members = stage(members.where(F.col("n_tokens") > 0).hint("rebalance"))
     nothing = np.zeros_like(weights)
@@ -128,7 +130,7 @@ def fit_mixture(
         trials = np.outer(_STEP_LENGTHS, excess * scale)
         totals = _totals(members, mixture, trials)
         errors = (totals - mixture.target_tokens) ** 2 @ scale
-        if errors.min() >= (1 - tolerance) * (excess**2 @ scale):
+        if errors.min() >= (1 - min_progress) * (excess**2 @ scale):
             break
         best = errors.argmin()
         mixture = replace(mixture, expected_tokens=totals[best], steps=(*mixture.steps, trials[best]))
