@@ -13,7 +13,7 @@ from tablewash.functions.columns import all_of, column, columns
 from tablewash.functions.numbers import is_finite, literal
 from tablewash.sinks.tables import LOAD_NO
 from tablewash.sinks.warehouse import UNNUMBERED, Warehouse
-from tablewash.workspace import exists
+from tablewash.workspace import exists, rename_if_present, unique_name
 
 
 class Replay(NamedTuple):
@@ -47,11 +47,11 @@ class Quarantine:
 
         Released rows get negative load numbers, which no delivery has.
         """
-        number = next(n for n in count(1) if not exists(spark, f"{self.journal}/{n}/counts/_SUCCESS"))
-        if exists(spark, f"{self.journal}/{number}/outcome/_SUCCESS"):
+        number = next(n for n in count(1) if not exists(spark, f"{self.journal}/{n}/counts"))
+        if exists(spark, f"{self.journal}/{number}/outcome"):
             self._carry_out(spark, number)
             number += 1
-        self._decide(spark).write.mode("overwrite").parquet(f"{self.journal}/{number}/outcome")
+        _record(self._decide(spark), f"{self.journal}/{number}/outcome")
         return self._carry_out(spark, number)
 
     def _decide(self, spark: SparkSession) -> DataFrame:
@@ -83,5 +83,12 @@ class Quarantine:
             stored_columns = columns([*warehouse.lineage, *warehouse.schema.names])
             warehouse.catalog_table.put_load(released.select(*stored_columns), UNNUMBERED - number)
             warehouse.rejects.replace_loads(outcome.where(~is_released).drop("status"), touched)
-        counts.write.mode("overwrite").parquet(f"{self.journal}/{number}/counts")
+        _record(counts, f"{self.journal}/{number}/counts")
         return Replay(outcome, *spark.read.parquet(f"{self.journal}/{number}/counts").first())
+
+
+def _record(df: DataFrame, folder: str) -> None:
+    """Write `df` so that `folder` exists only once it is complete."""
+    unfinished = f"{folder}.{unique_name('unfinished')}"
+    df.write.parquet(unfinished)
+    rename_if_present(df.sparkSession, unfinished, folder)

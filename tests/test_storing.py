@@ -142,6 +142,11 @@ def test_every_cleaned_row_is_appended_or_rejected(spark, tmp_path):
     assert_same_rows(warehouse.batches.read(spark), [counts])
 
 
+def test_a_batch_that_is_cleaned_in_groups_counts_its_rows_once(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("id % 1000 / 7 + 100 AS x", "string(id % 2) AS s")
+    assert load_batch(rows, warehouse_in(tmp_path), CleaningSettings(), by=["s"]) == (3000, 1000, 0, 1000)
+
+
 @pytest.mark.parametrize("salted", [False, True])
 def test_only_delivered_slices_are_replaced(spark, tmp_path, request, salted):
     if salted:
