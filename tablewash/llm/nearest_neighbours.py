@@ -28,7 +28,7 @@ from tablewash.workspace import local_table, stage
 # About the most numbers in one sample, and in the centres of the leaves. They take 64 MiB.
 MAX_VALUES = 1 << 23
 
-_QUERIES_AT_ONCE = 256
+_PAIRS_AT_ONCE = 1 << 20
 _FOUND = "query_id long, vec_id long, score double, leaf int"
 
 
@@ -41,7 +41,7 @@ class IndexSettings:
         branching: The most children of a node.
         leaf_size: The most sampled vectors in a leaf.
         leaf_factor: With n rows, the tree aims at this many times the square root of n leaves.
-        shard_rows: About the vectors, and the most queries, that a task holds at a time.
+        shard_rows: About the most vectors, and queries, that a task holds. Long vectors lower it.
         max_calibration_queries: The most queries that are also searched exhaustively.
     """
 
@@ -49,7 +49,7 @@ class IndexSettings:
     branching: int = 32
     leaf_size: int = 48
     leaf_factor: float = 8.0
-    shard_rows: int = 4096
+    shard_rows: int = 1 << 16
     max_calibration_queries: int = 256
 
 
@@ -130,7 +130,10 @@ class VectorIndex:
 
         A query visits `n_visits` leaves, and more if those hold fewer than `k` candidates.
         """
-        shard_rows = self.settings.shard_rows
+        # The larger the shards, the fewer copies of a query are sent. Yet there should be one for every core.
+        most_rows = max(1, min(self.settings.shard_rows, MAX_VALUES // (2 * self.tree.centres.shape[1])))
+        n_cores = prepared.sparkSession.sparkContext.defaultParallelism
+        shard_rows = min(most_rows, math.ceil(self.leaf_rows.sum() / n_cores))
         layout = running_total(self.leaf_rows)[:-1] // shard_rows, np.maximum(1, self.leaf_rows // shard_rows)
         shared = prepared.sparkSession.sparkContext.broadcast((tuple(self.tree), self.leaf_rows, *layout))
 
@@ -143,7 +146,7 @@ class VectorIndex:
                 for row in range(len(batch)):
                     yield _visits(batch.slice(row, 1), k, n_visits, *shared.value)
 
-        n_blocks = max(1, math.ceil(prepared.count() / shard_rows))
+        n_blocks = max(1, math.ceil(prepared.count() / most_rows))
         vector_type = prepared.schema["vector"].dataType.simpleString()
         probes = prepared.repartition("query_id").mapInArrow(
             visits, f"query_id long, vector {vector_type}, shard long, leaves array<int>"
@@ -238,36 +241,49 @@ def _visits(
 
 
 def _nearest_in_shard(k: int, held: pa.Table, probes: pa.Table) -> pa.Table:
-    query_rows, held_rows, scores = [], [], []
+    """Each query's `k` nearest among the vectors of the leaves that it wants. Rows are taken in id order."""
+    held = held.sort_by("vec_id")
+    scores, nearest = np.full((len(probes), k), np.inf), np.full((len(probes), k), -1)
     if len(held) and len(probes):
-        held = held.sort_by("leaf")
-        ids, vectors = held["vec_id"].to_numpy(), _matrix(held["vector"].combine_chunks())
-        for base in range(0, len(probes), _QUERIES_AT_ONCE):
-            some = probes.slice(base, _QUERIES_AT_ONCE)
-            queries = _matrix(some["vector"].combine_chunks())
-            squares = _rough_squares(queries, some["leaves"].combine_chunks(), vectors, held["leaf"].to_numpy())
-            squares[some["query_id"].to_numpy()[:, None] == ids] = np.inf
-            # The product is off by rounding, so all that come close to the k-th are measured exactly.
-            kth = np.partition(squares, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
-            limits = np.minimum(kth + 1e-9 * (np.abs(kth) + np.square(queries).sum(axis=1)), np.finfo(float).max)
-            for row, query in enumerate(queries):
-                close = np.flatnonzero(squares[row] <= limits[row])
-                distances = np.sqrt(np.square(vectors[close] - query).sum(axis=1))
-                best = np.lexsort((ids[close], distances))[:k]
-                query_rows += [base + row] * len(best)
-                held_rows += close[best].tolist()
-                scores += distances[best].tolist()
-    nearest = held.select(["vec_id", "leaf"]).take(pa.array(held_rows, pa.int64()))
-    query_id, score = probes["query_id"].take(pa.array(query_rows, pa.int64())), pa.array(scores, pa.float64())
-    return pa.table({"query_id": query_id, "vec_id": nearest["vec_id"], "score": score, "leaf": nearest["leaf"]})
-
-
-def _rough_squares(queries: np.ndarray, wanted: pa.ListArray, vectors: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-    """Squared distances from each query to the vectors in its `wanted` leaves, and infinity to the rest."""
-    present, firsts, counts = np.unique(leaves, return_index=True, return_counts=True)
-    visitors, visited = wanted.value_parent_indices().to_numpy(), wanted.flatten().to_numpy()
-    squares = np.full((len(queries), len(vectors)), np.inf)
-    for leaf, first, count in zip(present, firsts, counts):
-        rows, members = visitors[visited == leaf], vectors[first : first + count]
-        squares[rows, first : first + count] = np.square(members).sum(axis=1) - 2 * (queries[rows] @ members.T)
-    return squares + np.square(queries).sum(axis=1, keepdims=True)
+        vectors, queries = (_matrix(side["vector"].combine_chunks()) for side in (held, probes))
+        ids, query_ids = held["vec_id"].to_numpy(), probes["query_id"].to_numpy()
+        for askers, members in _meetings(probes["leaves"].combine_chunks(), held["leaf"].to_numpy()):
+            is_own = query_ids[askers, None] == ids[members]
+            asker, member, score = _contenders(queries[askers], vectors[members], is_own, scores[askers])
+            asker = np.concatenate([np.arange(len(askers)).repeat(k), asker])
+            row, score = np.append(nearest[askers], members[member]), np.append(scores[askers], score)
+            order = np.lexsort((row, score, asker))
+            best = order[np.searchsorted(asker[order], np.arange(len(askers)))[:, None] + np.arange(k)]
+            nearest[askers], scores[askers] = row[best], score[best]
+    is_found = nearest >= 0
+    found = held.select(["vec_id", "leaf"]).take(nearest[is_found])
+    query_id = probes["query_id"].take(is_found.nonzero()[0])
+    return pa.table({"query_id": query_id, "vec_id": found["vec_id"], "score": scores[is_found], "leaf": found["leaf"]})
+
+
+def _meetings(wanted: pa.ListArray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each leaf, the queries that want it, a bounded number at a time, and the vectors in it."""
+    by_leaf, by_wish = np.argsort(leaves), np.argsort(wanted.flatten().to_numpy())
+    wishes, askers = wanted.flatten().to_numpy()[by_wish], wanted.value_parent_indices().to_numpy()[by_wish]
+    for members in np.split(by_leaf, np.flatnonzero(np.diff(leaves[by_leaf])) + 1):
+        first, after = np.searchsorted(wishes, [leaves[members[0]], leaves[members[0]] + 1])
+        step = max(1, _PAIRS_AT_ONCE // len(members))
+        yield from ((askers[start : min(start + step, after)], members) for start in range(first, after, step))
+
+
+def _contenders(
+    queries: np.ndarray, vectors: np.ndarray, is_own: np.ndarray, best_scores: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The query, vector and exact distance of the pairs that may join a query's `best_scores`.
+
+    A matrix product picks them. It is off by rounding, so all that come close are measured again.
+    """
+    k, lengths = best_scores.shape[1], np.square(queries).sum(axis=1, keepdims=True)
+    squares = np.where(is_own, np.inf, lengths + np.square(vectors).sum(axis=1) - 2 * (queries @ vectors.T))
+    limits = best_scores[:, -1:] ** 2
+    if len(vectors) >= k:
+        limits = np.minimum(limits, np.partition(squares, k - 1, axis=1)[:, k - 1 : k])
+    query, vector = np.nonzero((squares <= limits + 1e-9 * (np.abs(limits) + lengths)) & ~is_own)
+    portions = np.array_split(np.arange(len(query)), 1 + len(query) * vectors.shape[1] // _PAIRS_AT_ONCE)
+    exact = [np.square(queries[query[some]] - vectors[vector[some]]).sum(axis=1) for some in portions]
+    return query, vector, np.sqrt(np.concatenate(exact))
