@@ -19,9 +19,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewash.llm.frames import carried, join_groups, restored, valid_text
-from tablewash.operators.group_lookup import group_sizes
+from tablewash.operators.group_lookup import GROUP_ROWS, group_sizes
 from tablewash.workspace import make_folder, stage
 
+_MANY_PATHS = 100
 _FINDINGS = "array<struct<kind string, start long, end long>>"
 _ENTRIES = "blob binary, rules array<string>, findings array<struct<rule string, kind string, start long, end long>>"
 
@@ -128,7 +129,10 @@ def scan_for_secrets(
         schema = to_arrow_schema(StructType.fromDDL(_ENTRIES))
         ledger.append(contents.join(unseen, "blob").mapInArrow(lambda batches: _scan(batches, rules, schema), _ENTRIES))
 
-    joined = join_groups(addressed, blobs.join(ledger.findings(rules), "blob"), ["blob"], "left")
+    # A clean blob with many paths is in the lookup too, so that it is salted like any other.
+    matters = F.isnotnull("findings") | (F.col(GROUP_ROWS) > _MANY_PATHS)
+    known = blobs.join(ledger.findings(rules), "blob", "left").where(matters)
+    joined = join_groups(addressed, known, ["blob"], "left")
     findings = F.coalesce("findings", F.array().cast(_FINDINGS))
     return restored(joined, versions, blob=F.lower(F.hex("blob")), findings=findings)
 

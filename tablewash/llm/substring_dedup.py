@@ -104,7 +104,8 @@ def _hash_windows(
     batches: Iterator[pa.RecordBatch], width: int, chunk_bytes: int, spans: list[int]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk in (batch[part] for part in slices(batch["text"], chunk_bytes)):
+        distinct = batch.filter(_begins_run(np.stack([batch[name].to_numpy() for name in DOCUMENT])))
+        for chunk in (distinct[part] for part in slices(distinct["text"], chunk_bytes)):
             windows = np.hstack([_windows(chunk[part], width, spans[0]) for part in slices(chunk["text"])])
             yield from _deal(windows, *spans).to_batches()
 

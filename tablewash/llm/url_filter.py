@@ -73,7 +73,7 @@ def host_reputations(links: DataFrame, seeds: DataFrame, damping: float = 0.85,
         tolerance: Walks are followed until less than this share of them is still under way.
     """
     steps = _steps(links)
-    starts = seeds.where(F.col("host").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK)).select("verdict", "host")
+    starts = seeds.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK)).select("verdict", "host")
     state = starts.distinct().withColumns({"visits": F.lit(1.0), "moving": F.lit(1.0)})
     sums = {
         f"{verdict}_{name}": F.zeroifnull(F.sum(F.when(F.col("verdict") == verdict, F.col(name))))
@@ -118,17 +118,17 @@ def judge_urls(
     url = valid_text("url")
     parsed = carried(pages, host=host_of(url), path=path_of(url)).withColumn("rule", _deciding_rule(rules))
     tallies = (F.count_if(F.col("rule.verdict") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK))
-    per_host = parsed.where(F.col("host") != "").groupBy("host").agg(F.count("*").alias(GROUP_ROWS), *tallies)
-    counted, counts = observed(per_host, n_hosts=F.count("*"))
+    per_host, is_named = parsed.groupBy("host").agg(F.count("*").alias(GROUP_ROWS), *tallies), F.col("host") != ""
+    counted, counts = observed(per_host, n_hosts=F.count_if(is_named))
     hosts = stage(counted)
 
     majority = F.coalesce(*(F.when(2 * F.col(verdict) > F.col(GROUP_ROWS), verdict) for verdict in (ALLOW, BLOCK)))
-    all_seeds = hosts.select("host", majority.alias("verdict"))
+    all_seeds = hosts.where(is_named).select("host", majority.alias("verdict"))
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select(ascii_lower(F.col("host")), "verdict"))
     reputations = host_reputations(host_links(pages), all_seeds, damping, tolerance)
 
-    judged = join_groups(parsed, hosts.select("host", GROUP_ROWS).join(reputations, "host"), ["host"], "left")
+    judged = join_groups(parsed, hosts.select("host", GROUP_ROWS).join(reputations, "host", "left"), ["host"], "left")
     trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
     is_suspect = (distrust > trust) & (distrust * counts.get["n_hosts"] >= min_distrust)
     return restored(
