@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.operators.group_lookup import GROUP_ROWS, GroupLookup
-from tablewash.workspace import checkpoint
+from tablewash.workspace import checkpoint, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,9 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Args:
         links: Two columns of nodes. Direction and repeats do not matter.
     """
-    edges = checkpoint(_shortcut(links.toDF("node", "root")))
+    edges = stage(_shortcut(links.toDF("node", "root")))
     while not _are_stars(edges):
-        edges = checkpoint(_shortcut(_small_star(checkpoint(_large_star(edges)))))
+        edges = stage(_shortcut(_small_star(checkpoint(_large_star(edges)))))
     return edges
 
 

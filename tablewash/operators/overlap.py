@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.columns import column, columns, row_digest
 from tablewash.operators.components import connected_components
 from tablewash.operators.group_lookup import GROUP_ROWS, GroupLookup, group_sizes
-from tablewash.workspace import checkpoint, checkpoint_measured
+from tablewash.workspace import checkpoint, checkpoint_measured, stage
 
 _MAX_PIVOTS_PER_PASS = 256
 _MAX_SUBSETS_PER_FILE = 5000
@@ -44,7 +44,7 @@ def overlapping_file_groups(df: DataFrame, file_column: str, min_shared: int = 5
     if (found["most_holders"] or 0) <= crowd:
         groups = connected_components(_links(pairs, min_shared))
     else:
-        crowded = checkpoint(_with_group_size(holdings.where(F.col("n_holders") > crowd), "file", "n_crowded"))
+        crowded = stage(_with_group_size(holdings.where(F.col("n_holders") > crowd), "file", "n_crowded"))
         groups = _link_crowds(crowded, checkpoint(pairs), min_shared)
     files = _with_group(checkpoint(df.select(column(file_column).alias("file")).distinct()), groups)
     return _with_group_size(files, "group_file", "n_files").withColumnRenamed("file", file_column)
@@ -56,8 +56,8 @@ def _with_group_size(rows: DataFrame, key: str, alias: str, at_least: int = 1) -
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    roots = group_sizes(rows, ["file"]).join(groups.withColumnRenamed("node", "file"), "file")
-    labelled = GroupLookup.measure(roots, ["file"]).join(rows, "left")
+    roots = group_sizes(rows, ["file"]).join(groups.withColumnRenamed("node", "file"), "file", "left")
+    labelled = GroupLookup.measure(roots, ["file"]).join(rows)
     return labelled.withColumn("group_file", F.coalesce("root", "file")).drop("root")
 
 
@@ -124,8 +124,7 @@ def _link_crowds(crowded: DataFrame, pairs: DataFrame, min_shared: int) -> DataF
     enough = crowded.where(F.col("n_crowded") >= min_shared)
     set_digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "row")) for seed in range(3)))
     twins = checkpoint(_link_to_lowest(enough.groupBy("file").agg(set_digest.alias("key"))))
-    represented = GroupLookup.measure(group_sizes(enough, ["file"]).join(twins, "file"), ["file"])
-    distinct = represented.join(enough, "left_anti")
+    distinct = _with_group(enough, twins.toDF("node", "root")).where("group_file = file").drop("group_file")
 
     too_many = next(n_rows for n_rows in count(min_shared) if comb(n_rows, min_shared) > _MAX_SUBSETS_PER_FILE)
     has_many = F.col("n_crowded") >= too_many
@@ -141,7 +140,7 @@ def _link_crowds(crowded: DataFrame, pairs: DataFrame, min_shared: int) -> DataF
 
     n_pivots = 1
     while True:
-        labelled = checkpoint(_with_group(pending, groups))
+        labelled = stage(_with_group(pending, groups))
         pivots = _pivots_of_divided_rows(labelled, has_many, n_pivots)
         if pivots.size.n_groups == 0:
             return groups

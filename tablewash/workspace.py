@@ -75,6 +75,8 @@ def stage(df: DataFrame) -> DataFrame:
     """Compute `df` once into Parquet, which is removed when the program ends.
 
     Better than a checkpoint for large rows that are read several times, a few columns at a time.
+    Loops that join a table to itself need it too: a checkpoint keeps Spark's estimate of the size,
+    whose digits then multiply with every pass until planning takes minutes.
     """
     folder = new_folder(df.sparkSession, "stage")
     atexit.register(_remove_at_exit, *_hadoop_path(df.sparkSession, folder))
