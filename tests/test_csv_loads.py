@@ -1,5 +1,6 @@
 """From real folders to the warehouse, with files that are late, changed, broken or missing."""
 
+import time
 from dataclasses import replace
 from datetime import date
 
@@ -195,6 +196,25 @@ def test_hidden_and_empty_files_are_taken_when_they_arrive_alone_and_last(spark,
     assert crashes or len(listings) == 3
 
 
+def test_a_running_watcher_takes_a_file_that_comes_after_idle_batches(spark, tmp_path):
+    warehouse, inbox = warehouse_in(tmp_path, partition_by=[LOAD_NO]), folder_with(spark, tmp_path / "inbox", {})
+    watcher = watch_folder(spark, inbox, warehouse, SETTINGS, StreamRun(str(tmp_path / "checkpoint"), "1 second"))
+
+    def await_two_batches():
+        n_wanted = len(watcher.recentProgress) + 2
+        while watcher.isActive and len(watcher.recentProgress) < n_wanted:
+            time.sleep(0.2)
+
+    try:
+        await_two_batches()
+        with inbox.create("_late.csv") as stream:
+            stream.write(b"x,s\n1,a\n")
+        await_two_batches()
+    finally:
+        watcher.stop()
+    assert_same_rows(warehouse.table.read(spark).select("x", "s"), [(1, "a")])
+
+
 def test_folder_and_batch_loads_follow_each_other_on_one_warehouse(spark, tmp_path):
     warehouse = replace(warehouse_in(tmp_path), lineage=())
     bucket = folder_with(spark, tmp_path / "bucket", {"a.csv": "x,s\n200,a\n300,b\n"})

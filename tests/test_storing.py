@@ -125,6 +125,14 @@ def test_overwrites_do_not_depend_on_the_sessions_mode(spark, tmp_path, session_
         assert_same_rows(target.read(spark), [(4, 2)])
 
 
+def test_a_table_whose_folder_the_catalog_chose_can_be_compacted(spark):
+    target = Table(unique_name("test"), order_by=("id",))
+    for _ in range(2):
+        target.append(spark.range(3))
+        merges.compact(spark, target)
+    assert_same_rows(target.read(spark), zip([0, 0, 1, 1, 2, 2]))
+
+
 def test_a_load_without_rows_still_replaces_its_earlier_attempt(spark, tmp_path):
     target = table_in(tmp_path, partition_by=(LOAD_NO,))
     for load_no, rows in [(0, [(1,)]), (1, [(2,)]), (1, [])]:
