@@ -15,11 +15,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.llm.domain_classifier import DomainClassifier
-from tablewash.llm.frames import batched, carried, restored, uniform, valid_text
+from tablewash.llm.frames import carried, restored, uniform, valid_text
 from tablewash.workspace import stage
 
 # With each document weighed by its tokens, a step of length 1 never raises the error.
@@ -48,6 +48,16 @@ class Mixture:
             rates = (rates - posteriors @ step).clip(0, self.max_rate)
         return rates
 
+    def rate(self, posteriors: Column) -> Column:
+        """`rates` as an expression, which spares a task that also classifies a second Python worker."""
+
+        def descend(rate: Column, step: Column) -> Column:
+            loss = sum((posteriors[domain] * step[domain] for domain in range(len(self.target_tokens))), F.lit(0.0))
+            return F.least(F.greatest(rate - loss, F.lit(0.0)), F.lit(float(self.max_rate)))
+
+        steps = F.lit([step.tolist() for step in self.steps]).cast("array<array<double>>")
+        return F.aggregate(steps, F.lit(float(self.first_rate)), descend)
+
 
 def mix_to_targets(
     docs: DataFrame,
@@ -75,12 +85,8 @@ def mix_to_targets(
     weights = np.array([targets.get(domain, 0) for domain in classifier.domains], float)
     mixture = fit_mixture(docs.select(member.alias("member")).select("member.*"), weights, total_tokens, max_rate)
 
-    def rates(members: pa.Array) -> pa.Array:
-        n_tokens, posteriors = _as_arrays(members.field("n_tokens"), members.field("posteriors"), len(weights))
-        return pa.array(mixture.rates(posteriors) * (n_tokens > 0))
-
-    draw = uniform(F.lit(seed), "doc_id", valid_text())
-    rated = carried(docs, member=member, draw=draw).withColumn("rate", batched(rates, "double", F.col("member")))
+    rate = F.when(F.col("member.n_tokens") > 0, mixture.rate(F.col("member.posteriors"))).otherwise(0.0)
+    rated = carried(docs, member=member, draw=uniform(F.lit(seed), "doc_id", valid_text())).withColumn("rate", rate)
     domains = F.lit(list(classifier.domains)).cast("array<string>")
     return restored(
         rated,
@@ -143,14 +149,11 @@ def _totals(members: DataFrame, mixture: Mixture, trials: np.ndarray) -> np.ndar
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros_like(trials)
         for batch in batches:
-            n_tokens, posteriors = _as_arrays(batch["n_tokens"], batch["posteriors"], trials.shape[1])
+            n_tokens = batch["n_tokens"].to_numpy()
+            posteriors = batch["posteriors"].flatten().to_numpy().reshape(len(batch), trials.shape[1])
             rates = (mixture.rates(posteriors) - trials @ posteriors.T).clip(0, mixture.max_rate)
             sums += rates * n_tokens @ posteriors
         yield pa.record_batch({"cell": np.arange(sums.size), "tokens": sums.ravel()})
 
     cells = members.mapInArrow(add_up, "cell long, tokens double").groupBy("cell").sum("tokens").collect()
     return np.array([tokens for _, tokens in sorted(cells)] or np.zeros(trials.size)).reshape(trials.shape)
-
-
-def _as_arrays(n_tokens: pa.Array, posteriors: pa.Array, n_domains: int) -> tuple[np.ndarray, np.ndarray]:
-    return n_tokens.to_numpy(), posteriors.flatten().to_numpy().reshape(len(n_tokens), n_domains)

@@ -112,7 +112,7 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int, shard_p
     per_value = prints.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias(GROUP_ROWS))
     counted, counts = observed(per_value, n=F.count("*"))
     points = stage(counted)
-    roots = connected_components(close_pairs(points, counts.get["n"], max_distance, shard_points))
+    roots = connected_components(stage(close_pairs(points, counts.get["n"], max_distance, shard_points)))
 
     rooted = points.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = stage(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
