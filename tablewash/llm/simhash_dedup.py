@@ -3,11 +3,15 @@
 Equal fingerprints collapse first, so any number of copies costs one point. The top of the tree is
 fitted to a sample and divides the points into shards. Each point goes to its own shard, and as a
 query to every later shard whose boundary lies within the bit distance. Each shard then grows the
-rest of the tree over its own points. The sample only balances the shards: every link is found.
+rest of the tree over its own points, and the queries of other shards stream past it. The sample only
+balances the shards: every link is found.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.llm.frames import DOCUMENT, ascii_lower, identified, join_groups, restored, words_of
-from tablewash.llm.vantage_tree import VantageTree, hamming
+from tablewash.llm.vantage_tree import PointSet, VantageTree
 from tablewash.operators.components import connected_components
 from tablewash.operators.group_lookup import GROUP_ROWS
 from tablewash.workspace import observed, stage
@@ -24,7 +28,10 @@ from tablewash.workspace import observed, stage
 SAMPLE_PER_SHARD = 32
 MAX_SAMPLE = 1 << 22
 
-_LEAF_POINTS = 64
+SHARD_POINTS = 1 << 20
+
+# A walk through the tree and an Arrow batch each have a fixed cost, so this many pieces share one.
+_PIECES_AT_ONCE = 64
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -49,7 +56,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, shard_points: int = 1 << 15
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, shard_points: int = SHARD_POINTS
 ) -> DataFrame:
     """`doc_id`, `fingerprint` and `component_id` for every row of `docs`.
 
@@ -68,7 +75,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, shard_points: int = 1 << 15
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, shard_points: int = SHARD_POINTS
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, with all columns of `docs`.
 
@@ -86,10 +93,11 @@ def drop_near_duplicates(
 
 def close_pairs(points: DataFrame, n_points: int, max_distance: int, shard_points: int) -> DataFrame:
     """Every pair of the `n_points` distinct values of `fingerprint` within `max_distance` bits, once."""
-    n_shards = math.ceil(n_points / shard_points)
+    context = points.sparkSession.sparkContext
+    n_shards = max(math.ceil(n_points / shard_points), context.defaultParallelism)
     sample = points.orderBy(F.xxhash64("fingerprint")).limit(min(n_shards * SAMPLE_PER_SHARD, MAX_SAMPLE))
     top = VantageTree.fit(_unsigned(sample.select("fingerprint").toArrow()), SAMPLE_PER_SHARD)
-    shared_top = points.sparkSession.sparkContext.broadcast(tuple(top))
+    shared_top = context.broadcast(tuple(top))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = VantageTree(*shared_top.value)
@@ -103,7 +111,8 @@ def close_pairs(points: DataFrame, n_points: int, max_distance: int, shard_point
             yield pa.record_batch(visits).filter(shard >= home[row])
 
     visits = points.select("fingerprint").mapInArrow(route, "shard long, fingerprint long, is_home boolean")
-    return visits.groupBy("shard").applyInArrow(lambda shard: _search(shard, max_distance), "left long, right long")
+    in_order = visits.repartition(n_shards, "shard").sortWithinPartitions("shard", F.desc("is_home"))
+    return in_order.mapInArrow(partial(_search, max_distance=max_distance), "left long, right long")
 
 
 def _groups(documents: DataFrame, shingle_words: int, max_distance: int, shard_points: int) -> DataFrame:
@@ -124,18 +133,29 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int, shard_p
     return joined.withColumn("first", F.coalesce("first", "key"))
 
 
-def _search(shard: pa.Table, max_distance: int) -> pa.Table:
-    queries, is_home = _unsigned(shard), shard["is_home"].to_numpy()
-    own = queries[is_home]
-    tree = VantageTree.fit(own, _LEAF_POINTS)
-    leaves = {leaf: own[chosen] for leaf, chosen in tree.reach(own, 0)}
-    pairs = [np.empty((2, 0), np.uint64)]
-    for leaf, chosen in tree.reach(queries, max_distance) if leaves else ():
-        query, point = np.nonzero(hamming(queries[chosen, None], leaves[leaf]) <= max_distance)
-        found = np.stack([queries[chosen[query]], leaves[leaf][point]])
-        pairs.append(found[:, ~is_home[chosen[query]] | (found[0] < found[1])])
-    left, right = np.hstack(pairs).view(np.int64)
-    return pa.table({"left": left, "right": right})
+def _search(visits: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    """The close pairs of one shard after another. Only a shard's own points, which come first, are held."""
+    for (_, is_home), runs in groupby(_runs(visits), itemgetter(0)):
+        pieces = map(itemgetter(1), runs)
+        if is_home:
+            points = np.concatenate(list(pieces))
+            own = PointSet(points)
+            found = (pairs[:, pairs[0] < pairs[1]] for pairs in own.near(points, max_distance))
+        else:
+            visitors = map(np.concatenate, batched(pieces, _PIECES_AT_ONCE))
+            found = (pairs for queries in visitors for pairs in own.near(queries, max_distance))
+        for some in batched(found, _PIECES_AT_ONCE):
+            left, right = np.hstack(some).view(np.int64)
+            yield pa.record_batch({"left": left, "right": right})
+
+
+def _runs(visits: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], np.ndarray]]:
+    """`shard` and `is_home` with the fingerprints, for each stretch of a batch that agrees in the two."""
+    for batch in filter(len, visits):
+        shard, is_home = batch["shard"].to_numpy(), batch["is_home"].to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(shard) | np.diff(is_home)) + 1
+        for start, values in zip([0, *cuts], np.split(_unsigned(batch), cuts)):
+            yield (shard[start], is_home[start]), values
 
 
 def _unsigned(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

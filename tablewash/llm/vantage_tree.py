@@ -1,24 +1,33 @@
-"""A vantage-point tree over 64-bit fingerprints (Yianilos, 1993)."""
+"""A vantage-point tree over 64-bit fingerprints (Yianilos, 1993).
+
+Each node measures the Hamming distance to its vantage point within one quarter of the bits. The whole
+distance is the sum over the quarters, so the triangle bounds of different quarters add up. Measured
+on all bits at once, only the largest bound would count, and deep trees would prune far less.
+"""
 
 from collections.abc import Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
 
+_N_QUARTERS = 4
 _VANTAGE_TRIALS = 4
+_TRIAL_POINTS = 256
+_QUERIES_PER_COMPARISON = 1 << 12
 
 
 def hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The number of bits in which unsigned fingerprints differ."""
+    """The number of bits in which unsigned integers differ."""
     return np.bitwise_count(left ^ right)
 
 
 class VantageTree(NamedTuple):
-    """Node 0 is the root. The points within `radius` of a node's `vantage` belong to its `inner` child.
+    """Node 0 is the root. Points whose `quarter` is within `radius` of a node's `vantage` go to its `inner` child.
 
     The other points belong to the node after that child. A leaf has 0 as its `inner`.
     """
 
+    quarter: np.ndarray
     vantage: np.ndarray
     radius: np.ndarray
     inner: np.ndarray
@@ -27,37 +36,75 @@ class VantageTree(NamedTuple):
     def fit(cls, points: np.ndarray, leaf_size: int) -> Self:
         """Split the distinct `points` until no leaf has more than `leaf_size`."""
         random = np.random.default_rng(0)
-        members, nodes = [np.unique(points)], []
+        members, nodes = [(_quarters(np.unique(points)), np.zeros(_N_QUARTERS))], []
         while len(nodes) < len(members):
-            own, members[len(nodes)] = members[len(nodes)], None
-            if len(own) <= leaf_size:
-                nodes.append((0, 0, 0))
+            (own, n_uses), members[len(nodes)] = members[len(nodes)], None
+            if own.shape[1] <= leaf_size:
+                nodes.append((0, 0, 0, 0))
                 continue
-            # The wider the distances are spread, the fewer points lie near the boundary.
-            trials = own[random.integers(len(own), size=_VANTAGE_TRIALS)]
-            vantage = trials[hamming(trials[:, None], own).var(axis=1).argmax()]
-            distances = hamming(own, vantage)
-            radius = np.abs(np.cumsum(np.bincount(distances))[:-1] - len(own) / 2).argmin()
-            nodes.append((vantage, radius, len(members)))
-            members += [own[distances <= radius], own[distances > radius]]
-        vantages, radii, inners = zip(*nodes)
-        return cls(np.array(vantages, np.uint64), np.array(radii), np.array(inners))
+            quarter, vantage = _choose_vantage(own, n_uses, random)
+            distances = hamming(own[quarter], vantage)
+            radius = np.abs(np.cumsum(np.bincount(distances))[:-1] - len(distances) / 2).argmin()
+            nodes.append((quarter, vantage, radius, len(members)))
+            n_uses = n_uses + (np.arange(_N_QUARTERS) == quarter)
+            members += [(own.compress(side, axis=1), n_uses) for side in (distances <= radius, distances > radius)]
+        return cls(*np.array(nodes, np.int32).T.copy())
 
     def reach(self, queries: np.ndarray, max_distance: int) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the indices of the queries that may have a point within `max_distance` in it.
 
-        By the triangle inequality, such a point's distance to a vantage point differs from the
-        query's by at most `max_distance`. At 0, each query reaches only the leaf it belongs to.
+        By the triangle inequality, a query differs from the points beyond a boundary by at least its
+        gap to that boundary. A branch is pruned once the widest gaps of all quarters together exceed
+        `max_distance`. At 0, each query reaches only the leaf it belongs to.
         """
-        pending = [(0, np.arange(len(queries)))]
+        quarters = _quarters(queries)
+        pending = [(0, np.arange(len(queries)), np.zeros(quarters.shape, np.int8))]
         while pending:
-            node, chosen = pending.pop()
+            node, chosen, gaps = pending.pop()
             if not len(chosen):
                 continue
-            inner, radius = int(self.inner[node]), int(self.radius[node])
+            quarter, vantage, radius, inner = (int(field[node]) for field in self)
             if not inner:
                 yield node, chosen
                 continue
-            distances = hamming(queries[chosen], self.vantage[node])
-            pending.append((inner, chosen[distances <= radius + max_distance]))
-            pending.append((inner + 1, chosen[distances > radius - max_distance]))
+            beyond = hamming(quarters[quarter].take(chosen), vantage).view(np.int8) - radius
+            spent_elsewhere = gaps.sum(axis=0, dtype=np.int8) - gaps[quarter]
+            for child, gap in ((inner, beyond), (inner + 1, 1 - beyond)):
+                going = np.flatnonzero(spent_elsewhere + gap <= max_distance)
+                widest = gaps.take(going, axis=1)
+                widest[quarter] = np.maximum(widest[quarter], gap.take(going))
+                pending.append((child, chosen.take(going), widest))
+
+
+class PointSet:
+    """Distinct fingerprints, held in the leaves of a tree that is grown over them."""
+
+    def __init__(self, points: np.ndarray, leaf_size: int = 64) -> None:
+        self.tree = VantageTree.fit(points, leaf_size)
+        self.leaves = {leaf: points[chosen] for leaf, chosen in self.tree.reach(points, 0)}
+
+    def near(self, queries: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+        """Every query above every point within `max_distance` of it, as two-row arrays of bounded size."""
+        for leaf, chosen in self.tree.reach(queries, max_distance) if self.leaves else ():
+            for start in range(0, len(chosen), _QUERIES_PER_COMPARISON):
+                asking, points = queries[chosen[start : start + _QUERIES_PER_COMPARISON]], self.leaves[leaf]
+                close = np.flatnonzero(hamming(points[:, None], asking) <= max_distance)
+                if len(close):
+                    yield np.stack([asking[close % len(asking)], points[close // len(asking)]])
+
+
+def _quarters(points: np.ndarray) -> np.ndarray:
+    """A row for each 16 bits, and a column for each point."""
+    return np.ascontiguousarray(points).view(np.uint16).reshape(-1, _N_QUARTERS).T.copy()
+
+
+def _choose_vantage(points: np.ndarray, n_uses: np.ndarray, random: np.random.Generator) -> tuple[int, int]:
+    """A quarter and a vantage point in it, favouring the quarters that the nodes above have used least.
+
+    The wider the distances are spread, the fewer points lie near the boundary.
+    """
+    judges = points[:, :: points.shape[1] // _TRIAL_POINTS + 1]
+    trials = judges[:, random.integers(judges.shape[1], size=_VANTAGE_TRIALS)]
+    merits = hamming(trials[:, :, None], judges[:, None, :]).var(axis=2) / (1 + n_uses[:, None]) ** 2
+    quarter, trial = divmod(int(merits.argmax()), _VANTAGE_TRIALS)
+    return quarter, int(trials[quarter, trial])

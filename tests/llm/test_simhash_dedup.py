@@ -7,8 +7,8 @@ import xxhash
 
 from tablewash.llm import queries
 from tablewash.llm.simhash_dedup import close_pairs, drop_near_duplicates, near_duplicate_groups
-from tablewash.llm.vantage_tree import VantageTree
-from tests.helpers import assert_same_rows, table
+from tablewash.llm.vantage_tree import PointSet, VantageTree, hamming
+from tests.helpers import assert_same_rows, session_settings, table
 from tests.llm.corpora import assert_clashes_survive, documents, prose, with_clashes
 
 
@@ -33,15 +33,16 @@ def in_hex(groups):
     return [(doc_id, f"{value % 2**64:016x}", first) for doc_id, value, first in groups.collect()]
 
 
-@pytest.mark.parametrize("max_distance", [1, 2, 5])
-def test_small_shards_find_every_pair_once(spark, max_distance):
+@pytest.mark.parametrize(("max_distance", "batch_rows"), [(1, 10_000), (2, 10_000), (5, 10_000), (2, 2)])
+def test_small_shards_find_every_pair_once(spark, max_distance, batch_rows):
     chance = random.Random(max_distance)
     values = [chance.getrandbits(64) - 2**63 for _ in range(200)] + [0, -1]
     for _ in range(800):
         values.append(chance.choice(values) ^ 1 << chance.randrange(63) ^ chance.choice([0, 1, -(2**63)]))
     values = sorted(set(values))
     points = table(spark, "fingerprint long", zip(values)).repartition(3)
-    found = close_pairs(points, len(values), max_distance, shard_points=100).collect()
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        found = close_pairs(points, len(values), max_distance, shard_points=100).collect()
     close = [pair for pair in combinations(values, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= max_distance]
     assert sorted(tuple(sorted(pair)) for pair in found) == close
 
@@ -53,6 +54,23 @@ def test_the_triangle_bounds_prune_most_leaves():
     assert n_visits < 0.06 * len(points) * np.count_nonzero(tree.inner == 0)
 
 
+def test_a_deep_tree_adds_up_its_bounds():
+    points = np.random.default_rng(2).integers(2**64, size=200_000, dtype=np.uint64)
+    tree, queries = VantageTree.fit(points, 16), points[:1000]
+    assert np.count_nonzero(tree.inner == 0) > 15_000
+    assert sum(len(chosen) for _, chosen in tree.reach(queries, 2)) < 50 * len(queries)
+
+
+@pytest.mark.parametrize("max_distance", [0, 1, 2, 3, 7, 64])
+@pytest.mark.parametrize("varying", [0xFFF, 0x7000_0E00_0038_8003], ids=["one quarter", "all quarters"])
+def test_a_dense_cluster_gives_the_pairs_of_brute_force(max_distance, varying):
+    values = np.unique(np.random.default_rng(3).integers(2**64, size=600, dtype=np.uint64) & np.uint64(varying))
+    points, queries = values[::2], values[::3]
+    query, point = np.nonzero(hamming(queries[:, None], points) <= max_distance)
+    found = np.hstack(list(PointSet(points, leaf_size=2).near(queries, max_distance)))
+    assert sorted(zip(*found)) == list(zip(queries[query], points[point]))
+
+
 def test_chains_of_edits_form_the_groups_of_brute_force(spark, nothing_fits_a_broadcast):
     chance, rows = random.Random(3), [(900, "One"), (901, "oNE"), (902, "É two"), (903, "é\ttwo"), (904, " \n")]
     for chain in range(6):
