@@ -5,29 +5,34 @@ leaves from a sample of bounded size, and every vector is filed under a leaf of
 packed into shards of bounded size, and a large leaf is spread over several.
 
 A query goes to each shard that holds one of its best leaves, and takes back that shard's nearest few.
-How many leaves it visits is calibrated: the number grows until a sample of the queries reaches the
-recall, measured against an exhaustive search.
+A shard is copied only if it has more visitors than a task holds. How many leaves a query visits is
+calibrated: the number grows until a sample of the queries reaches the recall, measured against an
+exhaustive search.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from tablewash.llm.frames import batched, uniform
 from tablewash.llm.kmeans_tree import KMeansTree
 from tablewash.llm.text import ranges, running_total
+from tablewash.operators.group_lookup import GROUP_ROWS, GroupLookup, group_sizes
 from tablewash.workspace import local_table, stage
 
 # About the most numbers in one sample, and in the centres of the leaves. They take 64 MiB.
 MAX_VALUES = 1 << 23
 
+# A leaf with this many times its intended rows is searched for copies, which no tree can divide.
+_CROWDED = 8
+
 _PAIRS_AT_ONCE = 1 << 20
 _FOUND = "query_id long, vec_id long, score double, leaf int"
 
@@ -80,6 +85,7 @@ def nearest_neighbours(
     index = VectorIndex.build(vectors, settings)
     if index is None:
         return local_table(vectors.sparkSession, [], "query_id long, rank int, vec_id long, score double")
+    index = index.with_ties_settled(k)
     prepared = index.prepare(queries)
     return index.search(prepared, k, index.calibrate(prepared, k, recall).n_visits).drop("leaf")
 
@@ -105,6 +111,27 @@ class VectorIndex:
         rows = stage(_with_leaf(usable, tree))
         return cls(tree, rows, _rows_per_node(rows, tree), settings)
 
+    def with_ties_settled(self, k: int) -> Self:
+        """An index that finds the same `k` nearest without measuring every copy of a frequent vector.
+
+        Equal vectors tie for every query, and ties go to the smaller id. So only their `k` + 1
+        smallest ids can be found, of which one may be the query's own, and each at most `k` times.
+        """
+        n_rows = int(self.leaf_rows.sum())
+        intended = max(self.settings.leaf_size, n_rows / _n_leaves(n_rows, self.tree.centres.shape[1], self.settings))
+        crowded = np.flatnonzero(self.leaf_rows > _CROWDED * intended).tolist()
+        if not crowded:
+            return self
+        repeat = F.row_number().over(Window.partitionBy("vector", "vec_id").orderBy("leaf"))
+        place = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+        is_crowded = F.col("leaf").isin(crowded)
+        winners = self.rows.where(is_crowded)
+        for rank, most in ((repeat, k), (place, k + 1)):
+            # Spark applies each limit before its shuffle too, so the copies never meet in one task.
+            winners = winners.withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
+        rows = self.rows.where(~is_crowded).union(stage(winners))
+        return replace(self, rows=rows, leaf_rows=_rows_per_node(rows, self.tree))
+
     def prepare(self, queries: DataFrame) -> DataFrame:
         """`query_id`, `vector` and `n_own`, the indexed rows with its id, for each usable query."""
         usable = _usable(queries).where(F.size("vector") == self.tree.centres.shape[1])
@@ -146,18 +173,13 @@ class VectorIndex:
                 for row in range(len(batch)):
                     yield _visits(batch.slice(row, 1), k, n_visits, *shared.value)
 
-        n_blocks = max(1, math.ceil(prepared.count() / most_rows))
         vector_type = prepared.schema["vector"].dataType.simpleString()
         probes = prepared.repartition("query_id").mapInArrow(
             visits, f"query_id long, vector {vector_type}, shard long, leaves array<int>"
         )
-        probes = probes.withColumn("block", F.pmod(F.hash("query_id"), F.lit(n_blocks)))
         # The partition is part of the draw so that even equal rows are spread.
         shard = batched(shards, "long", F.col("leaf"), F.xxhash64("vec_id", F.spark_partition_id()))
-        held = self.rows.withColumn("shard", shard)
-        held = held.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-
-        meetings = held.groupBy("shard", "block").cogroup(probes.groupBy("shard", "block"))
+        meetings = _in_blocks(self.rows.withColumn("shard", shard), stage(probes), most_rows)
         found = meetings.applyInArrow(partial(_nearest_in_shard, k), _FOUND)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score", "leaf").where(F.col("rank") <= k)
@@ -169,9 +191,29 @@ def _usable(rows: DataFrame) -> DataFrame:
     return named.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
 
 
+def _in_blocks(held: DataFrame, probes: DataFrame, block_rows: int) -> PandasCogroupedOps:
+    """Each shard's `probes` in blocks of about `block_rows` at most, each with the shard's `held` vectors."""
+    demand = group_sizes(probes, ["shard"]).withColumn("n_blocks", F.ceil(F.col(GROUP_ROWS) / block_rows))
+    visited = GroupLookup.measure(demand, ["shard"])
+
+    def grouped(rows: DataFrame, block: Column) -> GroupedData:
+        return visited.join(rows).withColumn("block", block).drop("n_blocks").groupBy("shard", "block")
+
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    return grouped(held, every_block).cogroup(grouped(probes, F.pmod(F.xxhash64("query_id"), "n_blocks")))
+
+
+def _max_vectors(n_dimensions: int) -> int:
+    return max(1, MAX_VALUES // n_dimensions)
+
+
+def _n_leaves(n_rows: int, n_dimensions: int, settings: IndexSettings) -> float:
+    return min(settings.leaf_factor * n_rows**0.5, _max_vectors(n_dimensions))
+
+
 def _grow_tree(rows: DataFrame, n_rows: int, n_dimensions: int, settings: IndexSettings) -> KMeansTree:
-    max_vectors = max(1, MAX_VALUES // n_dimensions)
-    max_sample, n_leaves = min(settings.max_sample, max_vectors), min(settings.leaf_factor * n_rows**0.5, max_vectors)
+    max_sample = min(settings.max_sample, _max_vectors(n_dimensions))
+    n_leaves = _n_leaves(n_rows, n_dimensions, settings)
 
     # The least vector keeps the sample from being empty where all rows are repeats of a few.
     drawn = rows.where(uniform("vec_id", "vector") < settings.leaf_size * n_leaves / n_rows).select("vector")

@@ -64,6 +64,25 @@ def test_full_recall_is_exact_far_from_the_origin_and_with_a_third_of_the_rows_e
     assert_same_rows(found, brute_force(rows, lambda vec_id: vec_id % 50 == 0, 5))
 
 
+def test_only_the_copies_that_can_win_a_tie_are_searched(spark, clustered, nothing_fits_a_broadcast):
+    frequent = clustered[0][1]
+    rows = [*clustered[1:100], *((vec_id, frequent) for vec_id in [100] * 200 + [101] * 2 + list(range(102, 400)))]
+    vectors = embeddings(spark, rows)
+    searched = VectorIndex.build(vectors, SMALL).with_ties_settled(3).rows.where("vec_id >= 100")
+    assert sorted(row.vec_id for row in searched.collect()) == [100, 100, 100, 101, 101, 102, 103]
+
+    asking = (1, 100, 101, 399)
+    found = nearest_neighbours(vectors, vectors.where(f"vec_id IN {asking}"), k=3, recall=1, settings=SMALL)
+    assert_same_rows(found, set(brute_force(rows, lambda vec_id: vec_id in asking, 3)))
+
+
+def test_a_shard_with_more_visitors_than_a_task_holds_answers_them_all(spark, clustered):
+    vectors = embeddings(spark, clustered[:300])
+    index = VectorIndex.build(vectors, SMALL)
+    found = index.search(index.prepare(vectors), 2, len(index.leaf_rows)).drop("leaf")
+    assert_same_rows(found, brute_force(clustered[:300], lambda _: True, 2))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [1.0, -INF], [1.0, 1.0, 1.0]]
     rows = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0])]

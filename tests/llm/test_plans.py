@@ -3,13 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablewash.llm import queries
+from tablewash.llm import nearest_neighbours, queries
 from tablewash.llm.html_extraction import extract_main_text
 from tablewash.llm.line_dedup import dedup_lines
 from tablewash.llm.secret_scan import BlobLedger, scan_for_secrets
 from tablewash.llm.simhash_dedup import near_duplicate_groups
 from tablewash.llm.url_filter import judge_urls
-from tablewash.workspace import new_folder
+from tablewash.workspace import new_folder, stage
 from tests.helpers import rows_of, session_settings
 from tests.llm.corpora import documents
 
@@ -35,6 +35,16 @@ def test_a_host_or_text_with_half_of_the_rows_is_spread_over_tasks(spark, operat
     assert max(per_task) < N_ROWS / 3
 
 
+def test_copies_of_a_vector_are_thinned_before_they_are_shuffled(spark, monkeypatch, capsys):
+    vectors = spark.range(N_ROWS).selectExpr("id AS vec_id", "array(double(if(id % 2 = 0, 1, id))) AS embedding")
+    index = nearest_neighbours.VectorIndex.build(vectors)
+    monkeypatch.setattr(nearest_neighbours, "stage", lambda rows: rows.explain() or stage(rows))
+    assert index.with_ties_settled(10).leaf_rows.max() < N_ROWS / 30
+    steps = capsys.readouterr().out.splitlines()
+    before_shuffles = [below for step, below in zip(steps, steps[1:]) if "Exchange" in step]
+    assert before_shuffles and all("WindowGroupLimit" in step for step in before_shuffles)
+
+
 def test_removing_lines_sends_no_python_to_the_executors(spark, monkeypatch):
     docs = documents(spark, [(1, "a line that is long enough"), (2, "a line that is long enough!")])
     monkeypatch.delattr("pyspark.core.rdd._prepare_for_python_RDD")
