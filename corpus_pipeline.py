@@ -2,8 +2,13 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. Its result
 is written as Parquet to the cluster's shared folder, so a lost executor costs part of one stage.
+
+`spark-submit corpus_pipeline.py <data folder> <output folder>` keeps every stage's result, and after
+a crash goes on from the last one that is complete.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +18,9 @@ from tablewash.llm.line_dedup import dedup_lines
 from tablewash.llm.mixing import resample
 from tablewash.llm.queries import mixed_by_labels
 from tablewash.llm.simhash_dedup import drop_near_duplicates
+from tablewash.session import build_session
 from tablewash.sources.tables import read_table
-from tablewash.workspace import stage
+from tablewash.workspace import exists, local_table, rename_if_present, stage, unique_name
 
 # Every stage ignores other columns, passes on nulls in these, and makes no rows of no rows.
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -80,3 +86,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like `run`, but keeps each stage's result in a numbered folder of `output`. The last is the mix.
+
+    A folder gets its name only once it is complete, and a stage whose folder exists is not run again.
+    So an `output` belongs to one input. Returns each `stage` with `rows_in`, `rows_out` and `folder`.
+    """
+    docs, report = read_table(spark, sf_dir, "documents"), []
+    for number, (name, apply) in enumerate(STAGES, 1):
+        folder = f"{output}/{number}_{name}"
+        if not exists(spark, folder):
+            unfinished = f"{folder}.{unique_name('unfinished')}"
+            apply(spark, docs, sf_dir).write.parquet(unfinished)
+            rename_if_present(spark, unfinished, folder)
+        kept = spark.read.parquet(folder)
+        report.append((name, docs.count(), kept.count(), folder))
+        docs = kept
+    return local_table(spark, report, "stage string, rows_in long, rows_out long, folder string")
+
+
+def main() -> None:
+    """Make the training mix of a data folder, and print how many rows each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with the tables documents, benchmark and labels")
+    parser.add_argument("output", help="folder for the stages' results; give the same one again to resume")
+    arguments = parser.parse_args()
+    run_into(build_session("corpus pipeline"), arguments.data, arguments.output).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
