@@ -1,9 +1,12 @@
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
 from tablewash.workspace import stage
-from tests.helpers import table
+from tests.helpers import assert_same_rows, table
 from tests.llm.corpora import prose, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -43,6 +46,26 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path)
     assert (final[35].text, final[35].n_chars, final[None].lang) == (prose(35, 40), len(prose(35, 40)), "en")
 
 
+def test_a_run_that_fails_midway_resumes_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    rows = [(doc_id, text, "en", "web", None) for doc_id, text in enumerate([prose(1, 40), prose(1, 40), ITEM, None])]
+    table(spark, DOCUMENTS, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    folder, output = data_folder(spark, tmp_path, [], [(1, ITEM)]), f"{tmp_path}/mix"
+
+    def failing(spark, docs, sf_dir):
+        return docs.where(F.raise_error("a failure, made up for the test").isNull())
+
+    def with_failing(position):
+        return [(name, failing if number == position else apply) for number, (name, apply) in enumerate(STAGES)]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", with_failing(1))
+    with pytest.raises((PySparkException, Py4JJavaError), match="made up for the test"):
+        corpus_pipeline.run_into(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", with_failing(0))
+    report = corpus_pipeline.run_into(spark, folder, output).collect()
+    assert [(row.rows_in, row.rows_out) for row in report] == [(4, 3), (3, 2), (2, 2), (2, 1), (1, 1)]
+    assert_same_rows(spark.read.parquet(report[-1].folder).select("doc_id", "text"), [rows[0][:2]])
+
+
 def test_no_documents(spark, tmp_path):
     table(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [])).collect() == []
