@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablewash.llm.frames import DOCUMENT, batched, identified, restored
-from tablewash.llm.text import scramble, slices, split_words
+from tablewash.llm.text import running_total, scramble, slices, split_words
 
 # Windows are the columns of a matrix with these rows.
 _HASH, _DOC_KEY, _VERSION, _START, _BUCKET = range(5)
@@ -157,22 +157,47 @@ def _deal(windows: np.ndarray, outer_span: int, span: int) -> pa.Table:
 
     digits = (windows[_BUCKET] % outer_span // span).astype(np.min_scalar_type(outer_span // span))
     order = np.argsort(digits, kind="stable")
-    codec, packs = pa.Codec("zstd"), []
-    for part in np.split(windows.take(order, axis=1), np.flatnonzero(_begins_run(digits[None, order])), axis=1)[1:]:
-        # A pack stops at any one of its buckets. Like bytes of all windows compress best side by side.
-        stop = int(part[_BUCKET, 0]) // span * span + int(part.sum()) % span
-        planes = part.view(np.uint8).reshape(_N_FIELDS, -1, 8).transpose(0, 2, 1).tobytes()
-        packs.append({"bucket": stop, "n_windows": part.shape[1], "pack": codec.compress(planes, asbytes=True)})
-    return pa.Table.from_pylist(packs, pa.schema({"bucket": pa.int32(), "n_windows": pa.int64(), "pack": pa.binary()}))
+    dealt, begins_pack = windows.take(order, axis=1), _begins_run(digits[None, order])
+    firsts = np.flatnonzero(begins_pack)
+
+    # A pack stops at any one of its buckets, which does not depend on the order of its windows.
+    stops = dealt[_BUCKET, firsts] // span * span + np.add.reduceat(dealt.sum(axis=0), firsts) % span
+    packs = pa.array(_pack(dealt, begins_pack), pa.binary())
+    return pa.table({"bucket": stops.astype(np.int32), "n_windows": np.diff(firsts, append=len(order)), "pack": packs})
+
+
+def _pack(windows: np.ndarray, begins_pack: np.ndarray) -> list[bytes]:
+    """Compress each pack, overwriting `windows`. Places become small gaps, and like bytes lie side by side."""
+    windows[_START] = _to_gaps(windows[_START], begins_pack | _begins_run(windows[_DOC_KEY:_START]))
+    windows[_DOC_KEY] = _to_gaps(windows[_DOC_KEY], begins_pack)
+    planes, codec = windows.view(np.uint8).reshape(_N_FIELDS, -1, 8).transpose(0, 2, 1), pa.Codec("zstd")
+    parts = np.split(planes, np.flatnonzero(begins_pack), axis=2)[1:]
+    return [codec.compress(part.tobytes(), asbytes=True) for part in parts]
 
 
 def _unpack(packs: pa.Table) -> np.ndarray:
-    codec = pa.Codec("zstd")
+    codec, sizes = pa.Codec("zstd"), packs["n_windows"].to_numpy()
     planes = [
         np.frombuffer(codec.decompress(pack, n_windows * _N_FIELDS * 8), np.uint8).reshape(_N_FIELDS, 8, -1)
-        for pack, n_windows in zip(packs["pack"].to_pylist(), packs["n_windows"].to_pylist())
+        for pack, n_windows in zip(packs["pack"].to_pylist(), sizes.tolist())
     ]
-    return np.concatenate(planes, axis=2).transpose(0, 2, 1).copy().view(np.int64).reshape(_N_FIELDS, -1)
+    windows = np.concatenate(planes, axis=2).transpose(0, 2, 1).copy().view(np.int64).reshape(_N_FIELDS, -1)
+    begins_pack = np.zeros(windows.shape[1], bool)
+    begins_pack[running_total(sizes)[:-1]] = True
+    windows[_DOC_KEY] = _from_gaps(windows[_DOC_KEY], begins_pack)
+    windows[_START] = _from_gaps(windows[_START], begins_pack | _begins_run(windows[_DOC_KEY:_START]))
+    return windows
+
+
+def _to_gaps(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Each value less the one before, except where a run `begins`."""
+    return np.where(begins, values, np.diff(values, prepend=0))
+
+
+def _from_gaps(gaps: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The inverse of `_to_gaps`, also where a gap has overflowed."""
+    totals = np.cumsum(gaps)
+    return totals - (totals - gaps)[begins][np.cumsum(begins) - 1]
 
 
 def _deal_repeats(windows: np.ndarray, spans: list[int]) -> pa.Table:

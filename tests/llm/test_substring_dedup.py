@@ -31,6 +31,13 @@ def test_it_removes_what_brute_force_removes(spark, layout):
     assert_same_rows([(row.doc_id, row.n_words, row.n_removed, words(row.text)) for row in cut], brute_force(rows, 5))
 
 
+def test_ids_at_both_ends_of_the_range_keep_their_order(spark):
+    ids = [-(2**63), 2**63 - 2, 2**62]
+    rows = [(doc_id, f"{prose(doc_id, 300)} {prose('shared', 300)}") for doc_id in ids]
+    cut = dedup_substrings(documents(spark, rows, n_partitions=1), window_words=5).collect()
+    assert_same_rows([(row.doc_id, row.n_words, row.n_removed, words(row.text)) for row in cut], brute_force(rows, 5))
+
+
 def test_overlapping_and_adjacent_repeats_merge_into_one_cut(spark):
     rows = [(1, "a b c d"), (2, "x y z"), (3, "é\ta b c d x y z\nkept  a b c")]
     last = dedup_substrings(documents(spark, rows), window_words=3).where("doc_id = 3").first()
