@@ -13,6 +13,6 @@
 | `mixing`             | Sampling rates that give each domain its share of the tokens  |
 | `nearest_neighbours` | The nearest embeddings, at a calibrated recall                |
 
-`queries` applies each of them to the tables of a data folder. Most operators read their input more
-than once, so store a DataFrame that is costly to compute before passing it.
+`queries` applies each of them to the tables of a data folder, and `cli` to any Parquet table. Most
+operators read their input more than once, so store a DataFrame that is costly to compute before passing it.
 """
