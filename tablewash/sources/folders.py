@@ -13,22 +13,25 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewash.functions.columns import let
 from tablewash.sources.decoding import Decoding
 from tablewash.workspace import checkpoint_measured, hadoop_setting, local_table, qualified_uri
 
 _LISTING = "file_name string, n_bytes bigint"
 _UNFINISHED = ".tablewash-unfinished"
 _BATCH_ENTRIES = 10_000
+_SLICE_BYTES = 1024
 _BUFFER_BYTES = 1024 * 1024
 _BATCH_BYTES = 8 * 1024 * 1024
 _TASK_BYTES = 128 * 1024 * 1024
@@ -176,14 +179,46 @@ def map_files(df: DataFrame, work: Callable[..., tuple], arguments: list[str], r
 
 def unpack_files(contents: DataFrame, folder: Folder) -> int:
     """Write each row of `file_name` and `content` as a UTF-8 file, and return how many there were."""
+    folder.filesystem.create_dir(folder.root)
+    return written_files(contents, folder).count()
 
-    def write(name: str, content: str) -> tuple[int]:
-        with folder.create(name) as stream:
-            return (stream.write(content.encode()),)
 
-    folder.filesystem.create_dir(folder.root)
-    arguments = ["file_name", "content"]
-    return map_files(contents.select(*arguments), write, arguments, "n_bytes bigint").count()
+def written_files(
+    contents: DataFrame, folder: Folder, recode: Callable[[Iterator[bytes]], Iterator[bytes]] = iter
+) -> DataFrame:
+    """A listing that, as it is computed, writes each row of `file_name` and `content` as a file.
+
+    Spark batches rows by their number, so contents reach Python in small slices and are not sent
+    back. A worker's memory then depends neither on the number of files nor on their size.
+
+    Args:
+        recode: Turns the slices of one file's UTF-8, which may end within a character, into the bytes to store.
+    """
+
+    def sliced(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(data), F.lit(1)), F.lit(_SLICE_BYTES))
+        return F.transform(starts, lambda start: F.substr(data, start, F.lit(_SLICE_BYTES)))
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, str], bytes]]:
+        file_no = 0
+        for batch in batches:
+            for name, slice_no, data in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
+                file_no += slice_no == 0
+                yield (file_no, name), data.as_py()
+
+    def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, str | int]]:
+        for (_, name), slices in groupby(numbered(batches), key=itemgetter(0)):
+            with folder.create(name) as stream:
+                runs = batched(recode(map(itemgetter(1), slices)), _BUFFER_BYTES // _SLICE_BYTES)
+                n_bytes = sum(stream.write(b"".join(run)) for run in runs)
+            yield {"file_name": name, "n_bytes": n_bytes}
+
+    def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in batched(write_each(batches), _BATCH_ENTRIES):
+            yield pa.RecordBatch.from_pylist(list(entries))
+
+    slices = F.posexplode_outer(let(F.col("content").cast("binary"), sliced))
+    return contents.select("file_name", slices).mapInArrow(write_all, _LISTING)
 
 
 def copy_absent_files(files: DataFrame, source: Folder, target: Folder) -> int:

@@ -65,3 +65,13 @@ def test_a_merge_shuffles_once_and_stores_a_sorted_run(spark, records, tmp_path)
     assert_same_rows(added.select("x", "y"), records.select("x", "y").dropna().distinct().subtract(old))
     keys = rows_of(added.where("load_no = 1").orderBy("_metadata.file_path", "_metadata.row_index").select("x"))
     assert keys == sorted(keys)
+
+
+def test_stored_contents_reach_python_in_small_slices(spark, tmp_path, monkeypatch):
+    files = [("large.csv", "é😀,x\n" * 50_000), ("empty.csv", ""), ("a/twice.csv", "x"), ("a/twice.csv", "x")]
+    contents, sent = table(spark, "file_name string, content string", files).coalesce(1), []
+    map_in_arrow = type(contents).mapInArrow
+    monkeypatch.setattr(type(contents), "mapInArrow", lambda df, *how: sent.append(df) or map_in_arrow(df, *how))
+    assert folders.unpack_files(contents, folders.Folder.at(spark, str(tmp_path))) == 4
+    assert all((tmp_path / name).read_bytes() == content.encode() for name, content in files)
+    assert max(len(row[-1]) for row in rows_of(sent[0])) <= 1024
