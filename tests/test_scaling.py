@@ -75,3 +75,15 @@ def test_stored_contents_reach_python_in_small_slices(spark, tmp_path, monkeypat
     assert folders.unpack_files(contents, folders.Folder.at(spark, str(tmp_path))) == 4
     assert all((tmp_path / name).read_bytes() == content.encode() for name, content in files)
     assert max(len(row[-1]) for row in rows_of(sent[0])) <= 1024
+
+
+def test_a_character_that_spans_two_slices_is_recoded_whole(spark, tmp_path):
+    text = "x" + "😀é" * 2000
+    contents = table(spark, "file_name string, content string", [("a.csv", text)])
+
+    def recode(slices):
+        return (part.encode("utf-16-le") for part in codecs.iterdecode(slices, "utf-8"))
+
+    written = folders.written_files(contents, folders.Folder.at(spark, str(tmp_path)), recode)
+    assert rows_of(written) == [("a.csv", 12_002)]
+    assert (tmp_path / "a.csv").read_bytes() == text.encode("utf-16-le")
