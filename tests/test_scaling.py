@@ -87,3 +87,12 @@ def test_a_character_that_spans_two_slices_is_recoded_whole(spark, tmp_path):
     written = folders.written_files(contents, folders.Folder.at(spark, str(tmp_path)), recode)
     assert rows_of(written) == [("a.csv", 12_002)]
     assert (tmp_path / "a.csv").read_bytes() == text.encode("utf-16-le")
+
+
+def test_files_that_span_batches_are_written_whole_and_only_their_sizes_come_back(spark, tmp_path):
+    files = {f"{n_bytes}.csv": ("abcdefg" * 1000)[:n_bytes] for n_bytes in (0, 1, 1023, 1024, 1025, 7000)}
+    contents = table(spark, "file_name string, content string", files.items()).coalesce(1)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        written = rows_of(folders.written_files(contents, folders.Folder.at(spark, str(tmp_path))))
+    assert written == [(name, len(content)) for name, content in files.items()]
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == files
