@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from tablewash.functions.columns import FLOATING, names_of_type
 from tablewash.operators.cell_rules import as_numbers, null_future_dates, parse_numbers, trim_text
+from tablewash.operators.duplicates import drop_duplicate_rows
 from tablewash.operators.outliers import OutlierRules
 from tablewash.operators.roles import assign_roles
 from tablewash.settings import CleaningSettings, Role
@@ -19,7 +20,7 @@ def clean(df: DataFrame, settings: CleaningSettings | None = None, by: Sequence[
     outliers and gaps the mean of the remaining values; blank malformed and future dates; trim text.
     So medians see repeated rows and means do not, and rows that cleaning makes equal all stay.
 
-    The rows are shuffled once, on all their columns, whatever the number of columns and groups.
+    The rows are shuffled once, to drop repeats, whatever the number of columns and groups.
 
     Args:
         df: The table.
@@ -29,7 +30,7 @@ def clean(df: DataFrame, settings: CleaningSettings | None = None, by: Sequence[
     settings = settings or CleaningSettings()
     roles = assign_roles(df.drop(*by), settings)
     measures = roles[Role.NUMERIC]
-    rows = parse_numbers(comparable_rows(df, measures, settings).distinct(), measures)
+    rows = parse_numbers(drop_duplicate_rows(comparable_rows(df, measures, settings), keep_together=by), measures)
     if measures:
         rows = OutlierRules.fit(df, measures, settings, by).with_fills(rows).apply(rows)
     return clean_dates_and_text(rows, roles, settings)

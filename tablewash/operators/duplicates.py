@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewash.functions.columns import FLOATING, aliased, column, columns, names_of_type, type_of
-from tablewash.operators.spreading import take_census, tasks_for
+from tablewash.operators.spreading import per_record, take_census, tasks_for
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
-    """One of each set of equal rows. Null equals null, NaN equals NaN and 0.0 equals -0.0."""
-    return df.distinct()
+def drop_duplicate_rows(df: DataFrame, keep_together: Sequence[str] = ()) -> DataFrame:
+    """One of each set of equal rows. Null equals null, NaN equals NaN and 0.0 equals -0.0.
+
+    Rows that agree in the columns `keep_together` end up in one task, unless they would crowd it.
+    """
+    by_position = df.toDF(*(f"_{index}" for index in range(len(df.columns))))
+    rows = by_position if len(set(map(str.lower, df.columns))) < len(df.columns) else df
+    return per_record(rows, rows.columns, lambda part: part.distinct(), _first_copies, keep_together).toDF(*df.columns)
 
 
 def latest_versions(df: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:

@@ -96,3 +96,12 @@ def test_files_that_span_batches_are_written_whole_and_only_their_sizes_come_bac
         written = rows_of(folders.written_files(contents, folders.Folder.at(spark, str(tmp_path))))
     assert written == [(name, len(content)) for name, content in files.items()]
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == files
+
+
+def test_cleaning_per_file_keeps_small_files_together_and_spreads_large_ones(spark, records):
+    expected = rows_of(clean(records, by=["file"]))
+    with session_settings(spark, SMALL_TASKS):
+        found = rows_of(clean(records, by=["file"]).withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in found], expected)
+    n_tasks = Counter(file for file, _ in {(row[0], row[-1]) for row in found})
+    assert n_tasks["large"] > 4 and all(n_tasks[f"f{n}"] == 1 for n in range(3, 40))
