@@ -33,7 +33,7 @@ _UNFINISHED = ".tablewash-unfinished"
 _BATCH_ENTRIES = 10_000
 _SLICE_BYTES = 1024
 _BUFFER_BYTES = 1024 * 1024
-_BATCH_BYTES = 8 * 1024 * 1024
+_BATCH_BYTES = 2 * 1024 * 1024
 _TASK_BYTES = 128 * 1024 * 1024
 
 

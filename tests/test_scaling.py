@@ -105,3 +105,15 @@ def test_cleaning_per_file_keeps_small_files_together_and_spreads_large_ones(spa
     assert_same_rows([row[:-1] for row in found], expected)
     n_tasks = Counter(file for file, _ in {(row[0], row[-1]) for row in found})
     assert n_tasks["large"] > 4 and all(n_tasks[f"f{n}"] == 1 for n in range(3, 40))
+
+
+def test_text_that_is_read_leaves_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield type(batch).from_pydict({"n_bytes": [batch.nbytes]})
+
+    pieces = spark.range(12, numPartitions=1)
+    map_in_arrow = pieces.mapInArrow
+    pieces.mapInArrow = lambda run, _: map_in_arrow(lambda batches: sizes(run(batches)), "n_bytes bigint")
+    sent = rows_of(folders.map_files(pieces, lambda _: ("x" * 2**20,), ["id"], "text string"))
+    assert max(sent)[0] < 3 * 2**20
