@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.columns import FLOATING, aliased, column, columns, let, type_of
 from tablewash.operators.group_lookup import with_single_row
 from tablewash.operators.reshape import POSITION, VALUE, cells, name_at
+from tablewash.operators.spreading import per_group
 from tablewash.settings import RARE_SHARE
 
 MAX_TYPO_DISTANCE = 2
@@ -57,12 +58,16 @@ def rarest_values(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -
 
     Ties go to null, then to the lowest text.
     """
-    return (
-        value_counts(df, names, by)
-        .groupBy(*columns(by), "column_name")
-        .agg(F.min(F.struct("n", "column_value")).alias("rarest"), F.sum("n").alias("n_rows"))
-        .select(*columns(by), "column_name", "rarest.column_value", "rarest.n", "n_rows")
-    )
+
+    def rarest(rows: DataFrame) -> DataFrame:
+        return (
+            value_counts(rows, names, by)
+            .groupBy(*columns(by), "column_name")
+            .agg(F.min(F.struct("n", "column_value")).alias("rarest"), F.sum("n").alias("n_rows"))
+            .select(*columns(by), "column_name", "rarest.column_value", "rarest.n", "n_rows")
+        )
+
+    return per_group(df.select(*columns(dict.fromkeys([*by, *names]))), by, rarest)
 
 
 def rare_value_flags(

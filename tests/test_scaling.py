@@ -117,3 +117,11 @@ def test_text_that_is_read_leaves_python_in_small_batches(spark):
     pieces.mapInArrow = lambda run, _: map_in_arrow(lambda batches: sizes(run(batches)), "n_bytes bigint")
     sent = rows_of(folders.map_files(pieces, lambda _: ("x" * 2**20,), ["id"], "text string"))
     assert max(sent)[0] < 3 * 2**20
+
+
+def test_rarest_values_of_small_files_are_found_in_bounded_tasks(spark, records):
+    expected = rows_of(frequencies.rarest_values(records, ["x", "y"], ["file"]))
+    with session_settings(spark, SMALL_TASKS):
+        rarest = frequencies.rarest_values(records, ["x", "y"], ["file"])
+        assert_same_rows(rarest, expected)
+        assert largest_task(rarest) < len(expected) / 2
