@@ -22,6 +22,7 @@ from tablewash.operators.csv_columns import (
 )
 from tablewash.operators.group_lookup import GROUP_ROWS, GroupLookup
 from tablewash.operators.medians import medians
+from tablewash.operators.spreading import per_group
 from tablewash.settings import CleaningSettings, Role
 from tablewash.sources.csv_files import CsvFiles, is_record
 from tablewash.workspace import stage, staged
@@ -82,7 +83,9 @@ def clean_csv_files(files: CsvFiles, settings: CleaningSettings) -> CleanedFiles
     )
     headers = distinct.where(~is_record())
     number = F.when(is_record(), parse_number(F.col("cell"))).alias("number")
-    with staged(tally_cells(cells_of(distinct), F.col("copies"), number)) as tallies:
+    # Dropping repeats scatters a file's records, and scattered cells would hardly combine before a shuffle.
+    tallied = per_group(distinct, ["file_name"], lambda rows: tally_cells(cells_of(rows), F.col("copies"), number))
+    with staged(tallied) as tallies:
         rules = _rules_per_file(_with_fills(_column_rules(tallies, headers, settings), tallies))
     problem = F.coalesce("problem", F.lit(EMPTY_FILE)).alias("problem")
     failures = headers.where(F.size("fields") == 0).select("file_name", problem)

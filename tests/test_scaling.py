@@ -125,3 +125,12 @@ def test_rarest_values_of_small_files_are_found_in_bounded_tasks(spark, records)
         rarest = frequencies.rarest_values(records, ["x", "y"], ["file"])
         assert_same_rows(rarest, expected)
         assert largest_task(rarest) < len(expected) / 2
+
+
+def test_the_cells_of_small_files_are_tallied_after_their_records_meet(spark, tmp_path):
+    texts = {f"{n}.csv": "age,flag\n" + "".join(f"{20 + k + n},{k % 2}\n" for k in range(10)) for n in range(30)}
+    files, cleaned = csv_files.CsvFiles.in_folder(spark, folder_with(spark, tmp_path, texts)), []
+    with session_settings(spark, SMALL_TASKS):
+        plans = write_plans(spark, lambda: cleaned.append(csv_cleaning.clean_csv_files(files, CleaningSettings())))
+    assert re.findall("Generate|Exchange", plans[-1]) == ["Generate", "Exchange"]
+    assert_same_rows(cleaned[0].cells(), csv_cleaning.clean_csv_files(files, CleaningSettings()).cells())
