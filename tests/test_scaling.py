@@ -134,3 +134,11 @@ def test_the_cells_of_small_files_are_tallied_after_their_records_meet(spark, tm
         plans = write_plans(spark, lambda: cleaned.append(csv_cleaning.clean_csv_files(files, CleaningSettings())))
     assert re.findall("Generate|Exchange", plans[-1]) == ["Generate", "Exchange"]
     assert_same_rows(cleaned[0].cells(), csv_cleaning.clean_csv_files(files, CleaningSettings()).cells())
+
+
+def test_repeats_are_dropped_in_bounded_tasks(spark, records):
+    rows = records.drop("file")
+    with session_settings(spark, SMALL_TASKS):
+        kept = duplicates.drop_duplicate_rows(rows)
+        assert sorted(map(repr, rows_of(kept))) == sorted(map(repr, rows_of(rows.distinct())))
+        assert largest_task(kept) < 200
