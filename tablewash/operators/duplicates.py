@@ -55,7 +55,8 @@ def cross_file_duplicates(df: DataFrame, file_column: str) -> DataFrame:
 def drop_cross_file_duplicates(df: DataFrame, file_column: str) -> DataFrame:
     """Every distinct record once, under the lowest name among the files that hold it."""
     first_holder = F.min(column(file_column)).alias(file_column)
-    return _by_record(df, file_column).agg(first_holder).select(*columns(df.columns))
+    kept = per_record(df, df.drop(file_column).columns, lambda rows: _by_record(rows, file_column).agg(first_holder))
+    return kept.select(*columns(df.columns))
 
 
 def count_copies(delivered: DataFrame, stored: DataFrame) -> DataFrame:

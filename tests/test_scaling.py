@@ -142,3 +142,11 @@ def test_repeats_are_dropped_in_bounded_tasks(spark, records):
         kept = duplicates.drop_duplicate_rows(rows)
         assert sorted(map(repr, rows_of(kept))) == sorted(map(repr, rows_of(rows.distinct())))
         assert largest_task(kept) < 200
+
+
+def test_first_holders_are_found_in_bounded_tasks(spark, records):
+    expected = rows_of(duplicates.drop_cross_file_duplicates(records, "file"))
+    with session_settings(spark, SMALL_TASKS):
+        kept = duplicates.drop_cross_file_duplicates(records, "file")
+        assert_same_rows(kept, expected)
+        assert largest_task(kept) < 200
