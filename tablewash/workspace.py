@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_WRITERS = 8
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where all tasks share one JVM."""
@@ -96,6 +99,22 @@ def staged(df: DataFrame, partition_by: Sequence[str] = (), **options: int | str
     filesystem.delete(path, True)
 
 
+def write_unsorted(df: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: int | str) -> None:
+    """Write Parquet into a few subfolders by keeping a file open in each. Spark would sort each task's rows first.
+
+    Unless the session has its own limit on open files, it gets one for the length of the write.
+    """
+    settings = df.sparkSession.conf
+    is_lent = bool(partition_by) and settings.get(_OPEN_WRITERS_SETTING, None) is None
+    if is_lent:
+        settings.set(_OPEN_WRITERS_SETTING, _OPEN_WRITERS)
+    try:
+        df.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
+    finally:
+        if is_lent:
+            settings.unset(_OPEN_WRITERS_SETTING)
+
+
 def qualified_uri(spark: SparkSession, location: str) -> str:
     """`location` as an absolute URI, on the cluster's default file system if it names none."""
     if "://" in location:
@@ -140,5 +159,5 @@ def _remove_at_exit(filesystem: Any, path: Any) -> None:
 
 
 def _write_and_read(df: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: int | str) -> DataFrame:
-    df.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
+    write_unsorted(df, folder, partition_by, **options)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

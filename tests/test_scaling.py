@@ -150,3 +150,10 @@ def test_first_holders_are_found_in_bounded_tasks(spark, records):
         kept = duplicates.drop_cross_file_duplicates(records, "file")
         assert_same_rows(kept, expected)
         assert largest_task(kept) < 200
+
+
+def test_rejects_are_set_aside_without_sorting_the_delivery(spark, records, tmp_path):
+    warehouse = Warehouse.named(unique_name("screened"), SCHEMA, str(tmp_path))
+    assert "Sort" not in write_plans(spark, lambda: warehouse.append(records))[0]
+    assert (warehouse.table.read(spark).count(), warehouse.rejects.read(spark).count()) == (1706, 24)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
