@@ -157,3 +157,11 @@ def test_rejects_are_set_aside_without_sorting_the_delivery(spark, records, tmp_
     assert "Sort" not in write_plans(spark, lambda: warehouse.append(records))[0]
     assert (warehouse.table.read(spark).count(), warehouse.rejects.read(spark).count()) == (1706, 24)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_a_whole_table_is_cleaned_in_bounded_tasks(spark, records):
+    expected = rows_of(clean(records))
+    with session_settings(spark, SMALL_TASKS):
+        cleaned = clean(records)
+        assert_same_rows(cleaned, expected)
+        assert largest_task(cleaned) < 200
