@@ -40,11 +40,15 @@ def cross_file_duplicates(df: DataFrame, file_column: str) -> DataFrame:
         `file_column`, `n_distinct`, `n_shared` and `n_redundant`.
     """
     file = column(file_column)
-    distinct = df.distinct()
-    first_holders = _by_record(distinct, file_column).agg(
-        F.min(file).alias(file_column), F.count("*").alias("_n_files")
-    )
-    credits = distinct.select(file).unionByName(first_holders.select(file, "_n_files"), allowMissingColumns=True)
+
+    def credit(distinct: DataFrame) -> DataFrame:
+        first_holders = _by_record(distinct, file_column).agg(
+            F.min(file).alias(file_column), F.count("*").alias("_n_files")
+        )
+        return distinct.select(file).unionByName(first_holders.select(file, "_n_files"), allowMissingColumns=True)
+
+    names = df.drop(file_column).columns
+    credits = per_record(df, names, lambda rows: credit(rows.distinct()), lambda rows: credit(_first_copies(rows)))
     n_first, n_alone = F.count("_n_files"), F.count_if(F.col("_n_files") == 1)
     n_distinct = F.count("*") - n_first
     return credits.groupBy(file).agg(

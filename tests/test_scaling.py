@@ -165,3 +165,11 @@ def test_a_whole_table_is_cleaned_in_bounded_tasks(spark, records):
         cleaned = clean(records)
         assert_same_rows(cleaned, expected)
         assert largest_task(cleaned) < 200
+
+
+def test_repeats_between_files_are_measured_with_one_shuffle_of_the_rows(spark, records, capsys):
+    expected = rows_of(duplicates.cross_file_duplicates(records, "file"))
+    with session_settings(spark, SMALL_TASKS):
+        assert_same_rows(duplicates.cross_file_duplicates(records, "file"), expected)
+        plan = final_plan(duplicates.cross_file_duplicates(records.where("x != 7"), "file"), capsys)
+    assert len(re.findall(r"- Exchange hashpartitioning\([^\n]*\bx#", plan)) == 1
