@@ -11,10 +11,14 @@ from pyspark.sql.types import StructType
 
 from tablewash.functions.columns import aliased, columns, quoted
 from tablewash.operators.running_total import with_total_before
+from tablewash.operators.spreading import tasks_for
 from tablewash.workspace import exists, local_table, make_folder, qualified_uri, rename_if_present, unique_name
 
 LOAD_NO = "load_no"
 
+# A third of a cell's bytes in memory: a sort needs less room than an aggregate, and its files should not be tiny.
+_SORT_WEIGHT_PER_CELL = 4
+
 
 class Sink(Protocol):
     """A place that takes rows by column name and gives them back."""
@@ -181,9 +185,12 @@ def in_stored_order(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     The input partition breaks ties. That spreads a frequent key, even of identical rows, over
     adjacent partitions, and gives the same result when a task is retried.
     """
-    keys = columns(order_by)
+    spark, keys = rows.sparkSession, columns(order_by)
+    n_tasks = tasks_for(spark, rows.count() * len(rows.columns) * _SORT_WEIGHT_PER_CELL)
+    sized = [n_tasks] if n_tasks > spark.sparkContext.defaultParallelism else []
     tagged = rows.withColumn("_input_partition", F.spark_partition_id())
-    return tagged.repartitionByRange(*keys, "_input_partition").drop("_input_partition").sortWithinPartitions(*keys)
+    ranged = tagged.repartitionByRange(*sized, *keys, "_input_partition")
+    return ranged.drop("_input_partition").sortWithinPartitions(*keys)
 
 
 def stored_key_ranges(stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -173,3 +173,11 @@ def test_repeats_between_files_are_measured_with_one_shuffle_of_the_rows(spark,
         assert_same_rows(duplicates.cross_file_duplicates(records, "file"), expected)
         plan = final_plan(duplicates.cross_file_duplicates(records.where("x != 7"), "file"), capsys)
     assert len(re.findall(r"- Exchange hashpartitioning\([^\n]*\bx#", plan)) == 1
+
+
+def test_a_sorted_write_takes_more_tasks_for_more_rows(spark):
+    rows = spark.range(60_000, numPartitions=2).select((F.col("id") * 7919 % 60_000).alias("x"))
+    with session_settings(spark, SMALL_TASKS):
+        ordered = tables.in_stored_order(rows, ["x"])
+        assert largest_task(ordered) < 3000
+        assert rows_of(ordered) == [(x,) for x in range(60_000)]
