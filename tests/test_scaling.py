@@ -181,3 +181,10 @@ def test_a_sorted_write_takes_more_tasks_for_more_rows(spark):
         ordered = tables.in_stored_order(rows, ["x"])
         assert largest_task(ordered) < 3000
         assert rows_of(ordered) == [(x,) for x in range(60_000)]
+
+
+def test_a_numbered_load_fills_the_quarantine_without_sorting_the_delivery(spark, records, tmp_path):
+    warehouse = Warehouse.named(unique_name("quarantined"), SCHEMA, str(tmp_path), partition_by=[tables.LOAD_NO])
+    assert "Sort" not in write_plans(spark, lambda: warehouse.put_load(records, 1))[0]
+    unfit = records.where("x IS NULL OR y IS NULL OR isnan(y)")
+    assert_same_rows(warehouse.rejects.read(spark).select("x", "y"), unfit.select("x", "y"))
