@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewash.functions.columns import TEMPORAL, column, type_of
 from tablewash.sources.folders import Folder, unpack_files
 from tablewash.streaming.runs import StreamRun
-from tablewash.workspace import make_folder, new_folder, rename_if_present
+from tablewash.workspace import make_folder, new_folder, rename_if_present, write_unsorted
 
 DELIVERIES = 3
 
@@ -34,7 +34,7 @@ def replay(
     spark = history.sparkSession
     folder = new_folder(spark, "replay")
     dealt = history.withColumn("delivery_no", _delivery_no(history, arrival, n_deliveries))
-    dealt.write.partitionBy("delivery_no").parquet(f"{folder}/waiting")
+    write_unsorted(dealt, f"{folder}/waiting", ["delivery_no"])
 
     make_folder(spark, f"{folder}/arrived")
     feed = spark.readStream.schema(history.schema).parquet(f"{folder}/arrived", recursiveFileLookup=True)

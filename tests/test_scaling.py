@@ -188,3 +188,13 @@ def test_a_numbered_load_fills_the_quarantine_without_sorting_the_delivery(spark
     assert "Sort" not in write_plans(spark, lambda: warehouse.put_load(records, 1))[0]
     unfit = records.where("x IS NULL OR y IS NULL OR isnan(y)")
     assert_same_rows(warehouse.rejects.read(spark).select("x", "y"), unfit.select("x", "y"))
+
+
+def test_history_is_dealt_into_deliveries_without_a_sort(spark, records, tmp_path):
+    target = tables.Table(unique_name("replayed"), str(tmp_path / "rows"))
+
+    def start(feed, run: runs.StreamRun):
+        return run.append_to(feed, target)
+
+    assert "Sort" not in write_plans(spark, lambda: replay.replay(records, "file", start))[0]
+    assert_same_rows(target.read(spark), records)
