@@ -6,6 +6,7 @@ so this module reaches storage through Arrow's file systems.
 """
 
 import hashlib
+import os
 import posixpath
 import shutil
 import uuid
@@ -110,8 +111,7 @@ class Folder:
 
         def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
-                selector = fs.FileSelector(posixpath.join(root, name) if name else root)
-                present = (entry for entry in filesystem.get_file_info(selector) if _is_listed(entry))
+                present = filter(_is_listed, _scan(filesystem, posixpath.join(root, name) if name else root))
                 for entries in batched(present, _BATCH_ENTRIES):
                     names = [entry.path.removeprefix(root).lstrip("/") for entry in entries]
                     sizes = pa.array([entry.size if entry.is_file else None for entry in entries], pa.int64())
@@ -256,6 +256,16 @@ def with_sha256(files: DataFrame, folder: Folder) -> DataFrame:
     return map_files(spread(files, "file_name"), digest, ["file_name"], "sha256 string")
 
 
+def _scan(filesystem: fs.FileSystem, path: str) -> Iterator[fs.FileInfo]:
+    """A folder's entries. Arrow returns them all at once, so those of a mounted disk are fetched in batches."""
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        yield from filesystem.get_file_info(fs.FileSelector(path))
+        return
+    with os.scandir(path) as found:
+        for entries in batched(found, _BATCH_ENTRIES):
+            yield from filesystem.get_file_info([entry.path for entry in entries])
+
+
 def _is_listed(entry: fs.FileInfo) -> bool:
     return entry.type in (fs.FileType.File, fs.FileType.Directory) and not entry.path.endswith(_UNFINISHED)
 

@@ -2,6 +2,7 @@
 
 import codecs
 import re
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -98,6 +99,30 @@ def test_files_that_span_batches_are_written_whole_and_only_their_sizes_come_bac
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == files
 
 
+def test_a_folder_is_listed_without_holding_all_its_entries(spark, tmp_path, monkeypatch):
+    files = {f"{n}.csv": "x" * (n % 5) for n in range(8000)}
+    folder, steps = folder_with(spark, tmp_path, files), []
+    (tmp_path / "linked.csv").symlink_to(tmp_path / "4.csv")
+    (tmp_path / "dangling.csv").symlink_to(tmp_path / "absent.csv")
+    sizes = {name: len(text) for name, text in files.items()} | {"linked.csv": 4}
+    assert_same_rows(folder.files(spark), sizes.items())
+
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda df, *how: steps.append((df, how[0])) or map_in_arrow(df, *how))
+    monkeypatch.setattr(folders, "_BATCH_ENTRIES", 100)
+    folder.files(spark)
+    ((roots, list_each),) = steps
+    batches = roots.toArrow().to_batches()
+    tracemalloc.start()
+    try:
+        n_listed = sum(map(len, list_each(batches)))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_listed == len(sizes) and peak_bytes < 250_000
+
+
 def test_cleaning_per_file_keeps_small_files_together_and_spreads_large_ones(spark, records):
     expected = rows_of(clean(records, by=["file"]))
     with session_settings(spark, SMALL_TASKS):
