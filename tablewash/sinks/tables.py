@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
@@ -12,7 +13,15 @@ from pyspark.sql.types import StructType
 from tablewash.functions.columns import aliased, columns, quoted
 from tablewash.operators.running_total import with_total_before
 from tablewash.operators.spreading import tasks_for
-from tablewash.workspace import exists, local_table, make_folder, qualified_uri, rename_if_present, unique_name
+from tablewash.workspace import (
+    exists,
+    local_table,
+    make_folder,
+    qualified_uri,
+    rename_if_present,
+    unique_name,
+    without_sorting,
+)
 
 LOAD_NO = "load_no"
 
@@ -121,7 +130,8 @@ class Table:
         """Replace the partitions that `rows` has rows for, once all are written. `rows` may read from them."""
         if not self.partition_by:
             raise ValueError(f"Table {self.name} has no partitions")
-        self._insert_overwrite(self._arranged(rows), "dynamic")
+        with nullcontext() if self.order_by else without_sorting(rows.sparkSession):
+            self._insert_overwrite(self._arranged(rows), "dynamic")
 
     def put_load(self, rows: DataFrame, load_no: int) -> None:
         """Make `rows` the content of one numbered load, in place of any earlier attempt at it."""

@@ -4,7 +4,7 @@ import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager, nullcontext, suppress
 from typing import Any
 
 import pyarrow as pa
@@ -100,19 +100,25 @@ def staged(df: DataFrame, partition_by: Sequence[str] = (), **options: int | str
 
 
 def write_unsorted(df: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: int | str) -> None:
-    """Write Parquet into a few subfolders by keeping a file open in each. Spark would sort each task's rows first.
+    """Write Parquet into a few subfolders `without_sorting`."""
+    with without_sorting(df.sparkSession) if partition_by else nullcontext():
+        df.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
+
 
-    Unless the session has its own limit on open files, it gets one for the length of the write.
+@contextmanager
+def without_sorting(spark: SparkSession) -> Iterator[None]:
+    """Let writes into a few subfolders keep a file open in each. Spark would sort each task's rows first.
+
+    Unless the session has its own limit on open files, it gets one for the length of the block.
     """
-    settings = df.sparkSession.conf
-    is_lent = bool(partition_by) and settings.get(_OPEN_WRITERS_SETTING, None) is None
+    is_lent = spark.conf.get(_OPEN_WRITERS_SETTING, None) is None
     if is_lent:
-        settings.set(_OPEN_WRITERS_SETTING, _OPEN_WRITERS)
+        spark.conf.set(_OPEN_WRITERS_SETTING, _OPEN_WRITERS)
     try:
-        df.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
+        yield
     finally:
         if is_lent:
-            settings.unset(_OPEN_WRITERS_SETTING)
+            spark.conf.unset(_OPEN_WRITERS_SETTING)
 
 
 def qualified_uri(spark: SparkSession, location: str) -> str:

@@ -13,6 +13,7 @@ from tablewash import clean
 from tablewash.operators import csv_cleaning, duplicates, frequencies
 from tablewash.operators.conform import TargetColumn, TargetSchema
 from tablewash.plans import merges
+from tablewash.plans.quarantine import Quarantine
 from tablewash.settings import CleaningSettings
 from tablewash.sinks import tables
 from tablewash.sinks.warehouse import Warehouse
@@ -215,6 +216,18 @@ def test_a_numbered_load_fills_the_quarantine_without_sorting_the_delivery(spark
     assert_same_rows(warehouse.rejects.read(spark).select("x", "y"), unfit.select("x", "y"))
 
 
+def test_a_replay_puts_held_rows_back_without_sorting_them(spark, tmp_path):
+    warehouse = Warehouse.named(unique_name("held"), SCHEMA, str(tmp_path / "tables"), partition_by=[tables.LOAD_NO])
+    for load_no in (1, 2):
+        warehouse.put_load(table(spark, "x int, y double", [(0, 4.0), (load_no, None), (None, 1.0)]), load_no)
+    quarantine = Quarantine(warehouse, str(tmp_path / "journal"), {"y": T.DoubleType()})
+    plans = write_plans(spark, lambda: quarantine.replay(spark))
+    assert ["Sort" in plan for plan in plans] == [False, True, False, False]
+    assert_same_rows(warehouse.rejects.read(spark).select("x", "y", tables.LOAD_NO), [(None, 1.0, 1), (None, 1.0, 2)])
+    assert_same_rows(warehouse.table.read(spark).select("x", "y"), [(0, 4.0), (0, 4.0), (1, 4.0), (2, 4.0)])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_history_is_dealt_into_deliveries_without_a_sort(spark, records, tmp_path):
     target = tables.Table(unique_name("replayed"), str(tmp_path / "rows"))
 
