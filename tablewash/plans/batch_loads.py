@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewash.operators.cleaning import clean
 from tablewash.settings import CleaningSettings
 from tablewash.sinks.tables import Table
 from tablewash.sinks.warehouse import Warehouse
-from tablewash.workspace import local_table, observed
+from tablewash.workspace import local_table
 
 logger = logging.getLogger(__name__)
 
@@ -48,10 +47,9 @@ def load_batch(df: DataFrame, warehouse: Warehouse, settings: CleaningSettings,
     """Clean `df`, append what the warehouse can hold, quarantine the rest and record the counts."""
     spark = df.sparkSession
     warehouse.batches.prepare(counts_table(spark, LoadCounts(0, 0, 0, 0)))
-    counted, read = observed(df, n_rows=F.count("*"))
-    n_appended, n_rejected = warehouse.append(clean(counted, settings, by))
-    # Spark plans an empty input away, and its count with it.
-    n_read = read.get["n_rows"] if n_appended + n_rejected else 0
+    # Cleaning may start with a sample. Spark plans an empty one away, and an observed count with it.
+    n_read = df.count()
+    n_appended, n_rejected = warehouse.append(clean(df, settings, by))
     counts = LoadCounts(n_read, n_appended + n_rejected, n_rejected, n_appended)
     warehouse.batches.append(counts_table(spark, counts))
     logger.info("Loaded a batch: %s", counts)

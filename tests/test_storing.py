@@ -155,6 +155,16 @@ def test_a_batch_that_is_cleaned_in_groups_counts_its_rows_once(spark, tmp_path)
     assert load_batch(rows, warehouse_in(tmp_path), CleaningSettings(), by=["s"]) == (3000, 1000, 0, 1000)
 
 
+def test_a_batch_too_small_to_be_sampled_is_still_counted(spark, tmp_path):
+    rows = table(spark, "x int", [(200,), (200,), (300,)])
+    schema = TargetSchema((TargetColumn("x", T.ShortType(), (0, 255)),))
+    warehouse = Warehouse.named(unique_name("test"), schema, str(tmp_path))
+    counts = load_batch(rows, warehouse, CleaningSettings())
+    assert counts == LoadCounts(rows_before=3, rows_after=2, rows_rejected=1, rows_appended=1)
+    assert_same_rows(warehouse.table.read(spark), [(200,)])
+    assert_same_rows(warehouse.batches.read(spark), [counts])
+
+
 @pytest.mark.parametrize("salted", [False, True])
 def test_only_delivered_slices_are_replaced(spark, tmp_path, request, salted):
     if salted:
